@@ -35,9 +35,18 @@ def as_timestamp(value: datetime | date | str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+# Epoch milliseconds of 0001-01-01 and of the last millisecond of 9999-12-31: the range a
+# timestamp can hold. Values outside it are treated as unreadable.
+MIN_EPOCH_MILLIS = -62135596800000
+MAX_EPOCH_MILLIS = 253402300799999
+
+
 def epoch_millis_to_timestamp(millis: Column) -> Column:
-    """Epoch milliseconds to a UTC wall-clock TIMESTAMP_NTZ."""
-    return F.timestamp_add("MILLISECOND", millis.try_cast("bigint"), epoch())
+    """Epoch milliseconds to a UTC wall-clock TIMESTAMP_NTZ; NULL outside the range a
+    timestamp can hold."""
+    ms = millis.try_cast("bigint")
+    return F.when(ms.between(MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS),
+                  F.timestamp_add("MILLISECOND", ms, epoch()))
 
 
 def _instant_to_ntz(text: Column) -> Column:
