@@ -211,3 +211,341 @@ def vw_dealer_adoption(spark: SparkSession, root: str) -> DataFrame:
 
 def vw_user_adoption(spark: SparkSession, root: str) -> DataFrame:
     return _feed(spark, root).vw_user_adoption()
+
+
+# --- side feeds, profiling, KPIs, analytics, histories and checks --------------------------
+
+
+def load_crm_leads(spark: SparkSession, root: str) -> DataFrame:
+    """CRM lead versions with null tokens, typed times and the latest version flagged."""
+    return _feed(spark, root).crm_leads()
+
+
+def load_erp_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """ERP dealer accounts with null tokens, typed dates, joined phone and a boolean flag."""
+    return _feed(spark, root).erp_accounts()
+
+
+def load_revenue_lines(spark: SparkSession, root: str) -> DataFrame:
+    """ERP revenue lines, one per invoice line."""
+    return _feed(spark, root).revenue_lines()
+
+
+def load_kpi_targets(spark: SparkSession, root: str) -> DataFrame:
+    """KPI targets with the direction of each."""
+    return _feed(spark, root).kpi_targets()
+
+
+def land_side_feed_variant(spark: SparkSession, root: str) -> DataFrame:
+    """The CRM export landed schemaless, one semi-structured object per row."""
+    return _feed(spark, root).land_side_feed_variant()
+
+
+def feed_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Raw-feed profile before deduplication."""
+    return _feed(spark, root).feed_profile()
+
+
+def event_landscape(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries per event type, source, action, domain, sub-domain and service."""
+    return _feed(spark, root).event_landscape()
+
+
+def value_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries and businesses per business status and login status."""
+    return _feed(spark, root).value_frequencies()
+
+
+def entity_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Businesses that ever carried each business status."""
+    return _feed(spark, root).entity_frequencies()
+
+
+def changed_field_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries per exact list of updated fields."""
+    return _feed(spark, root).changed_field_sets()
+
+
+def array_element_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Distributor elements by name and status across every delivery."""
+    return _feed(spark, root).array_element_profile()
+
+
+def array_size_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Business deliveries per distributor-list size."""
+    return _feed(spark, root).array_size_histogram()
+
+
+def event_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries per day and event type."""
+    return _feed(spark, root).event_timeline()
+
+
+def ever_status_kpis(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Dealers ever active, stale, enrolled or pending in the raw feed."""
+    return _feed(spark, root, as_of).ever_status_kpis()
+
+
+def sample_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """A few raw creation-failure payloads for inspection."""
+    return _feed(spark, root).sample_payloads()
+
+
+def dealer_adoption_any_contact(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Dealer adoption counted on any of a dealer's contacts."""
+    return _feed(spark, root, as_of).dealer_adoption_any_contact()
+
+
+def lead_conversion_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Guest-to-lead share, lead rejection rate and approval latency."""
+    return _feed(spark, root).lead_conversion_summary()
+
+
+def user_adoption_extended(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """User adoption with an exact created test and minutes to first login."""
+    return _feed(spark, root, as_of).user_adoption_extended()
+
+
+def dealer_health_scorecard(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Health per dealer and contact with active child counts."""
+    return _feed(spark, root, as_of).dealer_health_scorecard()
+
+
+def funnel_daily_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Daily funnel with every stage apart and a lead-only approval rate."""
+    return _feed(spark, root).funnel_daily_detail()
+
+
+def registration_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly registrations, failures and sources."""
+    return _feed(spark, root).registration_trends()
+
+
+def program_decline_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per program: activation and decline rates at two places."""
+    return _feed(spark, root).program_decline_rates()
+
+
+def distributor_coverage_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Per distributor: dealers by link status and link source."""
+    return _feed(spark, root).distributor_coverage_detail()
+
+
+def approval_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, minimum and maximum seconds to approval."""
+    return _feed(spark, root).approval_latency()
+
+
+def approval_to_activation(spark: SparkSession, root: str) -> DataFrame:
+    """Per approval, hours until rewards signup."""
+    return _feed(spark, root).approval_to_activation()
+
+
+def time_to_first_login(spark: SparkSession, root: str) -> DataFrame:
+    """Per login-creation event, hours since the first creation record."""
+    return _feed(spark, root).time_to_first_login()
+
+
+def registration_failure_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of registration attempts that failed."""
+    return _feed(spark, root).registration_failure_rate()
+
+
+def sales_rep_decisions(spark: SparkSession, root: str) -> DataFrame:
+    """Leads approved and rejected per sales representative."""
+    return _feed(spark, root).sales_rep_decisions()
+
+
+def login_rate_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """First-login rate overall and per contact type."""
+    return _feed(spark, root).login_rate_by_type()
+
+
+def stickiness(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Dealer WAU/MAU and technician DAU/MAU against targets."""
+    return _feed(spark, root, as_of).stickiness()
+
+
+def revenue_of_active_dealers(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Last year's revenue of healthy dealers."""
+    return _feed(spark, root, as_of).revenue_of_active_dealers()
+
+
+def revenue_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue 90 days before and after rewards signup per enrolled dealer."""
+    return _feed(spark, root).revenue_growth()
+
+
+def status_transition(spark: SparkSession, root: str) -> DataFrame:
+    """Guest-to-lead and lead-to-active conversion."""
+    return _feed(spark, root).status_transition()
+
+
+def first_login_within(spark: SparkSession, root: str) -> DataFrame:
+    """Share of created contacts with a first login within 7 and 14 days."""
+    return _feed(spark, root).first_login_within()
+
+
+def activity_windows(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Active dealers and users over 30, 90 and 365 days by segment."""
+    return _feed(spark, root, as_of).activity_windows()
+
+
+def kpi_scorecard(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Every KPI with actual, target, variance and status."""
+    return _feed(spark, root, as_of).kpi_scorecard()
+
+
+def dealer_segments(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Dealer counts and mean age per attribute value."""
+    return _feed(spark, root, as_of).dealer_segments()
+
+
+def period_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly new registrations with month-over-month change."""
+    return _feed(spark, root).period_growth()
+
+
+def dealer_churn(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Active dealers silent for 60 days or more."""
+    return _feed(spark, root, as_of).dealer_churn()
+
+
+def distributor_network(spark: SparkSession, root: str) -> DataFrame:
+    """Shape of the distributor network."""
+    return _feed(spark, root).distributor_network()
+
+
+def child_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Status changes of distributor links between business events."""
+    return _feed(spark, root).child_status_changes()
+
+
+def optin_time_to_active(spark: SparkSession, root: str) -> DataFrame:
+    """Hours from program opt-in to the program showing active."""
+    return _feed(spark, root).optin_time_to_active()
+
+
+def product_penetration(spark: SparkSession, root: str) -> DataFrame:
+    """Program and subscription penetration among dealers."""
+    return _feed(spark, root).product_penetration()
+
+
+def contact_depth(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Contacts per dealer by role, deletions and orphans."""
+    return _feed(spark, root, as_of).contact_depth()
+
+
+def funnel_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Funnel outcomes per type, source, rep, weekday and failure reason."""
+    return _feed(spark, root).funnel_breakdown()
+
+
+def campaign_attribution(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Registrations, approvals and enrolments per campaign source."""
+    return _feed(spark, root, as_of).campaign_attribution()
+
+
+def geographic_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Dealers per US state after mapping codes and names."""
+    return _feed(spark, root).geographic_coverage()
+
+
+def reconciliation_health(spark: SparkSession, root: str) -> DataFrame:
+    """Reconciler runs per day and configuration changes."""
+    return _feed(spark, root).reconciliation_health()
+
+
+def feed_health(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicate rate, broker lag and business-id completeness."""
+    return _feed(spark, root).feed_health()
+
+
+def lead_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """One row per lead from submission to first login."""
+    return _feed(spark, root).lead_lifecycle()
+
+
+def attribute_history(spark: SparkSession, root: str) -> DataFrame:
+    """Change-only histories of business and login status."""
+    return _feed(spark, root).attribute_history()
+
+
+def key_account_hierarchy(spark: SparkSession, root: str) -> DataFrame:
+    """Key-account role and group primary of every business."""
+    return _feed(spark, root).key_account_hierarchy()
+
+
+def derive_classification(spark: SparkSession, root: str) -> DataFrame:
+    """Derived channel against the channel in the feed."""
+    return _feed(spark, root).derive_classification()
+
+
+def reconcile_dual_key(spark: SparkSession, root: str) -> DataFrame:
+    """Platform businesses matched to ERP accounts."""
+    return _feed(spark, root).reconcile_dual_key()
+
+
+def resolve_source_of_truth(spark: SparkSession, root: str) -> DataFrame:
+    """Golden dealer records by migration milestone."""
+    return _feed(spark, root).resolve_source_of_truth()
+
+
+def export_approved_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Newly approved businesses for the ERP account-creation feed."""
+    return _feed(spark, root).export_approved_accounts()
+
+
+def apply_account_responses(spark: SparkSession, root: str) -> DataFrame:
+    """ERP responses applied per business."""
+    return _feed(spark, root).apply_account_responses()
+
+
+def daily_business_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Per business and day: counts, login age and health as each day's build saw them."""
+    return _feed(spark, root).daily_business_snapshot()
+
+
+def obt_business_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Business attributes with one day's snapshot measures."""
+    return _feed(spark, root).obt_business_profile()
+
+
+def snapshot_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Adoption KPIs from one day's snapshot."""
+    return _feed(spark, root).snapshot_kpis()
+
+
+def scd2_dealer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Daily type-2 history of dealer status columns."""
+    return _feed(spark, root).scd2_dealer_history()
+
+
+def merge_upsert_business_state(spark: SparkSession, root: str) -> DataFrame:
+    """Business state maintained by merging daily increments."""
+    return _feed(spark, root).merge_upsert_business_state()
+
+
+def column_tests(spark: SparkSession, root: str) -> DataFrame:
+    """Failures of the declared column tests."""
+    return _feed(spark, root).column_tests()
+
+
+def kpi_invariant_checks(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Adoption-mart rows with impossible values."""
+    return _feed(spark, root, as_of).kpi_invariant_checks()
+
+
+def check_freshness(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Alert row when the newest landed row is older than six hours."""
+    return _feed(spark, root, as_of).check_freshness()
+
+
+def check_count_match(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Staging and dimension pairs whose row counts differ."""
+    return _feed(spark, root, as_of).check_count_match()
+
+
+def check_master_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Business master records breaking a documented rule."""
+    return _feed(spark, root).check_master_rules()

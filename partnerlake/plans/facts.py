@@ -77,9 +77,16 @@ def funnel_event_types(domain: str = DEFAULT_DOMAIN) -> list[str]:
         [f"{domain}.{LEAD}.{a}.v1" for a in ("approved", "rejected")]
 
 
-def fct_lead_funnel(events: DataFrame, domain: str = DEFAULT_DOMAIN) -> DataFrame:
-    """Six business and lead event types mapped to eight funnel stages, with the
-    record's age in seconds (from its audit creation time to the event)."""
+FUNNEL_COLUMNS = [
+    "event_id", "detail_type", "event_ts", "event_date", "pro_business_id", "crm_lead_id",
+    "sales_rep_name", "business_status", "primary_business_type", "registration_source",
+    "funnel_stage", "submission_time", "seconds_in_stage", "failure_reason",
+]
+
+
+def lead_funnel_rows(events: DataFrame, domain: str = DEFAULT_DOMAIN) -> DataFrame:
+    """Every delivery of the six funnel event types with its stage and age, plus the
+    delivery columns that decide which copy of an event wins."""
     submission = ts("auditInfo.createdAt")
     rows = events.filter(F.col("detail_type").isin(funnel_event_types(domain))).select(
         "event_id", "detail_type", "event_ts", "event_date", "kafka_offset", *_DELIVERY,
@@ -93,17 +100,22 @@ def fct_lead_funnel(events: DataFrame, domain: str = DEFAULT_DOMAIN) -> DataFram
         submission.alias("submission_time"),
         d("reason").alias("failure_reason"),
     )
-    deduped = dedup_events(rows)
-    return deduped.select(
+    return rows.select(
         "event_id", "detail_type", "event_ts", "event_date", "pro_business_id", "crm_lead_id",
         "sales_rep_name", "business_status", "primary_business_type", "registration_source",
         funnel_stage(F.col("action"), F.col("entity"), F.col("business_status"), extended=False).alias("funnel_stage"),
         "submission_time",
         boundary_diff("SECOND", F.col("submission_time"), F.col("event_ts")).alias("seconds_in_stage"),
-        "failure_reason",
+        "failure_reason", "kafka_offset", *_DELIVERY,
     )
 
 
+def fct_lead_funnel(events: DataFrame, domain: str = DEFAULT_DOMAIN) -> DataFrame:
+    """Six business and lead event types mapped to eight funnel stages, with the
+    record's age in seconds (from its audit creation time to the event)."""
+    return dedup_events(lead_funnel_rows(events, domain)).select(*FUNNEL_COLUMNS)
+
+
 def fct_reconciliation(stg_reconciliation: DataFrame) -> DataFrame:
     """Reconciler runs with an event date."""
     return stg_reconciliation

@@ -13,15 +13,18 @@ builds one plan, which lets Spark reuse its shuffles.
 from __future__ import annotations
 
 import threading
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partnerlake.functions.time import as_timestamp
 from partnerlake.session import new_work_path
-from partnerlake.sources import parse
-from partnerlake.plans import dimensions, facts, marts, staging
+from partnerlake.operators import quality
+from partnerlake.sources import parse, side_feeds
+from partnerlake.plans import (
+    analytics, checks, dimensions, facts, history, incremental, kpis, marts, profiling, reconcile, staging,
+)
 
 # Default reporting time of the bundled reports.
 REPORT_AS_OF = datetime(2026, 7, 1)
@@ -242,3 +245,251 @@ class Feed:
 
     def vw_user_adoption(self) -> DataFrame:
         return marts.vw_user_adoption(self.dim_user())
+
+    # --- side feeds -----------------------------------------------------------------------
+
+    def crm_leads(self) -> DataFrame:
+        return self._m("crm_leads", lambda: side_feeds.load_crm_leads(self.table("crm_leads")))
+
+    def erp_accounts(self) -> DataFrame:
+        return self._m("erp_accounts", lambda: side_feeds.load_erp_accounts(self.table("erp_accounts")))
+
+    def revenue_lines(self) -> DataFrame:
+        return self._m("revenue_lines", lambda: side_feeds.load_revenue_lines(self.table("revenue_lines")))
+
+    def login_events(self) -> DataFrame:
+        return self._m("login_events", lambda: side_feeds.load_login_events(self.table("login_events")))
+
+    def kpi_targets(self) -> DataFrame:
+        return self._m("kpi_targets", lambda: side_feeds.load_kpi_targets(self.table("kpi_targets")))
+
+    def land_side_feed_variant(self, table: str = "crm_leads") -> DataFrame:
+        return side_feeds.land_variant(self.table(table), table)
+
+    # --- profiling ------------------------------------------------------------------------
+
+    def feed_profile(self) -> DataFrame:
+        return profiling.feed_profile(self.landed())
+
+    def event_landscape(self) -> DataFrame:
+        return profiling.event_landscape(self.events())
+
+    def value_frequencies(self) -> DataFrame:
+        return profiling.value_frequencies(self.events())
+
+    def entity_frequencies(self) -> DataFrame:
+        return profiling.entity_frequencies(self.events())
+
+    def changed_field_sets(self) -> DataFrame:
+        return profiling.changed_field_sets(self.events())
+
+    def array_element_profile(self) -> DataFrame:
+        return profiling.array_element_profile(self.events())
+
+    def array_size_histogram(self) -> DataFrame:
+        return profiling.array_size_histogram(self.events())
+
+    def event_timeline(self) -> DataFrame:
+        return profiling.event_timeline(self.events())
+
+    def ever_status_kpis(self) -> DataFrame:
+        return profiling.ever_status_kpis(self.events(), self.as_of)
+
+    def sample_payloads(self, detail_type_part: str = "creation-failed", n: int = 5) -> DataFrame:
+        return profiling.sample_payloads(self.events(), detail_type_part, n)
+
+    # --- KPI queries ------------------------------------------------------------------------
+
+    def dealer_adoption_any_contact(self) -> DataFrame:
+        return kpis.dealer_adoption_any_contact(self.business_profile(), self.dim_contact_merged(),
+                                                self.dim_rewards_program(), self.dealer_events(), self.as_of)
+
+    def lead_conversion_summary(self) -> DataFrame:
+        return kpis.lead_conversion_summary(self.fct_lead_funnel(), self.dim_rewards_program(), self.stg_businesses())
+
+    def user_adoption_extended(self) -> DataFrame:
+        return self._m("user_adoption_extended", lambda: kpis.user_adoption_extended(
+            self.dim_contact_merged(), self.stg_contact_events(), self.as_of))
+
+    def dealer_health_scorecard(self) -> DataFrame:
+        return kpis.dealer_health_scorecard(self.business_profile(), self.stg_businesses(), self.dim_contact_merged(),
+                                            self.stg_distributors(), self.stg_program_optins(),
+                                            self.stg_subscriptions(), self.as_of)
+
+    def funnel_daily_detail(self) -> DataFrame:
+        return kpis.funnel_daily_detail(self.fct_lead_funnel())
+
+    def registration_trends(self) -> DataFrame:
+        return kpis.registration_trends(self.dealer_events())
+
+    def program_decline_rates(self) -> DataFrame:
+        return kpis.program_decline_rates(self.stg_program_optins())
+
+    def distributor_coverage_detail(self) -> DataFrame:
+        return kpis.distributor_coverage_detail(self.stg_distributors())
+
+    def approval_latency(self) -> DataFrame:
+        return kpis.approval_latency(self.fct_lead_funnel())
+
+    def approval_to_activation(self) -> DataFrame:
+        return kpis.approval_to_activation(self.fct_lead_funnel(), self.dim_rewards_program())
+
+    def time_to_first_login(self) -> DataFrame:
+        return kpis.time_to_first_login(self.stg_contact_events())
+
+    def registration_failure_rate(self) -> DataFrame:
+        return kpis.registration_failure_rate(self.fct_lead_funnel())
+
+    def sales_rep_decisions(self) -> DataFrame:
+        return kpis.sales_rep_decisions(self.fct_lead_funnel())
+
+    def login_rate_by_type(self) -> DataFrame:
+        return kpis.login_rate_by_type(self.fct_contact_events())
+
+    # --- analytics --------------------------------------------------------------------------
+
+    def stickiness(self) -> DataFrame:
+        return self._m("stickiness", lambda: analytics.stickiness(
+            self.login_events(), self.dim_contact_merged(), self.as_of))
+
+    def revenue_of_active_dealers(self) -> DataFrame:
+        return analytics.revenue_of_active_dealers(self.revenue_lines(), self.business_profile(), self.as_of)
+
+    def revenue_growth(self) -> DataFrame:
+        return analytics.revenue_growth(self.revenue_lines(), self.dim_rewards_program(), self.stg_businesses())
+
+    def status_transition(self) -> DataFrame:
+        return analytics.status_transition(self.stg_business_events())
+
+    def first_login_within(self) -> DataFrame:
+        return analytics.first_login_within(self.stg_contact_events())
+
+    def activity_windows(self) -> DataFrame:
+        return analytics.activity_windows(self.business_profile(), self.dim_contact_merged(), self.as_of)
+
+    def kpi_actuals(self) -> DataFrame:
+        """One row holding the actual value of every KPI that has a target."""
+        from partnerlake.operators.joins import combine_summaries
+        dealer = self.mart_dealer_adoption().select(F.col("active_dealer_rate"))
+        user = self.mart_user_adoption().select(F.col("first_login_rate"))
+        conv = self.metric_dealer_conversion().select(
+            (F.col("rejection_rate_pct") / 100).alias("lead_rejection_rate"),
+            (F.col("avg_seconds_to_approve") / 3600).alias("lead_approval_hours"))
+        lead = self.mart_lead_performance().select(F.col("avg_hours_to_rewards_activation").alias("rewards_activation_hours"))
+        ext = self.user_adoption_extended().select(F.col("avg_active_users_per_dealer").alias("active_users_per_dealer"))
+        stick = self.stickiness().select("dealer_stickiness", "technician_stickiness")
+        return combine_summaries(dealer, user, conv, lead, ext, stick).select(
+            "*", F.lit(None).cast("double").alias("new_dealer_yoy_growth"),
+            F.lit(None).cast("double").alias("total_active_users_growth"))
+
+    def kpi_scorecard(self) -> DataFrame:
+        return analytics.kpi_scorecard(self.kpi_targets(), self.kpi_actuals())
+
+    def dealer_segments(self) -> DataFrame:
+        return analytics.dealer_segments(self.business_profile(), self.as_of)
+
+    def period_growth(self) -> DataFrame:
+        return analytics.period_growth(self.dealer_events())
+
+    def dealer_churn(self) -> DataFrame:
+        return analytics.dealer_churn(self.stg_businesses(), self.dealer_events(), self.as_of)
+
+    def distributor_network(self) -> DataFrame:
+        return analytics.distributor_network(self.stg_distributors(), self.business_profile())
+
+    def child_status_changes(self) -> DataFrame:
+        return analytics.child_status_changes(self.events())
+
+    def optin_time_to_active(self) -> DataFrame:
+        return analytics.optin_time_to_active(self.events())
+
+    def product_penetration(self) -> DataFrame:
+        return analytics.product_penetration(self.business_profile(), self.stg_program_optins())
+
+    def contact_depth(self) -> DataFrame:
+        return analytics.contact_depth(self.dim_contact())
+
+    def funnel_breakdown(self) -> DataFrame:
+        return analytics.funnel_breakdown(self.fct_lead_funnel())
+
+    def campaign_attribution(self) -> DataFrame:
+        return analytics.campaign_attribution(self.dealer_events(), self.fct_lead_funnel(), self.business_profile())
+
+    def geographic_coverage(self) -> DataFrame:
+        return analytics.geographic_coverage(self.stg_businesses(), self.table("state_codes"))
+
+    def reconciliation_health(self) -> DataFrame:
+        return analytics.reconciliation_health(self.stg_reconciliation())
+
+    def feed_health(self) -> DataFrame:
+        return analytics.feed_health(self.events())
+
+    def lead_lifecycle(self) -> DataFrame:
+        return analytics.lead_lifecycle(self.stg_leads(), self.business_state(), self.crm_leads(),
+                                        self.dim_rewards_program(), self.login_events())
+
+    def attribute_history(self) -> DataFrame:
+        return analytics.attribute_history(self.events())
+
+    def key_account_hierarchy(self) -> DataFrame:
+        return analytics.key_account_hierarchy(self.stg_businesses())
+
+    def derive_classification(self) -> DataFrame:
+        return analytics.derive_classification(self.business_state())
+
+    # --- reconciliation and the ERP exchange -----------------------------------------------
+
+    def reconcile_dual_key(self) -> DataFrame:
+        return reconcile.reconcile_dual_key(self.stg_businesses(), self.erp_accounts())
+
+    def resolve_source_of_truth(self, milestone: int = 3) -> DataFrame:
+        return reconcile.resolve_source_of_truth(self.stg_businesses(), self.erp_accounts(), milestone)
+
+    def export_approved_accounts(self, mark: datetime | str = datetime(2026, 6, 1)) -> DataFrame:
+        return reconcile.export_approved_accounts(self.events(), as_timestamp(mark))
+
+    def apply_account_responses(self) -> DataFrame:
+        return reconcile.apply_account_responses(self.table("account_responses"))
+
+    # --- histories --------------------------------------------------------------------------
+
+    def snapshot_frame(self, first_day: date, last_day: date) -> DataFrame:
+        key = f"snapshot_frame:{first_day}:{last_day}"
+        return self._m(key, lambda: history.snapshot_frame(self.events(), first_day, last_day))
+
+    def daily_business_snapshot(self, first_day: date = date(2026, 6, 1), last_day: date = date(2026, 6, 30)) -> DataFrame:
+        return self.snapshot_frame(first_day, last_day).select(*history.SNAPSHOT_COLUMNS)
+
+    def obt_business_profile(self, day: date = date(2026, 6, 30)) -> DataFrame:
+        return history.obt_business_profile(self.stg_businesses(), self.snapshot_frame(day, day), day)
+
+    def snapshot_kpis(self, day: date = date(2026, 6, 30)) -> DataFrame:
+        return history.snapshot_kpis(self.snapshot_frame(day, day), day)
+
+    def scd2_dealer_history(self, first_day: date = date(2025, 7, 1), last_day: date = date(2026, 6, 30)) -> DataFrame:
+        return history.scd2_dealer_history(self.content_rows(), first_day, last_day)
+
+    def merge_upsert_business_state(self) -> DataFrame:
+        return incremental.merge_daily_increments(self.events())
+
+    # --- checks -----------------------------------------------------------------------------
+
+    def column_tests(self) -> DataFrame:
+        return checks.column_tests(self.stg_contacts_basic(), self.stg_businesses_basic(), self.dim_date(),
+                                   self.dim_dealer(), self.dim_user(), self.mart_dealer_adoption(),
+                                   self.mart_user_adoption())
+
+    def kpi_invariant_checks(self) -> DataFrame:
+        return checks.kpi_invariant_checks(self.mart_dealer_adoption(), self.mart_user_adoption())
+
+    def check_freshness(self, limit_hours: int = 6) -> DataFrame:
+        return quality.check_freshness(self.raw(), "_loaded_at", self.as_of, limit_hours)
+
+    def check_count_match(self) -> DataFrame:
+        return quality.check_count_match([
+            ("stg_contacts", self.stg_contacts(), "dim_contact", self.dim_contact()),
+            ("stg_businesses", self.stg_businesses(), "dim_business_profile", self.dim_business_profile()),
+        ])
+
+    def check_master_rules(self) -> DataFrame:
+        return checks.check_master_rules(self.business_state())

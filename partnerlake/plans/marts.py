@@ -278,16 +278,6 @@ def mart_lead_performance(basic_businesses: DataFrame, as_of: Column) -> DataFra
     )
 
 
-def mart_revenue(as_of: Column, frame: DataFrame) -> DataFrame:
-    """The revenue mart before a revenue feed exists: one pending row."""
-    return frame.limit(1).select(
-        F.lit(None).cast("decimal(28,2)").alias("total_revenue"),
-        F.lit(None).cast("double").alias("revenue_per_active_dealer"),
-        F.lit("PENDING").alias("revenue_data_status"),
-        as_of.alias("calculated_at"),
-    )
-
-
 def vw_dashboard_summary(dealer_mart: DataFrame, user_mart: DataFrame, as_of: Column) -> DataFrame:
     """Both adoption marts in one row."""
     d = dealer_mart.select("total_dealers", "active_dealers", "enrolled_dealers", "dealers_not_set_up",
