@@ -54,14 +54,34 @@ def _instant_to_ntz(text: Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, epoch())
 
 
+def _quoted_path(path: str) -> str:
+    return ".".join(f"`{part}`" for part in path.split("."))
+
+
+def _text_to_timestamp_sql(path: str) -> str:
+    c = _quoted_path(path)
+    ms = f"try_cast({c} AS BIGINT)"
+    return (
+        f"CASE WHEN {c} RLIKE '{_DIGITS}' THEN "
+        f"CASE WHEN {ms} BETWEEN {MIN_EPOCH_MILLIS} AND {MAX_EPOCH_MILLIS} "
+        f"THEN timestampadd(MILLISECOND, {ms}, {_EPOCH}) END "
+        f"WHEN {c} RLIKE '{_ZONE_SUFFIX}' "
+        f"THEN timestampadd(MICROSECOND, unix_micros(try_cast({c} AS TIMESTAMP)), {_EPOCH}) "
+        f"ELSE try_cast({c} AS TIMESTAMP_NTZ) END"
+    )
+
+
 def text_to_timestamp(text: Column | str) -> Column:
     """Event-time text to TIMESTAMP_NTZ in UTC.
 
     ISO-8601 text with a zone is shifted to UTC (``Z`` and ``+00:00`` keep their wall
     clock), ISO text without a zone is read as UTC, digit-only text is epoch
-    milliseconds, and anything else is NULL.
+    milliseconds, and anything else is NULL. A column path given as text is compiled
+    as one SQL expression.
     """
-    c = F.col(text) if isinstance(text, str) else text
+    if isinstance(text, str):
+        return F.expr(_text_to_timestamp_sql(text))
+    c = text
     return (
         F.when(c.rlike(_DIGITS), epoch_millis_to_timestamp(c))
         .when(c.rlike(_ZONE_SUFFIX), _instant_to_ntz(c))

@@ -17,7 +17,7 @@ from partnerlake.sources.schemas import EVENT_COLUMNS
 
 
 def _feed(spark: SparkSession, root: str, as_of: datetime | str = REPORT_AS_OF) -> Feed:
-    return Feed(spark, root, as_of)
+    return Feed.open(spark, root, as_of)
 
 
 # --- landing ----------------------------------------------------------------------------------
@@ -549,3 +549,17 @@ def check_count_match(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> Dat
 def check_master_rules(spark: SparkSession, root: str) -> DataFrame:
     """Business master records breaking a documented rule."""
     return _feed(spark, root).check_master_rules()
+
+
+# --- the scheduled build ------------------------------------------------------------------------
+
+def hourly_model_build(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Run the scheduled build into a fresh folder below the cluster's checkpoint folder
+    and return the published dashboard summary."""
+    from partnerlake.plans.build import read_published, run_build
+    from partnerlake.session import new_work_path
+    out_dir = new_work_path(spark, "build")
+    if out_dir is None:
+        raise RuntimeError("the build needs a shared folder: set spark.checkpoint.dir")
+    run_build(spark, root, out_dir, as_of)
+    return read_published(spark, out_dir, "vw_dashboard_summary")

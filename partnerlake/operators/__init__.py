@@ -6,7 +6,7 @@ limits that Spark applies before the shuffle, and distinct counts reduce to one
 group and key before counting.
 """
 
-from partnerlake.operators.ranking import dedup_events, earliest_by_key, latest_by_key, STATE_ORDER, DELIVERY_ORDER
+from partnerlake.operators.ranking import dedup_events, earliest_by_key, latest_by_key, state_order, delivery_order
 from partnerlake.operators.arrays import flatten_array
 from partnerlake.operators.aggregates import (
     count_by_condition, distinct_by_condition, sorted_name_list, any_match, mean_group_size, top_k,
@@ -17,7 +17,7 @@ from partnerlake.operators.joins import (
 )
 
 __all__ = [
-    "dedup_events", "earliest_by_key", "latest_by_key", "STATE_ORDER", "DELIVERY_ORDER",
+    "dedup_events", "earliest_by_key", "latest_by_key", "state_order", "delivery_order",
     "flatten_array", "count_by_condition", "distinct_by_condition", "sorted_name_list",
     "any_match", "mean_group_size", "top_k", "attach_scalar", "backfill_key",
     "combine_summaries", "child_count", "enrich_with_rollups", "missing_from", "outer_match",

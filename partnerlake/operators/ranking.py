@@ -18,22 +18,25 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
 
-# Newest state first: event time (a missing time counts as newest, as in a descending
-# warehouse sort), then the higher broker offset, partition and event id.
-STATE_ORDER = [
-    F.col("event_ts").desc_nulls_first(),
-    F.col("kafka_offset").desc_nulls_first(),
-    F.col("kafka_partition").desc_nulls_first(),
-    F.col("event_id").desc_nulls_first(),
-]
-
-# Winning delivery of one event: the highest offset (missing counts highest), then the
-# highest partition, then the latest load.
-DELIVERY_ORDER = [
-    F.col("kafka_offset").desc_nulls_first(),
-    F.col("kafka_partition").desc_nulls_first(),
-    F.col("loaded_at").desc_nulls_first(),
-]
+def state_order() -> list[Column]:
+    """Newest state first: event time (a missing time counts as newest, as in a
+    descending warehouse sort), then the higher broker offset, partition and event id."""
+    return [
+        F.col("event_ts").desc_nulls_first(),
+        F.col("kafka_offset").desc_nulls_first(),
+        F.col("kafka_partition").desc_nulls_first(),
+        F.col("event_id").desc_nulls_first(),
+    ]
+
+
+def delivery_order() -> list[Column]:
+    """Winning delivery of one event: the highest offset (missing counts highest), then
+    the highest partition, then the latest load."""
+    return [
+        F.col("kafka_offset").desc_nulls_first(),
+        F.col("kafka_partition").desc_nulls_first(),
+        F.col("loaded_at").desc_nulls_first(),
+    ]
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Column],
@@ -55,4 +58,4 @@ def dedup_events(df: DataFrame, key: str = "event_id") -> DataFrame:
 
     ``dropDuplicates`` cannot choose the winner, so this ranks deliveries instead.
     """
-    return latest_by_key(df, [key], DELIVERY_ORDER)
+    return latest_by_key(df, [key], delivery_order())

@@ -11,7 +11,7 @@ from partnerlake.functions.rates import exact_ratio, rag_status, target_variance
 from partnerlake.functions.time import boundary_diff, is_recent, shift_days, text_to_timestamp
 from partnerlake.operators.aggregates import distinct_by_condition, sorted_name_list
 from partnerlake.operators.joins import combine_summaries
-from partnerlake.operators.ranking import STATE_ORDER, latest_by_key
+from partnerlake.operators.ranking import state_order, latest_by_key
 from partnerlake.plans.marts import (
     APPROVED, DEALER_STICKINESS_TARGET, REJECTED, TECHNICIAN_STICKINESS_TARGET,
 )
@@ -277,7 +277,7 @@ def optin_time_to_active(events: DataFrame) -> DataFrame:
         "pro_business_id", "event_ts", "kafka_offset", F.posexplode("items").alias("pos", "e"))
     elems = rows.select("pro_business_id", "event_ts", "kafka_offset", "pos",
                         F.col("e.programName").alias("program_name"),
-                        text_to_timestamp(F.col("e.programOptInDate")).alias("opt_in"),
+                        text_to_timestamp("e.programOptInDate").alias("opt_in"),
                         F.col("e.programStatus").alias("status"))
     order = F.struct(F.col("event_ts"), F.coalesce(F.col("kafka_offset"), F.lit(-1)), F.col("pos"))
     per = elems.groupBy("pro_business_id", "program_name").agg(

@@ -11,7 +11,7 @@ from partnerlake.functions.keys import surrogate_key
 from partnerlake.functions.time import boundary_diff, is_recent, text_to_timestamp
 from partnerlake.operators.aggregates import any_match, sorted_name_list
 from partnerlake.operators.joins import backfill_key, enrich_with_rollups, union_preferring
-from partnerlake.operators.ranking import STATE_ORDER, latest_by_key
+from partnerlake.operators.ranking import state_order, latest_by_key
 from partnerlake.plans.staging import BUSINESS, LEAD, d, deduplicated, of_entity, ts
 
 # Product names behind the four product flags of the business profile.
@@ -207,7 +207,7 @@ def dim_contact_merged(events: DataFrame, contacts: DataFrame) -> DataFrame:
     ]).filter(F.col("detail_type").contains(BUSINESS) & F.col("pro_contact_id").isNotNull())
     cols = ["pro_contact_id", "pro_business_id", "contact_type", "first_name", "last_name",
             "email", "login_status", "last_login_date"]
-    embedded = latest_by_key(embedded_rows, ["pro_contact_id"], STATE_ORDER).select(
+    embedded = latest_by_key(embedded_rows, ["pro_contact_id"], state_order()).select(
         *cols, F.lit("EMBEDDED").alias("source"))
     standalone = contacts.select(*cols, F.lit("STANDALONE").alias("source"))
     return union_preferring(embedded, standalone, "pro_contact_id")
@@ -230,7 +230,7 @@ def dim_location_embedded(events: DataFrame) -> DataFrame:
         ]).filter(F.col("detail_type").contains(BUSINESS) & F.col("pro_location_id").isNotNull())
     both = role_rows("BILLING", "primaryBillingLocation").unionByName(
         role_rows("SHIPPING", "primaryShippingLocation"))
-    latest = latest_by_key(both, ["location_role", "pro_location_id"], STATE_ORDER)
+    latest = latest_by_key(both, ["location_role", "pro_location_id"], state_order())
     return latest.select("location_role", "pro_location_id", "pro_business_id", "location_name",
                          "location_status", "city", "state", "zip", "country", "event_ts")
 
@@ -248,9 +248,9 @@ def dim_rewards_program(events: DataFrame) -> DataFrame:
         d("rewardsAccount.rebatePayType").alias("rebate_pay_type"),
         d("rewardsAccount.region").alias("region"),
         text_boolean(d("rewardsAccount.enableAutoPremium")).alias("enable_auto_premium"),
-        text_to_timestamp(d("rewardsAccount.programSignupDate")).alias("program_signup_date"),
+        text_to_timestamp("data.rewardsAccount.programSignupDate").alias("program_signup_date"),
     )
-    return latest_by_key(rows, ["pro_business_id"], STATE_ORDER).select(
+    return latest_by_key(rows, ["pro_business_id"], state_order()).select(
         "pro_business_id", "erp_account_number", "program_level", "achiever_level",
         "program_status", "rebate_pay_type", "region", "enable_auto_premium",
         "program_signup_date", "event_ts")

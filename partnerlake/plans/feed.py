@@ -29,29 +29,56 @@ from partnerlake.plans import (
 # Default reporting time of the bundled reports.
 REPORT_AS_OF = datetime(2026, 7, 1)
 
-_LANDED: dict[tuple[str, str, str], str] = {}
+_LANDED: dict[tuple[str, str, str], DataFrame] = {}
+_FEEDS: dict[tuple, "Feed"] = {}
 _LOCK = threading.Lock()
 
 
+def with_parallelism_floor(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when its files yield fewer splits than cores.
+
+    A small raw log may sit in one or two row groups, which would leave the JSON parse
+    on one or two tasks. A large log already has many more splits than cores and is left
+    as it is, so no shuffle is added at scale."""
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def landed_table(spark: SparkSession, raw: DataFrame, source_key: str, materialize: bool = True) -> DataFrame:
     """The single parse of a raw log, stored once per session and source."""
-    landed = parse.land(raw)
+    landed = parse.land(with_parallelism_floor(spark, raw))
     if not materialize:
         return landed
     key = (spark.sparkContext.applicationId, source_key, "landed")
     with _LOCK:
-        path = _LANDED.get(key)
-        if path is None:
+        stored = _LANDED.get(key)
+        if stored is None:
             path = new_work_path(spark, "landed")
             if path is None:
                 return landed
             landed.write.mode("errorifexists").parquet(path)
-            _LANDED[key] = path
-    return spark.read.parquet(path)
+            stored = spark.read.parquet(path)
+            _LANDED[key] = stored
+    return stored
 
 
 class Feed:
-    """Raw tables of one data set and the datasets derived from them."""
+    """Raw tables of one data set and the datasets derived from them.
+
+    ``Feed.open`` returns one shared instance per session, folder and ``as_of``, so a
+    session that runs many reports builds each intermediate plan once."""
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, as_of: datetime | str = REPORT_AS_OF) -> "Feed":
+        key = (spark.sparkContext.applicationId, root.rstrip("/"), str(as_of))
+        with _LOCK:
+            feed = _FEEDS.get(key)
+            if feed is None:
+                feed = cls(spark, root, as_of)
+                _FEEDS[key] = feed
+        return feed
 
     def __init__(self, spark: SparkSession, root: str, as_of: datetime | str = REPORT_AS_OF,
                  materialize: bool = True, raw: DataFrame | None = None):

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partnerlake.functions.time import as_timestamp
-from partnerlake.operators.ranking import STATE_ORDER, latest_by_key
+from partnerlake.operators.ranking import state_order, latest_by_key
 from partnerlake.plans.staging import business_columns, business_events
 from partnerlake.sources.sinks import merge_latest
 
@@ -23,7 +23,7 @@ def business_increment(events: DataFrame) -> DataFrame:
 def merge_business_state(state: DataFrame, increment_events: DataFrame) -> DataFrame:
     """Prior business state merged with one increment: per business the newer row wins."""
     inc = business_increment(increment_events).select(*MERGED_STATE_COLUMNS, "kafka_partition")
-    return merge_latest(state, inc, ["pro_business_id"], STATE_ORDER)
+    return merge_latest(state, inc, ["pro_business_id"], state_order())
 
 
 def merge_daily_increments(events: DataFrame) -> DataFrame:
@@ -32,8 +32,8 @@ def merge_daily_increments(events: DataFrame) -> DataFrame:
     newest row per business, then the newest of those."""
     inc = business_increment(events).select(*MERGED_STATE_COLUMNS, "kafka_partition",
                                             F.to_date("loaded_at").alias("_load_day"))
-    per_day = latest_by_key(inc, ["pro_business_id", "_load_day"], STATE_ORDER)
-    return latest_by_key(per_day, ["pro_business_id"], STATE_ORDER).select(*MERGED_STATE_COLUMNS)
+    per_day = latest_by_key(inc, ["pro_business_id", "_load_day"], state_order())
+    return latest_by_key(per_day, ["pro_business_id"], state_order()).select(*MERGED_STATE_COLUMNS)
 
 
 def split_by_creation(businesses: DataFrame, cut: datetime) -> tuple[DataFrame, DataFrame]:

@@ -110,7 +110,7 @@ def ever_status_kpis(events: DataFrame, as_of: Column) -> DataFrame:
     deliveries."""
     rows = of_entity(events, BUSINESS).filter(d("proBusinessId").isNotNull())
     login = d("loginStatus")
-    recent = is_recent(text_to_timestamp(d("primaryContact.lastLoginDate")), as_of, 30)
+    recent = is_recent(text_to_timestamp("data.primaryContact.lastLoginDate"), as_of, 30)
     per_business = rows.groupBy(d("proBusinessId").alias("pro_business_id")).agg(
         F.max(never_null((login == "ACTIVE") & recent).cast("int")).alias("a"),
         F.max(never_null((login == "ACTIVE") & ~recent).cast("int")).alias("s"),

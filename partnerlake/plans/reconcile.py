@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partnerlake.operators.aggregates import sorted_name_list
-from partnerlake.operators.ranking import STATE_ORDER, latest_by_key
+from partnerlake.operators.ranking import state_order, latest_by_key
 from partnerlake.plans.staging import BUSINESS, DEFAULT_DOMAIN, d
 
 
@@ -68,7 +68,7 @@ def approved_account_candidates(events: DataFrame, mark: Column, domain: str = D
         F.array_join(F.array_sort(F.array_distinct(F.filter(
             F.transform(d("distributors"), lambda e: e["distributorName"]), lambda n: n.isNotNull()))), ", ")
         .alias("distributor_names"))
-    newest = latest_by_key(projected, ["pro_business_id"], STATE_ORDER)
+    newest = latest_by_key(projected, ["pro_business_id"], state_order())
     return newest.select(*EXPORT_COLUMNS[:-1], F.to_date("loaded_at").alias("export_date"),
                          (F.col("billing_city").isNotNull() & F.col("contact_email").isNotNull()).alias("is_valid"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from partnerlake.functions.columns import array_count, classify, never_null, text_boolean
 from partnerlake.functions.time import boundary_diff, text_to_timestamp
 from partnerlake.operators.arrays import flatten_array
-from partnerlake.operators.ranking import STATE_ORDER, dedup_events, latest_by_key
+from partnerlake.operators.ranking import state_order, dedup_events, latest_by_key
 
 BUSINESS = "pro-business-master"
 LEAD = "pro-business-lead"
@@ -28,12 +28,13 @@ DEFAULT_DOMAIN = "partnernet"
 
 ENVELOPE = ["event_id", "detail_type", "event_ts", "kafka_offset", "kafka_partition"]
 
-# Landing family: newest raw event-time column first, then offset and partition.
-LANDING_ORDER = [
-    F.col("event_time").desc_nulls_first(),
-    F.col("kafka_offset").desc_nulls_first(),
-    F.col("kafka_partition").desc_nulls_first(),
-]
+def landing_order() -> list[Column]:
+    """Landing family: newest raw event-time column first, then offset and partition."""
+    return [
+        F.col("event_time").desc_nulls_first(),
+        F.col("kafka_offset").desc_nulls_first(),
+        F.col("kafka_partition").desc_nulls_first(),
+    ]
 
 
 def d(path: str) -> Column:
@@ -43,7 +44,7 @@ def d(path: str) -> Column:
 
 def ts(path: str) -> Column:
     """A payload time text, typed by the event-time text rule."""
-    return text_to_timestamp(d(path))
+    return text_to_timestamp(f"data.{path}")
 
 
 def of_entity(events: DataFrame, entity: str) -> DataFrame:
@@ -124,7 +125,7 @@ def business_events(events: DataFrame) -> DataFrame:
 def business_state(events: DataFrame) -> DataFrame:
     """Latest business state with every business field any report reads."""
     return latest_by_key(business_events(events).select(*business_columns()),
-                         ["pro_business_id"], STATE_ORDER)
+                         ["pro_business_id"], state_order())
 
 
 def stg_businesses(events: DataFrame) -> DataFrame:
@@ -153,7 +154,7 @@ def stg_businesses_basic(content_rows: DataFrame) -> DataFrame:
         F.col("meta.eventType").alias("event_type"),
         F.col("landing_event_time").alias("event_time"),
     )
-    return latest_by_key(rows, ["pro_business_id"], LANDING_ORDER).drop("kafka_offset", "kafka_partition")
+    return latest_by_key(rows, ["pro_business_id"], landing_order()).drop("kafka_offset", "kafka_partition")
 
 
 # --- children of businesses ---------------------------------------------------------------
@@ -167,7 +168,7 @@ def _flattened(events: DataFrame, array_path: str) -> DataFrame:
 
 
 def _latest_element(flat: DataFrame, keys: list[str]) -> DataFrame:
-    order = [*STATE_ORDER, F.col("position").desc()]
+    order = [*state_order(), F.col("position").desc()]
     return latest_by_key(flat, keys, order)
 
 
@@ -180,7 +181,7 @@ def stg_distributors(events: DataFrame) -> DataFrame:
         F.col("e.distributorAccountNumber").alias("distributor_account_number"),
         F.col("e.distributorAccountStatus").alias("distributor_account_status"),
         F.col("e.source").alias("distributor_source"),
-        text_to_timestamp(F.col("e.activeDate")).alias("active_date"),
+        text_to_timestamp("e.activeDate").alias("active_date"),
     )
     latest = _latest_element(flat, ["pro_business_id", "distributor_name", "distributor_account_number"])
     return latest.select("pro_business_id", "distributor_name", "distributor_account_number",
@@ -194,8 +195,8 @@ def stg_program_optins(events: DataFrame) -> DataFrame:
         "pro_business_id", "event_id", "event_ts", "kafka_offset", "kafka_partition", "position",
         F.col("e.programName").alias("program_name"),
         F.col("e.programStatus").alias("program_status"),
-        text_to_timestamp(F.col("e.programOptInDate")).alias("program_opt_in_date"),
-        text_to_timestamp(F.col("e.programStartDate")).alias("program_start_date"),
+        text_to_timestamp("e.programOptInDate").alias("program_opt_in_date"),
+        text_to_timestamp("e.programStartDate").alias("program_start_date"),
         F.col("e.source").alias("optin_source"),
         F.col("e.erpAccountNumber").alias("erp_account_number"),
     )
@@ -212,7 +213,7 @@ def stg_subscriptions(events: DataFrame) -> DataFrame:
         F.col("e.subscriptionId").alias("subscription_id"),
         F.col("e.subscriptionName").alias("subscription_name"),
         F.col("e.subscriptionStatus").alias("subscription_status"),
-        text_to_timestamp(F.col("e.programStartDate")).alias("program_start_date"),
+        text_to_timestamp("e.programStartDate").alias("program_start_date"),
         F.col("e.source").alias("subscription_source"),
     )
     latest = _latest_element(flat, ["pro_business_id", "subscription_id"])
@@ -273,7 +274,7 @@ def stg_contacts(events: DataFrame) -> DataFrame:
         never_null(dt.contains("login-created")).alias("is_login_created_event"),
         never_null(dt.contains("deleted")).alias("is_deleted_event"),
     )
-    return latest_by_key(rows, ["pro_contact_id"], STATE_ORDER).drop("kafka_partition")
+    return latest_by_key(rows, ["pro_contact_id"], state_order()).drop("kafka_partition")
 
 
 def stg_contacts_basic(content_rows: DataFrame) -> DataFrame:
@@ -292,7 +293,7 @@ def stg_contacts_basic(content_rows: DataFrame) -> DataFrame:
         F.col("meta.eventType").alias("event_type"),
         F.col("landing_event_time").alias("event_time"),
     )
-    return latest_by_key(rows, ["pro_contact_id"], LANDING_ORDER).drop("kafka_offset", "kafka_partition")
+    return latest_by_key(rows, ["pro_contact_id"], landing_order()).drop("kafka_offset", "kafka_partition")
 
 
 def stg_contact_events(events: DataFrame) -> DataFrame:
@@ -325,7 +326,7 @@ def stg_guest_technicians(events: DataFrame) -> DataFrame:
         d("loginStatus").alias("login_status"),
         "action", *ENVELOPE,
     )
-    return latest_by_key(rows, ["pro_contact_id"], STATE_ORDER).select(
+    return latest_by_key(rows, ["pro_contact_id"], state_order()).select(
         "pro_contact_id", "first_name", "last_name", "email", "contact_type", "login_status",
         "action", "event_id", "event_ts")
 
@@ -353,7 +354,7 @@ def stg_locations(events: DataFrame) -> DataFrame:
         array_count(d("serviceZipCodes")).alias("service_zip_count"),
         *ENVELOPE,
     )
-    return latest_by_key(rows, ["pro_location_id"], STATE_ORDER).drop(
+    return latest_by_key(rows, ["pro_location_id"], state_order()).drop(
         "detail_type", "kafka_offset", "kafka_partition")
 
 
@@ -374,7 +375,7 @@ def stg_key_account_types(events: DataFrame) -> DataFrame:
         ts("auditInfo.updatedAt").alias("updated_at"),
         *ENVELOPE,
     )
-    return latest_by_key(rows, ["key_account_type_id"], STATE_ORDER).drop(
+    return latest_by_key(rows, ["key_account_type_id"], state_order()).drop(
         "detail_type", "kafka_offset", "kafka_partition")
 
 

@@ -53,7 +53,7 @@ def land(raw: DataFrame) -> DataFrame:
         content.alias("_c"),
     )
     detail_type = F.col("_c").getField("detail-type")
-    event_ts = text_to_timestamp(F.col("_c.time"))
+    event_ts = text_to_timestamp("_c.time")
     return parsed.select(
         F.col("_c.id").alias("event_id"),
         detail_type.alias("detail_type"),
