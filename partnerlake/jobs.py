@@ -563,3 +563,8 @@ def hourly_model_build(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> Da
         raise RuntimeError("the build needs a shared folder: set spark.checkpoint.dir")
     run_build(spark, root, out_dir, as_of)
     return read_published(spark, out_dir, "vw_dashboard_summary")
+
+
+def cdc_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows that could not be parsed, with the reason, kept for replay."""
+    return _feed(spark, root).quarantine()
