@@ -365,3 +365,216 @@ SELECT total_dealers, active_dealers, enrolled_dealers, dealers_not_set_up,
   CASE WHEN total_dealers > 0 AND active_dealers * 100 >= total_dealers * 90 THEN 'GREEN' ELSE 'RED' END AS rag_active_dealers,
   TIMESTAMP '2026-07-01 00:00:00' AS calculated_at
 FROM agg"""
+
+CONTACT_STATE_CTE = f"""{EVENTS_CTE},
+contact_state AS (
+  SELECT {jd('proContactId')} AS pro_contact_id, event_id, detail_type, event_ts, kafka_offset,
+    {jd('proBusinessId')} AS pro_business_id, {jd('contactType')} AS contact_type,
+    {jd('firstName')} AS first_name, {jd('lastName')} AS last_name, {jd('email')} AS email,
+    {jd('phoneNumber')} AS phone_number, {jd('loginStatus')} AS login_status, {jd('username')} AS username,
+    {jts('lastLoginDate')} AS last_login_date, {jd('status')} AS contact_status,
+    {jts('auditInfo.createdAt')} AS created_at, {jts('auditInfo.updatedAt')} AS updated_at,
+    {jcount('locations')} AS location_count, {jcount('userSubscriptions')} AS user_subscription_count,
+    contains(detail_type, 'created') AS is_created_event, contains(detail_type, 'updated') AS is_updated_event,
+    contains(detail_type, 'login-created') AS is_login_created_event,
+    contains(detail_type, 'deleted') AS is_deleted_event
+  FROM events
+  WHERE contains(detail_type, 'pro-contact-master') AND {jd('proContactId')} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY pro_contact_id ORDER BY {STATE_ORDER}) = 1
+)"""
+
+STG_CONTACTS_SQL = f"WITH {CONTACT_STATE_CTE} SELECT * FROM contact_state"
+
+BRIDGE_CTE = f"""bridge AS (
+  SELECT DISTINCT {jd('proBusinessId')} AS pro_business_id, {jd('primaryContact.proContactId')} AS pro_contact_id,
+    'PRIMARY_CONTACT' AS relationship
+  FROM events
+  WHERE contains(detail_type, 'pro-business-master') AND {jd('proBusinessId')} IS NOT NULL
+    AND {jd('primaryContact.proContactId')} IS NOT NULL
+)"""
+
+BRIDGE_CONTACT_BUSINESS_SQL = f"WITH {EVENTS_CTE}, {BRIDGE_CTE} SELECT * FROM bridge"
+
+DIM_CONTACT_CTE = f"""{CONTACT_STATE_CTE}, {BRIDGE_CTE},
+dim_contact AS (
+  SELECT c.pro_contact_id, coalesce(c.pro_business_id, b.pro_business_id) AS pro_business_id, contact_type,
+    login_status, last_login_date, is_deleted_event,
+    CASE WHEN is_deleted_event THEN 'DELETED'
+         WHEN login_status = 'ACTIVE' AND last_login_date >= TIMESTAMP '2026-06-01 00:00:00' THEN 'ACTIVE'
+         WHEN login_status = 'ACTIVE' THEN 'INACTIVE' WHEN login_status = 'PENDING' THEN 'PENDING_SETUP'
+         WHEN login_status = 'NOLOGIN' THEN 'NO_LOGIN_REQUIRED' ELSE 'UNKNOWN' END AS contact_health_status,
+    CAST(date_diff('day', CAST(last_login_date AS DATE), DATE '2026-07-01') AS INTEGER) AS days_since_last_login,
+    event_ts AS last_event_time
+  FROM contact_state c LEFT JOIN bridge b ON c.pro_contact_id = b.pro_contact_id
+)"""
+
+DIM_CONTACT_SQL = f"WITH {DIM_CONTACT_CTE} SELECT * FROM dim_contact"
+
+METRIC_USER_ADOPTION_SQL = f"""WITH {DIM_CONTACT_CTE},
+contact_fact AS (
+  SELECT event_id, {jd('proContactId')} AS pro_contact_id, {jd('contactType')} AS contact_type,
+    CAST(ends_with(detail_type, 'created.v1') AS INTEGER) AS is_created_event,
+    CAST(contains(detail_type, 'login-created') AS INTEGER) AS is_login_created_event
+  FROM events WHERE contains(detail_type, 'pro-contact-master') AND {jd('proContactId')} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY {DELIVERY_ORDER}) = 1
+),
+per_contact AS (
+  SELECT pro_contact_id, max(is_created_event) AS created, max(is_login_created_event) AS login_created,
+    max(CASE WHEN is_created_event = 1 AND contact_type = 'TECHNICIAN' THEN 1 ELSE 0 END) AS technician
+  FROM contact_fact GROUP BY pro_contact_id
+),
+ev AS (
+  SELECT count(*) FILTER (WHERE created = 1) AS total_contacts_created,
+    count(*) FILTER (WHERE login_created = 1) AS total_login_created,
+    count(*) FILTER (WHERE technician = 1) AS new_technicians,
+    count(*) FILTER (WHERE created = 1 AND login_created = 0) AS users_never_setup
+  FROM per_contact
+),
+dim AS (
+  SELECT count(*) FILTER (WHERE login_status = 'ACTIVE') AS total_active_users,
+    count(*) FILTER (WHERE login_status = 'ACTIVE' AND (last_login_date < TIMESTAMP '2026-06-01 00:00:00'
+      OR last_login_date IS NULL)) AS inactive_users
+  FROM dim_contact
+)
+SELECT total_active_users, new_technicians, users_never_setup, inactive_users,
+  {ratio('total_login_created', 'total_contacts_created', 100, 1)} AS first_login_rate_pct,
+  total_contacts_created, total_login_created
+FROM dim, ev"""
+
+STG_LEADS_SQL = f"""WITH {EVENTS_CTE}
+SELECT event_id, detail_type, event_ts, kafka_offset, {jd('proBusinessId')} AS pro_business_id,
+  {jd('crmLeadId')} AS crm_lead_id, {jd('primaryBusinessEmail')} AS primary_email, {jd('status')} AS lead_status,
+  {jd('salesRep.name')} AS sales_rep_name, {jd('rejectionReason')} AS rejection_reason,
+  {jts('auditInfo.createdAt')} AS submission_time,
+  coalesce(contains(detail_type, 'approved'), false) AS is_approved,
+  coalesce(contains(detail_type, 'rejected'), false) AS is_rejected,
+  {boundary('second', jts('auditInfo.createdAt'), 'event_ts')} AS seconds_to_decision
+FROM events WHERE contains(detail_type, 'pro-business-lead')"""
+
+STG_CONTACTS_BASIC_SQL = f"""WITH {EVENTS_CTE}
+SELECT {jd('proContactId')} AS pro_contact_id, event_id, {jd('firstName')} AS first_name,
+  {jd('lastName')} AS last_name, {jd('email')} AS email, {jd('contactType')} AS contact_type,
+  {jd('loginStatus')} AS login_status, {jd('status')} AS status, {jts('auditInfo.createdAt')} AS created_at,
+  {jts('auditInfo.updatedAt')} AS updated_at, event_type, landing_event_time AS event_time
+FROM content_rows
+WHERE contains(detail_type, 'pro-contact-master') AND {jd('proContactId')} IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY pro_contact_id ORDER BY landing_event_time DESC NULLS FIRST,
+  kafka_offset DESC NULLS FIRST, kafka_partition DESC NULLS FIRST) = 1"""
+
+DIM_DEALER_SQL = f"""WITH b AS ({STG_BUSINESSES_BASIC_SQL})
+SELECT md5(pro_business_id) AS dealer_key, pro_business_id AS dealer_id, business_name AS dealer_name,
+  business_status AS dealer_status, primary_business_type AS business_type, achiever_level, program_level,
+  program_status, rewards_region AS sales_region, erp_account_number,
+  coalesce(business_status = 'ACTIVE' AND program_status = 'ACTIVE', false) AS is_enrolled,
+  coalesce(primary_contact_login_status = 'ACTIVE', false) AS has_active_login,
+  CAST(NULL AS BOOLEAN) AS is_key_account, created_at AS enrollment_date, event_time AS last_updated_at
+FROM b"""
+
+DIM_USER_SQL = f"""WITH c AS ({STG_CONTACTS_BASIC_SQL})
+SELECT md5(pro_contact_id) AS user_key, pro_contact_id AS user_id, first_name || ' ' || last_name AS full_name,
+  email, contact_type AS role, login_status, status AS user_status,
+  coalesce(contact_type = 'TECHNICIAN', false) AS is_technician,
+  coalesce(contact_type IN ('OWNER', 'CO-OWNER'), false) AS is_dealer_user,
+  coalesce(login_status = 'ACTIVE', false) AS has_logged_in, coalesce(login_status = 'PENDING', false) AS never_set_up,
+  created_at AS registration_date, event_time AS last_updated_at
+FROM c"""
+
+MART_USER_ADOPTION_SQL = f"""WITH c AS ({STG_CONTACTS_BASIC_SQL}),
+agg AS (SELECT count(*) AS total_users, count(*) FILTER (WHERE login_status = 'ACTIVE') AS active_users,
+  count(*) FILTER (WHERE login_status = 'PENDING') AS users_never_set_up,
+  count(*) FILTER (WHERE contact_type = 'TECHNICIAN') AS total_technicians FROM c)
+SELECT total_users, active_users, users_never_set_up, total_technicians,
+  coalesce({ratio('active_users', 'total_users', 1, 4)}, 0.0) AS first_login_rate,
+  0.75::DOUBLE AS target_first_login_rate,
+  CASE WHEN total_users > 0 AND active_users * 100 >= total_users * 75 THEN 'GREEN' ELSE 'RED' END AS rag_first_login_rate,
+  TIMESTAMP '2026-07-01 00:00:00' AS calculated_at
+FROM agg"""
+
+EVENT_LANDSCAPE_SQL = f"""WITH {EVENTS_CTE}
+SELECT detail_type, {j('source')} AS source, action, {j('detail.metadata.domain')} AS domain,
+  {j('detail.metadata.subDomain')} AS sub_domain, {j('detail.metadata.service')} AS service, count(*) AS deliveries
+FROM events GROUP BY ALL"""
+
+EVENT_TIMELINE_SQL = f"""WITH {EVENTS_CTE}
+SELECT event_date, detail_type, count(*) AS deliveries FROM events GROUP BY ALL"""
+
+ARRAY_SIZE_HISTOGRAM_SQL = f"""WITH {EVENTS_CTE}
+SELECT {jarray_size('detail.data.distributors')} AS array_size, count(*) AS deliveries
+FROM events WHERE contains(detail_type, 'pro-business-master') GROUP BY ALL"""
+
+VALUE_FREQUENCIES_SQL = f"""WITH {EVENTS_CTE}
+SELECT {jd('status')} AS business_status, {jd('loginStatus')} AS login_status, count(*) AS deliveries,
+  count(DISTINCT {jd('proBusinessId')}) AS businesses
+FROM events WHERE contains(detail_type, 'pro-business-master') GROUP BY ALL ORDER BY deliveries DESC"""
+
+ENTITY_FREQUENCIES_SQL = f"""WITH {EVENTS_CTE}
+SELECT {jd('status')} AS business_status, count(DISTINCT {jd('proBusinessId')}) AS businesses
+FROM events WHERE contains(detail_type, 'pro-business-master') AND {jd('proBusinessId')} IS NOT NULL GROUP BY ALL"""
+
+REGISTRATION_FAILURE_RATE_SQL = f"""WITH {FUNNEL_CTE},
+agg AS (SELECT count(*) FILTER (WHERE funnel_stage IN ('GUEST', 'LEAD_CREATED', 'BUSINESS_CREATED')) AS created,
+  count(*) FILTER (WHERE funnel_stage = 'CREATION_FAILED') AS failures FROM funnel)
+SELECT created, failures, {ratio('failures', 'created + failures', 100, 1)} AS failure_rate_pct FROM agg"""
+
+SALES_REP_DECISIONS_SQL = f"""WITH {FUNNEL_CTE}
+SELECT sales_rep_name, count(*) FILTER (WHERE funnel_stage = 'LEAD_APPROVED') AS leads_approved,
+  count(*) FILTER (WHERE funnel_stage = 'LEAD_REJECTED') AS leads_rejected
+FROM funnel WHERE funnel_stage IN ('LEAD_APPROVED', 'LEAD_REJECTED') AND sales_rep_name IS NOT NULL
+GROUP BY sales_rep_name"""
+
+APPROVAL_LATENCY_SQL = f"""WITH {FUNNEL_CTE}
+SELECT count(*) AS approvals, avg(seconds_in_stage)::DOUBLE AS avg_seconds, min(seconds_in_stage) AS min_seconds,
+  max(seconds_in_stage) AS max_seconds
+FROM funnel WHERE funnel_stage IN ('LEAD_APPROVED', 'BUSINESS_APPROVED') AND seconds_in_stage IS NOT NULL"""
+
+FUNNEL_DAILY_DETAIL_SQL = f"""WITH {FUNNEL_CTE},
+d AS (SELECT event_date,
+  count(*) FILTER (WHERE funnel_stage = 'GUEST') AS guests,
+  count(*) FILTER (WHERE funnel_stage = 'LEAD_CREATED') AS leads_created,
+  count(*) FILTER (WHERE funnel_stage = 'BUSINESS_CREATED') AS businesses_created,
+  count(*) FILTER (WHERE funnel_stage = 'LEAD_APPROVED') AS leads_approved,
+  count(*) FILTER (WHERE funnel_stage = 'BUSINESS_APPROVED') AS businesses_approved,
+  count(*) FILTER (WHERE funnel_stage = 'LEAD_REJECTED') AS leads_rejected,
+  count(*) FILTER (WHERE funnel_stage = 'BUSINESS_REJECTED') AS businesses_rejected,
+  count(*) FILTER (WHERE funnel_stage = 'CREATION_FAILED') AS creation_failed,
+  count(*) AS total_events FROM funnel GROUP BY event_date)
+SELECT *, {ratio('leads_approved', 'leads_approved + leads_rejected', 100, 2)} AS lead_approval_pct FROM d"""
+
+LOAD_REVENUE_LINES_SQL = """SELECT DISTINCT line_id, erp_account_number, revenue_date, revenue_amount, product_category
+FROM revenue_lines"""
+
+LOAD_KPI_TARGETS_SQL = """SELECT kpi_name, target_value, target_type, target_description,
+  CASE WHEN kpi_name IN ('lead_rejection_rate', 'lead_approval_hours', 'rewards_activation_hours') THEN false
+       WHEN kpi_name IN ('active_dealer_rate', 'new_dealer_yoy_growth', 'total_active_users_growth',
+         'first_login_rate', 'active_users_per_dealer', 'dealer_stickiness', 'technician_stickiness') THEN true
+  END AS higher_is_better
+FROM kpi_targets"""
+
+METRIC_PROGRAM_ENROLLMENT_SQL = f"""WITH {EVENTS_CTE}, {OPTINS_CTE},
+agg AS (SELECT program_name,
+  count(DISTINCT pro_business_id) FILTER (WHERE program_status = 'ACTIVE') AS active_count,
+  count(DISTINCT pro_business_id) FILTER (WHERE program_status = 'PENDING') AS pending_count,
+  count(DISTINCT pro_business_id) FILTER (WHERE program_status = 'DECLINED') AS declined_count,
+  count(DISTINCT pro_business_id) FILTER (WHERE program_status = 'INACTIVE') AS inactive_count,
+  count(DISTINCT pro_business_id) AS total_enrolled
+  FROM optins GROUP BY program_name)
+SELECT *, {ratio('active_count', 'total_enrolled', 100, 1)} AS activation_rate_pct FROM agg"""
+
+METRIC_DISTRIBUTOR_COVERAGE_SQL = f"""WITH {EVENTS_CTE}, {DISTRIBUTORS_CTE},
+agg AS (SELECT distributor_name,
+  count(DISTINCT pro_business_id) FILTER (WHERE distributor_account_status = 'ACTIVE') AS active_dealers,
+  count(DISTINCT pro_business_id) FILTER (WHERE distributor_account_status = 'PENDING ACTIVE') AS pending_dealers,
+  count(DISTINCT pro_business_id) FILTER (WHERE distributor_account_status IN ('INACTIVE', 'PENDING INACTIVE')) AS inactive_dealers,
+  count(DISTINCT pro_business_id) AS total_dealers
+  FROM distributors GROUP BY distributor_name)
+SELECT *, {ratio('active_dealers', 'total_dealers', 100, 1)} AS active_rate_pct FROM agg
+ORDER BY total_dealers DESC"""
+
+FEED_PROFILE_SQL = f"""WITH {EVENTS_CTE},
+l AS (SELECT count(*) AS raw_rows,
+  count(*) FILTER (WHERE NOT is_header AND NOT (metadata_ok AND content_ok)) AS quarantined,
+  count(*) FILTER (WHERE is_header) AS header_rows FROM landed),
+e AS (SELECT count(*) AS events, count(DISTINCT event_id) AS distinct_event_ids, min(event_ts) AS first_event_ts,
+  max(event_ts) AS last_event_ts, count(DISTINCT {jd('proBusinessId')}) AS distinct_businesses FROM events)
+SELECT raw_rows, events, quarantined, header_rows, distinct_event_ids, events - distinct_event_ids AS duplicate_deliveries,
+  first_event_ts, last_event_ts, distinct_businesses FROM l, e"""

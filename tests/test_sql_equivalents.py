@@ -25,6 +25,29 @@ CASES = {
     "metric_contact_onboarding": sql.METRIC_CONTACT_ONBOARDING_SQL,
     "stg_businesses_basic": sql.STG_BUSINESSES_BASIC_SQL,
     "mart_dealer_adoption": sql.MART_DEALER_ADOPTION_SQL,
+    "stg_contacts": sql.STG_CONTACTS_SQL,
+    "bridge_contact_business": sql.BRIDGE_CONTACT_BUSINESS_SQL,
+    "dim_contact": sql.DIM_CONTACT_SQL,
+    "metric_user_adoption": sql.METRIC_USER_ADOPTION_SQL,
+    "stg_leads": sql.STG_LEADS_SQL,
+    "stg_contacts_basic": sql.STG_CONTACTS_BASIC_SQL,
+    "dim_dealer": sql.DIM_DEALER_SQL,
+    "dim_user": sql.DIM_USER_SQL,
+    "mart_user_adoption": sql.MART_USER_ADOPTION_SQL,
+    "event_landscape": sql.EVENT_LANDSCAPE_SQL,
+    "event_timeline": sql.EVENT_TIMELINE_SQL,
+    "array_size_histogram": sql.ARRAY_SIZE_HISTOGRAM_SQL,
+    "value_frequencies": sql.VALUE_FREQUENCIES_SQL,
+    "entity_frequencies": sql.ENTITY_FREQUENCIES_SQL,
+    "registration_failure_rate": sql.REGISTRATION_FAILURE_RATE_SQL,
+    "sales_rep_decisions": sql.SALES_REP_DECISIONS_SQL,
+    "approval_latency": sql.APPROVAL_LATENCY_SQL,
+    "funnel_daily_detail": sql.FUNNEL_DAILY_DETAIL_SQL,
+    "load_revenue_lines": sql.LOAD_REVENUE_LINES_SQL,
+    "load_kpi_targets": sql.LOAD_KPI_TARGETS_SQL,
+    "metric_program_enrollment": sql.METRIC_PROGRAM_ENROLLMENT_SQL,
+    "metric_distributor_coverage": sql.METRIC_DISTRIBUTOR_COVERAGE_SQL,
+    "feed_profile": sql.FEED_PROFILE_SQL,
 }
 
 
