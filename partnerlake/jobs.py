@@ -568,3 +568,13 @@ def hourly_model_build(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> Da
 def cdc_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows that could not be parsed, with the reason, kept for replay."""
     return _feed(spark, root).quarantine()
+
+
+def login_client_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Logins, users and logins per user per month and client."""
+    return _feed(spark, root).login_client_mix()
+
+
+def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice lines, revenue and billed accounts per month and product category."""
+    return _feed(spark, root).revenue_by_category()

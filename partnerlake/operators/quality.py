@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partnerlake.functions.time import boundary_diff, shift_days
 
 FAILURE_COLUMNS = ["model", "column_name", "test", "value", "failures"]
 
@@ -41,7 +40,7 @@ def check_freshness(df: DataFrame, ts: str, as_of: Column, limit_hours: int = 6)
     stale = F.col("newest_loaded_at").isNull() | (
         F.col("newest_loaded_at") < F.timestamp_add("HOUR", F.lit(-limit_hours), as_of))
     return newest.filter(stale).select(
-        "newest_loaded_at", boundary_diff("SECOND", F.col("newest_loaded_at"), as_of).alias("lag_seconds"))
+        "newest_loaded_at", F.timestamp_diff("SECOND", F.col("newest_loaded_at"), as_of).alias("lag_seconds"))
 
 
 def check_count_match(pairs: Sequence[tuple[str, DataFrame, str, DataFrame]]) -> DataFrame:

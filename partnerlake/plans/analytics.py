@@ -504,3 +504,28 @@ def derive_classification(business_state: DataFrame) -> DataFrame:
     return business_state.select(
         "pro_business_id", "primary_business_type", derived.alias("derived_channel"),
         "feed_channel").withColumn("agrees", never_null(F.col("derived_channel") == F.col("feed_channel")))
+
+
+def login_client_mix(logins: DataFrame) -> DataFrame:
+    """Logins per month and client (web, ios, android; missing client is a group): logins,
+    distinct users and logins per user. Users are counted after a per-user reduction, so
+    a very active user adds one row per month and client to the shuffle."""
+    rows = logins.select(F.trunc(F.to_date("login_time"), "month").alias("month_start"), "client", "user_id")
+    per_user = rows.groupBy("month_start", "client", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    out = per_user.groupBy("month_start", "client").agg(
+        F.sum("n").cast("bigint").alias("logins"), F.count(F.lit(1)).alias("users"))
+    return out.withColumn("logins_per_user", F.col("logins") / F.col("users"))
+
+
+def revenue_by_category(revenue: DataFrame) -> DataFrame:
+    """Revenue per month and product category (trimmed, upper-cased; missing is a group):
+    invoice lines, exact revenue and distinct billed accounts."""
+    rows = revenue.select(F.trunc("revenue_date", "month").alias("month_start"),
+                          F.upper(F.trim("product_category")).alias("product_category"),
+                          "erp_account_number", "revenue_amount")
+    per_account = rows.groupBy("month_start", "product_category", "erp_account_number").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("revenue_amount").alias("amount"))
+    return per_account.groupBy("month_start", "product_category").agg(
+        F.sum("n").cast("bigint").alias("lines"),
+        F.coalesce(F.sum("amount"), F.lit(0).cast("decimal(28,2)")).cast("decimal(28,2)").alias("revenue"),
+        F.count(F.lit(1)).alias("accounts"))

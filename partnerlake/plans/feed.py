@@ -520,3 +520,9 @@ class Feed:
 
     def check_master_rules(self) -> DataFrame:
         return checks.check_master_rules(self.business_state())
+
+    def login_client_mix(self) -> DataFrame:
+        return analytics.login_client_mix(self.login_events())
+
+    def revenue_by_category(self) -> DataFrame:
+        return analytics.revenue_by_category(self.revenue_lines())

@@ -108,7 +108,7 @@ def apply_account_responses(responses: DataFrame) -> DataFrame:
         "pro_business_id", state.alias("state"),
         F.when(ok, F.col("_account")).alias("erp_account_number"),
         F.when(~ok, F.col("_err.error_code")).alias("error_code"),
-        F.when(~ok, F.trim(F.col("_err.error_message"))).alias("error_message"),
+        F.when(~ok, F.regexp_replace(F.col("_err.error_message"), r"^\s+|\s+$", "")).alias("error_message"),
         "attempts", "last_received_at")
 
 

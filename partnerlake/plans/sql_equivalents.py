@@ -578,3 +578,15 @@ e AS (SELECT count(*) AS events, count(DISTINCT event_id) AS distinct_event_ids,
   max(event_ts) AS last_event_ts, count(DISTINCT {jd('proBusinessId')}) AS distinct_businesses FROM events)
 SELECT raw_rows, events, quarantined, header_rows, distinct_event_ids, events - distinct_event_ids AS duplicate_deliveries,
   first_event_ts, last_event_ts, distinct_businesses FROM l, e"""
+
+LOGIN_CLIENT_MIX_SQL = """WITH l AS (SELECT DISTINCT user_id, login_time, client FROM login_events),
+a AS (SELECT date_trunc('month', login_time)::DATE AS month_start, client, count(*) AS logins,
+  count(DISTINCT user_id) AS users FROM l GROUP BY ALL)
+SELECT month_start, client, logins, users, logins / users AS logins_per_user FROM a"""
+
+REVENUE_BY_CATEGORY_SQL = """WITH r AS (SELECT DISTINCT line_id, erp_account_number, revenue_date, revenue_amount, product_category
+  FROM revenue_lines)
+SELECT date_trunc('month', revenue_date)::DATE AS month_start, upper(trim(product_category)) AS product_category,
+  count(*) AS lines, CAST(coalesce(sum(revenue_amount), 0) AS DECIMAL(28,2)) AS revenue,
+  count(DISTINCT erp_account_number) AS accounts
+FROM r GROUP BY ALL"""

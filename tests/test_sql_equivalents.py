@@ -48,6 +48,8 @@ CASES = {
     "metric_program_enrollment": sql.METRIC_PROGRAM_ENROLLMENT_SQL,
     "metric_distributor_coverage": sql.METRIC_DISTRIBUTOR_COVERAGE_SQL,
     "feed_profile": sql.FEED_PROFILE_SQL,
+    "login_client_mix": sql.LOGIN_CLIENT_MIX_SQL,
+    "revenue_by_category": sql.REVENUE_BY_CATEGORY_SQL,
 }
 
 
