@@ -12,6 +12,7 @@ from partnerlake.functions.time import boundary_diff, is_recent, shift_days, tex
 from partnerlake.operators.aggregates import distinct_by_condition, sorted_name_list
 from partnerlake.operators.joins import combine_summaries
 from partnerlake.operators.ranking import state_order, latest_by_key
+from partnerlake.operators.sequences import shift_within_buckets
 from partnerlake.plans.marts import (
     APPROVED, DEALER_STICKINESS_TARGET, REJECTED, TECHNICIAN_STICKINESS_TARGET,
 )
@@ -262,11 +263,11 @@ def child_status_changes(events: DataFrame) -> DataFrame:
         F.col("e.distributorAccountStatus").alias("status"))
     link = ["pro_business_id", "distributor_name", "distributor_account_number"]
     per_event = elems.groupBy(*link, "event_id", "event_ts", "kafka_offset").agg(
-        F.max_by("status", "pos").alias("new_status"))
-    w = Window.partitionBy(*link).orderBy(F.col("event_ts"), F.col("kafka_offset").asc_nulls_first(), F.col("event_id"))
-    with_prev = per_event.select("*", F.lag("new_status").over(w).alias("previous_status"),
-                                 F.row_number().over(w).alias("_n"))
-    changed = with_prev.filter((F.col("_n") > 1) & ~F.col("previous_status").eqNullSafe(F.col("new_status")))
+        F.max_by("status", "pos").alias("new_status")).withColumn("_day", F.to_date("event_ts"))
+    with_prev = shift_within_buckets(per_event, link, ["event_ts", "kafka_offset", "event_id"], "new_status",
+                                     "_day", "previous_status", -1)
+    changed = with_prev.filter(F.col("previous_status_exists")
+                               & ~F.col("previous_status").eqNullSafe(F.col("new_status")))
     return changed.select(*link, "event_id", "event_ts", "previous_status", "new_status")
 
 
@@ -394,13 +395,13 @@ def reconciliation_health(reconciliation: DataFrame) -> DataFrame:
     deliveries = rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("deliveries"))
     runs = first.select("run_id", "entity", "event_ts", "dq_structural_version",
                         "gatekeeper_policy_version", "mastering_rules_version").join(deliveries, "run_id")
-    w = Window.partitionBy("entity").orderBy(F.col("event_ts").asc_nulls_last(), F.col("run_id"))
-    versions = ["dq_structural_version", "gatekeeper_policy_version", "mastering_rules_version"]
-    prev = [F.lag(v).over(w) for v in versions]
-    changed = F.lit(False)
-    for v, p in zip(versions, prev):
-        changed = changed | ~F.col(v).eqNullSafe(p)
-    flagged = runs.select("*", F.when(F.row_number().over(w) > 1, changed).otherwise(F.lit(False)).alias("_changed"))
+    versions = F.struct("dq_structural_version", "gatekeeper_policy_version", "mastering_rules_version")
+    ordered = runs.select("*", versions.alias("_versions"),
+                          F.coalesce(F.to_date("event_ts"), F.lit("9999-12-31").cast("date")).alias("_day"),
+                          F.col("event_ts").isNull().alias("_no_time"))
+    with_prev = shift_within_buckets(ordered, ["entity"], ["_no_time", "event_ts", "run_id"], "_versions", "_day",
+                                     "_prev", -1)
+    flagged = with_prev.withColumn("_changed", F.col("_prev_exists") & ~F.col("_versions").eqNullSafe(F.col("_prev")))
     return flagged.groupBy(F.to_date("event_ts").alias("event_date"), "entity").agg(
         F.sum("deliveries").cast("bigint").alias("deliveries"), F.count(F.lit(1)).alias("runs"),
         F.count_if(F.col("_changed")).alias("config_changes"))
@@ -466,14 +467,14 @@ def attribute_history(events: DataFrame, attributes: dict[str, str] | None = Non
     rows = _business_history_rows(events, values).select(
         "pro_business_id", "event_ts", "kafka_offset", "event_id", pairs).select(
         "pro_business_id", "event_ts", "kafka_offset", "event_id", "a.attribute", "a.value")
-    w = Window.partitionBy("pro_business_id", "attribute").orderBy(
-        F.col("event_ts"), F.col("kafka_offset").asc_nulls_first(), F.col("event_id"))
-    marked = rows.select("*", F.lag("value").over(w).alias("_prev"), F.row_number().over(w).alias("_n"))
-    starts = marked.filter((F.col("_n") == 1) | ~F.col("value").eqNullSafe(F.col("_prev")))
-    w2 = Window.partitionBy("pro_business_id", "attribute").orderBy(
-        F.col("event_ts"), F.col("kafka_offset").asc_nulls_first(), F.col("event_id"))
-    return starts.select("pro_business_id", "attribute", F.col("event_ts").alias("valid_from"),
-                         F.lead("event_ts").over(w2).alias("valid_to"), "value")
+    keys = ["pro_business_id", "attribute"]
+    order = ["event_ts", "kafka_offset", "event_id"]
+    rows = rows.withColumn("_day", F.to_date("event_ts"))
+    marked = shift_within_buckets(rows, keys, order, "value", "_day", "_prev", -1)
+    starts = marked.filter(~F.col("_prev_exists") | ~F.col("value").eqNullSafe(F.col("_prev"))).drop(
+        "_prev", "_prev_exists")
+    ended = shift_within_buckets(starts, keys, order, "event_ts", "_day", "valid_to", +1)
+    return ended.select("pro_business_id", "attribute", F.col("event_ts").alias("valid_from"), "valid_to", "value")
 
 
 def key_account_hierarchy(businesses: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def landed_table(spark: SparkSession, raw: DataFrame, source_key: str, materiali
             path = new_work_path(spark, "landed")
             if path is None:
                 return landed
-            landed.write.mode("errorifexists").parquet(path)
+            parse.without_event_text(landed).write.mode("errorifexists").parquet(path)
             stored = spark.read.parquet(path)
             _LANDED[key] = stored
     return stored
@@ -323,7 +323,7 @@ class Feed:
         return profiling.ever_status_kpis(self.events(), self.as_of)
 
     def sample_payloads(self, detail_type_part: str = "creation-failed", n: int = 5) -> DataFrame:
-        return profiling.sample_payloads(self.events(), detail_type_part, n)
+        return profiling.sample_payloads(self.raw(), detail_type_part, n)
 
     # --- KPI queries ------------------------------------------------------------------------
 

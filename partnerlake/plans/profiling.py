@@ -127,7 +127,14 @@ def ever_status_kpis(events: DataFrame, as_of: Column) -> DataFrame:
     )
 
 
-def sample_payloads(events: DataFrame, detail_type_part: str = "creation-failed", n: int = 5) -> DataFrame:
-    """A few raw payloads of one event family for manual inspection."""
-    return (events.filter(F.col("detail_type").contains(detail_type_part))
-            .select("event_id", "detail_type", "record_content").limit(n))
+def sample_payloads(raw: DataFrame, detail_type_part: str = "creation-failed", n: int = 5) -> DataFrame:
+    """A few raw payloads of one event family for manual inspection, read from the raw
+    log: only the envelope id and type are extracted, and the scan stops once ``n``
+    parsed events match."""
+    from partnerlake.sources.parse import HEADER_METADATA
+    content = F.col("record_content")
+    is_event = (F.col("record_metadata").isNotNull() & (F.col("record_metadata") != HEADER_METADATA)
+                & F.json_object_keys("record_metadata").isNotNull() & F.json_object_keys(content).isNotNull())
+    rows = raw.select(F.get_json_object(content, "$.id").alias("event_id"),
+                      F.get_json_object(content, "$['detail-type']").alias("detail_type"), content, is_event.alias("_ok"))
+    return rows.filter(F.col("_ok") & F.col("detail_type").contains(detail_type_part)).drop("_ok").limit(n)

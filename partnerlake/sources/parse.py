@@ -83,6 +83,16 @@ def land(raw: DataFrame) -> DataFrame:
     )
 
 
+def without_event_text(landed: DataFrame) -> DataFrame:
+    """The parse without the raw strings of parsed events, which the raw log already
+    holds; the strings of quarantined and header rows stay for replay."""
+    is_event = ~F.col("is_header") & F.col("metadata_ok") & F.col("content_ok")
+    return landed.withColumns({
+        "record_metadata": F.when(~is_event, F.col("record_metadata")),
+        "record_content": F.when(~is_event, F.col("record_content")),
+    })
+
+
 def events_of(landed: DataFrame) -> DataFrame:
     """Parsed events: rows that are not headers and whose two strings are JSON objects.
     Redeliveries and reloaded rows all stay."""
