@@ -64,6 +64,13 @@ def landed_table(spark: SparkSession, raw: DataFrame, source_key: str, materiali
     return stored
 
 
+def store_landed(spark: SparkSession, raw: DataFrame, path: str) -> None:
+    """Parse a raw log once and store the parse where every later session can open it
+    (``Feed.open(..., landed_path=path)``). The raw strings of parsed events are left in
+    the raw log; those of quarantined and header rows are kept."""
+    parse.without_event_text(parse.land(with_parallelism_floor(spark, raw))).write.mode("overwrite").parquet(path)
+
+
 class Feed:
     """Raw tables of one data set and the datasets derived from them.
 
@@ -71,23 +78,28 @@ class Feed:
     session that runs many reports builds each intermediate plan once."""
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, as_of: datetime | str = REPORT_AS_OF) -> "Feed":
-        key = (spark.sparkContext.applicationId, root.rstrip("/"), str(as_of))
+    def open(cls, spark: SparkSession, root: str, as_of: datetime | str = REPORT_AS_OF,
+             landed_path: str | None = None) -> "Feed":
+        """The shared model graph of a data set. ``landed_path`` names a parse stored by
+        ``store_landed`` or by the ingestion stream; without it the raw log under ``root``
+        is parsed once for the session."""
+        key = (spark.sparkContext.applicationId, root.rstrip("/"), str(as_of), landed_path)
         with _LOCK:
             feed = _FEEDS.get(key)
             if feed is None:
-                feed = cls(spark, root, as_of)
+                feed = cls(spark, root, as_of, landed_path=landed_path)
                 _FEEDS[key] = feed
         return feed
 
     def __init__(self, spark: SparkSession, root: str, as_of: datetime | str = REPORT_AS_OF,
-                 materialize: bool = True, raw: DataFrame | None = None):
+                 materialize: bool = True, raw: DataFrame | None = None, landed_path: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.as_of_value = as_of
         self.as_of = as_timestamp(as_of)
         self.materialize = materialize
         self._raw = raw
+        self.landed_path = landed_path
         self._memo: dict[str, DataFrame] = {}
 
     # --- inputs -------------------------------------------------------------------------
@@ -104,6 +116,8 @@ class Feed:
         return self._memo[name]
 
     def landed(self) -> DataFrame:
+        if self.landed_path is not None:
+            return self._m("landed", lambda: self.spark.read.parquet(self.landed_path).drop("batch_id"))
         if self._raw is not None:
             return self._m("landed", lambda: parse.land(self._raw))
         return self._m("landed", lambda: landed_table(

@@ -112,3 +112,16 @@ def test_header_and_quarantine(feed):
     r = feed.feed_profile().collect()[0]
     assert (r.raw_rows, r.events, r.quarantined, r.header_rows) == (13, 12, 0, 1)
     assert (r.distinct_event_ids, r.duplicate_deliveries) == (11, 1)
+
+
+def test_feed_over_a_stored_parse(spark):
+    import tempfile
+    from partnerlake.plans.feed import store_landed
+    path = tempfile.mkdtemp(prefix="stored-parse-") + "/landed"
+    store_landed(spark, raw_frame(spark, _rows()), path)
+    stored = Feed(spark, "unused", datetime(2026, 7, 1), landed_path=path)
+    direct = Feed(spark, "unused", datetime(2026, 7, 1), raw=raw_frame(spark, _rows()))
+    for name in ["stg_businesses", "dim_contact", "metric_dealer_conversion", "feed_profile"]:
+        a = sorted(map(tuple, getattr(stored, name)().collect()), key=repr)
+        b = sorted(map(tuple, getattr(direct, name)().collect()), key=repr)
+        assert a == b, name
