@@ -590,3 +590,183 @@ SELECT date_trunc('month', revenue_date)::DATE AS month_start, upper(trim(produc
   count(*) AS lines, CAST(coalesce(sum(revenue_amount), 0) AS DECIMAL(28,2)) AS revenue,
   count(DISTINCT erp_account_number) AS accounts
 FROM r GROUP BY ALL"""
+
+DEDUPED_CTE = f"""{EVENTS_CTE},
+deduped AS (
+  SELECT * FROM events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY {DELIVERY_ORDER}) = 1
+)"""
+
+STG_BUSINESS_EVENTS_SQL = f"""WITH {DEDUPED_CTE}
+SELECT event_id, detail_type, event_ts, {jd('proBusinessId')} AS pro_business_id, {jd('status')} AS business_status,
+  coalesce(action = 'created', false) AS is_created, coalesce(action = 'updated', false) AS is_updated,
+  coalesce(action = 'approved', false) AS is_approved, coalesce(action = 'rejected', false) AS is_rejected,
+  coalesce(action = 'creation-failed', false) AS is_creation_failed,
+  coalesce(action = 'update-requested', false) AS is_update_requested,
+  coalesce(entity = 'pro-business-lead', false) AS is_lead_event,
+  coalesce(entity = 'pro-business-master', false) AS is_business_event,
+  CASE WHEN action = 'created' AND {jd('status')} = 'GUEST' THEN 'GUEST'
+       WHEN action = 'created' AND {jd('status')} = 'LEAD' THEN 'LEAD_CREATED'
+       WHEN action = 'created' THEN 'BUSINESS_CREATED'
+       WHEN entity = 'pro-business-lead' AND action = 'approved' THEN 'LEAD_APPROVED'
+       WHEN entity = 'pro-business-master' AND action = 'approved' THEN 'BUSINESS_APPROVED'
+       WHEN entity = 'pro-business-lead' AND action = 'rejected' THEN 'LEAD_REJECTED'
+       WHEN entity = 'pro-business-master' AND action = 'rejected' THEN 'BUSINESS_REJECTED'
+       WHEN action = 'creation-failed' THEN 'CREATION_FAILED'
+       WHEN action = 'update-requested' THEN 'UPDATE_REQUESTED'
+       WHEN action = 'updated' THEN 'UPDATED' END AS stage
+FROM deduped WHERE contains(detail_type, 'pro-business-master') OR contains(detail_type, 'pro-business-lead')"""
+
+CONTACT_EVENTS_CTE = f"""{DEDUPED_CTE},
+contact_events AS (
+  SELECT event_id, detail_type, action, event_ts, {jd('proContactId')} AS pro_contact_id,
+    {jd('proBusinessId')} AS pro_business_id, {jd('contactType')} AS contact_type, {jd('loginStatus')} AS login_status,
+    {jts('lastLoginDate')} AS last_login_date, {jd('email')} AS email, {jts('auditInfo.createdAt')} AS created_at
+  FROM deduped WHERE contains(detail_type, 'pro-contact-master') AND {jd('proContactId')} IS NOT NULL
+)"""
+
+STG_CONTACT_EVENTS_SQL = f"WITH {CONTACT_EVENTS_CTE} SELECT * FROM contact_events"
+
+TIME_TO_FIRST_LOGIN_SQL = f"""WITH {CONTACT_EVENTS_CTE},
+first_created AS (
+  SELECT pro_contact_id, created_at AS first_created_at FROM contact_events WHERE action = 'created'
+  QUALIFY row_number() OVER (PARTITION BY pro_contact_id ORDER BY event_ts ASC NULLS LAST, event_id) = 1
+)
+SELECT l.event_id, l.pro_contact_id, l.contact_type, f.first_created_at, l.event_ts AS login_at,
+  {boundary('hour', 'f.first_created_at', 'l.event_ts')} AS hours_to_login
+FROM contact_events l JOIN first_created f USING (pro_contact_id) WHERE l.action = 'login-created'"""
+
+FIRST_LOGIN_WITHIN_SQL = f"""WITH {CONTACT_EVENTS_CTE},
+per AS (SELECT pro_contact_id, min(event_ts) FILTER (WHERE action = 'created') AS created_at,
+  min(event_ts) FILTER (WHERE action = 'login-created') AS login_at FROM contact_events GROUP BY 1),
+w AS (SELECT unnest([7, 14]) AS window_days),
+agg AS (SELECT window_days::INTEGER AS window_days, count(*) AS created,
+  count(*) FILTER (WHERE login_at IS NOT NULL AND login_at <= created_at + to_days(window_days)) AS within
+  FROM per, w WHERE created_at IS NOT NULL GROUP BY window_days)
+SELECT window_days, created, within, {ratio('within', 'created', 100, 1)} AS within_pct FROM agg"""
+
+LOGIN_RATE_BY_TYPE_SQL = f"""WITH {CONTACT_FACT_CTE},
+typed AS (SELECT contact_type, count(DISTINCT pro_contact_id) FILTER (WHERE is_created_event = 1) AS created_contacts,
+    count(DISTINCT pro_contact_id) FILTER (WHERE is_login_created_event = 1) AS logged_in_contacts
+  FROM contact_fact GROUP BY contact_type
+  HAVING count(*) FILTER (WHERE is_created_event = 1) > 0),
+overall AS (SELECT 'ALL' AS contact_type, count(DISTINCT pro_contact_id) FILTER (WHERE is_created_event = 1) AS created_contacts,
+    count(DISTINCT pro_contact_id) FILTER (WHERE is_login_created_event = 1) AS logged_in_contacts FROM contact_fact),
+both_ AS (SELECT * FROM typed UNION ALL SELECT * FROM overall)
+SELECT *, {ratio('logged_in_contacts', 'created_contacts', 100, 1)} AS login_rate_pct FROM both_"""
+
+REGISTRATION_TRENDS_SQL = f"""WITH {EVENTS_CTE},
+fact AS (
+  SELECT event_date, {jd('status')} AS business_status, {jd('source')} AS registration_source,
+    {jcount('distributors')} AS distributor_count, coalesce(event_type = 'created', false) AS created,
+    contains(detail_type, 'creation-failed') AS failed
+  FROM events WHERE contains(detail_type, 'pro-business-master')
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY {DELIVERY_ORDER}) = 1
+),
+agg AS (SELECT date_trunc('week', event_date)::DATE AS week_start,
+  count(*) FILTER (WHERE created) AS registrations,
+  count(*) FILTER (WHERE created AND business_status = 'LEAD') AS leads,
+  count(*) FILTER (WHERE created AND business_status = 'GUEST') AS guests,
+  count(*) FILTER (WHERE failed) AS failures,
+  count(*) FILTER (WHERE created AND registration_source = 'PROWEB') AS proweb_registrations,
+  count(*) FILTER (WHERE created AND registration_source = 'MANUAL') AS manual_registrations,
+  coalesce(sum(distributor_count) FILTER (WHERE created), 0) AS distributor_links
+  FROM fact WHERE (created OR failed) AND event_date IS NOT NULL GROUP BY 1)
+SELECT week_start, registrations, leads, guests, failures,
+  {ratio('failures', 'registrations + failures', 100, 2)} AS failure_pct, proweb_registrations,
+  manual_registrations, distributor_links FROM agg"""
+
+
+def _null_tokens(col: str) -> str:
+    return f"CASE WHEN {col} IN ('', 'NULL', 'null') THEN NULL ELSE {col} END AS {col}"
+
+
+LOAD_ERP_ACCOUNTS_SQL = f"""WITH clean AS (SELECT DISTINCT {', '.join(_null_tokens(c) for c in [
+    'account_number', 'business_id', 'account_name', 'email', 'trading_name', 'account_status', 'sales_channel',
+    'customer_class', 'area_code', 'phone', 'city', 'state', 'postal_code', 'country', 'business_type',
+    'service_centre_flag', 'key_account', 'program_start_date', 'program_end_date'])} FROM erp_accounts)
+SELECT account_number, business_id, account_name, email, trading_name, account_status, sales_channel, customer_class,
+  area_code || '-' || phone AS phone_number, city, state, postal_code, country, business_type,
+  CASE service_centre_flag WHEN 'Y' THEN true WHEN 'N' THEN false END AS is_service_centre, key_account,
+  CASE WHEN regexp_full_match(program_start_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_strptime(program_start_date, '%Y-%m-%d')::DATE
+       WHEN regexp_full_match(program_start_date, '\\d{{2}}/\\d{{2}}/\\d{{4}}') THEN try_strptime(program_start_date, '%m/%d/%Y')::DATE
+  END AS program_start_date,
+  CASE WHEN regexp_full_match(program_end_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_strptime(program_end_date, '%Y-%m-%d')::DATE
+       WHEN regexp_full_match(program_end_date, '\\d{{2}}/\\d{{2}}/\\d{{4}}') THEN try_strptime(program_end_date, '%m/%d/%Y')::DATE
+  END AS program_end_date
+FROM clean"""
+
+APPLY_ACCOUNT_RESPONSES_SQL = """WITH r AS (SELECT DISTINCT * FROM account_responses),
+per AS (SELECT pro_business_id,
+  bool_or(outcome = 'SUCCESS') AS ok,
+  arg_min(erp_account_number, received_at) FILTER (WHERE outcome = 'SUCCESS') AS account,
+  arg_max(error_code, (received_at, coalesce(retryable = 'N', false))) FILTER (WHERE outcome = 'ERROR') AS code,
+  arg_max(error_message, (received_at, coalesce(retryable = 'N', false))) FILTER (WHERE outcome = 'ERROR') AS msg,
+  arg_max(retryable, (received_at, coalesce(retryable = 'N', false))) FILTER (WHERE outcome = 'ERROR') AS retry,
+  count(DISTINCT (run_id, file_name)) AS attempts, max(received_at) AS last_received_at
+  FROM r GROUP BY pro_business_id)
+SELECT pro_business_id,
+  CASE WHEN ok THEN 'CREATED' WHEN retry = 'Y' THEN 'RETRY' WHEN retry = 'N' THEN 'TERMINAL' ELSE 'UNKNOWN' END AS state,
+  CASE WHEN ok THEN account END AS erp_account_number, CASE WHEN NOT ok THEN code END AS error_code,
+  CASE WHEN NOT ok THEN regexp_replace(msg, '^\\s+|\\s+$', '', 'g') END AS error_message, attempts, last_received_at
+FROM per"""
+
+RECONCILE_DUAL_KEY_SQL = f"""WITH {BUSINESS_STATE_CTE},
+erp AS (SELECT DISTINCT {', '.join(_null_tokens(c) for c in [
+    'account_number', 'business_id', 'account_name', 'email', 'trading_name', 'account_status', 'sales_channel',
+    'customer_class', 'area_code', 'phone', 'city', 'state', 'postal_code', 'country', 'business_type',
+    'service_centre_flag', 'key_account', 'program_start_date', 'program_end_date'])} FROM erp_accounts)
+SELECT p.pro_business_id, p.erp_account_number AS platform_account_number, e.business_id AS erp_business_id,
+  e.account_number AS erp_account_number,
+  CASE WHEN p.pro_business_id IS NOT NULL AND e.business_id IS NOT NULL THEN
+         CASE WHEN p.erp_account_number = e.account_number THEN 'MATCHED'
+              WHEN p.erp_account_number <> e.account_number THEN 'ACCOUNT_MISMATCH' END
+       WHEN p.pro_business_id IS NOT NULL THEN 'PLATFORM_ONLY' ELSE 'ERP_ONLY' END AS match_status
+FROM business_state p FULL OUTER JOIN erp e ON p.pro_business_id = e.business_id"""
+
+STICKINESS_SQL = f"""WITH {EVENTS_CTE},
+embedded_latest AS (
+  SELECT e.pro_contact_id, e.contact_type FROM (
+    SELECT {jd('primaryContact.proContactId')} AS pro_contact_id, {jd('primaryContact.contactType')} AS contact_type,
+      event_id, event_ts, kafka_offset, kafka_partition
+    FROM events WHERE contains(detail_type, 'pro-business-master') AND {jd('primaryContact.proContactId')} IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY {DELIVERY_ORDER}) = 1) e
+  QUALIFY row_number() OVER (PARTITION BY pro_contact_id ORDER BY {STATE_ORDER}) = 1
+),
+standalone AS (
+  SELECT {jd('proContactId')} AS pro_contact_id, {jd('contactType')} AS contact_type FROM events
+  WHERE contains(detail_type, 'pro-contact-master') AND {jd('proContactId')} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY {jd('proContactId')} ORDER BY {STATE_ORDER}) = 1
+),
+roles AS (SELECT * FROM embedded_latest UNION ALL
+  SELECT * FROM standalone WHERE pro_contact_id NOT IN (SELECT pro_contact_id FROM embedded_latest)),
+last AS (SELECT user_id, max(login_time) AS last_login FROM (SELECT DISTINCT * FROM login_events)
+  WHERE login_time < TIMESTAMP '2026-07-01 00:00:00' GROUP BY user_id),
+u AS (SELECT l.last_login, r.contact_type FROM last l JOIN roles r ON l.user_id = r.pro_contact_id),
+agg AS (SELECT
+  count(*) FILTER (WHERE contact_type IN ('OWNER', 'CO-OWNER') AND last_login >= TIMESTAMP '2026-06-30 00:00:00') AS dealer_dau,
+  count(*) FILTER (WHERE contact_type IN ('OWNER', 'CO-OWNER') AND last_login >= TIMESTAMP '2026-06-24 00:00:00') AS dealer_wau,
+  count(*) FILTER (WHERE contact_type IN ('OWNER', 'CO-OWNER') AND last_login >= TIMESTAMP '2026-06-01 00:00:00') AS dealer_mau,
+  count(*) FILTER (WHERE contact_type = 'TECHNICIAN' AND last_login >= TIMESTAMP '2026-06-30 00:00:00') AS technician_dau,
+  count(*) FILTER (WHERE contact_type = 'TECHNICIAN' AND last_login >= TIMESTAMP '2026-06-24 00:00:00') AS technician_wau,
+  count(*) FILTER (WHERE contact_type = 'TECHNICIAN' AND last_login >= TIMESTAMP '2026-06-01 00:00:00') AS technician_mau
+  FROM u),
+r AS (SELECT *, {ratio('dealer_wau', 'dealer_mau', 1, 4)} AS dealer_stickiness,
+  {ratio('technician_dau', 'technician_mau', 1, 4)} AS technician_stickiness FROM agg)
+SELECT *, CASE WHEN dealer_stickiness IS NULL THEN 'PENDING' WHEN dealer_stickiness >= 0.2 THEN 'GREEN' ELSE 'RED' END AS rag_dealer_stickiness,
+  CASE WHEN technician_stickiness IS NULL THEN 'PENDING' WHEN technician_stickiness >= 0.4 THEN 'GREEN' ELSE 'RED' END AS rag_technician_stickiness
+FROM r"""
+
+GEOGRAPHIC_COVERAGE_SQL = f"""WITH {BUSINESS_STATE_CTE},
+lookup AS (SELECT DISTINCT ON (key) key, state_code FROM (
+  SELECT upper(trim(state_code)) AS key, state_code FROM state_codes UNION ALL
+  SELECT upper(trim(state_name)) AS key, state_code FROM state_codes)),
+mapped AS (SELECT b.billing_state, b.login_status, l.state_code FROM business_state b
+  LEFT JOIN lookup l ON upper(trim(b.billing_state)) = l.key),
+per AS (SELECT state_code, count(*) AS dealers, count(*) FILTER (WHERE login_status = 'ACTIVE') AS active_login_dealers,
+  count(DISTINCT billing_state) AS raw_variants FROM mapped GROUP BY state_code),
+out AS (SELECT s.state_code, s.state_name, coalesce(p.dealers, 0) AS dealers,
+    coalesce(p.active_login_dealers, 0) AS active_login_dealers, coalesce(p.raw_variants, 0) AS raw_variants
+  FROM state_codes s LEFT JOIN per p USING (state_code)
+  UNION ALL SELECT NULL, NULL, dealers, active_login_dealers, raw_variants FROM per WHERE state_code IS NULL)
+SELECT state_code, state_name, dealers, active_login_dealers,
+  {ratio('active_login_dealers', 'dealers', 100, 1)} AS login_rate_pct, raw_variants FROM out"""
