@@ -10,7 +10,7 @@ few load days of each key carries the winner forward to every day of the range.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,9 +26,8 @@ def newest_first_key(cols: Sequence[str]) -> Column:
 
 
 def clamp_day(day: Column, first_day: date) -> Column:
-    """Load days before the range count as the day before it: the first day sees them."""
-    before = F.lit(first_day - timedelta(days=1))
-    return F.when(day < F.lit(first_day), before).otherwise(day)
+    """Load days before the range count as its first day: the first run sees them all."""
+    return F.when(day < F.lit(first_day), F.lit(first_day)).otherwise(day)
 
 
 def winners_by_load_day(rows: DataFrame, keys: Sequence[str], rank: Column, values: Sequence[str],
@@ -53,22 +52,21 @@ def latest_as_of(rows: DataFrame, keys: Sequence[str], rank: Column, values: Seq
 
     The output has one row per key and day, so its size is keys times days; the work per
     key is bounded by its number of distinct load days, not by its number of rows."""
-    winners = winners_by_load_day(rows, keys, rank, values, load_day, first_day, last_day)
-    span = winners.groupBy(*keys).agg(F.min("load_day").alias("_from"))
+    r = rows.select(*keys, clamp_day(load_day, first_day).alias("_day"),
+                    F.struct(rank.alias("k"), F.struct(*values).alias("v")).alias("_cand"))
+    per_day = (r.filter(F.col("_day") <= F.lit(last_day)).groupBy(*keys, "_day")
+               .agg(F.max("_cand").alias("_best")))
+    span = per_day.groupBy(*keys).agg(F.min("_day").alias("_from"))
     grid = span.select(*keys, F.explode(F.sequence(F.greatest(F.col("_from"), F.lit(first_day)),
-                                                   F.lit(last_day))).alias("snapshot_date"))
-    # each grid day takes the winner of the latest load day on or before it
-    w_rows = winners.select(*keys, F.col("load_day").alias("snapshot_date"), F.lit(0).alias("_g"),
-                            F.struct(*values).alias("_s"))
-    state_type = w_rows.schema["_s"].dataType
-    g_rows = grid.select(*keys, "snapshot_date", F.lit(1).alias("_g"), F.lit(None).cast(state_type).alias("_s"))
-    both = w_rows.unionByName(g_rows)
-    order = Window.partitionBy(*keys).orderBy("snapshot_date", "_g").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    filled = both.select(*keys, "snapshot_date", "_g",
-                         F.last("_s", ignorenulls=True).over(order).alias("_s"))
-    last_winner = filled.filter(F.col("_g") == 1)
-    return last_winner.select(*keys, "snapshot_date", *[F.col(f"_s.{v}").alias(v) for v in values])
+                                                   F.lit(last_day))).alias("_day"))
+    best_type = per_day.schema["_best"].dataType
+    both = per_day.select(*keys, "_day", F.lit(0).alias("_g"), "_best").unionByName(
+        grid.select(*keys, "_day", F.lit(1).alias("_g"), F.lit(None).cast(best_type).alias("_best")))
+    # one window: the best candidate loaded on or before each grid day
+    order = Window.partitionBy(*keys).orderBy("_day", "_g").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = both.select(*keys, "_day", "_g", F.max("_best").over(order).alias("_run"))
+    return filled.filter(F.col("_g") == 1).select(
+        *keys, F.col("_day").alias("snapshot_date"), *[F.col(f"_run.v.{v}").alias(v) for v in values])
 
 
 def first_seen_as_of(rows: DataFrame, keys: Sequence[str], load_day: Column, first_day: date,

@@ -82,26 +82,47 @@ def test_daily_snapshot_last_day_equals_current_profile(spark, data_dir):
 
 
 def test_scd2_run_by_run_equals_backfill(spark, data_dir):
-    feed = Feed(spark, os.path.join(data_dir, "sf0.001"), materialize=False)
-    days = [date(2025, 9, 1), date(2025, 12, 1), date(2026, 3, 1), date(2026, 6, 30)]
-    rows = history.dealer_rows(feed.content_rows())
+    """Brute force: one snapshot run per day over the dealers built from the rows loaded
+    by that day, applied to the stored history, equals the one-pass backfill."""
+    from datetime import datetime, timedelta
+    root = os.path.join(data_dir, "sf0.01")
+    first, last = date(2026, 1, 10), date(2026, 1, 20)
+    raw = spark.read.parquet(os.path.join(root, "cdc_log.parquet"))
     cols = ["dealer_id", "valid_from", "valid_to", *history.DEALER_TRACKED]
     hist = None
-    for d in days:
-        seen = rows.filter(F.to_date("loaded_at") <= F.lit(d))
-        from partnerlake.operators.ranking import latest_by_key
-        from partnerlake.plans.staging import landing_order
-        current = latest_by_key(seen, ["dealer_id"], landing_order())
-        current = current.select("dealer_id", "last_updated_at", *history.DEALER_TRACKED)
+    d = first
+    while d <= last:
+        cut = datetime(d.year, d.month, d.day) + timedelta(days=1)
+        seen = Feed(spark, root, materialize=False, raw=raw.filter(F.col("_loaded_at") < F.lit(cut)))
+        current = seen.dim_dealer().select("dealer_id", "last_updated_at", *history.DEALER_TRACKED)
         if hist is None:
             hist = current.limit(0).select("dealer_id", F.lit(None).cast("timestamp_ntz").alias("valid_from"),
                                            F.lit(None).cast("timestamp_ntz").alias("valid_to"), *history.DEALER_TRACKED)
         hist = history.scd2_apply_run(hist, current)
         hist = history.scd2_apply_run(hist, current)  # rerunning a day changes nothing
-        hist = spark.createDataFrame(hist.collect(), hist.schema)
-    backfill = feed.scd2_dealer_history(days[0], days[-1])
-    # the backfill runs every day in between, so it may hold more versions; every
-    # run-by-run version must appear in it with the same values
-    got = normalise(backfill.select(*cols).collect())
-    for row, n in normalise(hist.select(*cols).filter(F.col("valid_to").isNull()).collect()).items():
-        assert any(k[:1] == row[:1] and k[3:] == row[3:] for k in got), row
+        hist = spark.createDataFrame(hist.select(*cols).collect(), hist.select(*cols).schema)
+        d += timedelta(days=1)
+    backfill = Feed(spark, root, materialize=False).scd2_dealer_history(first, last)
+    assert normalise(backfill.select(*cols).collect()) == normalise(hist.collect())
+
+
+def test_daily_snapshot_equals_rebuild_from_rows_loaded_by_that_day(spark, data_dir):
+    """The definition, brute force: rebuild the profile and contacts from the rows loaded
+    before the next midnight, with that midnight as the reporting time."""
+    from datetime import datetime
+    root = os.path.join(data_dir, "sf0.01")
+    day = date(2026, 3, 15)
+    cut = datetime(2026, 3, 16)
+    snap = Feed(spark, root, materialize=False).daily_business_snapshot(day, day)
+    raw = spark.read.parquet(os.path.join(root, "cdc_log.parquet"))
+    seen = Feed(spark, root, as_of=cut, materialize=False, raw=raw.filter(F.col("_loaded_at") < F.lit(cut)))
+    prof = seen.dim_business_profile()
+    contacts = (seen.dim_contact().filter(F.col("pro_business_id").isNotNull()).groupBy("pro_business_id")
+                .agg(F.count(F.lit(1)).alias("contact_count"),
+                     F.count_if(F.col("contact_health_status") == "ACTIVE").alias("active_contact_count")))
+    want = prof.join(contacts, "pro_business_id", "left").fillna({"contact_count": 0, "active_contact_count": 0})
+    cols = ["pro_business_id", "total_distributor_count", "active_distributor_count", "pending_distributor_count",
+            "inactive_distributor_count", "total_program_count", "active_program_count", "total_subscription_count",
+            "active_subscription_count", "contact_count", "active_contact_count", "days_since_last_login",
+            "health_status"]
+    assert normalise(snap.select(*cols).collect()) == normalise(want.select(*cols).collect())
