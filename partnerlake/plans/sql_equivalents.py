@@ -770,3 +770,171 @@ out AS (SELECT s.state_code, s.state_name, coalesce(p.dealers, 0) AS dealers,
   UNION ALL SELECT NULL, NULL, dealers, active_login_dealers, raw_variants FROM per WHERE state_code IS NULL)
 SELECT state_code, state_name, dealers, active_login_dealers,
   {ratio('active_login_dealers', 'dealers', 100, 1)} AS login_rate_pct, raw_variants FROM out"""
+
+REWARDS_CTE = f"""rewards AS (
+  SELECT {jd('proBusinessId')} AS pro_business_id, {jd('rewardsAccount.erpAccountNumber')} AS erp_account_number,
+    {jd('rewardsAccount.programLevel')} AS program_level, {jd('rewardsAccount.achieverLevel')} AS achiever_level,
+    {jd('rewardsAccount.programStatus')} AS program_status, {jd('rewardsAccount.rebatePayType')} AS rebate_pay_type,
+    {jd('rewardsAccount.region')} AS region, {jbool('rewardsAccount.enableAutoPremium')} AS enable_auto_premium,
+    {jts('rewardsAccount.programSignupDate')} AS program_signup_date, event_ts
+  FROM events
+  WHERE contains(detail_type, 'pro-business-master') AND {jd('proBusinessId')} IS NOT NULL
+    AND json_type(c, '$.detail.data.rewardsAccount') = 'OBJECT'
+  QUALIFY row_number() OVER (PARTITION BY pro_business_id ORDER BY {STATE_ORDER}) = 1
+)"""
+
+DIM_REWARDS_PROGRAM_SQL = f"WITH {EVENTS_CTE}, {REWARDS_CTE} SELECT * FROM rewards"
+
+DIM_SALES_REP_SQL = f"""WITH {EVENTS_CTE}
+SELECT DISTINCT {jd('salesRep.email')} AS sales_rep_email, {jd('salesRep.name')} AS sales_rep_name
+FROM events
+WHERE (contains(detail_type, 'pro-business-master') OR contains(detail_type, 'pro-business-lead'))
+  AND ({jd('salesRep.email')} IS NOT NULL OR {jd('salesRep.name')} IS NOT NULL)"""
+
+STG_LOCATIONS_SQL = f"""WITH {EVENTS_CTE}
+SELECT {jd('proLocationId')} AS pro_location_id, {jd('proBusinessId')} AS pro_business_id,
+  {jd('locationType')} AS location_type, {jd('locationName')} AS location_name,
+  {jd('locationStatus')} AS location_status, {jd('address.streetLine1')} AS street_line1,
+  {jd('address.city')} AS city, {jd('address.state')} AS state, {jd('address.zip')} AS zip,
+  {jd('address.country')} AS country, {jbool('hideAddress')} AS hide_address, {jbool('hideLocation')} AS hide_location,
+  {jbool('isEmailLeadsEnabled')} AS is_email_leads_enabled, {jd('phoneNumber')} AS phone_number,
+  {jd('leadManagementEmail')} AS lead_management_email, {jcount('serviceZipCodes')} AS service_zip_count,
+  event_id, event_ts
+FROM events WHERE contains(detail_type, 'pro-location-master') AND {jd('proLocationId')} IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY pro_location_id ORDER BY {STATE_ORDER}) = 1"""
+
+STG_KEY_ACCOUNT_TYPES_SQL = f"""WITH {EVENTS_CTE}
+SELECT {jd('keyAccountTypeId')} AS key_account_type_id, {jd('keyAccountTypeName')} AS key_account_type_name,
+  {jd('keyAccountTypeRole')} AS key_account_type_role, {jd('customerClass')} AS customer_class,
+  {jd('salesChannel')} AS sales_channel, {jd('programName')} AS program_name, {jd('achieverLevel')} AS achiever_level,
+  {jbool('enablePremium')} AS enable_premium, {jbool('overrideAchieverLevelRole')} AS override_achiever_level_role,
+  {jbool('eStatementEnabled')} AS e_statement_enabled, {jbool('printStatements')} AS print_statements,
+  {jts('auditInfo.updatedAt')} AS updated_at, event_id, event_ts
+FROM events WHERE contains(detail_type, 'pro-key-account-type-master')
+QUALIFY row_number() OVER (PARTITION BY key_account_type_id ORDER BY {STATE_ORDER}) = 1"""
+
+STG_GUEST_TECHNICIANS_SQL = f"""WITH {EVENTS_CTE}
+SELECT {jd('proContactId')} AS pro_contact_id, {jd('firstName')} AS first_name, {jd('lastName')} AS last_name,
+  {jd('email')} AS email, {jd('contactType')} AS contact_type, {jd('loginStatus')} AS login_status, action,
+  event_id, event_ts
+FROM events WHERE contains(detail_type, 'pro-guest-technician-master')
+QUALIFY row_number() OVER (PARTITION BY pro_contact_id ORDER BY {STATE_ORDER}) = 1"""
+
+STG_RECONCILIATION_SQL = f"""WITH {EVENTS_CTE}
+SELECT event_id, event_ts, event_date, {jd('runId')} AS run_id, {jd('entity')} AS entity,
+  CASE WHEN json_type(c, '$.detail.data.domains') = 'ARRAY'
+       THEN CAST(json_extract(c, '$.detail.data.domains') AS VARCHAR[]) END AS domains,
+  {jd('config.dqStructural')} AS dq_structural_version, {jd('config.gatekeeperPolicy')} AS gatekeeper_policy_version,
+  {jd('config.masteringRules')} AS mastering_rules_version, {jd('decisionsPrefix')} AS decisions_prefix,
+  {jd('diffsPrefix')} AS diffs_prefix, {jd('identityLinkagePrefix')} AS identity_linkage_prefix
+FROM events WHERE contains(detail_type, 'pro-reconcile')"""
+
+INT_DEALER_ACTIVITY_SQL = f"""WITH b AS ({STG_BUSINESSES_BASIC_SQL})
+SELECT pro_business_id, business_name, business_status, program_status, erp_account_number,
+  coalesce(primary_contact_login_status = 'ACTIVE', false) AS is_active,
+  coalesce(business_status = 'ACTIVE' AND program_status = 'ACTIVE', false) AS is_enrolled,
+  coalesce(primary_contact_login_status = 'PENDING', false) AS never_set_up,
+  created_at AS enrollment_date, event_time AS last_event_time
+FROM b"""
+
+INT_USER_ACTIVITY_SQL = f"""WITH c AS ({STG_CONTACTS_BASIC_SQL})
+SELECT pro_contact_id AS user_id, contact_type, login_status, coalesce(login_status = 'ACTIVE', false) AS is_active,
+  coalesce(login_status = 'PENDING', false) AS never_set_up, coalesce(contact_type = 'TECHNICIAN', false) AS is_technician,
+  coalesce(contact_type IN ('OWNER', 'CO-OWNER'), false) AS is_dealer_user, created_at AS registration_date,
+  event_time, event_type,
+  CASE WHEN event_type = 'login-created' THEN {boundary('hour', 'created_at', 'event_time')} END AS hours_to_login_creation
+FROM c"""
+
+VW_DEALER_ADOPTION_SQL = f"""WITH d AS ({DIM_DEALER_SQL})
+SELECT dealer_key, dealer_id, dealer_name, dealer_status, program_status, is_enrolled, has_active_login, is_key_account,
+  CASE WHEN has_active_login THEN 'Active' WHEN is_enrolled THEN 'Inactive' WHEN NOT is_enrolled THEN 'Not Set Up'
+       ELSE 'Unknown' END AS activity_status
+FROM d"""
+
+VW_USER_ADOPTION_SQL = f"""WITH u AS ({DIM_USER_SQL})
+SELECT user_key, user_id, full_name, email, role, login_status, is_technician, is_dealer_user, has_logged_in, never_set_up,
+  CASE WHEN has_logged_in THEN 'Active' WHEN never_set_up THEN 'Never Set Up' ELSE 'Inactive' END AS activity_status
+FROM u"""
+
+MART_LEAD_PERFORMANCE_SQL = f"""WITH b AS ({STG_BUSINESSES_BASIC_SQL}),
+agg AS (SELECT count(*) FILTER (WHERE business_status = 'LEAD') AS current_leads,
+  count(*) FILTER (WHERE business_status = 'ACTIVE') AS active_businesses, count(*) AS total_businesses,
+  avg({boundary('hour', 'created_at', 'program_signup_date')})::DOUBLE AS avg_hours_to_rewards_activation FROM b)
+SELECT current_leads, active_businesses, total_businesses, avg_hours_to_rewards_activation,
+  NULL::DOUBLE AS guest_to_lead_conversion_rate, NULL::DOUBLE AS lead_rejection_rate,
+  NULL::DOUBLE AS avg_hours_to_lead_approval, 'PARTIAL_DATA' AS lead_data_status, 0.05::DOUBLE AS target_rejection_rate,
+  24.0::DOUBLE AS target_approval_hours, 24.0::DOUBLE AS target_activation_hours,
+  CASE WHEN avg_hours_to_rewards_activation IS NULL THEN 'PENDING' WHEN avg_hours_to_rewards_activation <= 24 THEN 'GREEN'
+       ELSE 'RED' END AS rag_rewards_activation, 'PENDING' AS rag_lead_rejection, 'PENDING' AS rag_lead_approval,
+  TIMESTAMP '2026-07-01 00:00:00' AS calculated_at
+FROM agg"""
+
+VW_DASHBOARD_SUMMARY_SQL = f"""WITH d AS ({MART_DEALER_ADOPTION_SQL}), u AS ({MART_USER_ADOPTION_SQL})
+SELECT total_dealers, active_dealers, enrolled_dealers, dealers_not_set_up, active_dealer_rate, target_active_rate,
+  rag_active_dealers, total_users, active_users, users_never_set_up, total_technicians, first_login_rate,
+  target_first_login_rate, rag_first_login_rate, TIMESTAMP '2026-07-01 00:00:00' AS refreshed_at
+FROM d, u"""
+
+METRIC_DEALER_ADOPTION_SQL = f"""WITH p AS ({DIM_BUSINESS_PROFILE_SQL}), f AS ({FCT_DEALER_EVENTS_SQL})
+SELECT
+  count(DISTINCT pro_business_id) FILTER (WHERE login_status = 'ACTIVE' AND primary_contact_last_login >= TIMESTAMP '2026-06-01') AS active_dealers_30d,
+  count(DISTINCT pro_business_id) FILTER (WHERE business_status = 'ACTIVE' AND rewards_program_status = 'ACTIVE') AS enrolled_dealers,
+  count(DISTINCT pro_business_id) FILTER (WHERE login_status = 'PENDING') AS dealers_not_setup,
+  count(DISTINCT pro_business_id) FILTER (WHERE login_status = 'ACTIVE' AND (primary_contact_last_login < TIMESTAMP '2026-06-01'
+    OR primary_contact_last_login IS NULL)) AS inactive_dealers,
+  (SELECT count(*) FROM f WHERE is_created_event = 1) AS new_dealers_created,
+  count(DISTINCT pro_business_id) AS total_dealers
+FROM p"""
+
+PROGRAM_DECLINE_RATES_SQL = f"""WITH m AS ({METRIC_PROGRAM_ENROLLMENT_SQL})
+SELECT program_name, active_count, pending_count, declined_count, inactive_count, total_enrolled,
+  {ratio('active_count', 'total_enrolled', 100, 2)} AS activation_rate_pct,
+  {ratio('declined_count', 'total_enrolled', 100, 2)} AS decline_rate_pct
+FROM m"""
+
+DISTRIBUTOR_COVERAGE_DETAIL_SQL = f"""WITH {EVENTS_CTE}, {DISTRIBUTORS_CTE}
+SELECT distributor_name,
+  count(DISTINCT pro_business_id) FILTER (WHERE distributor_account_status = 'ACTIVE') AS active_dealers,
+  count(DISTINCT pro_business_id) FILTER (WHERE distributor_account_status = 'PENDING ACTIVE') AS pending_active_dealers,
+  count(DISTINCT pro_business_id) FILTER (WHERE distributor_account_status = 'PENDING INACTIVE') AS pending_inactive_dealers,
+  count(DISTINCT pro_business_id) FILTER (WHERE distributor_account_status = 'INACTIVE') AS inactive_dealers,
+  count(DISTINCT pro_business_id) FILTER (WHERE distributor_source = 'MANUAL') AS manual_dealers,
+  count(DISTINCT pro_business_id) FILTER (WHERE distributor_source = 'PROWEB') AS proweb_dealers,
+  count(DISTINCT pro_business_id) AS total_dealers
+FROM distributors GROUP BY distributor_name"""
+
+APPROVAL_TO_ACTIVATION_SQL = f"""WITH {FUNNEL_CTE}, {REWARDS_CTE}
+SELECT f.event_id, f.pro_business_id, f.funnel_stage, f.event_ts AS approved_at, r.program_signup_date,
+  {boundary('hour', 'f.event_ts', 'r.program_signup_date')} AS hours_to_activation
+FROM funnel f JOIN rewards r ON f.pro_business_id = r.pro_business_id
+WHERE f.funnel_stage IN ('LEAD_APPROVED', 'BUSINESS_APPROVED') AND r.program_signup_date IS NOT NULL"""
+
+KEY_ACCOUNT_HIERARCHY_SQL = f"""WITH {BUSINESS_STATE_CTE},
+prim AS (SELECT key_account_type_name AS g, min(pro_business_id) AS group_primary_id FROM business_state
+  WHERE key_account_type_name IS NOT NULL AND coalesce(is_primary_key_account, false) GROUP BY 1)
+SELECT pro_business_id, key_account_type_name AS key_account_group,
+  CASE WHEN key_account_type_name IS NULL THEN 'NONE' WHEN coalesce(is_primary_key_account, false) THEN 'PRIMARY'
+       ELSE 'AFFILIATE' END AS role, group_primary_id
+FROM business_state LEFT JOIN prim ON key_account_type_name = g"""
+
+PERIOD_GROWTH_SQL = f"""WITH f AS ({FCT_DEALER_EVENTS_SQL}),
+m AS (SELECT date_trunc('month', event_date)::DATE AS month_start, count(*) AS new_dealers FROM f
+  WHERE is_created_event = 1 AND event_date IS NOT NULL GROUP BY 1),
+months AS (SELECT unnest(generate_series((SELECT min(month_start) FROM m), (SELECT max(month_start) FROM m),
+  INTERVAL 1 MONTH))::DATE AS month_start),
+filled AS (SELECT month_start, coalesce(new_dealers, 0) AS new_dealers FROM months LEFT JOIN m USING (month_start)),
+w AS (SELECT *, lag(new_dealers) OVER (ORDER BY month_start) AS prev FROM filled)
+SELECT month_start, new_dealers, new_dealers - prev AS change, {ratio('new_dealers - prev', 'prev', 100, 1)} AS change_pct
+FROM w"""
+
+DEALER_CHURN_SQL = f"""WITH {BUSINESS_STATE_CTE},
+fact AS (
+  SELECT {jd('proBusinessId')} AS pro_business_id, event_ts FROM events WHERE contains(detail_type, 'pro-business-master')
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY {DELIVERY_ORDER}) = 1
+),
+last AS (SELECT pro_business_id, max(event_ts) AS last_event_ts FROM fact
+  WHERE pro_business_id IS NOT NULL AND event_ts IS NOT NULL GROUP BY 1)
+SELECT b.pro_business_id, l.last_event_ts,
+  CAST(date_diff('day', CAST(l.last_event_ts AS DATE), DATE '2026-07-01') AS INTEGER) AS days_silent
+FROM business_state b JOIN last l USING (pro_business_id)
+WHERE b.business_status = 'ACTIVE' AND l.last_event_ts <= TIMESTAMP '2026-05-02 00:00:00'"""
