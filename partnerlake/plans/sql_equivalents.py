@@ -938,3 +938,143 @@ SELECT b.pro_business_id, l.last_event_ts,
   CAST(date_diff('day', CAST(l.last_event_ts AS DATE), DATE '2026-07-01') AS INTEGER) AS days_silent
 FROM business_state b JOIN last l USING (pro_business_id)
 WHERE b.business_status = 'ACTIVE' AND l.last_event_ts <= TIMESTAMP '2026-05-02 00:00:00'"""
+
+LATEST_BUSINESS_DOC_CTE = f"""latest_doc AS (
+  SELECT {jd('proBusinessId')} AS pro_business_id, c FROM events
+  WHERE contains(detail_type, 'pro-business-master') AND {jd('proBusinessId')} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY pro_business_id ORDER BY {STATE_ORDER}) = 1
+)"""
+
+DIM_CONTACT_MERGED_SQL = f"""WITH {CONTACT_STATE_CTE},
+deduped AS (SELECT * FROM events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY {DELIVERY_ORDER}) = 1),
+embedded AS (
+  SELECT {jd('primaryContact.proContactId')} AS pro_contact_id, {jd('proBusinessId')} AS pro_business_id,
+    {jd('primaryContact.contactType')} AS contact_type, {jd('primaryContact.firstName')} AS first_name,
+    {jd('primaryContact.lastName')} AS last_name, {jd('primaryContact.email')} AS email,
+    {jd('primaryContact.loginStatus')} AS login_status, {jts('primaryContact.lastLoginDate')} AS last_login_date,
+    'EMBEDDED' AS source
+  FROM deduped WHERE contains(detail_type, 'pro-business-master') AND {jd('primaryContact.proContactId')} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY pro_contact_id ORDER BY {STATE_ORDER}) = 1
+)
+SELECT * FROM embedded
+UNION ALL
+SELECT pro_contact_id, pro_business_id, contact_type, first_name, last_name, email, login_status, last_login_date,
+  'STANDALONE' AS source
+FROM contact_state WHERE pro_contact_id NOT IN (SELECT pro_contact_id FROM embedded)"""
+
+DIM_LOCATION_EMBEDDED_SQL = f"""WITH {DEDUPED_CTE},
+roles AS (
+  SELECT 'BILLING' AS location_role, {jd('primaryBillingLocation.proLocationId')} AS pro_location_id,
+    {jd('proBusinessId')} AS pro_business_id, {jd('primaryBillingLocation.locationName')} AS location_name,
+    {jd('primaryBillingLocation.locationStatus')} AS location_status, {jd('primaryBillingLocation.address.city')} AS city,
+    {jd('primaryBillingLocation.address.state')} AS state, {jd('primaryBillingLocation.address.zip')} AS zip,
+    {jd('primaryBillingLocation.address.country')} AS country, event_ts, kafka_offset, kafka_partition, event_id
+  FROM deduped WHERE contains(detail_type, 'pro-business-master')
+  UNION ALL
+  SELECT 'SHIPPING', {jd('primaryShippingLocation.proLocationId')}, {jd('proBusinessId')},
+    {jd('primaryShippingLocation.locationName')}, {jd('primaryShippingLocation.locationStatus')},
+    {jd('primaryShippingLocation.address.city')}, {jd('primaryShippingLocation.address.state')},
+    {jd('primaryShippingLocation.address.zip')}, {jd('primaryShippingLocation.address.country')},
+    event_ts, kafka_offset, kafka_partition, event_id
+  FROM deduped WHERE contains(detail_type, 'pro-business-master')
+)
+SELECT location_role, pro_location_id, pro_business_id, location_name, location_status, city, state, zip, country, event_ts
+FROM roles WHERE pro_location_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY location_role, pro_location_id ORDER BY {STATE_ORDER}) = 1"""
+
+MART_ENGAGEMENT_SQL = f"""WITH u AS ({INT_USER_ACTIVITY_SQL})
+SELECT count(DISTINCT user_id) AS total_users, count(DISTINCT user_id) FILTER (WHERE is_active) AS monthly_active_users,
+  count(DISTINCT user_id) FILTER (WHERE is_active AND is_technician) AS monthly_active_technicians,
+  NULL::DOUBLE AS dealer_stickiness_ratio, NULL::DOUBLE AS technician_stickiness_ratio,
+  'PENDING_LOGIN_EVENTS' AS stickiness_data_status, 0.20::DOUBLE AS target_dealer_stickiness,
+  0.40::DOUBLE AS target_technician_stickiness, 'PENDING' AS rag_dealer_stickiness, 'PENDING' AS rag_technician_stickiness,
+  TIMESTAMP '2026-07-01 00:00:00' AS calculated_at
+FROM u"""
+
+DERIVE_CLASSIFICATION_SQL = f"""WITH {BUSINESS_STATE_CTE}, {LATEST_BUSINESS_DOC_CTE},
+d AS (SELECT b.pro_business_id, b.primary_business_type,
+  CASE b.primary_business_type WHEN 'BUILDER' THEN 'NEW CONSTRUCTION' WHEN 'RETAILER' THEN 'AFTERMARKET'
+    WHEN 'SERVICE' THEN 'AFTERMARKET' WHEN 'INTERNET' THEN 'AFTERMARKET' END AS derived_channel,
+  {jd('channel')} AS feed_channel
+  FROM business_state b JOIN latest_doc l USING (pro_business_id))
+SELECT *, coalesce(derived_channel = feed_channel, false) AS agrees FROM d"""
+
+RESOLVE_SOURCE_OF_TRUTH_SQL = f"""WITH {BUSINESS_STATE_CTE},
+erp AS ({LOAD_ERP_ACCOUNTS_SQL})
+SELECT b.pro_business_id, coalesce(e.account_name, b.business_name) AS dealer_name, b.sales_channel,
+  b.business_status, e.account_number AS erp_account_number
+FROM business_state b LEFT JOIN erp e ON b.pro_business_id = e.business_id"""
+
+PRODUCT_PENETRATION_SQL = f"""WITH p AS ({DIM_BUSINESS_PROFILE_SQL}), {EVENTS_CTE.strip()}, {OPTINS_CTE},
+a AS (SELECT count(*) AS dealers, count(*) FILTER (WHERE active_program_count > 0) AS with_active_program,
+  count(*) FILTER (WHERE active_subscription_count > 0) AS with_active_subscription,
+  count(*) FILTER (WHERE active_program_count >= 2) AS multi_program_dealers FROM p),
+o AS (SELECT count(*) FILTER (WHERE program_status = 'DECLINED') AS declined, count(*) AS optins FROM optins)
+SELECT dealers, with_active_program, with_active_subscription, multi_program_dealers,
+  {ratio('with_active_program', 'dealers', 100, 1)} AS program_penetration_pct,
+  {ratio('with_active_subscription', 'dealers', 100, 1)} AS subscription_penetration_pct,
+  {ratio('multi_program_dealers', 'dealers', 100, 1)} AS multi_program_share_pct,
+  {ratio('declined', 'optins', 100, 1)} AS decline_rate_pct
+FROM a, o"""
+
+CONTACT_DEPTH_SQL = f"""WITH {DIM_CONTACT_CTE}
+SELECT pro_business_id, count(DISTINCT pro_contact_id) AS contacts,
+  count(DISTINCT pro_contact_id) FILTER (WHERE contact_type IN ('OWNER', 'CO-OWNER')) AS owners,
+  count(DISTINCT pro_contact_id) FILTER (WHERE contact_type = 'TECHNICIAN') AS technicians,
+  count(DISTINCT pro_contact_id) FILTER (WHERE contact_type IS NULL OR contact_type NOT IN ('OWNER', 'CO-OWNER', 'TECHNICIAN')) AS other_roles,
+  count(DISTINCT pro_contact_id) FILTER (WHERE contact_health_status = 'DELETED') AS deleted,
+  count(DISTINCT pro_contact_id) FILTER (WHERE contact_health_status = 'ACTIVE') AS active
+FROM dim_contact GROUP BY pro_business_id"""
+
+STATUS_TRANSITION_SQL = f"""WITH {DEDUPED_CTE},
+rows_ AS (SELECT {jd('proBusinessId')} AS pro_business_id, event_ts, {jd('status')} AS business_status FROM deduped
+  WHERE (contains(detail_type, 'pro-business-master') OR contains(detail_type, 'pro-business-lead'))
+    AND {jd('proBusinessId')} IS NOT NULL AND event_ts IS NOT NULL),
+t AS (SELECT * FROM (VALUES ('GUEST_TO_LEAD', 'GUEST', 'LEAD', 1), ('LEAD_TO_ACTIVE', 'LEAD', 'ACTIVE', 2)) v(transition, s0, s1, o)),
+entered AS (SELECT t.transition, t.s1, r.pro_business_id, min(r.event_ts) AS entered_at FROM t
+  JOIN rows_ r ON r.business_status = t.s0 GROUP BY ALL),
+moved AS (SELECT e.transition, e.pro_business_id, e.entered_at, min(r.event_ts) AS moved_at FROM entered e
+  LEFT JOIN rows_ r ON r.pro_business_id = e.pro_business_id AND r.business_status = e.s1 AND r.event_ts > e.entered_at
+  GROUP BY ALL),
+agg AS (SELECT transition, count(*) AS entered, count(moved_at) AS converted,
+  avg({boundary('hour', 'entered_at', 'moved_at')})::DOUBLE AS avg_hours FROM moved GROUP BY transition)
+SELECT t.transition, coalesce(entered, 0) AS entered, coalesce(converted, 0) AS converted,
+  coalesce(entered, 0) - coalesce(converted, 0) AS dropped, {ratio('converted', 'entered', 100, 1)} AS conversion_pct,
+  avg_hours
+FROM t LEFT JOIN agg USING (transition)"""
+
+EVER_STATUS_KPIS_SQL = f"""WITH {EVENTS_CTE},
+b AS (SELECT {jd('proBusinessId')} AS id, {jd('loginStatus')} AS login, {jd('status')} AS status,
+  {jd('rewardsAccount.programStatus')} AS program, {jts('primaryContact.lastLoginDate')} AS last_login, action
+  FROM events WHERE contains(detail_type, 'pro-business-master') AND {jd('proBusinessId')} IS NOT NULL)
+SELECT count(DISTINCT id) FILTER (WHERE login = 'ACTIVE' AND last_login >= TIMESTAMP '2026-06-01') AS ever_active,
+  count(DISTINCT id) FILTER (WHERE login = 'ACTIVE' AND (last_login < TIMESTAMP '2026-06-01' OR last_login IS NULL)) AS ever_stale,
+  count(DISTINCT id) FILTER (WHERE status = 'ACTIVE' AND program = 'ACTIVE') AS ever_enrolled,
+  count(DISTINCT id) FILTER (WHERE login = 'PENDING') AS ever_pending,
+  count(*) FILTER (WHERE action = 'created') AS created_deliveries
+FROM b"""
+
+ARRAY_ELEMENT_PROFILE_SQL = f"""WITH {EVENTS_CTE},
+e AS (SELECT {jd('proBusinessId')} AS pro_business_id, json_extract(c, '$.detail.data.distributors[' || pos || ']') AS el
+  FROM events, (SELECT unnest(range(coalesce({jarray_size('detail.data.distributors')}, 0))) AS pos)
+  WHERE contains(detail_type, 'pro-business-master'))
+SELECT json_extract_string(el, '$.distributorName') AS distributor_name,
+  json_extract_string(el, '$.distributorAccountStatus') AS distributor_status, count(*) AS elements,
+  count(DISTINCT pro_business_id) AS businesses
+FROM e GROUP BY ALL"""
+
+FEED_HEALTH_SQL = f"""WITH {EVENTS_CTE},
+a AS (SELECT count(*) AS n, count(DISTINCT event_id) AS ids,
+  avg(epoch_us(create_time) - epoch_us(event_ts)) / 1e6 AS avg_lag, max(epoch_us(create_time) - epoch_us(event_ts)) / 1e6 AS max_lag,
+  count(*) FILTER (WHERE contains(detail_type, 'pro-business-master') AND {jd('proBusinessId')} IS NOT NULL) AS bw,
+  count(*) FILTER (WHERE contains(detail_type, 'pro-business-master')) AS b,
+  count(*) FILTER (WHERE contains(detail_type, 'pro-contact-master') AND {jd('proBusinessId')} IS NOT NULL) AS cw,
+  count(*) FILTER (WHERE contains(detail_type, 'pro-contact-master')) AS cc FROM events)
+SELECT {ratio('n - ids', 'n', 100, 2)} AS duplicate_rate_pct, avg_lag AS avg_broker_lag_seconds,
+  max_lag AS max_broker_lag_seconds, {ratio('bw', 'b', 100, 2)} AS business_id_pct,
+  {ratio('cw', 'cc', 100, 2)} AS contact_business_id_pct
+FROM a"""
+
+CHECK_FRESHNESS_SQL = """SELECT max(_loaded_at) AS newest_loaded_at,
+  (epoch_us(TIMESTAMP '2026-07-01 00:00:00') - epoch_us(max(_loaded_at))) // 1000000 AS lag_seconds
+FROM cdc_log HAVING max(_loaded_at) IS NULL OR max(_loaded_at) < TIMESTAMP '2026-06-30 18:00:00'"""
