@@ -1078,3 +1078,118 @@ FROM a"""
 CHECK_FRESHNESS_SQL = """SELECT max(_loaded_at) AS newest_loaded_at,
   (epoch_us(TIMESTAMP '2026-07-01 00:00:00') - epoch_us(max(_loaded_at))) // 1000000 AS lag_seconds
 FROM cdc_log HAVING max(_loaded_at) IS NULL OR max(_loaded_at) < TIMESTAMP '2026-06-30 18:00:00'"""
+
+MERGE_UPSERT_BUSINESS_STATE_SQL = f"""WITH {BUSINESS_STATE_CTE}
+SELECT pro_business_id, event_id, event_ts, kafka_offset, business_status, login_status FROM business_state"""
+
+APPEND_AFTER_TIME_MARK_SQL = f"""WITH {EVENTS_CTE},
+t AS (SELECT event_id, detail_type, event_ts, kafka_partition, kafka_offset, loaded_at FROM events
+  WHERE loaded_at < TIMESTAMP '2026-01-01 00:00:00'),
+n AS (SELECT event_id, detail_type, event_ts, kafka_partition, kafka_offset, loaded_at FROM events
+  WHERE loaded_at >= TIMESTAMP '2026-01-01 00:00:00')
+SELECT * FROM t
+UNION ALL
+SELECT * FROM n WHERE (SELECT max(event_ts) FROM t) IS NULL OR event_ts > (SELECT max(event_ts) FROM t)"""
+
+APPEND_AFTER_OFFSET_MARK_SQL = f"""WITH {EVENTS_CTE},
+t AS (SELECT event_id, detail_type, event_ts, kafka_topic, kafka_partition, kafka_offset, loaded_at FROM events
+  WHERE loaded_at < TIMESTAMP '2026-01-01 00:00:00'),
+n AS (SELECT event_id, detail_type, event_ts, kafka_topic, kafka_partition, kafka_offset, loaded_at FROM events
+  WHERE loaded_at >= TIMESTAMP '2026-01-01 00:00:00'),
+marks AS (SELECT kafka_topic, kafka_partition, max(kafka_offset) AS mark FROM t GROUP BY ALL)
+SELECT * FROM t
+UNION ALL
+SELECT n.* FROM n LEFT JOIN marks m ON n.kafka_topic IS NOT DISTINCT FROM m.kafka_topic
+  AND n.kafka_partition IS NOT DISTINCT FROM m.kafka_partition
+WHERE n.kafka_offset IS NULL OR m.mark IS NULL OR n.kafka_offset > m.mark"""
+
+APPEND_WIDENED_BATCH_SQL = f"""WITH {BUSINESS_STATE_CTE}, {LATEST_BUSINESS_DOC_CTE},
+b AS (SELECT s.*, {jd('website')} AS website FROM business_state s JOIN latest_doc USING (pro_business_id))
+SELECT pro_business_id, event_id, business_status, NULL::VARCHAR AS website, NULL::VARCHAR AS utm_source FROM b
+WHERE created_at < TIMESTAMP '2026-01-01 00:00:00'
+UNION ALL
+SELECT pro_business_id, event_id, business_status, website, utm_source FROM b
+WHERE NOT (created_at < TIMESTAMP '2026-01-01 00:00:00') OR created_at IS NULL"""
+
+CHANGED_FIELD_SETS_SQL = f"""WITH {EVENTS_CTE}
+SELECT CAST(json_extract(c, '$.detail.metadata.fieldsUpdated') AS VARCHAR[]) AS fields_updated, count(*) AS deliveries,
+  count(DISTINCT detail_type) AS event_types
+FROM events WHERE json_type(c, '$.detail.metadata.fieldsUpdated') = 'ARRAY' GROUP BY ALL"""
+
+FUNNEL_BREAKDOWN_SQL = f"""WITH {FUNNEL_CTE},
+pairs AS (
+  SELECT 'primary_business_type' AS dimension, primary_business_type AS value, funnel_stage, seconds_in_stage FROM funnel
+  UNION ALL SELECT 'registration_source', registration_source, funnel_stage, seconds_in_stage FROM funnel
+  UNION ALL SELECT 'sales_rep_name', sales_rep_name, funnel_stage, seconds_in_stage FROM funnel
+  UNION ALL SELECT 'failure_reason', failure_reason, funnel_stage, seconds_in_stage FROM funnel
+  UNION ALL SELECT 'weekday', strftime(event_date, '%a'), funnel_stage, seconds_in_stage FROM funnel),
+agg AS (SELECT dimension, value, count(*) AS events,
+  count(*) FILTER (WHERE funnel_stage IN ('LEAD_APPROVED', 'BUSINESS_APPROVED')) AS approved,
+  count(*) FILTER (WHERE funnel_stage IN ('LEAD_REJECTED', 'BUSINESS_REJECTED')) AS rejected,
+  count(*) FILTER (WHERE funnel_stage = 'CREATION_FAILED') AS failures,
+  sum(seconds_in_stage) FILTER (WHERE funnel_stage IN ('LEAD_APPROVED', 'BUSINESS_APPROVED')) AS s,
+  count(seconds_in_stage) FILTER (WHERE funnel_stage IN ('LEAD_APPROVED', 'BUSINESS_APPROVED')) AS n
+  FROM pairs GROUP BY ALL)
+SELECT dimension, value, events, approved, rejected, failures,
+  {ratio('approved', 'approved + rejected', 100, 1)} AS approval_pct, {ratio('s', 'n', 1, 1)} AS avg_seconds_to_approve
+FROM agg"""
+
+DEALER_SEGMENTS_SQL = f"""WITH {BUSINESS_STATE_CTE},
+pairs AS (
+  SELECT 'primary_business_type' AS dimension, primary_business_type AS value, created_at FROM business_state
+  UNION ALL SELECT 'customer_class', customer_class, created_at FROM business_state
+  UNION ALL SELECT 'sales_channel', sales_channel, created_at FROM business_state
+  UNION ALL SELECT 'registration_source', registration_source, created_at FROM business_state
+  UNION ALL SELECT 'billing_state', billing_state, created_at FROM business_state
+  UNION ALL SELECT 'key_account_type_name', key_account_type_name, created_at FROM business_state
+  UNION ALL SELECT 'rewards_program_status', rewards_program_status, created_at FROM business_state)
+SELECT dimension, value, count(*) AS dealers,
+  avg(date_diff('day', CAST(created_at AS DATE), DATE '2026-07-01'))::DOUBLE AS avg_age_days
+FROM pairs GROUP BY ALL"""
+
+KPI_INVARIANT_CHECKS_SQL = f"""WITH d AS ({MART_DEALER_ADOPTION_SQL}), u AS ({MART_USER_ADOPTION_SQL})
+SELECT 'mart_dealer_adoption' AS mart, total_dealers AS total, active_dealers AS part_a, enrolled_dealers AS part_b,
+  active_dealer_rate AS rate FROM d
+WHERE active_dealers > total_dealers OR enrolled_dealers > total_dealers OR active_dealer_rate < 0 OR active_dealer_rate > 1
+UNION ALL
+SELECT 'mart_user_adoption', total_users, active_users, users_never_set_up, first_login_rate FROM u
+WHERE active_users > total_users OR users_never_set_up > total_users OR first_login_rate < 0 OR first_login_rate > 1"""
+
+CHECK_COUNT_MATCH_SQL = f"""WITH {DIM_CONTACT_CTE},
+pairs AS (SELECT 'stg_contacts' AS staging_model, 'dim_contact' AS dimension_model,
+    (SELECT count(*) FROM contact_state) AS staging_rows, (SELECT count(*) FROM dim_contact) AS dimension_rows
+  UNION ALL SELECT 'stg_businesses', 'dim_business_profile',
+    (SELECT count(*) FROM (SELECT DISTINCT {jd('proBusinessId')} FROM events
+       WHERE contains(detail_type, 'pro-business-master') AND {jd('proBusinessId')} IS NOT NULL)),
+    (SELECT count(*) FROM (SELECT DISTINCT {jd('proBusinessId')} FROM events
+       WHERE contains(detail_type, 'pro-business-master') AND {jd('proBusinessId')} IS NOT NULL)))
+SELECT staging_model, dimension_model, staging_rows, dimension_rows, dimension_rows - staging_rows AS difference
+FROM pairs WHERE dimension_rows <> staging_rows"""
+
+LEAD_CONVERSION_SUMMARY_SQL = f"""WITH {BUSINESS_STATE_CTE}, {REWARDS_CTE}, {FUNNEL_CTE.split(EVENTS_CTE, 1)[1].lstrip(",").strip()},
+a AS (SELECT nullif(count(*) FILTER (WHERE funnel_stage = 'GUEST'), 0) AS guests,
+  nullif(count(*) FILTER (WHERE funnel_stage = 'LEAD_CREATED'), 0) AS leads,
+  nullif(count(*) FILTER (WHERE funnel_stage = 'LEAD_APPROVED'), 0) AS leads_approved,
+  nullif(count(*) FILTER (WHERE funnel_stage = 'LEAD_REJECTED'), 0) AS leads_rejected,
+  avg(seconds_in_stage) FILTER (WHERE funnel_stage = 'LEAD_APPROVED')::DOUBLE AS avg_approval_seconds,
+  max(seconds_in_stage) FILTER (WHERE funnel_stage = 'LEAD_APPROVED') AS max_approval_seconds FROM funnel),
+h AS (SELECT avg({boundary('hour', 'r.program_signup_date', 'b.event_ts')})::DOUBLE AS avg_hours_signup_to_last_event
+  FROM rewards r JOIN business_state b USING (pro_business_id) WHERE r.program_signup_date IS NOT NULL)
+SELECT guests, leads, leads_approved, leads_rejected, {ratio('leads', 'guests + leads', 100, 2)} AS lead_share_pct,
+  {ratio('leads_rejected', 'leads_approved + leads_rejected', 100, 2)} AS lead_rejection_pct,
+  avg_approval_seconds, max_approval_seconds, avg_hours_signup_to_last_event
+FROM a, h"""
+
+REVENUE_GROWTH_SQL = f"""WITH {BUSINESS_STATE_CTE}, {REWARDS_CTE},
+d AS (SELECT r.pro_business_id, b.erp_account_number, CAST(r.program_signup_date AS DATE) AS signup_date
+  FROM rewards r JOIN business_state b USING (pro_business_id)
+  WHERE r.program_signup_date IS NOT NULL AND b.erp_account_number IS NOT NULL),
+lines AS (SELECT DISTINCT line_id, erp_account_number, revenue_date, revenue_amount FROM revenue_lines),
+s AS (SELECT d.pro_business_id,
+  coalesce(sum(l.revenue_amount) FILTER (WHERE l.revenue_date >= d.signup_date - 90 AND l.revenue_date < d.signup_date), 0) AS b,
+  coalesce(sum(l.revenue_amount) FILTER (WHERE l.revenue_date >= d.signup_date AND l.revenue_date <= d.signup_date + 89), 0) AS a
+  FROM d LEFT JOIN lines l ON l.erp_account_number = d.erp_account_number GROUP BY 1)
+SELECT d.pro_business_id, d.erp_account_number, d.signup_date, CAST(s.b AS DECIMAL(28,2)) AS revenue_before,
+  CAST(s.a AS DECIMAL(28,2)) AS revenue_after,
+  {ratio('(s.a - s.b) * 100', 's.b * 100', 100, 1)} AS growth_pct
+FROM d JOIN s USING (pro_business_id)"""

@@ -92,6 +92,14 @@ CASES = {
     "array_element_profile": sql.ARRAY_ELEMENT_PROFILE_SQL,
     "feed_health": sql.FEED_HEALTH_SQL,
     "check_freshness": sql.CHECK_FRESHNESS_SQL,
+    "merge_upsert_business_state": sql.MERGE_UPSERT_BUSINESS_STATE_SQL,
+    "changed_field_sets": sql.CHANGED_FIELD_SETS_SQL,
+    "funnel_breakdown": sql.FUNNEL_BREAKDOWN_SQL,
+    "dealer_segments": sql.DEALER_SEGMENTS_SQL,
+    "kpi_invariant_checks": sql.KPI_INVARIANT_CHECKS_SQL,
+    "check_count_match": sql.CHECK_COUNT_MATCH_SQL,
+    "lead_conversion_summary": sql.LEAD_CONVERSION_SUMMARY_SQL,
+    "revenue_growth": sql.REVENUE_GROWTH_SQL,
 }
 
 
