@@ -1193,3 +1193,102 @@ SELECT d.pro_business_id, d.erp_account_number, d.signup_date, CAST(s.b AS DECIM
   CAST(s.a AS DECIMAL(28,2)) AS revenue_after,
   {ratio('(s.a - s.b) * 100', 's.b * 100', 100, 1)} AS growth_pct
 FROM d JOIN s USING (pro_business_id)"""
+
+DEALER_ADOPTION_ANY_CONTACT_SQL = f"""WITH p AS ({DIM_BUSINESS_PROFILE_SQL}), m AS ({DIM_CONTACT_MERGED_SQL}),
+r AS ({DIM_REWARDS_PROGRAM_SQL}), f AS ({FCT_DEALER_EVENTS_SQL}),
+c AS (SELECT pro_business_id,
+    bool_or(login_status = 'ACTIVE' AND last_login_date >= TIMESTAMP '2026-06-01') AS a,
+    bool_or(login_status = 'ACTIVE' AND (last_login_date < TIMESTAMP '2026-06-01' OR last_login_date IS NULL)) AS i,
+    bool_or(login_status = 'PENDING') AS pe
+  FROM m WHERE pro_business_id IS NOT NULL GROUP BY 1)
+SELECT count(*) FILTER (WHERE c.a) AS active_dealers_30d, count(*) FILTER (WHERE c.i) AS inactive_dealers,
+  count(*) FILTER (WHERE c.pe) AS dealers_not_setup,
+  count(*) FILTER (WHERE p.business_status = 'ACTIVE' AND r.program_status = 'ACTIVE') AS enrolled_dealers,
+  (SELECT count(*) FROM f WHERE is_created_event = 1) AS new_dealers_created, count(*) AS total_dealers
+FROM p LEFT JOIN c ON c.pro_business_id = p.pro_business_id LEFT JOIN r ON r.pro_business_id = p.pro_business_id"""
+
+USER_ADOPTION_EXTENDED_SQL = f"""WITH m AS ({DIM_CONTACT_MERGED_SQL}), e AS ({STG_CONTACT_EVENTS_SQL}),
+dim AS (SELECT count(*) FILTER (WHERE login_status = 'ACTIVE') AS total_active_users,
+  count(*) FILTER (WHERE login_status = 'ACTIVE' AND (last_login_date < TIMESTAMP '2026-06-01' OR last_login_date IS NULL)) AS inactive_users
+  FROM m),
+per AS (SELECT pro_contact_id, min(event_ts) FILTER (WHERE action = 'created') AS c_at,
+  min(event_ts) FILTER (WHERE action = 'login-created') AS l_at, bool_or(action = 'created') AS is_c,
+  bool_or(action = 'login-created') AS is_l FROM e GROUP BY 1),
+ev AS (SELECT count(*) FILTER (WHERE is_c) AS created, count(*) FILTER (WHERE is_l) AS login_created,
+  count(*) FILTER (WHERE is_c AND is_l) AS both_, avg({boundary('minute', 'c_at', 'l_at')})::DOUBLE AS avg_minutes_to_login,
+  max({boundary('minute', 'c_at', 'l_at')}) AS max_minutes_to_login FROM per),
+pd AS (SELECT avg(n)::DOUBLE AS avg_active_users_per_dealer FROM (SELECT pro_business_id, count(*) AS n FROM m
+  WHERE login_status = 'ACTIVE' AND pro_business_id IS NOT NULL GROUP BY 1))
+SELECT total_active_users, inactive_users, created, login_created, created - both_ AS users_never_setup,
+  {ratio('both_', 'created', 100, 1)} AS first_login_rate_pct, avg_minutes_to_login, max_minutes_to_login,
+  avg_active_users_per_dealer
+FROM dim, ev, pd"""
+
+DEALER_HEALTH_SCORECARD_SQL = f"""WITH p AS ({DIM_BUSINESS_PROFILE_SQL}), b AS ({STG_BUSINESSES_SQL}), m AS ({DIM_CONTACT_MERGED_SQL}),
+d AS ({STG_DISTRIBUTORS_SQL}), o AS ({STG_PROGRAM_OPTINS_SQL}), s AS ({STG_SUBSCRIPTIONS_SQL}),
+da AS (SELECT pro_business_id, count(*) AS n FROM d WHERE distributor_account_status = 'ACTIVE' GROUP BY 1),
+oa AS (SELECT pro_business_id, count(*) AS n FROM o WHERE program_status = 'ACTIVE' GROUP BY 1),
+sa AS (SELECT pro_business_id, count(*) AS n FROM s WHERE subscription_status = 'ACTIVE' GROUP BY 1)
+SELECT p.pro_business_id, b.business_name, m.pro_contact_id, m.contact_type, m.login_status,
+  CASE WHEN m.login_status = 'ACTIVE' AND m.last_login_date >= TIMESTAMP '2026-06-01' THEN 'HEALTHY'
+       WHEN m.login_status = 'ACTIVE' THEN 'AT_RISK' WHEN m.login_status = 'PENDING' THEN 'NOT_ONBOARDED'
+       ELSE 'UNKNOWN' END AS health,
+  coalesce(da.n, 0) AS active_distributors, coalesce(oa.n, 0) AS active_programs, coalesce(sa.n, 0) AS active_subscriptions
+FROM p LEFT JOIN b ON b.pro_business_id = p.pro_business_id LEFT JOIN da ON da.pro_business_id = p.pro_business_id
+LEFT JOIN oa ON oa.pro_business_id = p.pro_business_id LEFT JOIN sa ON sa.pro_business_id = p.pro_business_id
+LEFT JOIN m ON m.pro_business_id = p.pro_business_id"""
+
+ACTIVITY_WINDOWS_SQL = f"""WITH {BUSINESS_STATE_CTE}, m AS ({DIM_CONTACT_MERGED_SQL}),
+w AS (SELECT unnest([30, 90, 365]) AS window_days)
+SELECT 'DEALER' AS entity, primary_business_type AS segment, w.window_days::INTEGER AS window_days,
+  count(*) FILTER (WHERE login_status = 'ACTIVE'
+    AND primary_contact_last_login >= TIMESTAMP '2026-07-01 00:00:00' - to_days(w.window_days)) AS active,
+  count(*) AS total
+FROM business_state, w GROUP BY ALL
+UNION ALL
+SELECT 'USER', contact_type, w.window_days::INTEGER,
+  count(*) FILTER (WHERE login_status = 'ACTIVE' AND last_login_date >= TIMESTAMP '2026-07-01 00:00:00' - to_days(w.window_days)),
+  count(*)
+FROM m, w GROUP BY ALL"""
+
+DISTRIBUTOR_NETWORK_SQL = f"""WITH p AS ({DIM_BUSINESS_PROFILE_SQL}), d AS ({STG_DISTRIBUTORS_SQL}),
+a AS (SELECT avg(total_distributor_count)::DOUBLE AS avg_links,
+  count(*) FILTER (WHERE total_distributor_count = 0) AS zero_dealers,
+  count(*) FILTER (WHERE total_distributor_count = 1) AS single_dealers,
+  count(*) FILTER (WHERE total_distributor_count >= 2) AS multi_dealers FROM p),
+bd AS (SELECT distributor_name, count(DISTINCT pro_business_id) AS dealers, count(*) AS links,
+  count(*) FILTER (WHERE distributor_account_status = 'ACTIVE') AS active_links FROM d GROUP BY 1),
+top AS (SELECT sum(links) AS top_links FROM (SELECT * FROM bd ORDER BY dealers DESC, distributor_name ASC NULLS LAST LIMIT 5)),
+tot AS (SELECT sum(links) AS all_links, sum(active_links) AS active_links FROM bd)
+SELECT avg_links, zero_dealers, single_dealers, multi_dealers,
+  {ratio('coalesce(top_links, 0)', 'all_links', 100, 1)} AS top5_share_pct,
+  {ratio('active_links', 'all_links', 100, 1)} AS active_link_share_pct
+FROM a, top, tot"""
+
+CAMPAIGN_ATTRIBUTION_SQL = f"""WITH f AS ({FCT_DEALER_EVENTS_SQL}), fu AS ({FCT_LEAD_FUNNEL_SQL}), p AS ({DIM_BUSINESS_PROFILE_SQL}),
+first AS (SELECT pro_business_id, utm_source FROM f WHERE is_created_event = 1 AND pro_business_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY pro_business_id ORDER BY event_ts ASC NULLS LAST, event_id ASC NULLS LAST) = 1),
+ap AS (SELECT DISTINCT pro_business_id FROM fu WHERE funnel_stage = 'BUSINESS_APPROVED' AND pro_business_id IS NOT NULL),
+en AS (SELECT pro_business_id FROM p WHERE business_status = 'ACTIVE' AND rewards_program_status = 'ACTIVE'),
+agg AS (SELECT first.utm_source, count(*) AS registrations, count(ap.pro_business_id) AS approvals,
+  count(en.pro_business_id) AS enrolled
+  FROM first LEFT JOIN ap ON ap.pro_business_id = first.pro_business_id
+  LEFT JOIN en ON en.pro_business_id = first.pro_business_id GROUP BY 1)
+SELECT utm_source, registrations, approvals, enrolled, {ratio('approvals', 'registrations', 100, 1)} AS approval_pct,
+  {ratio('enrolled', 'registrations', 100, 1)} AS enrolment_pct
+FROM agg"""
+
+REVENUE_OF_ACTIVE_DEALERS_SQL = f"""WITH {BUSINESS_STATE_CTE}, p AS ({DIM_BUSINESS_PROFILE_SQL}),
+lines AS (SELECT DISTINCT line_id, erp_account_number, revenue_date, revenue_amount FROM revenue_lines),
+per AS (SELECT erp_account_number, sum(revenue_amount) AS amount FROM lines
+  WHERE revenue_date >= DATE '2026-07-01' - 365 AND revenue_date < DATE '2026-07-01' AND revenue_amount IS NOT NULL GROUP BY 1),
+d AS (SELECT b.pro_business_id, b.erp_account_number, b.key_account_type_name FROM business_state b
+  JOIN p ON p.pro_business_id = b.pro_business_id WHERE p.health_status = 'HEALTHY' AND b.erp_account_number IS NOT NULL),
+j AS (SELECT d.*, per.amount FROM d LEFT JOIN per ON per.erp_account_number = d.erp_account_number),
+t AS (SELECT count(*) AS active_dealers, count(amount) AS active_dealers_with_revenue,
+  CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS active_revenue,
+  coalesce(sum(amount) FILTER (WHERE key_account_type_name IS NOT NULL), 0) AS ka FROM j)
+SELECT active_dealers, active_dealers_with_revenue, active_revenue,
+  CASE WHEN active_dealers > 0 THEN CAST(active_revenue AS DOUBLE) / active_dealers END AS revenue_per_active_dealer,
+  {ratio('ka * 100', 'active_revenue * 100', 100, 1)} AS key_account_share_pct
+FROM t"""
