@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 
 from partnerlake.functions.columns import never_null
 from partnerlake.functions.time import boundary_diff
-from partnerlake.operators.asof import (
-    first_seen_as_of, latest_as_of, newest_first_key, winners_by_load_day,
-)
+from partnerlake.operators.asof import latest_as_of, newest_first_key, winners_by_load_day
 from partnerlake.plans.dimensions import business_health, contact_health
 from partnerlake.plans.staging import BUSINESS, business_events, contact_events, d, of_entity, ts
 
@@ -35,69 +33,93 @@ def _load_day() -> Column:
     return F.to_date("loaded_at")
 
 
-def _children_as_of(events: DataFrame, array_path: str, name_fields: dict[str, str], status_field: str,
-                    first_day: date, last_day: date) -> DataFrame:
-    rows = business_events(events).select(
-        d("proBusinessId").alias("pro_business_id"), *STATE_RANK, "loaded_at",
-        F.posexplode(d(array_path)).alias("position", "e"))
-    flat = rows.select("pro_business_id", *STATE_RANK, "loaded_at", "position",
-                       *[F.col(f"e.{src}").alias(dst) for dst, src in name_fields.items()],
-                       F.col(f"e.{status_field}").alias("status"))
-    rank = F.struct(newest_first_key(STATE_RANK), F.col("position"))
-    return latest_as_of(flat, ["pro_business_id", *name_fields], rank, ["status"], _load_day(),
-                        first_day, last_day)
+_VALUE_FIELDS = {
+    "business_status": "string", "login_status": "string", "last_login": "timestamp_ntz",
+    "status": "string", "own_business_id": "string", "is_deleted": "boolean",
+}
+
+
+def _as_of_rows(kind: str, k1: Column, k2: Column, k3: Column, position: Column, **values: Column):
+    """Rows of one kind for the shared as-of pass: a typed key triple, the rank and the
+    value fields (those a kind does not use are NULL)."""
+    vals = [(values.get(name, F.lit(None))).cast(t).alias(name) for name, t in _VALUE_FIELDS.items()]
+    return [F.lit(kind).alias("kind"), k1.cast("string").alias("k1"), k2.cast("string").alias("k2"),
+            k3.cast("string").alias("k3"), *[F.col(c) for c in STATE_RANK], F.col("loaded_at"),
+            position.cast("int").alias("position"), *vals]
 
 
 def snapshot_frame(events: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Per day of the range and business: the snapshot measures plus the business state
-    the day's build saw (login and business status)."""
-    state_rows = business_events(events).select(
-        d("proBusinessId").alias("pro_business_id"), *STATE_RANK, "loaded_at",
-        d("status").alias("business_status"), d("loginStatus").alias("login_status"),
-        ts("primaryContact.lastLoginDate").alias("primary_contact_last_login"))
-    state = latest_as_of(state_rows, ["pro_business_id"], newest_first_key(STATE_RANK),
-                         ["business_status", "login_status", "primary_contact_last_login"],
-                         _load_day(), first_day, last_day)
+    the day's build saw (login and business status).
+
+    Business state, the three child lists, contact state and business-contact pairs are
+    resolved in one as-of pass over a keyed union of their rows, so the whole range costs
+    one aggregate and one window."""
+    none = F.lit(None)
+    biz = business_events(events)
+    parts = [
+        biz.select(*_as_of_rows("B", d("proBusinessId"), none, none, F.lit(0),
+                                business_status=d("status"), login_status=d("loginStatus"),
+                                last_login=ts("primaryContact.lastLoginDate"))),
+        biz.select(*[c for c in [d("proBusinessId").alias("_b"), *[F.col(c) for c in STATE_RANK], "loaded_at"]],
+                   F.posexplode(d("distributors")).alias("_pos", "e")).select(
+            *_as_of_rows("D", F.col("_b"), F.col("e.distributorName"), F.col("e.distributorAccountNumber"),
+                         F.col("_pos"), status=F.col("e.distributorAccountStatus"))),
+        biz.select(*[c for c in [d("proBusinessId").alias("_b"), *[F.col(c) for c in STATE_RANK], "loaded_at"]],
+                   F.posexplode(d("programOptIns")).alias("_pos", "e")).select(
+            *_as_of_rows("P", F.col("_b"), F.col("e.programName"), none, F.col("_pos"),
+                         status=F.col("e.programStatus"))),
+        biz.select(*[c for c in [d("proBusinessId").alias("_b"), *[F.col(c) for c in STATE_RANK], "loaded_at"]],
+                   F.posexplode(d("subscriptions")).alias("_pos", "e")).select(
+            *_as_of_rows("S", F.col("_b"), F.col("e.subscriptionId"), none, F.col("_pos"),
+                         status=F.col("e.subscriptionStatus"))),
+        contact_events(events).select(*_as_of_rows(
+            "C", d("proContactId"), none, none, F.lit(0), own_business_id=d("proBusinessId"),
+            login_status=d("loginStatus"), last_login=ts("lastLoginDate"),
+            is_deleted=never_null(F.col("detail_type").contains("deleted")))),
+        of_entity(events, BUSINESS).filter(d("proBusinessId").isNotNull() & d("primaryContact.proContactId").isNotNull())
+        .select(*_as_of_rows("R", d("proBusinessId"), d("primaryContact.proContactId"), none, F.lit(0))),
+    ]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    rank = F.struct(newest_first_key(STATE_RANK), F.col("position"))
+    state = latest_as_of(rows, ["kind", "k1", "k2", "k3"], rank, list(_VALUE_FIELDS), _load_day(),
+                         first_day, last_day)
     keys = ["pro_business_id", "snapshot_date"]
-    dist = _children_as_of(events, "distributors", {"distributor_name": "distributorName",
-                                                    "distributor_account_number": "distributorAccountNumber"},
-                           "distributorAccountStatus", first_day, last_day)
-    s = F.col("status")
-    dist_counts = dist.groupBy(*keys).agg(
+    s_ = F.col("status")
+    kind = F.col("kind")
+
+    def children(k: str) -> DataFrame:
+        return state.filter(kind == k).select(F.col("k1").alias("pro_business_id"), "snapshot_date", "status")
+    dist_counts = children("D").groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_distributor_count"),
-        F.count_if(never_null(s == "ACTIVE")).alias("active_distributor_count"),
-        F.count_if(never_null(s == "PENDING ACTIVE")).alias("pending_distributor_count"),
-        F.count_if(never_null(s.isin("INACTIVE", "PENDING INACTIVE"))).alias("inactive_distributor_count"))
-    prog = _children_as_of(events, "programOptIns", {"program_name": "programName"}, "programStatus",
-                           first_day, last_day)
-    prog_counts = prog.groupBy(*keys).agg(F.count(F.lit(1)).alias("total_program_count"),
-                                          F.count_if(never_null(s == "ACTIVE")).alias("active_program_count"))
-    subs = _children_as_of(events, "subscriptions", {"subscription_id": "subscriptionId"}, "subscriptionStatus",
-                           first_day, last_day)
-    sub_counts = subs.groupBy(*keys).agg(F.count(F.lit(1)).alias("total_subscription_count"),
-                                         F.count_if(never_null(s == "ACTIVE")).alias("active_subscription_count"))
+        F.count_if(never_null(s_ == "ACTIVE")).alias("active_distributor_count"),
+        F.count_if(never_null(s_ == "PENDING ACTIVE")).alias("pending_distributor_count"),
+        F.count_if(never_null(s_.isin("INACTIVE", "PENDING INACTIVE"))).alias("inactive_distributor_count"))
+    prog_counts = children("P").groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("total_program_count"),
+        F.count_if(never_null(s_ == "ACTIVE")).alias("active_program_count"))
+    sub_counts = children("S").groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("total_subscription_count"),
+        F.count_if(never_null(s_ == "ACTIVE")).alias("active_subscription_count"))
     as_of = F.timestamp_add("DAY", F.lit(1), F.col("snapshot_date").cast("timestamp_ntz"))
-    contact_rows = contact_events(events).select(
-        d("proContactId").alias("pro_contact_id"), *STATE_RANK, "loaded_at",
-        d("proBusinessId").alias("own_business_id"), d("loginStatus").alias("login_status"),
-        ts("lastLoginDate").alias("last_login_date"),
-        never_null(F.col("detail_type").contains("deleted")).alias("is_deleted_event"))
-    contacts = latest_as_of(contact_rows, ["pro_contact_id"], newest_first_key(STATE_RANK),
-                            ["own_business_id", "login_status", "last_login_date", "is_deleted_event"],
-                            _load_day(), first_day, last_day)
-    pair_rows = of_entity(events, BUSINESS).select(
-        d("proBusinessId").alias("bridge_business_id"), d("primaryContact.proContactId").alias("pro_contact_id"),
-        "loaded_at").filter(F.col("bridge_business_id").isNotNull() & F.col("pro_contact_id").isNotNull())
-    bridge = first_seen_as_of(pair_rows, ["bridge_business_id", "pro_contact_id"], _load_day(), first_day, last_day)
+    contacts = state.filter(kind == "C").select(F.col("k1").alias("pro_contact_id"), "snapshot_date",
+                                                "own_business_id", "login_status", "last_login", "is_deleted")
+    bridge = state.filter(kind == "R").select(F.col("k1").alias("bridge_business_id"),
+                                              F.col("k2").alias("pro_contact_id"), "snapshot_date")
     dim_contact = contacts.join(bridge, ["pro_contact_id", "snapshot_date"], "left").select(
         F.coalesce("own_business_id", "bridge_business_id").alias("pro_business_id"), "snapshot_date",
-        contact_health(F.col("is_deleted_event"), F.col("login_status"), F.col("last_login_date"), as_of)
+        contact_health(F.col("is_deleted"), F.col("login_status"), F.col("last_login"), as_of)
         .alias("contact_health_status"))
     contact_counts = dim_contact.filter(F.col("pro_business_id").isNotNull()).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("contact_count"),
         F.count_if(F.col("contact_health_status") == "ACTIVE").alias("active_contact_count"))
+    businesses = state.filter(kind == "B").select(
+        F.col("k1").alias("pro_business_id"), "snapshot_date", "business_status", "login_status",
+        F.col("last_login").alias("primary_contact_last_login"))
     zeros = {c: 0 for c in SNAPSHOT_COLUMNS[2:12]}
-    joined = (state.join(dist_counts, keys, "left").join(prog_counts, keys, "left")
+    joined = (businesses.join(dist_counts, keys, "left").join(prog_counts, keys, "left")
               .join(sub_counts, keys, "left").join(contact_counts, keys, "left").fillna(zeros))
     return joined.select(
         *SNAPSHOT_COLUMNS[:12],
