@@ -578,3 +578,13 @@ def login_client_mix(spark: SparkSession, root: str) -> DataFrame:
 def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Invoice lines, revenue and billed accounts per month and product category."""
     return _feed(spark, root).revenue_by_category()
+
+
+def dim_business_thin(spark: SparkSession, root: str) -> DataFrame:
+    """Business attributes without measures."""
+    return _feed(spark, root).dim_business_thin()
+
+
+def dim_contact_thin(spark: SparkSession, root: str) -> DataFrame:
+    """Contact attributes with the bridged business, without health or login age."""
+    return _feed(spark, root).dim_contact_thin()

@@ -270,3 +270,25 @@ def dim_date(first_day: Column, last_day: Column, frame: DataFrame) -> DataFrame
     days = frame.select(F.explode(F.sequence(first_day, last_day)).alias("date_key"))
     parts = calendar_parts(F.col("date_key"))
     return days.select("date_key", *[c.alias(n) for n, c in parts.items()])
+
+
+BUSINESS_THIN_COLUMNS = [
+    "pro_business_id", "business_name", "business_status", "login_status", "registration_source",
+    "primary_business_type", "customer_class", "sales_channel", "erp_account_number", "crm_lead_id",
+    "is_primary_key_account", "key_account_type_name", "key_account_type_role", "billing_state",
+    "sales_rep_name", "sales_rep_email", "utm_source", "feed_channel", "website", "created_at", "updated_at",
+]
+
+
+def dim_business_thin(business_state: DataFrame) -> DataFrame:
+    """Business attributes without measures, for joining facts to businesses."""
+    return business_state.select(*BUSINESS_THIN_COLUMNS)
+
+
+def dim_contact_thin(contacts: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Contact attributes with the business resolved through the bridge, without health
+    or login age."""
+    joined = backfill_key(contacts, bridge.select("pro_contact_id", "pro_business_id"),
+                          on="pro_contact_id", key="pro_business_id")
+    return joined.select("pro_contact_id", "pro_business_id", "contact_type", "first_name", "last_name",
+                         "email", "phone_number", "login_status", "contact_status", "created_at", "updated_at")

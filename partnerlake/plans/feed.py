@@ -540,3 +540,9 @@ class Feed:
 
     def revenue_by_category(self) -> DataFrame:
         return analytics.revenue_by_category(self.revenue_lines())
+
+    def dim_business_thin(self) -> DataFrame:
+        return dimensions.dim_business_thin(self.business_state())
+
+    def dim_contact_thin(self) -> DataFrame:
+        return dimensions.dim_contact_thin(self.stg_contacts(), self.bridge_contact_business())

@@ -138,3 +138,16 @@ def sample_payloads(raw: DataFrame, detail_type_part: str = "creation-failed", n
     rows = raw.select(F.get_json_object(content, "$.id").alias("event_id"),
                       F.get_json_object(content, "$['detail-type']").alias("detail_type"), content, is_event.alias("_ok"))
     return rows.filter(F.col("_ok") & F.col("detail_type").contains(detail_type_part)).drop("_ok").limit(n)
+
+
+def inspect_entities(events: DataFrame, entity: str, predicate: Column | None = None,
+                     columns: list[Column] | None = None, latest_by: str | None = None) -> DataFrame:
+    """Events of one entity for manual inspection: optionally filtered, projected to chosen
+    payload columns, and reduced to the newest event per ``latest_by`` key column."""
+    from partnerlake.operators.ranking import latest_by_key, state_order
+    rows = of_entity(events, entity)
+    if predicate is not None:
+        rows = rows.filter(predicate)
+    if latest_by is not None:
+        rows = latest_by_key(rows.withColumn("_key", F.col(latest_by)), ["_key"], state_order()).drop("_key")
+    return rows.select(*(columns or [F.col("event_id"), F.col("detail_type"), F.col("event_ts"), F.col("data")]))
