@@ -1292,3 +1292,147 @@ SELECT active_dealers, active_dealers_with_revenue, active_revenue,
   CASE WHEN active_dealers > 0 THEN CAST(active_revenue AS DOUBLE) / active_dealers END AS revenue_per_active_dealer,
   {ratio('ka * 100', 'active_revenue * 100', 100, 1)} AS key_account_share_pct
 FROM t"""
+
+EXPORT_APPROVED_ACCOUNTS_SQL = f"""WITH {EVENTS_CTE},
+cand AS (
+  SELECT {jd('proBusinessId')} AS pro_business_id, c, loaded_at FROM events
+  WHERE ends_with(detail_type, '.pro-business-master.approved.v1') AND {jd('proBusinessId')} IS NOT NULL
+    AND loaded_at > TIMESTAMP '2026-06-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY pro_business_id ORDER BY {STATE_ORDER}) = 1
+),
+names AS (
+  SELECT pro_business_id, string_agg(DISTINCT n, ', ' ORDER BY n) AS distributor_names
+  FROM (SELECT pro_business_id, json_extract_string(c, '$.detail.data.distributors[' || pos || '].distributorName') AS n
+        FROM cand, (SELECT unnest(range(coalesce({jarray_size('detail.data.distributors')}, 0))) AS pos))
+  WHERE n IS NOT NULL GROUP BY 1
+)
+SELECT cand.pro_business_id, {jd('businessName')} AS business_name, {jd('primaryBusinessEmail')} AS primary_business_email,
+  {jd('primaryBillingLocation.address.streetLine1')} AS billing_street, {jd('primaryBillingLocation.address.city')} AS billing_city,
+  {jd('primaryBillingLocation.address.state')} AS billing_state, {jd('primaryBillingLocation.address.zip')} AS billing_zip,
+  {jd('primaryBillingLocation.address.country')} AS billing_country,
+  {jd('primaryContact.firstName')} AS contact_first_name, {jd('primaryContact.lastName')} AS contact_last_name,
+  {jd('primaryContact.email')} AS contact_email,
+  CASE WHEN json_type(c, '$.detail.data.distributors') = 'ARRAY' THEN coalesce(names.distributor_names, '') END AS distributor_names,
+  CAST(loaded_at AS DATE) AS export_date
+FROM cand LEFT JOIN names ON names.pro_business_id = cand.pro_business_id
+WHERE {jd('primaryBillingLocation.address.city')} IS NOT NULL AND {jd('primaryContact.email')} IS NOT NULL"""
+
+CHECK_MASTER_RULES_SQL = f"""WITH {EVENTS_CTE}, {LATEST_BUSINESS_DOC_CTE},
+b AS (SELECT pro_business_id, {jd('primaryBusinessPhoneNumber')} AS phone,
+  {jd('primaryBillingLocation.proLocationId')} AS billing_id, {jd('primaryContact.proContactId')} AS contact_id,
+  {jd('keyAccountTypeRole')} AS role, {jd('keyAccountTypeName')} AS grp FROM latest_doc),
+prim AS (SELECT DISTINCT grp FROM b WHERE role = 'PRIMARY')
+SELECT pro_business_id, 'BAD_ID' AS rule, pro_business_id AS value FROM b
+  WHERE NOT regexp_full_match(pro_business_id, '[0-9a-f]{{8}}-[0-9a-f]{{4}}-[0-9a-f]{{4}}-[0-9a-f]{{4}}-[0-9a-f]{{12}}')
+UNION ALL SELECT pro_business_id, 'BAD_PHONE', phone FROM b
+  WHERE phone IS NOT NULL AND NOT regexp_full_match(phone, '\\+[1-9][0-9]{{7,14}}')
+UNION ALL SELECT pro_business_id, 'NO_BILLING', NULL FROM b WHERE billing_id IS NULL
+UNION ALL SELECT pro_business_id, 'NO_PRIMARY_CONTACT', NULL FROM b WHERE contact_id IS NULL
+UNION ALL SELECT pro_business_id, 'ORPHAN_AFFILIATE', grp FROM b
+  WHERE role = 'AFFILIATE' AND (grp IS NULL OR grp NOT IN (SELECT grp FROM prim WHERE grp IS NOT NULL))"""
+
+OPTIN_TIME_TO_ACTIVE_SQL = f"""WITH {DEDUPED_CTE},
+el AS (
+  SELECT {jd('proBusinessId')} AS pro_business_id, event_ts, kafka_offset, pos,
+    json_extract_string(c, '$.detail.data.programOptIns[' || pos || '].programName') AS program_name,
+    {_event_time("json_extract_string(c, '$.detail.data.programOptIns[' || pos || '].programOptInDate')")} AS opt_in,
+    json_extract_string(c, '$.detail.data.programOptIns[' || pos || '].programStatus') AS status
+  FROM deduped, (SELECT unnest(range(coalesce({jarray_size('detail.data.programOptIns')}, 0))) AS pos)
+  WHERE contains(detail_type, 'pro-business-master') AND {jd('proBusinessId')} IS NOT NULL AND event_ts IS NOT NULL
+),
+per AS (SELECT pro_business_id, program_name,
+  arg_min(opt_in, (event_ts, coalesce(kafka_offset, -1), pos)) FILTER (WHERE opt_in IS NOT NULL) AS opt_in_at,
+  min(event_ts) FILTER (WHERE status = 'ACTIVE') AS first_active_at FROM el GROUP BY ALL)
+SELECT pro_business_id, program_name, opt_in_at, first_active_at,
+  {boundary('hour', 'opt_in_at', 'first_active_at')} AS hours_to_active
+FROM per WHERE opt_in_at IS NOT NULL AND first_active_at IS NOT NULL"""
+
+ATTRIBUTE_HISTORY_SQL = f"""WITH {DEDUPED_CTE},
+rows_ AS (
+  SELECT {jd('proBusinessId')} AS pro_business_id, event_ts, kafka_offset, event_id, 'business_status' AS attribute,
+    {jd('status')} AS value FROM deduped
+  WHERE contains(detail_type, 'pro-business-master') AND {jd('proBusinessId')} IS NOT NULL AND event_ts IS NOT NULL
+  UNION ALL
+  SELECT {jd('proBusinessId')}, event_ts, kafka_offset, event_id, 'login_status', {jd('loginStatus')} FROM deduped
+  WHERE contains(detail_type, 'pro-business-master') AND {jd('proBusinessId')} IS NOT NULL AND event_ts IS NOT NULL
+),
+marked AS (SELECT *, lag(value) OVER w AS prev, row_number() OVER w AS n FROM rows_
+  WINDOW w AS (PARTITION BY pro_business_id, attribute ORDER BY event_ts, kafka_offset NULLS FIRST, event_id)),
+starts AS (SELECT * FROM marked WHERE n = 1 OR value IS DISTINCT FROM prev)
+SELECT pro_business_id, attribute, event_ts AS valid_from,
+  lead(event_ts) OVER (PARTITION BY pro_business_id, attribute ORDER BY event_ts, kafka_offset NULLS FIRST, event_id) AS valid_to,
+  value
+FROM starts"""
+
+CHILD_STATUS_CHANGES_SQL = f"""WITH {DEDUPED_CTE},
+el AS (
+  SELECT {jd('proBusinessId')} AS pro_business_id, event_id, event_ts, kafka_offset, pos,
+    json_extract_string(c, '$.detail.data.distributors[' || pos || '].distributorName') AS distributor_name,
+    json_extract_string(c, '$.detail.data.distributors[' || pos || '].distributorAccountNumber') AS distributor_account_number,
+    json_extract_string(c, '$.detail.data.distributors[' || pos || '].distributorAccountStatus') AS status
+  FROM deduped, (SELECT unnest(range(coalesce({jarray_size('detail.data.distributors')}, 0))) AS pos)
+  WHERE contains(detail_type, 'pro-business-master') AND {jd('proBusinessId')} IS NOT NULL AND event_ts IS NOT NULL
+),
+per AS (SELECT pro_business_id, distributor_name, distributor_account_number, event_id, event_ts, kafka_offset,
+  arg_max(status, pos) AS new_status FROM el GROUP BY ALL),
+w AS (SELECT *, lag(new_status) OVER x AS previous_status, row_number() OVER x AS n FROM per
+  WINDOW x AS (PARTITION BY pro_business_id, distributor_name, distributor_account_number
+               ORDER BY event_ts, kafka_offset NULLS FIRST, event_id))
+SELECT pro_business_id, distributor_name, distributor_account_number, event_id, event_ts, previous_status, new_status
+FROM w WHERE n > 1 AND new_status IS DISTINCT FROM previous_status"""
+
+CDC_QUARANTINE_SQL = f"""WITH {EVENTS_CTE}
+SELECT record_metadata, record_content, event_time, _loaded_at, _file_name,
+  CASE WHEN NOT metadata_ok THEN 'METADATA_NOT_JSON_OBJECT' ELSE 'CONTENT_NOT_JSON_OBJECT' END AS reason
+FROM landed WHERE NOT is_header AND NOT (metadata_ok AND content_ok)"""
+
+LOAD_CRM_LEADS_SQL = f"""WITH clean AS (SELECT DISTINCT {', '.join(_null_tokens(c) for c in [
+    'lead_id', 'business_id', 'account_number', 'company_name', 'lead_status', 'primary_business_type',
+    'secondary_business_type', 'email', 'first_name', 'last_name', 'distributor_1', 'distributor_2', 'distributor_3',
+    'distributor_4', 'distributor_5', 'key_account_group', 'key_account_role', 'ship_street', 'ship_city', 'ship_state',
+    'ship_zip', 'ship_country', 'created_by_name', 'created_by_email', 'modified_by_name', 'modified_by_email',
+    'created_on', 'modified_on'])} FROM crm_leads),
+typed AS (SELECT lead_id, business_id, account_number AS erp_account_number, company_name, lead_status,
+  primary_business_type, email, first_name, last_name,
+  list_filter([distributor_1, distributor_2, distributor_3, distributor_4, distributor_5], lambda x: x IS NOT NULL) AS distributor_names,
+  key_account_group, key_account_role, ship_city, ship_state, ship_zip,
+  {{created}} AS created_on, {{modified}} AS modified_on FROM clean)
+SELECT *, max(modified_on) OVER (PARTITION BY lead_id) IS NULL
+  OR coalesce(modified_on = max(modified_on) OVER (PARTITION BY lead_id), false) AS is_latest
+FROM typed"""
+
+
+def _crm_time(col: str) -> str:
+    return (f"CASE WHEN regexp_full_match({col}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
+            f"THEN try_strptime({col}, '%Y-%m-%d %H:%M:%S') "
+            f"WHEN regexp_full_match({col}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{3}}Z') "
+            f"THEN try_strptime({col}, '%Y-%m-%dT%H:%M:%S.%gZ') "
+            f"WHEN regexp_full_match({col}, '\\d{{2}}/\\d{{2}}/\\d{{4}} \\d{{2}}:\\d{{2}}') "
+            f"THEN try_strptime({col}, '%m/%d/%Y %H:%M') END")
+
+
+LOAD_CRM_LEADS_SQL = LOAD_CRM_LEADS_SQL.replace("{created}", _crm_time("created_on")).replace(
+    "{modified}", _crm_time("modified_on"))
+
+RECONCILIATION_HEALTH_SQL = f"""WITH r AS ({STG_RECONCILIATION_SQL}),
+k AS (SELECT * FROM r WHERE run_id IS NOT NULL),
+first AS (SELECT * FROM k QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY event_ts ASC NULLS LAST, event_id ASC NULLS LAST) = 1),
+dl AS (SELECT run_id, count(*) AS deliveries FROM k GROUP BY 1),
+runs AS (SELECT f.*, dl.deliveries,
+  lag((dq_structural_version, gatekeeper_policy_version, mastering_rules_version)) OVER w AS prev,
+  row_number() OVER w AS n
+  FROM first f JOIN dl USING (run_id)
+  WINDOW w AS (PARTITION BY entity ORDER BY event_ts ASC NULLS LAST, run_id))
+SELECT CAST(event_ts AS DATE) AS event_date, entity, sum(deliveries)::BIGINT AS deliveries, count(*) AS runs,
+  count(*) FILTER (WHERE n > 1 AND (dq_structural_version, gatekeeper_policy_version, mastering_rules_version) IS DISTINCT FROM prev) AS config_changes
+FROM runs GROUP BY ALL"""
+
+DIM_DATE_SQL = f"""WITH {EVENTS_CTE},
+b AS (SELECT min(event_date) AS lo, max(event_date) AS hi FROM events),
+d AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS date_key FROM b WHERE lo IS NOT NULL)
+SELECT date_key, CAST(dayofweek(date_key) AS INTEGER) AS day_of_week, strftime(date_key, '%a') AS day_name,
+  CAST(dayofmonth(date_key) AS INTEGER) AS day_of_month, CAST(weekofyear(date_key) AS INTEGER) AS week_of_year,
+  CAST(month(date_key) AS INTEGER) AS month, strftime(date_key, '%b') AS month_name,
+  CAST(quarter(date_key) AS INTEGER) AS quarter, CAST(year(date_key) AS INTEGER) AS year,
+  dayofweek(date_key) IN (0, 6) AS is_weekend
+FROM d"""
