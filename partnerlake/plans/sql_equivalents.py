@@ -1436,3 +1436,118 @@ SELECT date_key, CAST(dayofweek(date_key) AS INTEGER) AS day_of_week, strftime(d
   CAST(quarter(date_key) AS INTEGER) AS quarter, CAST(year(date_key) AS INTEGER) AS year,
   dayofweek(date_key) IN (0, 6) AS is_weekend
 FROM d"""
+
+DIM_BUSINESS_THIN_SQL = f"""WITH {BUSINESS_STATE_CTE}, {LATEST_BUSINESS_DOC_CTE}
+SELECT b.pro_business_id, business_name, business_status, login_status, registration_source, primary_business_type,
+  customer_class, sales_channel, erp_account_number, crm_lead_id, is_primary_key_account, key_account_type_name,
+  {jd('keyAccountTypeRole')} AS key_account_type_role, billing_state, sales_rep_name, sales_rep_email, utm_source,
+  {jd('channel')} AS feed_channel, {jd('website')} AS website, created_at, updated_at
+FROM business_state b JOIN latest_doc l ON l.pro_business_id = b.pro_business_id"""
+
+DIM_CONTACT_THIN_SQL = f"""WITH {CONTACT_STATE_CTE}, {BRIDGE_CTE}
+SELECT c.pro_contact_id, coalesce(c.pro_business_id, b.pro_business_id) AS pro_business_id, contact_type, first_name,
+  last_name, email, phone_number, login_status, contact_status, created_at, updated_at
+FROM contact_state c LEFT JOIN bridge b ON c.pro_contact_id = b.pro_contact_id"""
+
+
+def _unique(model: str, table: str, col: str) -> str:
+    return (f"SELECT '{model}' AS model, '{col}' AS column_name, 'unique' AS test, CAST({col} AS VARCHAR) AS value, "
+            f"count(*) AS failures FROM {table} WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1")
+
+
+def _not_null(model: str, table: str, col: str) -> str:
+    return (f"SELECT '{model}', '{col}', 'not_null', NULL, count(*) FROM {table} WHERE {col} IS NULL "
+            f"HAVING count(*) > 0")
+
+
+def _accepted(model: str, table: str, col: str, values: list[str]) -> str:
+    listed = ", ".join(f"'{v}'" for v in values)
+    return (f"SELECT '{model}', '{col}', 'accepted_values', CAST({col} AS VARCHAR), count(*) FROM {table} "
+            f"WHERE {col} IS NOT NULL AND {col} NOT IN ({listed}) GROUP BY {col}")
+
+
+COLUMN_TESTS_SQL = "WITH " + ", ".join([
+    f"cb AS ({STG_CONTACTS_BASIC_SQL})", f"bb AS ({STG_BUSINESSES_BASIC_SQL})", f"dd AS ({DIM_DATE_SQL})",
+    f"dl AS ({DIM_DEALER_SQL})", f"du AS ({DIM_USER_SQL})", f"md AS ({MART_DEALER_ADOPTION_SQL})",
+    f"mu AS ({MART_USER_ADOPTION_SQL})"]) + "\n" + "\nUNION ALL\n".join([
+    _unique("stg_contacts_basic", "cb", "pro_contact_id"), _not_null("stg_contacts_basic", "cb", "pro_contact_id"),
+    _accepted("stg_contacts_basic", "cb", "contact_type", ["OWNER", "CO-OWNER", "TECHNICIAN", "CSC", "OFFICE ADMIN", "OTHER"]),
+    _accepted("stg_contacts_basic", "cb", "login_status", ["ACTIVE", "PENDING"]),
+    _unique("stg_businesses_basic", "bb", "pro_business_id"), _not_null("stg_businesses_basic", "bb", "pro_business_id"),
+    _accepted("stg_businesses_basic", "bb", "business_status", ["ACTIVE", "LEAD"]),
+    _unique("dim_date", "dd", "date_key"), _not_null("dim_date", "dd", "date_key"),
+    _unique("dim_dealer", "dl", "dealer_key"), _not_null("dim_dealer", "dl", "dealer_key"),
+    _unique("dim_dealer", "dl", "dealer_id"), _not_null("dim_dealer", "dl", "dealer_id"),
+    _accepted("dim_dealer", "dl", "dealer_status", ["ACTIVE", "LEAD"]),
+    _unique("dim_user", "du", "user_key"), _not_null("dim_user", "du", "user_key"),
+    _unique("dim_user", "du", "user_id"), _not_null("dim_user", "du", "user_id"), _not_null("dim_user", "du", "role"),
+    _not_null("mart_dealer_adoption", "md", "total_dealers"), _not_null("mart_user_adoption", "mu", "total_users"),
+])
+
+KPI_SCORECARD_SQL = f"""WITH d AS ({MART_DEALER_ADOPTION_SQL}), u AS ({MART_USER_ADOPTION_SQL}),
+c AS ({METRIC_DEALER_CONVERSION_SQL}), l AS ({MART_LEAD_PERFORMANCE_SQL}), e AS ({USER_ADOPTION_EXTENDED_SQL}),
+s AS ({STICKINESS_SQL}), t AS ({LOAD_KPI_TARGETS_SQL}),
+a AS (
+  SELECT 'active_dealer_rate' AS kpi_name, active_dealer_rate AS actual FROM d
+  UNION ALL SELECT 'first_login_rate', first_login_rate FROM u
+  UNION ALL SELECT 'lead_rejection_rate', rejection_rate_pct / 100 FROM c
+  UNION ALL SELECT 'lead_approval_hours', avg_seconds_to_approve / 3600 FROM c
+  UNION ALL SELECT 'rewards_activation_hours', avg_hours_to_rewards_activation FROM l
+  UNION ALL SELECT 'active_users_per_dealer', avg_active_users_per_dealer FROM e
+  UNION ALL SELECT 'dealer_stickiness', dealer_stickiness FROM s
+  UNION ALL SELECT 'technician_stickiness', technician_stickiness FROM s
+  UNION ALL SELECT 'new_dealer_yoy_growth', NULL UNION ALL SELECT 'total_active_users_growth', NULL)
+SELECT t.kpi_name, a.actual::DOUBLE AS actual, t.target_value, round(a.actual - t.target_value, 4) AS variance,
+  CASE WHEN a.actual IS NULL THEN 'PENDING'
+       WHEN coalesce(t.higher_is_better, true) AND a.actual >= t.target_value THEN 'GREEN'
+       WHEN NOT coalesce(t.higher_is_better, true) AND a.actual <= t.target_value THEN 'GREEN'
+       ELSE 'RED' END AS rag_status
+FROM t LEFT JOIN a ON a.kpi_name = t.kpi_name"""
+
+LEAD_LIFECYCLE_SQL = f"""WITH {BUSINESS_STATE_CTE}, {REWARDS_CTE}, leads AS ({STG_LEADS_SQL}), crm AS ({LOAD_CRM_LEADS_SQL}),
+logins AS (SELECT DISTINCT user_id, login_time, client FROM login_events),
+per AS (SELECT crm_lead_id,
+  arg_max(pro_business_id, (event_ts IS NOT NULL, event_ts, kafka_offset IS NOT NULL, kafka_offset, event_id IS NOT NULL, event_id))
+    FILTER (WHERE pro_business_id IS NOT NULL) AS from_event,
+  min(submission_time) AS submitted_at, min(event_ts) AS decided_at, bool_or(is_approved) AS approved
+  FROM leads WHERE crm_lead_id IS NOT NULL GROUP BY 1),
+fb AS (SELECT crm_lead_id, min(pro_business_id) AS from_business FROM business_state WHERE crm_lead_id IS NOT NULL GROUP BY 1),
+fc AS (SELECT lead_id, min(business_id) AS from_crm FROM crm WHERE is_latest AND business_id IS NOT NULL GROUP BY 1),
+res AS (SELECT per.*, coalesce(from_event, from_business, from_crm) AS pro_business_id FROM per
+  LEFT JOIN fb ON fb.crm_lead_id = per.crm_lead_id LEFT JOIN fc ON fc.lead_id = per.crm_lead_id),
+wb AS (SELECT res.*, r.program_signup_date AS activated_at, b.primary_contact_id FROM res
+  LEFT JOIN rewards r ON r.pro_business_id = res.pro_business_id
+  LEFT JOIN business_state b ON b.pro_business_id = res.pro_business_id),
+fl AS (SELECT wb.crm_lead_id, min(lg.login_time) AS first_login_at FROM wb
+  JOIN logins lg ON lg.user_id = wb.primary_contact_id AND lg.login_time >= wb.submitted_at GROUP BY 1)
+SELECT wb.crm_lead_id, pro_business_id, submitted_at, decided_at,
+  CASE WHEN approved THEN 'APPROVED' ELSE 'REJECTED' END AS decision, activated_at, fl.first_login_at
+FROM wb LEFT JOIN fl ON fl.crm_lead_id = wb.crm_lead_id"""
+
+
+def _cut(sql: str, cut: str) -> str:
+    """The same SQL over the rows loaded before ``cut`` only."""
+    return sql.replace("FROM cdc_log", f"FROM (SELECT * FROM cdc_log WHERE _loaded_at < TIMESTAMP '{cut}') cdc_cut")
+
+
+_SNAPSHOT_0630 = f"""p AS ({_cut(DIM_BUSINESS_PROFILE_SQL, '2026-07-01 00:00:00')}),
+dc AS ({_cut(DIM_CONTACT_SQL, '2026-07-01 00:00:00')}),
+cc AS (SELECT pro_business_id, count(*) AS contact_count,
+  count(*) FILTER (WHERE contact_health_status = 'ACTIVE') AS active_contact_count
+  FROM dc WHERE pro_business_id IS NOT NULL GROUP BY 1),
+snap AS (SELECT p.*, coalesce(cc.contact_count, 0) AS contact_count,
+  coalesce(cc.active_contact_count, 0) AS active_contact_count
+  FROM p LEFT JOIN cc ON cc.pro_business_id = p.pro_business_id)"""
+
+OBT_BUSINESS_PROFILE_SQL = f"""WITH {BUSINESS_STATE_CTE}, {_SNAPSHOT_0630}
+SELECT b.pro_business_id, b.business_name, b.business_status, b.login_status, b.primary_business_type, b.billing_state,
+  b.erp_account_number, s.total_distributor_count, s.active_program_count, s.contact_count, s.active_contact_count,
+  s.days_since_last_login, s.health_status
+FROM business_state b LEFT JOIN snap s ON s.pro_business_id = b.pro_business_id"""
+
+SNAPSHOT_KPIS_SQL = f"""WITH {_SNAPSHOT_0630}
+SELECT DATE '2026-06-30' AS snapshot_date,
+  count(*) FILTER (WHERE login_status = 'ACTIVE' AND days_since_last_login <= 30) AS active_dealers,
+  count(*) FILTER (WHERE login_status = 'ACTIVE' AND (days_since_last_login > 30 OR days_since_last_login IS NULL)) AS inactive_dealers,
+  avg(active_contact_count) FILTER (WHERE active_contact_count > 0)::DOUBLE AS avg_active_contacts
+FROM snap"""
