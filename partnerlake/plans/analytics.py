@@ -3,20 +3,20 @@ geography, feed health and entity histories."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partnerlake.functions.columns import classify, never_null
 from partnerlake.functions.rates import exact_ratio, rag_status, target_variance
-from partnerlake.functions.time import boundary_diff, is_recent, shift_days, text_to_timestamp
-from partnerlake.operators.aggregates import distinct_by_condition, sorted_name_list
+from partnerlake.functions.time import boundary_diff, shift_days, text_to_timestamp
+from partnerlake.operators.aggregates import distinct_by_condition
 from partnerlake.operators.joins import combine_summaries
-from partnerlake.operators.ranking import state_order, latest_by_key
+from partnerlake.operators.ranking import latest_by_key
 from partnerlake.operators.sequences import shift_within_buckets
 from partnerlake.plans.marts import (
     APPROVED, DEALER_STICKINESS_TARGET, REJECTED, TECHNICIAN_STICKINESS_TARGET,
 )
-from partnerlake.plans.staging import BUSINESS, d, deduplicated, of_entity, ts
+from partnerlake.plans.staging import BUSINESS, d, deduplicated
 
 DEALER_ROLES = ["OWNER", "CO-OWNER"]
 TECHNICIAN_ROLE = "TECHNICIAN"

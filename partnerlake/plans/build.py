@@ -17,7 +17,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partnerlake.plans import checks, dimensions, facts, history, marts
+from partnerlake.plans import checks, dimensions, history, marts
 from partnerlake.plans.feed import REPORT_AS_OF, Feed
 
 POINTER = "_published"

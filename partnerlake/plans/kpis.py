@@ -13,7 +13,7 @@ from partnerlake.operators.aggregates import distinct_by_condition
 from partnerlake.operators.joins import combine_summaries
 from partnerlake.operators.ranking import earliest_by_key
 from partnerlake.plans.dimensions import ACTIVE_WINDOW_DAYS
-from partnerlake.plans.marts import APPROVED, REJECTED
+from partnerlake.plans.marts import APPROVED
 
 STAGE_COLUMNS = {
     "GUEST": "guests", "LEAD_CREATED": "leads_created", "BUSINESS_CREATED": "businesses_created",

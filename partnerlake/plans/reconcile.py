@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partnerlake.operators.aggregates import sorted_name_list
 from partnerlake.operators.ranking import state_order, latest_by_key
 from partnerlake.plans.staging import BUSINESS, DEFAULT_DOMAIN, d
 
