@@ -123,7 +123,7 @@ class ParsedFeed:
 
 
 def parse_cdc_log(raw: DataFrame) -> ParsedFeed:
-    """Parse the raw log into typed events (contract columns only) and a quarantine."""
+    """Parse the raw log into typed events (envelope columns only) and a quarantine."""
     landed = land(raw)
     return ParsedFeed(events=events_of(landed).select(*EVENT_COLUMNS),
                       quarantine=quarantine_of(landed))
