@@ -71,3 +71,18 @@ def test_inspect_entities(spark):
     feed = Feed(spark, "unused", raw=raw_frame(spark, rows))
     latest = inspect_entities(feed.events(), "pro-location-master", latest_by="data.proLocationId").collect()
     assert [r.event_id for r in latest] == ["e2"]
+
+
+def test_second_raw_log_without_times(spark):
+    from feed_builder import event, raw_frame
+    from partnerlake.sources.raw import scan_raw
+    folder = tempfile.mkdtemp(prefix="second-log-")
+    # made-up records of a log that keeps only the two JSON strings
+    rows = [event(1, "e1", "pro-business-master", "created", "2026-06-01T10:00:00Z", {"proBusinessId": "b1"})]
+    raw_frame(spark, rows).select("record_metadata", "record_content").write.parquet(f"{folder}/second_log.parquet")
+    raw = scan_raw(spark, folder, "second_log")
+    assert raw.columns == ["record_metadata", "record_content", "event_time", "_loaded_at", "_file_name"]
+    feed = Feed(spark, folder, raw=raw)
+    basic = feed.stg_businesses_basic().collect()
+    assert [(r.pro_business_id, r.event_time) for r in basic] == [("b1", None)]
+    assert [r.event_ts for r in feed.stg_businesses().collect()] == [datetime(2026, 6, 1, 10, 0)]
