@@ -36,180 +36,223 @@ def dedup_events(spark: SparkSession, root: str) -> DataFrame:
 # --- staging ----------------------------------------------------------------------------------
 
 def stg_businesses(spark: SparkSession, root: str) -> DataFrame:
+    """Latest state of every business from its newest business-master event."""
     return _feed(spark, root).stg_businesses()
 
 
 def stg_businesses_basic(spark: SparkSession, root: str) -> DataFrame:
+    """Latest business by the loader's event time, account number read under the rewards account."""
     return _feed(spark, root).stg_businesses_basic()
 
 
 def stg_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """Latest state of every contact; deleted contacts stay."""
     return _feed(spark, root).stg_contacts()
 
 
 def stg_contacts_basic(spark: SparkSession, root: str) -> DataFrame:
+    """Latest contact by the loader's event time."""
     return _feed(spark, root).stg_contacts_basic()
 
 
 def stg_distributors(spark: SparkSession, root: str) -> DataFrame:
+    """Current distributor links per business from every business event; removed links survive."""
     return _feed(spark, root).stg_distributors()
 
 
 def stg_program_optins(spark: SparkSession, root: str) -> DataFrame:
+    """Current program enrolment per business and program."""
     return _feed(spark, root).stg_program_optins()
 
 
 def stg_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Current subscription per business and subscription id."""
     return _feed(spark, root).stg_subscriptions()
 
 
 def stg_leads(spark: SparkSession, root: str) -> DataFrame:
+    """Every lead decision with seconds from submission; redeliveries kept."""
     return _feed(spark, root).stg_leads()
 
 
 def stg_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Latest standalone location per location id."""
     return _feed(spark, root).stg_locations()
 
 
 def stg_key_account_types(spark: SparkSession, root: str) -> DataFrame:
+    """Latest key-account type per id; events without an id form one row."""
     return _feed(spark, root).stg_key_account_types()
 
 
 def stg_guest_technicians(spark: SparkSession, root: str) -> DataFrame:
+    """Latest guest-technician event per contact id."""
     return _feed(spark, root).stg_guest_technicians()
 
 
 def stg_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Reconciler run completions with configuration versions and output locations."""
     return _feed(spark, root).stg_reconciliation()
 
 
 def stg_business_events(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated business and lead events with flags and a funnel stage."""
     return _feed(spark, root).stg_business_events()
 
 
 def stg_contact_events(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated contact events that carry a contact id."""
     return _feed(spark, root).stg_contact_events()
 
 
 def int_dealer_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Active, enrolled and never-set-up flags per business of the landing family."""
     return _feed(spark, root).int_dealer_activity()
 
 
 def int_user_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Login and role flags per contact of the landing family."""
     return _feed(spark, root).int_user_activity()
 
 
 # --- dimensions -------------------------------------------------------------------------------
 
 def dim_business_profile(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Business profile with child rollups, product flags, health and login age."""
     return _feed(spark, root, as_of).dim_business_profile()
 
 
 def dim_contact(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Contacts with the business resolved through the bridge, health and login age."""
     return _feed(spark, root, as_of).dim_contact()
 
 
 def bridge_contact_business(spark: SparkSession, root: str) -> DataFrame:
+    """Every business and primary-contact pair ever seen."""
     return _feed(spark, root).bridge_contact_business()
 
 
 def dim_dealer(spark: SparkSession, root: str) -> DataFrame:
+    """Landing-family dealer dimension with a hashed key."""
     return _feed(spark, root).dim_dealer()
 
 
 def dim_user(spark: SparkSession, root: str) -> DataFrame:
+    """Landing-family user dimension with a hashed key and role flags."""
     return _feed(spark, root).dim_user()
 
 
 def dim_contact_merged(spark: SparkSession, root: str) -> DataFrame:
+    """One row per contact; the embedded primary contact wins over the standalone record."""
     return _feed(spark, root).dim_contact_merged()
 
 
 def dim_location_embedded(spark: SparkSession, root: str) -> DataFrame:
+    """Latest billing and shipping locations embedded in business events."""
     return _feed(spark, root).dim_location_embedded()
 
 
 def dim_rewards_program(spark: SparkSession, root: str) -> DataFrame:
+    """Rewards account per business from the newest event carrying one."""
     return _feed(spark, root).dim_rewards_program()
 
 
 def dim_sales_rep(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct sales representatives on business and lead events."""
     return _feed(spark, root).dim_sales_rep()
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar of the days between the feed's first and last event date."""
     return _feed(spark, root).dim_date()
 
 
 # --- facts ------------------------------------------------------------------------------------
 
 def fct_dealer_events(spark: SparkSession, root: str) -> DataFrame:
+    """One row per business-master event id with array sizes, flags and campaign fields."""
     return _feed(spark, root).fct_dealer_events()
 
 
 def fct_contact_events(spark: SparkSession, root: str) -> DataFrame:
+    """One row per keyed contact event id with event-type flags."""
     return _feed(spark, root).fct_contact_events()
 
 
 def fct_lead_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Funnel events mapped to eight stages with the record's age in seconds."""
     return _feed(spark, root).fct_lead_funnel()
 
 
 # --- metrics, marts and views -----------------------------------------------------------------
 
 def metric_dealer_adoption(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Dealers active in 30 days, enrolled, not set up, inactive and total; creations."""
     return _feed(spark, root, as_of).metric_dealer_adoption()
 
 
 def metric_dealer_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Funnel stage counts, rejection rate and mean seconds to approval."""
     return _feed(spark, root).metric_dealer_conversion()
 
 
 def metric_user_adoption(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Active and inactive users, new technicians, never set up and first-login rate."""
     return _feed(spark, root, as_of).metric_user_adoption()
 
 
 def metric_contact_onboarding(spark: SparkSession, root: str) -> DataFrame:
+    """Per contact type: created, first login completed, rate and minutes to login."""
     return _feed(spark, root).metric_contact_onboarding()
 
 
 def metric_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per event date: funnel stage counts, approval rate and mean seconds to approval."""
     return _feed(spark, root).metric_funnel_daily()
 
 
 def metric_program_enrollment(spark: SparkSession, root: str) -> DataFrame:
+    """Per program: dealers by opt-in status and activation rate."""
     return _feed(spark, root).metric_program_enrollment()
 
 
 def metric_distributor_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per distributor: dealers by link status and active share."""
     return _feed(spark, root).metric_distributor_coverage()
 
 
 def mart_dealer_adoption(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Landing-family dealer counts, active rate and status against 0.90."""
     return _feed(spark, root, as_of).mart_dealer_adoption()
 
 
 def mart_user_adoption(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Landing-family user counts, login rate and status against 0.75."""
     return _feed(spark, root, as_of).mart_user_adoption()
 
 
 def mart_engagement(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Total, active and active-technician users; stickiness pending."""
     return _feed(spark, root, as_of).mart_engagement()
 
 
 def mart_lead_performance(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Lead and active counts and mean hours from creation to rewards signup."""
     return _feed(spark, root, as_of).mart_lead_performance()
 
 
 def vw_dashboard_summary(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Both adoption marts in one row."""
     return _feed(spark, root, as_of).vw_dashboard_summary()
 
 
 def vw_dealer_adoption(spark: SparkSession, root: str) -> DataFrame:
+    """Dealer detail with an activity status."""
     return _feed(spark, root).vw_dealer_adoption()
 
 
 def vw_user_adoption(spark: SparkSession, root: str) -> DataFrame:
+    """User detail with an activity status."""
     return _feed(spark, root).vw_user_adoption()
 
 
