@@ -3,6 +3,8 @@ the account-creation exchange with the ERP."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,3 +117,29 @@ def write_account_responses(applied: DataFrame, retry_path: str, terminal_path:
     """Stage the retry set for the next export run and write terminal errors for review."""
     applied.filter(F.col("state") == "RETRY").write.mode("overwrite").parquet(retry_path)
     applied.filter(F.col("state") == "TERMINAL").write.mode("overwrite").parquet(terminal_path)
+
+
+def read_bookmark(spark, bookmark_path: str, default: datetime) -> datetime:
+    """The load time up to which approvals were exported; ``default`` before the first run."""
+    try:
+        value = spark.read.parquet(bookmark_path).agg(F.max("mark")).collect()[0][0]
+    except Exception:
+        value = None
+    return value or default
+
+
+def run_account_export(spark, events: DataFrame, bookmark_path: str, export_path: str, error_path: str,
+                       default_mark: datetime) -> datetime:
+    """Export approvals loaded after the bookmark, then advance the bookmark to the newest
+    exported load time. The bookmark moves only after both outputs are written, so a
+    failed run is retried from the same mark."""
+    mark = read_bookmark(spark, bookmark_path, default_mark)
+    mark_col = F.lit(mark.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    write_account_export(events, mark_col, export_path, error_path)
+    loaded = events.filter(F.col("detail_type").endswith(f".{BUSINESS}.approved.v1") & (F.col("loaded_at") > mark_col)) \
+        .agg(F.max("loaded_at").alias("mark"))
+    new_mark = loaded.collect()[0][0]
+    if new_mark is not None:
+        loaded.write.mode("append").parquet(bookmark_path)
+        return new_mark
+    return mark

@@ -99,3 +99,24 @@ def test_kafka_metadata_round_trip(spark):
     meta = json.loads(row.record_metadata)
     assert meta == {"CreateTime": 1780308001000, "key": "k1", "offset": 42, "partition": 3, "topic": "t"}
     assert row.event_time == datetime(2026, 6, 1, 10, 0) and row._file_name is None
+
+
+def test_account_export_advances_its_bookmark_once(spark):
+    import tempfile
+    from partnerlake.plans.reconcile import run_account_export
+    # made-up approvals for the test
+    rows = [event(1, "e1", B, "approved", "2026-06-02T10:00:00Z", {
+        "proBusinessId": "b1", "primaryBillingLocation": {"address": {"city": "Port Ravel"}},
+        "primaryContact": {"email": "a@example.test"}, "distributors": [{"distributorName": "North"}]},
+        loaded_at="2026-06-02T11:00:00"),
+        event(2, "e2", B, "approved", "2026-06-03T10:00:00Z", {"proBusinessId": "b2"}, loaded_at="2026-06-03T11:00:00")]
+    feed = _feed(spark, rows)
+    base = tempfile.mkdtemp(prefix="export-")
+    first = run_account_export(spark, feed.events(), f"{base}/mark", f"{base}/out", f"{base}/errors", datetime(2026, 6, 1))
+    assert first == datetime(2026, 6, 3, 11, 0)
+    exported = spark.read.option("header", True).csv(f"{base}/out").collect()
+    assert [(r.pro_business_id, r.distributor_names) for r in exported] == [("b1", "North")]
+    assert [r.pro_business_id for r in spark.read.parquet(f"{base}/errors").collect()] == ["b2"]
+    again = run_account_export(spark, feed.events(), f"{base}/mark", f"{base}/out", f"{base}/errors", datetime(2026, 6, 1))
+    assert again == first
+    assert spark.read.option("header", True).csv(f"{base}/out").count() == 1
