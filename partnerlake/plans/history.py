@@ -90,19 +90,28 @@ def snapshot_frame(events: DataFrame, first_day: date, last_day: date) -> DataFr
     s_ = F.col("status")
     kind = F.col("kind")
 
-    def children(k: str) -> DataFrame:
-        return state.filter(kind == k).select(F.col("k1").alias("pro_business_id"), "snapshot_date", "status")
-    dist_counts = children("D").groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total_distributor_count"),
-        F.count_if(never_null(s_ == "ACTIVE")).alias("active_distributor_count"),
-        F.count_if(never_null(s_ == "PENDING ACTIVE")).alias("pending_distributor_count"),
-        F.count_if(never_null(s_.isin("INACTIVE", "PENDING INACTIVE"))).alias("inactive_distributor_count"))
-    prog_counts = children("P").groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total_program_count"),
-        F.count_if(never_null(s_ == "ACTIVE")).alias("active_program_count"))
-    sub_counts = children("S").groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total_subscription_count"),
-        F.count_if(never_null(s_ == "ACTIVE")).alias("active_subscription_count"))
+    def count(k: str, predicate: Column | None = None) -> Column:
+        cond = kind == k if predicate is None else (kind == k) & never_null(predicate)
+        return F.count_if(cond)
+
+    def business_value(name: str) -> Column:
+        return F.max(F.when(kind == "B", F.col(name)))
+    # business state and child counts in one aggregate over the business-keyed kinds
+    per_business = state.filter(kind.isin("B", "D", "P", "S")).groupBy(
+        F.col("k1").alias("pro_business_id"), "snapshot_date").agg(
+        F.max((kind == "B").cast("int")).alias("_has_state"),
+        business_value("business_status").alias("business_status"),
+        business_value("login_status").alias("login_status"),
+        business_value("last_login").alias("primary_contact_last_login"),
+        count("D").alias("total_distributor_count"),
+        count("D", s_ == "ACTIVE").alias("active_distributor_count"),
+        count("D", s_ == "PENDING ACTIVE").alias("pending_distributor_count"),
+        count("D", s_.isin("INACTIVE", "PENDING INACTIVE")).alias("inactive_distributor_count"),
+        count("P").alias("total_program_count"),
+        count("P", s_ == "ACTIVE").alias("active_program_count"),
+        count("S").alias("total_subscription_count"),
+        count("S", s_ == "ACTIVE").alias("active_subscription_count"),
+    ).filter(F.col("_has_state") == 1)
     as_of = F.timestamp_add("DAY", F.lit(1), F.col("snapshot_date").cast("timestamp_ntz"))
     contacts = state.filter(kind == "C").select(F.col("k1").alias("pro_contact_id"), "snapshot_date",
                                                 "own_business_id", "login_status", "last_login", "is_deleted")
@@ -115,12 +124,7 @@ def snapshot_frame(events: DataFrame, first_day: date, last_day: date) -> DataFr
     contact_counts = dim_contact.filter(F.col("pro_business_id").isNotNull()).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("contact_count"),
         F.count_if(F.col("contact_health_status") == "ACTIVE").alias("active_contact_count"))
-    businesses = state.filter(kind == "B").select(
-        F.col("k1").alias("pro_business_id"), "snapshot_date", "business_status", "login_status",
-        F.col("last_login").alias("primary_contact_last_login"))
-    zeros = {c: 0 for c in SNAPSHOT_COLUMNS[2:12]}
-    joined = (businesses.join(dist_counts, keys, "left").join(prog_counts, keys, "left")
-              .join(sub_counts, keys, "left").join(contact_counts, keys, "left").fillna(zeros))
+    joined = per_business.join(contact_counts, keys, "left").fillna({"contact_count": 0, "active_contact_count": 0})
     return joined.select(
         *SNAPSHOT_COLUMNS[:12],
         boundary_diff("DAY", F.col("primary_contact_last_login"), as_of).cast("int").alias("days_since_last_login"),
