@@ -164,21 +164,21 @@ class LineIndex:
         return replace(self, references=moved.where("n_docs > 0").select("key", "n_docs"),
                        filters=stored(filters, "line-filters"))
 
-    def clean(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
+    def clean(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """`docs` with `text_col` rid of all lines found in at least `min_docs` documents, and
         the added columns n_lines (before) and n_dropped. A null text counts as one empty line.
 
-        The lines to drop come back by a hash of the whole row's text, so null or repeated ids
-        don't matter."""
-        text = F.col(text_col)
-        lines = (docs.select(F.xxhash64(text).alias("of"), F.explode(line_keys(text)).alias("key"))
+        The lines to drop come back by a hash of id and text. Null or repeated ids don't matter,
+        as a line is dropped everywhere or nowhere; the id only keeps copies of a text apart."""
+        text, of = F.col(text_col), F.xxhash64(id_col, text_col)
+        lines = (docs.select(of.alias("of"), F.explode(line_keys(text)).alias("key"))
                  .select("of", "key", *_place(F.col("key"), self.n_shards)))
         passed = (lines.join(self.filters, "shard").where(_may_hold(F.col("hash")))
                   .select("of", "key").distinct())
         common = self.references.where(F.col("n_docs") >= self.min_docs).select("key")
         drops = (passed.join(common, "key").groupBy(F.col("of").alias("__of"))
                  .agg(F.collect_set("key").alias("__drop")))
-        found = docs.join(drops, F.xxhash64(text) == F.col("__of"), "left")
+        found = docs.join(drops, of == F.col("__of"), "left")
         rest = [F.col(f"`{c}`") for c in docs.columns if c not in (text_col, "n_lines", "n_dropped")]
         return (found.select(*rest, without_lines(text, F.col("__drop")).alias("__new"))
                 .select(*rest, F.col("__new.text").alias(text_col), "__new.n_lines", "__new.n_dropped"))

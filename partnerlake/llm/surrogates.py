@@ -168,14 +168,14 @@ def _like(value: str, new: str) -> str:
                    for n, v in zip(new, value.ljust(len(new))))
 
 
-def _all_values(docs: DataFrame, text_col: str) -> DataFrame:
-    """(of, kind, value) for the private data of every text; `of` is the text's hash."""
+def _all_values(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(of, kind, value) for the private data of every text; `of` is a hash of id and text."""
     @F.pandas_udf("array<struct<kind: string, value: string>>")
     def values(texts: pd.Series) -> pd.Series:
         return pd.Series([[{"kind": k, "value": v} for k, v in {(k, canonical(k, v)) for *_, k, v in find(t)}]
                           for t in texts], dtype=object)
-    text = F.col(text_col)
-    return docs.select(F.xxhash64(text).alias("of"), F.explode(values(text)).alias("v")).select("of", "v.*")
+    return (docs.select(F.xxhash64(id_col, text_col).alias("of"), F.explode(values(F.col(text_col))).alias("v"))
+            .select("of", "v.*"))
 
 
 def _retried(values: DataFrame, key: bytes) -> DataFrame:
@@ -202,13 +202,13 @@ def _retried(values: DataFrame, key: bytes) -> DataFrame:
                  .select("*", new).checkpoint())
 
 
-def replace_private(docs: DataFrame, key: bytes, text_col: str = "text") -> DataFrame:
+def replace_private(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`docs` with surrogates in `text_col` and the added column n_replaced.
 
     Texts without private data stay as they are; a null text stays null with none replaced.
     An existing column n_replaced is replaced."""
     ensure_checkpoint_dir(docs.sparkSession)
-    values = _all_values(docs, text_col)
+    values = _all_values(docs, id_col, text_col)
     retried = stored(_retried(values, key), "surrogate-retries")
     tries = (values.join(retried, ["kind", "value"]).groupBy(F.col("of").alias("__of"))
              .agg(F.collect_set(F.struct("kind", "value", "attempt")).alias("__tries")))
@@ -227,6 +227,6 @@ def replace_private(docs: DataFrame, key: bytes, text_col: str = "text") -> Data
 
     text = F.col(text_col)
     rest = [F.col(f"`{c}`") for c in docs.columns if c not in (text_col, "n_replaced")]
-    return (docs.join(tries, F.xxhash64(text) == F.col("__of"), "left")
+    return (docs.join(tries, F.xxhash64(id_col, text_col) == F.col("__of"), "left")
             .select(*rest, replaced(text, F.col("__tries")).alias("__new"))
             .select(*rest, F.col("__new.text").alias(text_col), "__new.n_replaced"))
