@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ARCHIVE_BYTES = 1 << 30      # after which a task begins another file
+PART_BYTES = 128 << 20       # of records that a task reads
 BLOCK_LINES = 3000           # index lines in a block, at least
 DIRECTORY_BLOCKS = 1 << 16   # blocks of an index at most; with more captures, blocks grow
 KEY_CHARS = 256              # of a block's first key that the directory holds
@@ -149,12 +150,14 @@ class CaptureIndex:
     folder: str
     first_keys: list[str]              # cut to KEY_CHARS characters
     blocks: list[tuple[str, int, int]]  # file, offset and length
+    size: int                          # bytes of all records
 
     @classmethod
     def build(cls, entries: DataFrame, folder: str) -> CaptureIndex:
         """Sort stored `entries` into blocks. The directory has at most DIRECTORY_BLOCKS rows
         and one for each sorted part, whatever the number of captures."""
-        lines = max(BLOCK_LINES, entries.count() // DIRECTORY_BLOCKS + 1)
+        captures, size = entries.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+        lines = max(BLOCK_LINES, captures // DIRECTORY_BLOCKS + 1)
 
         def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             writer, waiting, n, part = _Writer(folder, ".cdx.gz"), [], 0, TaskContext.get().partitionId()
@@ -175,7 +178,8 @@ class CaptureIndex:
         found = (entries.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
             pack, "part int, n int, first string, file string, offset long, length long")
             .orderBy("part", "n").collect())
-        return cls(folder, [r["first"] for r in found], [(r["file"], r["offset"], r["length"]) for r in found])
+        return cls(folder, [r["first"] for r in found],
+                   [(r["file"], r["offset"], r["length"]) for r in found], size)
 
     def blocks_for(self, key: str) -> range:
         """The blocks that can hold a key: from the last that begins before it."""
@@ -213,7 +217,10 @@ class CaptureIndex:
 
         wanted = urls.select(F.col(url_col).alias("url")).distinct().mapInPandas(locate, "block int, key string").distinct()
         places = wanted.repartition("block").sortWithinPartitions("block", "key").mapInPandas(search, ENTRY)
-        return (places.repartition("archive", F.floor(F.col("offset") / (8 << 20)))
+        # the places are short, but each stands for a record to read, so their number of parts
+        # follows the archives' size
+        parts = self.size // PART_BYTES + urls.sparkSession.sparkContext.defaultParallelism
+        return (places.repartition(parts, "archive", F.floor(F.col("offset") / (1 << 20)))
                 .sortWithinPartitions("archive", "offset").mapInPandas(
                     fetch, "capture string, url string, type string, refers_to string, "
                            "payload_bytes long, payload_digest string, payload binary"))
