@@ -6,6 +6,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partnerlake.llm.storage import stored
+
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 8             # words that make up a repeated passage
@@ -92,8 +94,8 @@ def judge(docs: DataFrame, text_col: str = "text", host_col: str = "source",
     rules or kept are replaced."""
     outcomes = docs.select(F.col(host_col).alias("host"),
                            rules(F.col(text_col)).getField("base_failed").alias("failed"))
-    distrusted = (host_verdicts(outcomes, "host", "failed", max_failure).where("host_failed")
-                  .select(F.col("host").alias("__host")))
+    distrusted = stored(host_verdicts(outcomes, "host", "failed", max_failure).where("host_failed")
+                        .select(F.col("host").alias("__host")), "distrusted-hosts")
     return (docs.withColumn("rules", rules(F.col(text_col)))
             .join(distrusted, F.col(host_col) == F.col("__host"), "left")
             .withColumn("kept", ~F.col("rules.base_failed") & F.col("__host").isNull())

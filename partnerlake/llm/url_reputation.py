@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partnerlake.llm.storage import stored
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PRIOR_PAGES = 20     # labelled pages that the level above counts as
 MAX_BAD = 0.5        # share of bad pages that a host may have
@@ -83,8 +85,8 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str,
     without labelled pages is allowed. `outcomes` is (url, bad). Columns of `pages` with the
     names of the added ones are replaced. Repeated rows are judged alike."""
     labelled = outcomes.select(split_url(F.col("url"))[0].alias("host"), "bad")
-    blocked = (host_reputation(labelled).where(F.col("least_bad_share") > max_bad)
-               .select(F.col("host").alias("__blocked")))
+    blocked = stored(host_reputation(labelled).where(F.col("least_bad_share") > max_bad)
+                     .select(F.col("host").alias("__blocked")), "blocked-hosts")
     host, path = split_url(F.col(url_col))
     return (pages.withColumns({"host": host, "path": path})
             .withColumn("__rule", longest_rule(F.col("host"), F.col("path"), rules))
