@@ -1,15 +1,15 @@
-"""Exact SentencePiece encoding that segments each distinct word of a batch once.
+"""Exact SentencePiece encoding that segments each distinct word once.
 
 A text is a row of chunks: white-space markers and the word after them. No piece of the
 vocabulary has a marker after another character, so merges never cross the start of a chunk,
-and the ids of a text are those of its chunks in order. Words repeat a lot, so a batch keeps a
+and the ids of a text are those of its chunks in order. Words repeat a lot, so each task keeps a
 table of its distinct chunks, segments each once and joins the ids back by position. A table
-over the whole corpus would send every word through two shuffles; a batch's needs none."""
+over the whole corpus would send every word through two shuffles; a task's needs none."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 MARKER = "▁"
 CHUNK = re.compile(" +[^ ]*")
+TABLE_CHUNKS = 100_000  # after which a task begins a new table; a text's own chunks always fit
 
 
 def read_model(spark: SparkSession, path: str) -> bytes:
@@ -39,25 +40,29 @@ def load(model: bytes) -> sentencepiece.SentencePieceProcessor:
     return sp
 
 
-def encode_batch(sp: sentencepiece.SentencePieceProcessor, texts: list[str | None]) -> list[np.ndarray]:
-    """The ids of each text, by way of the batch's table of distinct chunks."""
-    rows = [CHUNK.findall(" " + t.replace(MARKER, " ")) if t else [] for t in texts]
-    table = {chunk: None for row in rows for chunk in row}
-    # the processor puts a marker before what it encodes, which stands for the chunk's first
-    for chunk, ids in zip(table, sp.encode([c[1:] for c in table], num_threads=1)):
-        table[chunk] = ids
-    if " " in table:  # a lone marker at the end of a text
-        table[" "] = [sp.piece_to_id(MARKER)]
-    return [np.array([i for chunk in row for i in table[chunk]], np.int32) for row in rows]
+def encode_texts(sp: sentencepiece.SentencePieceProcessor, texts: Iterable[str | None],
+                 table: dict[str, bytes]) -> Iterator[np.ndarray]:
+    """The ids of each text, by way of `table`, which gets the packed ids of each new chunk."""
+    for text in texts:
+        row = CHUNK.findall(" " + text.replace(MARKER, " ")) if text else []
+        if new := [chunk for chunk in dict.fromkeys(row) if chunk not in table]:
+            # the processor puts a marker before what it encodes, which stands for the chunk's first
+            for chunk, ids in zip(new, sp.encode([c[1:] for c in new], num_threads=1)):
+                table[chunk] = np.array(ids, np.int32).tobytes()
+            if " " in new:  # a lone marker at the end of a text
+                table[" "] = np.int32(sp.piece_to_id(MARKER)).tobytes()
+        yield np.frombuffer(b"".join(map(table.__getitem__, row)), np.int32)
+        if len(table) > TABLE_CHUNKS:
+            table.clear()
 
 
 def encode(text: Column, model: bytes) -> Column:
     """The SentencePiece ids of a text column, without begin or end ids; none for null."""
     @F.pandas_udf("array<int>")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        sp = load(model)
+        sp, table = load(model), {}
         for texts in batches:
-            yield pd.Series(encode_batch(sp, list(texts)), dtype=object)
+            yield pd.Series(list(encode_texts(sp, texts, table)), dtype=object)
     return run(text)
 
 
