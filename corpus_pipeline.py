@@ -37,8 +37,8 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each document; the ids take the place of its text."""
-    ids = pieces.encode(F.col("text"), queries.piece_model(spark))
-    return docs.select("doc_id", "lang", "source", ids.alias("ids")).withColumn("n_tokens", F.size("ids"))
+    texts = docs.select("doc_id", "lang", "source", "text")
+    return pieces.encode(texts, queries.piece_model(spark)).drop("text").withColumn("n_tokens", F.size("ids"))
 
 
 STAGES = [("quality rules", quality_rules), ("line dedup", line_deduplication),

@@ -9,17 +9,18 @@ over the whole corpus would send every word through two shuffles; a task's needs
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
 MARKER = "▁"
 CHUNK = re.compile(" +[^ ]*")
+SLICE = 256  # rows that are converted at a time
 TABLE_CHUNKS = 100_000  # after which a task begins a new table; a text's own chunks always fit
 
 
@@ -56,21 +57,36 @@ def encode_texts(sp: sentencepiece.SentencePieceProcessor, texts: Iterable[str |
             table.clear()
 
 
-def encode(text: Column, model: bytes) -> Column:
-    """The SentencePiece ids of a text column, without begin or end ids; none for null."""
-    @F.pandas_udf("array<int>")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def _with_column(docs: DataFrame, name: str, kind: DataType, convert: Callable) -> DataFrame:
+    """`docs` with a column that `convert` makes from an iterator over parts of them, each of
+    SLICE rows. A batch from Spark may hold much text, so its results leave in small parts."""
+    kept = [c for c in docs.columns if c != name]
+    schema = StructType([*(docs.schema[c] for c in kept), StructField(name, kind)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE))
+        for part, new in convert(parts):
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), new], names=[*kept, name])
+    return docs.mapInArrow(run, schema)
+
+
+def encode(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+    """`docs` with the SentencePiece ids of a text column, without begin or end ids; none for a
+    null or empty text. An existing column `ids_col` is replaced."""
+    def convert(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
         sp, table = load(model), {}
-        for texts in batches:
-            yield pd.Series(list(encode_texts(sp, texts, table)), dtype=object)
-    return run(text)
+        for part in parts:
+            ids = list(encode_texts(sp, part.column(text_col).to_pylist(), table))
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            yield part, pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+    return _with_column(docs, ids_col, ArrayType(IntegerType()), convert)
 
 
-def decode(ids: Column, model: bytes) -> Column:
-    """The text of a column of ids; empty for null."""
-    @F.pandas_udf("string")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def decode(docs: DataFrame, model: bytes, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
+    """`docs` with the text of a column of ids; empty for null. An existing column `text_col` is
+    replaced."""
+    def convert(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
         sp = load(model)
-        for rows in batches:
-            yield pd.Series([sp.decode([] if r is None else r.tolist()) for r in rows], dtype=object)
-    return run(ids)
+        for part in parts:
+            yield part, pa.array([sp.decode(ids or []) for ids in part.column(ids_col).to_pylist()], pa.string())
+    return _with_column(docs, text_col, StringType(), convert)

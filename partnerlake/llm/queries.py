@@ -62,10 +62,12 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Number and digest of each document's SentencePiece ids, and the digest of their decoding."""
     model = piece_model(spark)
-    coded = _table(spark, root, "documents").select("doc_id", pieces.encode(F.col("text"), model).alias("ids"))
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-                        F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"))
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    coded = pieces.encode(docs, model).select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"))
+    return pieces.decode(coded, model).select("doc_id", "n_tokens", "ids_sha256",
+                                              F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
