@@ -41,13 +41,11 @@ def array_count(value: Column) -> Column:
     return F.coalesce(F.array_size(value), F.lit(0)).cast("int")
 
 
+def strip(text: Column) -> Column:
+    """Text without surrounding spaces, tabs and line breaks."""
+    return F.btrim(text, F.lit(" \t\n\x0b\f\r"))
+
+
 def full_name(first: Column, last: Column) -> Column:
     """First and last name joined by one space; NULL if either part is NULL."""
     return F.concat(first, F.lit(" "), last)
-
-
-def json_path(text: Column, path: str, data_type: str = "string") -> Column:
-    """A typed value at a JSON path of a text column; NULL when the text is not JSON or
-    the path is absent. Use ``$['detail-type']`` for keys with hyphens. For repeated
-    access to many fields, parse once with an explicit schema instead."""
-    return F.try_variant_get(F.try_parse_json(text), path, data_type)

@@ -24,7 +24,8 @@ def exact_ratio(numerator: Column, denominator: Column, scale: int = 100,
     shifted = twice_n + F.abs(d)
     quotient = ((shifted - F.pmod(shifted, twice_d)) / twice_d).cast("decimal(38,0)")
     sign = F.signum(n) * F.signum(d)
-    value = (quotient.cast("double") * sign) / F.lit(float(10 ** places))
+    # adding 0.0 turns a rounded-off negative zero into zero
+    value = (quotient.cast("double") * sign) / F.lit(float(10 ** places)) + F.lit(0.0)
     return F.when(d != 0, value)
 
 

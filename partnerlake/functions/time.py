@@ -17,7 +17,8 @@ _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 _UNIT_MICROS = {"SECOND": 1_000_000, "MINUTE": 60_000_000, "HOUR": 3_600_000_000}
 
 _DIGITS = "^[0-9]+$"
-_ZONE_SUFFIX = "(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+# a zone follows a time of day; the end of a bare date is none
+_ZONE_SUFFIX = "[T ][0-9:.]+ ?(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
 
 def epoch() -> Column:
@@ -134,15 +135,3 @@ def calendar_parts(day: Column) -> dict[str, Column]:
         "year": F.year(day),
         "is_weekend": F.dayofweek(day).isin(1, 7),
     }
-
-
-def time_bucket(ts: Column, grain: str) -> Column:
-    """The start of the day, week (Monday) or month holding ``ts``, as a date."""
-    grain = grain.lower()
-    if grain == "day":
-        return F.to_date(ts)
-    if grain == "week":
-        return week_start(F.to_date(ts))
-    if grain == "month":
-        return F.trunc(F.to_date(ts), "month")
-    raise ValueError(f"unknown grain {grain!r}")

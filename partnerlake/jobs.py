@@ -8,13 +8,19 @@ stands in for the wall clock, so a rerun gives the same answer.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from partnerlake.plans.feed import REPORT_AS_OF, Feed
+from partnerlake.session import ensure_work_dir, new_work_path
 from partnerlake.sources.schemas import EVENT_COLUMNS
 
+# August 2025 to July 2026
+HISTORY_MONTHS = [datetime(2025 + (7 + m) // 12, (7 + m) % 12 + 1, 1) for m in range(12)]
+
 
 def _feed(spark: SparkSession, root: str, as_of: datetime | str = REPORT_AS_OF) -> Feed:
     return Feed.open(spark, root, as_of)
@@ -631,3 +637,42 @@ def dim_business_thin(spark: SparkSession, root: str) -> DataFrame:
 def dim_contact_thin(spark: SparkSession, root: str) -> DataFrame:
     """Contact attributes with the bridged business, without health or login age."""
     return _feed(spark, root).dim_contact_thin()
+
+
+# --- trends -----------------------------------------------------------------------------------
+
+def revenue_by_program_status(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue by the rewards program status that the dealer had on the invoice date."""
+    return _feed(spark, root).revenue_by_program_status()
+
+
+def revenue_vs_baseline_month(spark: SparkSession, root: str) -> DataFrame:
+    """Each enrolled dealer's months after signup against a baseline month."""
+    return _feed(spark, root).revenue_vs_baseline_month()
+
+
+def stickiness_by_dealer(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Weekly over monthly active owners per dealer, and when the last one logged in."""
+    return _feed(spark, root, as_of).stickiness_by_dealer()
+
+
+def profile_payload_fields(spark: SparkSession, root: str) -> DataFrame:
+    """How often combinations of chosen payload fields occur."""
+    return _feed(spark, root).profile_payload_fields()
+
+
+def source_discrepancies(spark: SparkSession, root: str) -> DataFrame:
+    """Master data that differ between platform, CRM and ERP."""
+    return _feed(spark, root).source_discrepancies()
+
+
+def kpi_scorecard_history(spark: SparkSession, root: str, months: Sequence[datetime] = HISTORY_MONTHS) -> DataFrame:
+    """The KPI scorecard as it stood at the start of each month. Each month is computed and
+    stored by itself, so adding one leaves the others alone."""
+    ensure_work_dir(spark)
+    path, feed = new_work_path(spark, "scorecards"), _feed(spark, root)
+    for month in months:
+        feed.write_scorecard(month, path)
+    return spark.read.parquet(path).select(
+        F.to_timestamp_ntz(F.col("as_of").cast("string"), F.lit("yyyy-MM-dd HH.mm.ss")).alias("as_of"),
+        "kpi_name", "actual", "target_value", "variance", "rag_status")

@@ -8,18 +8,11 @@ group and key before counting.
 
 from partnerlake.operators.ranking import dedup_events, earliest_by_key, latest_by_key, state_order, delivery_order
 from partnerlake.operators.arrays import flatten_array
-from partnerlake.operators.aggregates import (
-    count_by_condition, distinct_by_condition, sorted_name_list, any_match, mean_group_size, top_k,
-)
-from partnerlake.operators.joins import (
-    attach_scalar, backfill_key, combine_summaries, child_count, enrich_with_rollups,
-    missing_from, outer_match, pair_milestones, union_all, union_preferring,
-)
+from partnerlake.operators.aggregates import any_match, distinct_by_condition, sorted_name_list
+from partnerlake.operators.joins import backfill_key, combine_summaries, enrich_with_rollups, union_preferring
 
 __all__ = [
     "dedup_events", "earliest_by_key", "latest_by_key", "state_order", "delivery_order",
-    "flatten_array", "count_by_condition", "distinct_by_condition", "sorted_name_list",
-    "any_match", "mean_group_size", "top_k", "attach_scalar", "backfill_key",
-    "combine_summaries", "child_count", "enrich_with_rollups", "missing_from", "outer_match",
-    "pair_milestones", "union_all", "union_preferring",
+    "flatten_array", "distinct_by_condition", "sorted_name_list",
+    "any_match", "backfill_key", "combine_summaries", "enrich_with_rollups", "union_preferring",
 ]

@@ -10,16 +10,6 @@ from pyspark.sql import functions as F
 from partnerlake.functions.columns import never_null
 
 
-def count_by_condition(df: DataFrame, by: Sequence[str], rules: Mapping[str, Column],
-                       total: str | None = None) -> DataFrame:
-    """Row counts per group for each named predicate (NULL counts as false)."""
-    aggs = [F.count_if(never_null(p)).alias(name) for name, p in rules.items()]
-    if total:
-        aggs.append(F.count(F.lit(1)).alias(total))
-    grouped = df.groupBy(*by) if by else df
-    return grouped.agg(*aggs)
-
-
 def distinct_by_condition(df: DataFrame, by: Sequence[str], key: str,
                           rules: Mapping[str, Column], total: str | None = None) -> DataFrame:
     """Distinct ``key`` counts per group for each named predicate.
@@ -53,13 +43,3 @@ def sorted_name_list(value: Column, separator: str = ", ") -> Column:
 def any_match(predicate: Column) -> Column:
     """True when any row of the group matches; NULL counts as no match."""
     return F.bool_or(never_null(predicate))
-
-
-def mean_group_size(df: DataFrame, by: Sequence[str], alias: str = "mean_group_size") -> DataFrame:
-    """Mean number of rows per group (an aggregate of an aggregate)."""
-    return df.groupBy(*by).count().agg(F.avg("count").alias(alias))
-
-
-def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
-    """The first k rows in ``order``; list the key columns last so ties are broken."""
-    return df.orderBy(*order).limit(k)

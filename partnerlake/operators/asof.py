@@ -67,12 +67,3 @@ def latest_as_of(rows: DataFrame, keys: Sequence[str], rank: Column, values: Seq
     filled = both.select(*keys, "_day", "_g", F.max("_best").over(order).alias("_run"))
     return filled.filter(F.col("_g") == 1).select(
         *keys, F.col("_day").alias("snapshot_date"), *[F.col(f"_run.v.{v}").alias(v) for v in values])
-
-
-def first_seen_as_of(rows: DataFrame, keys: Sequence[str], load_day: Column, first_day: date,
-                     last_day: date) -> DataFrame:
-    """Every day of the range on which a key had been seen at least once."""
-    span = (rows.select(*keys, clamp_day(load_day, first_day).alias("d"))
-            .filter(F.col("d") <= F.lit(last_day)).groupBy(*keys).agg(F.min("d").alias("_from")))
-    return span.select(*keys, F.explode(F.sequence(F.greatest(F.col("_from"), F.lit(first_day)),
-                                                   F.lit(last_day))).alias("snapshot_date"))

@@ -29,22 +29,6 @@ def backfill_key(df: DataFrame, bridge: DataFrame, on: str, key: str,
     return joined.withColumn(key, F.coalesce(F.col(key), F.col(bridge_key))).drop(bridge_key)
 
 
-def pair_milestones(start: DataFrame, end: DataFrame, key: str) -> DataFrame:
-    """Start milestones left-joined to end milestones on ``key``; no ordering condition."""
-    return start.join(end, on=key, how="left")
-
-
-def missing_from(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Rows of ``left`` whose key is not in ``right`` (NOT IN over non-NULL keys)."""
-    return left.join(right, on=key, how="left_anti")
-
-
-def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row result to every row (an uncorrelated scalar
-    subquery). The one-row side is broadcast; its size is one row by construction."""
-    return df.crossJoin(F.broadcast(one_row))
-
-
 def combine_summaries(*one_row_frames: DataFrame) -> DataFrame:
     """Side by side combination of one-row results."""
     out = one_row_frames[0]
@@ -53,26 +37,6 @@ def combine_summaries(*one_row_frames: DataFrame) -> DataFrame:
     return out
 
 
-def outer_match(a: DataFrame, b: DataFrame, condition: Column) -> DataFrame:
-    """Full outer equi-join."""
-    return a.join(b, on=condition, how="full")
-
-
-def child_count(parent: DataFrame, child: DataFrame, key: str, predicate: Column,
-                alias: str) -> DataFrame:
-    """Per-parent count of children matching ``predicate``; 0 when none match."""
-    counts = child.filter(predicate).groupBy(key).agg(F.count(F.lit(1)).alias(alias))
-    return parent.join(counts, on=key, how="left").fillna({alias: 0})
-
-
-def union_all(*dfs: DataFrame) -> DataFrame:
-    """Bag union by column name."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d)
-    return out
-
-
 def union_preferring(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
     """All rows of ``a`` plus the rows of ``b`` whose key does not occur in ``a``."""
     return a.unionByName(b.join(a.select(key), on=key, how="left_anti"))

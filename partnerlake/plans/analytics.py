@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partnerlake.functions.columns import classify, never_null
+from partnerlake.functions.columns import classify, never_null, strip
 from partnerlake.functions.rates import exact_ratio, rag_status, target_variance
 from partnerlake.functions.time import boundary_diff, shift_days, text_to_timestamp
 from partnerlake.operators.aggregates import distinct_by_condition
@@ -243,7 +243,7 @@ def distributor_network(distributors: DataFrame, profile: DataFrame) -> DataFram
         exact_ratio(F.col("active_links"), F.col("all_links"), 100, 1).alias("active_link_share_pct"))
 
 
-def _business_history_rows(events: DataFrame, columns: list) -> DataFrame:
+def business_history_rows(events: DataFrame, columns: list) -> DataFrame:
     """Deduplicated business-master events with a business id and a time, with the given
     payload columns (arrays are flattened by the caller after deduplication)."""
     return deduplicated(events, [d("proBusinessId").alias("pro_business_id"), *columns]).filter(
@@ -254,7 +254,7 @@ def _business_history_rows(events: DataFrame, columns: list) -> DataFrame:
 def child_status_changes(events: DataFrame) -> DataFrame:
     """Every status change of a distributor link between the business events that
     contain it; a link's first appearance is no change."""
-    rows = _business_history_rows(events, [d("distributors").alias("items")]).select(
+    rows = business_history_rows(events, [d("distributors").alias("items")]).select(
         "pro_business_id", "event_id", "event_ts", "kafka_offset", F.posexplode("items").alias("pos", "e"))
     elems = rows.select(
         "pro_business_id", "event_id", "event_ts", "kafka_offset", "pos",
@@ -274,7 +274,7 @@ def child_status_changes(events: DataFrame) -> DataFrame:
 def optin_time_to_active(events: DataFrame) -> DataFrame:
     """Per business and program, hours from the opt-in date to the first event showing
     the program active."""
-    rows = _business_history_rows(events, [d("programOptIns").alias("items")]).select(
+    rows = business_history_rows(events, [d("programOptIns").alias("items")]).select(
         "pro_business_id", "event_ts", "kafka_offset", F.posexplode("items").alias("pos", "e"))
     elems = rows.select("pro_business_id", "event_ts", "kafka_offset", "pos",
                         F.col("e.programName").alias("program_name"),
@@ -370,7 +370,7 @@ def geographic_coverage(businesses: DataFrame, state_codes: DataFrame) -> DataFr
               .unionByName(state_codes.select(F.upper(F.trim("state_name")).alias("key"), "state_code"))
               .dropDuplicates(["key"]))
     b = businesses.select("pro_business_id", "billing_state", "login_status",
-                          F.upper(F.trim("billing_state")).alias("key"))
+                          F.upper(strip(F.col("billing_state"))).alias("key"))
     mapped = b.join(F.broadcast(lookup), "key", "left")
     per_state = mapped.groupBy("state_code").agg(
         F.count(F.lit(1)).alias("dealers"),
@@ -464,7 +464,10 @@ def attribute_history(events: DataFrame, attributes: dict[str, str] | None = Non
     values = [d(path).alias(name) for name, path in attributes.items()]
     pairs = F.explode(F.array(*[F.struct(F.lit(name).alias("attribute"), F.col(name).alias("value"))
                                 for name in attributes])).alias("a")
-    rows = _business_history_rows(events, values).select(
+    # of several events at one time the last one counts, so intervals never share a start
+    last_at = latest_by_key(business_history_rows(events, values), ["pro_business_id", "event_ts"],
+                            [F.col("kafka_offset").desc_nulls_last(), F.col("event_id").desc_nulls_last()])
+    rows = last_at.select(
         "pro_business_id", "event_ts", "kafka_offset", "event_id", pairs).select(
         "pro_business_id", "event_ts", "kafka_offset", "event_id", "a.attribute", "a.value")
     keys = ["pro_business_id", "attribute"]
@@ -522,7 +525,7 @@ def revenue_by_category(revenue: DataFrame) -> DataFrame:
     """Revenue per month and product category (trimmed, upper-cased; missing is a group):
     invoice lines, exact revenue and distinct billed accounts."""
     rows = revenue.select(F.trunc("revenue_date", "month").alias("month_start"),
-                          F.upper(F.trim("product_category")).alias("product_category"),
+                          F.upper(strip(F.col("product_category"))).alias("product_category"),
                           "erp_account_number", "revenue_amount")
     per_account = rows.groupBy("month_start", "product_category", "erp_account_number").agg(
         F.count(F.lit(1)).alias("n"), F.sum("revenue_amount").alias("amount"))

@@ -3,8 +3,8 @@ data tests, the type-2 dealer history, and publication of the dashboard summary.
 
 Every run writes into its own folder. Each model reads the tables written before it, as
 a warehouse build does, so nothing is computed twice. Publication is the last step: a
-small pointer naming the run's folder is replaced only after every table is written and
-the blocking checks pass. A failed run therefore leaves the previous publication in
+numbered pointer to the run's folder is added only after every table is written and
+the blocking checks pass; readers take the newest. A failed run therefore leaves the previous publication in
 place, and a rerun with the same input and ``as_of`` writes identical tables.
 """
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from partnerlake.plans import checks, dimensions, history, marts
 from partnerlake.plans.feed import REPORT_AS_OF, Feed
+from partnerlake.sources.sinks import publish_view, read_existing, write_table
 
 POINTER = "_published"
 
@@ -35,12 +36,9 @@ class BuildResult:
 
 
 def published_dir(spark: SparkSession, out_dir: str) -> str | None:
-    """The folder of the currently published run, or None before the first one."""
-    try:
-        rows = spark.read.text(f"{out_dir}/{POINTER}").collect()
-    except Exception:
-        return None
-    return rows[0][0] if rows else None
+    """The folder of the newest published run, or None before the first one."""
+    runs = read_existing(spark, f"{out_dir}/{POINTER}")
+    return None if runs is None else runs.agg(F.max_by("path", "n")).first()[0]
 
 
 def read_published(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
@@ -50,21 +48,18 @@ def read_published(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{current}/{table}")
 
 
-def run_build(spark: SparkSession, root: str, out_dir: str, as_of: datetime | str = REPORT_AS_OF,
-              blocking: tuple[str, ...] = ("kpi_invariant_checks",)) -> BuildResult:
+def run_build(spark: SparkSession, root: str, out_dir: str, as_of: datetime | str = REPORT_AS_OF) -> BuildResult:
     """Run the whole build once over the raw tables under ``root``.
 
-    The declared column tests are reported as warnings: their accepted-value lists are
-    known to miss statuses the platform sends. The KPI invariants block publication."""
+    KPI invariants and failures of key columns (repeated or missing keys) block publication.
+    Other column tests are recorded as warnings: their accepted-value lists miss statuses that
+    the platform sends."""
     feed = Feed(spark, root, as_of)
     run_dir = f"{out_dir}/runs/{uuid.uuid4().hex}"
 
     def write(name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(f"{run_dir}/{name}")
-        return spark.read.parquet(f"{run_dir}/{name}")
+        write_table(df, f"{run_dir}/{name}", [partition_by] if partition_by else [])
+        return spark.read.schema(df.schema).parquet(f"{run_dir}/{name}")  # readable without a row too
 
     # staging
     stg_businesses = write("stg_businesses", feed.stg_businesses())
@@ -78,6 +73,10 @@ def run_build(spark: SparkSession, root: str, out_dir: str, as_of: datetime | st
     write("stg_locations", feed.stg_locations())
     write("stg_key_account_types", feed.stg_key_account_types())
     write("stg_reconciliation", feed.stg_reconciliation())
+    write("stg_guest_technicians", feed.stg_guest_technicians())
+    write("stg_business_events", feed.stg_business_events())
+    write("stg_contact_events", feed.stg_contact_events())
+    write("kpi_targets", feed.kpi_targets())
     bridge = write("bridge_contact_business", feed.bridge_contact_business())
 
     # dimensions
@@ -87,6 +86,10 @@ def run_build(spark: SparkSession, root: str, out_dir: str, as_of: datetime | st
     dim_dealer = write("dim_dealer", dimensions.dim_dealer(stg_businesses_basic))
     dim_user = write("dim_user", dimensions.dim_user(stg_contacts_basic))
     dim_date = write("dim_date", feed.dim_date())
+    write("dim_contact_merged", feed.dim_contact_merged())
+    write("dim_location_embedded", feed.dim_location_embedded())
+    write("dim_rewards_program", feed.dim_rewards_program())
+    write("dim_sales_rep", feed.dim_sales_rep())
 
     # facts
     dealer_events = write("fct_dealer_events", feed.fct_dealer_events(), "event_date")
@@ -115,9 +118,10 @@ def run_build(spark: SparkSession, root: str, out_dir: str, as_of: datetime | st
         "kpi_invariant_checks": checks.kpi_invariant_checks(dealer_mart, user_mart),
     }
     written = {name: write(f"_checks_{name}", df) for name, df in results.items()}
-    for name in blocking:
-        failing = written[name].count()
-        if failing:
+    blocking = {"kpi_invariant_checks": written["kpi_invariant_checks"],
+                "column_tests": checks.key_failures(written["column_tests"])}
+    for name, rows in blocking.items():
+        if failing := rows.count():
             raise BuildFailed(f"{name} returned {failing} rows; see {run_dir}/_checks_{name}")
 
     # type-2 dealer history: this run applied to the published history
@@ -133,5 +137,8 @@ def run_build(spark: SparkSession, root: str, out_dir: str, as_of: datetime | st
     write("snap_dealer_status", history.scd2_apply_run(prior, current_dealers))
 
     # publish
-    spark.createDataFrame([(run_dir,)], "path string").coalesce(1).write.mode("overwrite").text(f"{out_dir}/{POINTER}")
+    n = 0 if previous is None else read_existing(spark, f"{out_dir}/{POINTER}").agg(F.max("n")).first()[0]
+    spark.createDataFrame([(n + 1, run_dir)], "n long, path string").coalesce(1).write.mode("append").parquet(
+        f"{out_dir}/{POINTER}")
+    publish_view(summary, "vw_dashboard_summary")
     return BuildResult(run_dir, summary, written["column_tests"])

@@ -47,6 +47,16 @@ def column_tests(contacts_basic: DataFrame, businesses_basic: DataFrame, dim_dat
     return unify_failures(parts)
 
 
+KEYS = {"stg_contacts_basic": ["pro_contact_id"], "stg_businesses_basic": ["pro_business_id"], "dim_date": ["date_key"],
+        "dim_dealer": ["dealer_key", "dealer_id"], "dim_user": ["user_key", "user_id"]}
+
+
+def key_failures(failures: DataFrame) -> DataFrame:
+    """The column-test failures that break a key: a repeated or missing value in its column."""
+    is_key = [(F.col("model") == model) & F.col("column_name").isin(columns) for model, columns in KEYS.items()]
+    return failures.filter(F.col("test").isin("unique", "not_null") & F.greatest(*is_key))
+
+
 def kpi_invariant_checks(dealer_mart: DataFrame, user_mart: DataFrame) -> DataFrame:
     """Mart rows with parts above totals or rates outside zero to one."""
     dealers = dealer_mart.filter(

@@ -24,58 +24,58 @@ from partnerlake.operators import quality
 from partnerlake.sources import parse, side_feeds
 from partnerlake.plans import (
     analytics, checks, dimensions, facts, history, incremental, kpis, marts, profiling, reconcile, staging,
+    trends,
 )
 
 # Default reporting time of the bundled reports.
 REPORT_AS_OF = datetime(2026, 7, 1)
 
-_LANDED: dict[tuple[str, str, str], DataFrame] = {}
-_FEEDS: dict[tuple, "Feed"] = {}
-_LOCK = threading.Lock()
+PARSE_PARTITIONS = "partnerlake.parse.partitions"
 
+_LANDED: dict[tuple[str, str], tuple[str, frozenset[str]]] = {}  # path of the parse, raw files in it
+_FEEDS: dict[tuple, tuple[frozenset[str], "Feed"]] = {}
+_LOCK = threading.RLock()
 
-def with_parallelism_floor(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when its files yield fewer splits than cores.
 
-    A small raw log may sit in one or two row groups, which would leave the JSON parse
-    on one or two tasks. A large log already has many more splits than cores and is left
-    as it is, so no shuffle is added at scale."""
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def _parse(spark: SparkSession, raw: DataFrame) -> DataFrame:
+    """The parse of raw rows, ready to be stored. Parsing is the feed's costliest step and runs
+    in as many tasks as the raw files have splits; the setting partnerlake.parse.partitions
+    deals the rows out to another number first, for logs that arrive in a few large row groups."""
+    n = spark.conf.get(PARSE_PARTITIONS, None)
+    return parse.without_event_text(parse.land(raw.repartition(int(n)) if n else raw))
 
 
-def landed_table(spark: SparkSession, raw: DataFrame, source_key: str, materialize: bool = True) -> DataFrame:
-    """The single parse of a raw log, stored once per session and source."""
-    landed = parse.land(with_parallelism_floor(spark, raw))
-    if not materialize:
-        return landed
-    key = (spark.sparkContext.applicationId, source_key, "landed")
+def landed_table(spark: SparkSession, source: str) -> DataFrame:
+    """The stored parse of a raw log, brought up to date: raw files that arrived since the last
+    call are parsed and appended, all others are left alone. Raw logs are append-only; if files
+    went away, the log was rewritten and is parsed anew. Lazy if there is no work folder."""
+    raw = spark.read.parquet(source)
+    if new_work_path(spark, "landed") is None:
+        return parse.land(raw)
+    files, key = frozenset(raw.inputFiles()), (spark.sparkContext.applicationId, source)
     with _LOCK:
-        stored = _LANDED.get(key)
-        if stored is None:
-            path = new_work_path(spark, "landed")
-            if path is None:
-                return landed
-            parse.without_event_text(landed).write.mode("errorifexists").parquet(path)
-            stored = spark.read.parquet(path)
-            _LANDED[key] = stored
-    return stored
+        path, known = _LANDED.get(key, ("", None))
+        if known is None or known - files:
+            path, known = new_work_path(spark, "landed"), frozenset()
+            _parse(spark, raw).write.parquet(path)
+        elif new := files - known:
+            _parse(spark, spark.read.schema(raw.schema).parquet(*new)).write.mode("append").parquet(path)
+        _LANDED[key] = path, files
+        return spark.read.parquet(path)
 
 
 def store_landed(spark: SparkSession, raw: DataFrame, path: str) -> None:
     """Parse a raw log once and store the parse where every later session can open it
     (``Feed.open(..., landed_path=path)``). The raw strings of parsed events are left in
     the raw log; those of quarantined and header rows are kept."""
-    parse.without_event_text(parse.land(with_parallelism_floor(spark, raw))).write.mode("overwrite").parquet(path)
+    _parse(spark, raw).write.mode("overwrite").parquet(path)
 
 
 class Feed:
     """Raw tables of one data set and the datasets derived from them.
 
-    ``Feed.open`` returns one shared instance per session, folder and ``as_of``, so a
-    session that runs many reports builds each intermediate plan once."""
+    ``Feed.open`` returns one shared instance per session, folder and ``as_of`` until new raw
+    files arrive, so a session that runs many reports builds each intermediate plan once."""
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, as_of: datetime | str = REPORT_AS_OF,
@@ -84,11 +84,12 @@ class Feed:
         ``store_landed`` or by the ingestion stream; without it the raw log under ``root``
         is parsed once for the session."""
         key = (spark.sparkContext.applicationId, root.rstrip("/"), str(as_of), landed_path)
+        files = frozenset(spark.read.parquet(landed_path or f"{key[1]}/cdc_log.parquet").inputFiles())
         with _LOCK:
-            feed = _FEEDS.get(key)
-            if feed is None:
+            known, feed = _FEEDS.get(key, (None, None))
+            if known != files:  # the log has grown since
                 feed = cls(spark, root, as_of, landed_path=landed_path)
-                _FEEDS[key] = feed
+                _FEEDS[key] = files, feed
         return feed
 
     def __init__(self, spark: SparkSession, root: str, as_of: datetime | str = REPORT_AS_OF,
@@ -120,8 +121,9 @@ class Feed:
             return self._m("landed", lambda: self.spark.read.parquet(self.landed_path).drop("batch_id"))
         if self._raw is not None:
             return self._m("landed", lambda: parse.land(self._raw))
-        return self._m("landed", lambda: landed_table(
-            self.spark, self.raw(), f"{self.root}/cdc_log.parquet", self.materialize))
+        if not self.materialize:
+            return self._m("landed", lambda: parse.land(self.raw()))
+        return self._m("landed", lambda: landed_table(self.spark, f"{self.root}/cdc_log.parquet"))
 
     def events(self) -> DataFrame:
         return self._m("events", lambda: parse.events_of(self.landed()))
@@ -546,3 +548,33 @@ class Feed:
 
     def dim_contact_thin(self) -> DataFrame:
         return dimensions.dim_contact_thin(self.stg_contacts(), self.bridge_contact_business())
+
+    def revenue_by_program_status(self) -> DataFrame:
+        return trends.revenue_by_program_status(self.revenue_lines(), self.stg_businesses(), self.events())
+
+    def revenue_vs_baseline_month(self, baseline_month: date = date(2025, 8, 1)) -> DataFrame:
+        return trends.revenue_vs_baseline_month(self.revenue_lines(), self.dim_rewards_program(),
+                                                self.stg_businesses(), baseline_month)
+
+    def stickiness_by_dealer(self) -> DataFrame:
+        return trends.stickiness_by_dealer(self.login_events(), self.dim_contact_merged(),
+                                           self.bridge_contact_business(), self.as_of)
+
+    def profile_payload_fields(self) -> DataFrame:
+        return profiling.profile_payload_fields(self.events())
+
+    def source_discrepancies(self) -> DataFrame:
+        return reconcile.source_discrepancies(self.stg_businesses(), self.crm_leads(), self.erp_accounts())
+
+    def as_known_at(self, as_of: datetime) -> "Feed":
+        """The model graph as it stood at an earlier time: only rows that had been loaded and
+        logins that had happened by then."""
+        then = Feed(self.spark, self.root, as_of)
+        then._memo["landed"] = self.landed().filter(F.col("loaded_at") < then.as_of)
+        then._memo["login_events"] = self.login_events().filter(F.col("login_time") < then.as_of)
+        return then
+
+    def write_scorecard(self, as_of: datetime, path: str) -> None:
+        """Add the KPI scorecard of one time to a history table; other times stay as they are."""
+        (self.as_known_at(as_of).kpi_scorecard().write.mode("overwrite")
+         .parquet(f"{path}/as_of={as_of:%Y-%m-%d %H.%M.%S}"))

@@ -34,13 +34,3 @@ def merge_daily_increments(events: DataFrame) -> DataFrame:
                                             F.to_date("loaded_at").alias("_load_day"))
     per_day = latest_by_key(inc, ["pro_business_id", "_load_day"], state_order())
     return latest_by_key(per_day, ["pro_business_id"], state_order()).select(*MERGED_STATE_COLUMNS)
-
-
-def split_by_creation(businesses: DataFrame, cut: datetime) -> tuple[DataFrame, DataFrame]:
-    """Businesses created before ``cut`` (the existing table) and the others (a later
-    batch that carries two more fields)."""
-    before = F.col("created_at") < as_timestamp(cut)
-    old = businesses.filter(before).select("pro_business_id", "event_id", "business_status")
-    new = businesses.filter(~before | F.col("created_at").isNull()).select(
-        "pro_business_id", "event_id", "business_status", "website", "utm_source")
-    return old, new

@@ -109,10 +109,11 @@ def metric_contact_onboarding(contact_events: DataFrame) -> DataFrame:
     created = (contact_events.filter(F.col("is_created_event") == 1)
                .groupBy("pro_contact_id", "contact_type").agg(F.min("event_ts").alias("created_at")))
     login = (contact_events.filter(F.col("is_login_created_event") == 1)
-             .groupBy("pro_contact_id").agg(F.min("event_ts").alias("login_at")))
+             .groupBy("pro_contact_id").agg(F.min("event_ts").alias("login_at"),
+                                             F.count(F.lit(1)).alias("_logins")))
     paired = created.join(login, "pro_contact_id", "left").withColumn(
         "minutes", boundary_diff("MINUTE", F.col("created_at"), F.col("login_at")))
-    matched = F.col("login_at").isNotNull()
+    matched = F.col("_logins").isNotNull()  # a login whose time can't be read is a login too
     # one row per (contact, type) here, so row counts are distinct-contact counts
     per_type = paired.groupBy("contact_type").agg(
         F.count(F.lit(1)).alias("total_created"),

@@ -108,7 +108,7 @@ def event_timeline(events: DataFrame) -> DataFrame:
 def ever_status_kpis(events: DataFrame, as_of: Column) -> DataFrame:
     """Dealers ever active, stale, enrolled or pending in any delivery, and created-event
     deliveries."""
-    rows = of_entity(events, BUSINESS).filter(d("proBusinessId").isNotNull())
+    rows = of_entity(events, BUSINESS)
     login = d("loginStatus")
     recent = is_recent(text_to_timestamp("data.primaryContact.lastLoginDate"), as_of, 30)
     per_business = rows.groupBy(d("proBusinessId").alias("pro_business_id")).agg(
@@ -118,11 +118,12 @@ def ever_status_kpis(events: DataFrame, as_of: Column) -> DataFrame:
         F.max(never_null(login == "PENDING").cast("int")).alias("p"),
         F.count_if(F.col("action") == "created").alias("created"),
     )
+    known = F.col("pro_business_id").isNotNull()
     return per_business.agg(
-        F.count_if(F.col("a") == 1).alias("ever_active"),
-        F.count_if(F.col("s") == 1).alias("ever_stale"),
-        F.count_if(F.col("e") == 1).alias("ever_enrolled"),
-        F.count_if(F.col("p") == 1).alias("ever_pending"),
+        F.count_if(known & (F.col("a") == 1)).alias("ever_active"),
+        F.count_if(known & (F.col("s") == 1)).alias("ever_stale"),
+        F.count_if(known & (F.col("e") == 1)).alias("ever_enrolled"),
+        F.count_if(known & (F.col("p") == 1)).alias("ever_pending"),
         F.coalesce(F.sum("created"), F.lit(0)).cast("bigint").alias("created_deliveries"),
     )
 
@@ -151,3 +152,26 @@ def inspect_entities(events: DataFrame, entity: str, predicate: Column | None =
     if latest_by is not None:
         rows = latest_by_key(rows.withColumn("_key", F.col(latest_by)), ["_key"], state_order()).drop("_key")
     return rows.select(*(columns or [F.col("event_id"), F.col("detail_type"), F.col("event_ts"), F.col("data")]))
+
+
+#: Default profiles: name, event family (a part of the event type, or a payload struct that must
+#: be present) and the payload fields to combine; detail-type is the event's own.
+FIELD_PROFILES = (
+    ("BUSINESS", "pro-business-master", ("status", "primaryBusinessType", "rewardsAccount.programLevel",
+                                         "rewardsAccount.programStatus", "rewardsAccount.achieverLevel",
+                                         "rewardsAccount.region", "tseViolator", "termsAccepted", "detail-type")),
+    ("CONTACT", "pro-contact-master", ("contactType", "loginStatus", "status", "detail-type")),
+    ("UTM", "data.utm", ("utm.utm_source", "utm.utm_medium", "utm.utm_campaign", "utm.utm_content", "utm.utm_term")),
+)
+
+
+def profile_payload_fields(events: DataFrame, profiles=FIELD_PROFILES) -> DataFrame:
+    """Deliveries per combination of chosen payload fields, for several profiles in one pass."""
+    def entry(name: str, family: str, paths: tuple[str, ...]) -> Column:
+        of = (F.col(family).isNotNull() if family.startswith("data.")
+              else F.coalesce(F.col("detail_type").contains(family), F.lit(False)))
+        values = [(F.col("detail_type") if path == "detail-type" else d(path)).cast("string") for path in paths]
+        return F.when(of, F.struct(F.lit(name).alias("profile"), F.array(*values).alias("field_values")))
+    entries = F.filter(F.array(*(entry(*p) for p in profiles)), lambda e: e.isNotNull())
+    return (events.select(F.explode(entries).alias("e")).groupBy("e.profile", "e.field_values")
+            .agg(F.count(F.lit(1)).alias("deliveries")))

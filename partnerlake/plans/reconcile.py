@@ -8,8 +8,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partnerlake.functions.columns import strip
 from partnerlake.operators.ranking import state_order, latest_by_key
 from partnerlake.plans.staging import BUSINESS, DEFAULT_DOMAIN, d
+from partnerlake.sources.sinks import read_existing
 
 
 def reconcile_dual_key(businesses: DataFrame, erp: DataFrame) -> DataFrame:
@@ -50,6 +52,44 @@ EXPORT_COLUMNS = ["pro_business_id", "business_name", "primary_business_email",
                   "contact_last_name", "contact_email", "distributor_names", "export_date"]
 
 
+#: Compared fields: name, and its column on the platform, in the CRM and in the ERP.
+SHARED_FIELDS = (
+    ("business_name", "business_name", "company_name", "account_name"),
+    ("erp_account_number", "erp_account_number", "erp_account_number", "account_number"),
+    ("business_type", "primary_business_type", "primary_business_type", "business_type"),
+    ("key_account", "key_account_type_name", "key_account_group", "key_account"),
+)
+
+
+def source_discrepancies(businesses: DataFrame, crm: DataFrame, erp: DataFrame) -> DataFrame:
+    """Fields of a business whose values differ between or within platform, CRM and ERP, apart
+    from case and surrounding white space. Missing values never differ."""
+    def values(rows: DataFrame, source: str, columns: tuple[str, ...]) -> DataFrame:
+        pairs = F.explode(F.array(*(F.struct(F.lit(f[0]).alias("field"), F.col(c).alias("value"))
+                                    for f, c in zip(SHARED_FIELDS, columns)))).alias("p")
+        return rows.select("pro_business_id", F.lit(source).alias("source"), pairs).select(
+            "pro_business_id", "source", "p.*").filter(strip(F.col("value")) != "")
+
+    platform, of_crm, of_erp = zip(*(f[1:] for f in SHARED_FIELDS))
+    ids = businesses.select("pro_business_id")
+    latest = crm.filter(F.col("is_latest"))
+    by_lead = businesses.select("pro_business_id", F.col("crm_lead_id").alias("lead_id"))
+    leads = (latest.withColumn("pro_business_id", F.col("business_id")).join(ids, "pro_business_id")
+             .select("pro_business_id", *of_crm)
+             .union(latest.filter(F.col("business_id").isNull()).join(by_lead, "lead_id").select("pro_business_id", *of_crm)))
+    accounts = erp.withColumn("pro_business_id", F.col("business_id")).join(ids, "pro_business_id")
+    plain = F.lower(strip(F.col("value")))
+
+    def texts(source: str) -> Column:
+        return F.array_sort(F.collect_set(F.when(F.col("source") == source, F.col("value"))))
+    return (values(businesses, "platform", platform).union(values(leads, "crm", of_crm))
+            .union(values(accounts, "erp", of_erp)).groupBy("pro_business_id", "field")
+            .agg(F.max(F.when(F.col("source") == "platform", F.col("value"))).alias("platform_value"),
+                 texts("crm").alias("crm_values"), texts("erp").alias("erp_values"),
+                 (F.min(plain) != F.max(plain)).alias("_differ"))
+            .filter("_differ").drop("_differ"))
+
+
 def approved_account_candidates(events: DataFrame, mark: Column, domain: str = DEFAULT_DOMAIN) -> DataFrame:
     """Newest approval per business loaded after the bookmark, with its export fields
     and a validity flag."""
@@ -121,11 +161,8 @@ def write_account_responses(applied: DataFrame, retry_path: str, terminal_path:
 
 def read_bookmark(spark, bookmark_path: str, default: datetime) -> datetime:
     """The load time up to which approvals were exported; ``default`` before the first run."""
-    try:
-        value = spark.read.parquet(bookmark_path).agg(F.max("mark")).collect()[0][0]
-    except Exception:
-        value = None
-    return value or default
+    marks = read_existing(spark, bookmark_path)
+    return (marks.agg(F.max("mark")).first()[0] if marks is not None else None) or default
 
 
 def run_account_export(spark, events: DataFrame, bookmark_path: str, export_path: str, error_path: str,

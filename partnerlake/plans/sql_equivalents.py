@@ -325,12 +325,12 @@ FCT_CONTACT_EVENTS_SQL = f"WITH {CONTACT_FACT_CTE} SELECT * FROM contact_fact"
 METRIC_CONTACT_ONBOARDING_SQL = f"""WITH {CONTACT_FACT_CTE},
 created AS (SELECT pro_contact_id, contact_type, min(event_ts) AS created_at FROM contact_fact
             WHERE is_created_event = 1 GROUP BY ALL),
-login AS (SELECT pro_contact_id, min(event_ts) AS login_at FROM contact_fact
+login AS (SELECT pro_contact_id, min(event_ts) AS login_at, count(*) AS logins FROM contact_fact
           WHERE is_login_created_event = 1 GROUP BY ALL),
-paired AS (SELECT c.*, l.login_at, {boundary('minute', 'created_at', 'login_at')} AS minutes
+paired AS (SELECT c.*, l.logins, {boundary('minute', 'created_at', 'login_at')} AS minutes
            FROM created c LEFT JOIN login l USING (pro_contact_id)),
 agg AS (SELECT contact_type, count(DISTINCT pro_contact_id) AS total_created,
-          count(DISTINCT pro_contact_id) FILTER (WHERE login_at IS NOT NULL) AS completed_login,
+          count(DISTINCT pro_contact_id) FILTER (WHERE logins > 0) AS completed_login,
           sum(minutes) AS s, count(minutes) AS n, max(minutes) AS max_minutes_to_login
         FROM paired GROUP BY contact_type)
 SELECT contact_type, total_created, completed_login, total_created - completed_login AS never_setup,
@@ -761,7 +761,7 @@ lookup AS (SELECT DISTINCT ON (key) key, state_code FROM (
   SELECT upper(trim(state_code)) AS key, state_code FROM state_codes UNION ALL
   SELECT upper(trim(state_name)) AS key, state_code FROM state_codes)),
 mapped AS (SELECT b.billing_state, b.login_status, l.state_code FROM business_state b
-  LEFT JOIN lookup l ON upper(trim(b.billing_state)) = l.key),
+  LEFT JOIN lookup l ON upper(trim(b.billing_state, E' \\t\\n\\v\\f\\r')) = l.key),
 per AS (SELECT state_code, count(*) AS dealers, count(*) FILTER (WHERE login_status = 'ACTIVE') AS active_login_dealers,
   count(DISTINCT billing_state) AS raw_variants FROM mapped GROUP BY state_code),
 out AS (SELECT s.state_code, s.state_name, coalesce(p.dealers, 0) AS dealers,
@@ -1046,7 +1046,7 @@ FROM t LEFT JOIN agg USING (transition)"""
 EVER_STATUS_KPIS_SQL = f"""WITH {EVENTS_CTE},
 b AS (SELECT {jd('proBusinessId')} AS id, {jd('loginStatus')} AS login, {jd('status')} AS status,
   {jd('rewardsAccount.programStatus')} AS program, {jts('primaryContact.lastLoginDate')} AS last_login, action
-  FROM events WHERE contains(detail_type, 'pro-business-master') AND {jd('proBusinessId')} IS NOT NULL)
+  FROM events WHERE contains(detail_type, 'pro-business-master'))
 SELECT count(DISTINCT id) FILTER (WHERE login = 'ACTIVE' AND last_login >= TIMESTAMP '2026-06-01') AS ever_active,
   count(DISTINCT id) FILTER (WHERE login = 'ACTIVE' AND (last_login < TIMESTAMP '2026-06-01' OR last_login IS NULL)) AS ever_stale,
   count(DISTINCT id) FILTER (WHERE status = 'ACTIVE' AND program = 'ACTIVE') AS ever_enrolled,
@@ -1356,7 +1356,9 @@ rows_ AS (
   SELECT {jd('proBusinessId')}, event_ts, kafka_offset, event_id, 'login_status', {jd('loginStatus')} FROM deduped
   WHERE contains(detail_type, 'pro-business-master') AND {jd('proBusinessId')} IS NOT NULL AND event_ts IS NOT NULL
 ),
-marked AS (SELECT *, lag(value) OVER w AS prev, row_number() OVER w AS n FROM rows_
+last_at AS (SELECT * FROM rows_ QUALIFY row_number() OVER (PARTITION BY pro_business_id, attribute, event_ts
+  ORDER BY kafka_offset DESC NULLS LAST, event_id DESC NULLS LAST) = 1),
+marked AS (SELECT *, lag(value) OVER w AS prev, row_number() OVER w AS n FROM last_at
   WINDOW w AS (PARTITION BY pro_business_id, attribute ORDER BY event_ts, kafka_offset NULLS FIRST, event_id)),
 starts AS (SELECT * FROM marked WHERE n = 1 OR value IS DISTINCT FROM prev)
 SELECT pro_business_id, attribute, event_ts AS valid_from,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,6 +45,19 @@ def work_dir(spark: SparkSession) -> str | None:
     return value.rstrip("/") if value else None
 
 
+def ensure_work_dir(spark: SparkSession) -> str:
+    """The shared work folder. A session without one gets a temporary folder if it runs in a
+    single process; on a cluster, where other machines can't see such a folder, it is an error."""
+    base = work_dir(spark)
+    if base is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        base = tempfile.mkdtemp(prefix="partnerlake-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
+    return work_dir(spark)
+
+
 def new_work_path(spark: SparkSession, purpose: str) -> str | None:
     """A fresh, never reused location below the work folder for one output."""
     base = work_dir(spark)

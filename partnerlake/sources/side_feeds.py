@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from partnerlake.sources.sinks import write_table
+
 # Text that the exports use for a missing value.
 NULL_TOKENS = ["", "NULL", "null"]
 
@@ -49,10 +51,12 @@ def clean_tokens(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def read_csv_feed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """A comma-separated export with one header line and optional quotes, all text."""
+    """Comma-separated export files, each with a header line. Quoted fields may hold commas,
+    doubled quotes and line breaks; all fields are text, with their white space."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-            .option("mode", "PERMISSIVE").schema(schema).csv(path))
+            .option("multiLine", True).option("mode", "PERMISSIVE").option("maxCharsPerColumn", -1)
+            .schema(schema).csv(path))
 
 
 def _timestamp_formats(text: Column, formats: Sequence[tuple[str, str]]) -> Column:
@@ -165,3 +169,27 @@ def land_variant(df: DataFrame, source: str) -> DataFrame:
         F.lit(source).alias("_source"),
         F.localtimestamp().alias("_loaded_at"),
     )
+
+
+REVENUE_COLUMNS = ["line_id", "erp_account_number", "revenue_date", "revenue_amount", "product_category"]
+
+
+def load_export_files(spark: SparkSession, folders: dict[str, str], out_dir: str) -> DataFrame:
+    """Load the export files of the feeds CRM, ERP and REVENUE, each from its folder.
+
+    Writes a typed table per feed below ``out_dir`` and returns every record as (feed, fields),
+    with the exports' null tokens as NULL."""
+    columns = {"CRM": CRM_COLUMNS, "ERP": ERP_COLUMNS, "REVENUE": REVENUE_COLUMNS}
+    records = None
+    for feed, folder in folders.items():
+        rows = clean_tokens(read_csv_feed(spark, folder, columns[feed]), columns[feed])
+        if feed == "REVENUE":
+            typed = load_revenue_lines(rows.withColumns({
+                "line_id": F.col("line_id").cast("bigint"), "revenue_date": F.col("revenue_date").cast("date"),
+                "revenue_amount": F.col("revenue_amount").cast("decimal(18,2)")}))
+        else:
+            typed = load_crm_leads(rows) if feed == "CRM" else load_erp_accounts(rows)
+        write_table(typed, f"{out_dir}/{feed.lower()}")
+        part = rows.select(F.lit(feed).alias("feed"), F.array(*columns[feed]).alias("fields"))
+        records = part if records is None else records.union(part)
+    return records

@@ -9,12 +9,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partnerlake.operators.ranking import latest_by_key
 
 
+def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table, or None if nothing was written there yet. Any other failure to read it is
+    raised, so that a job never mistakes lost access for a first run."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Full-refresh table."""
     writer = df.write.mode("overwrite")
