@@ -586,7 +586,7 @@ SELECT month_start, client, logins, users, logins / users AS logins_per_user FRO
 
 REVENUE_BY_CATEGORY_SQL = """WITH r AS (SELECT DISTINCT line_id, erp_account_number, revenue_date, revenue_amount, product_category
   FROM revenue_lines)
-SELECT date_trunc('month', revenue_date)::DATE AS month_start, upper(trim(product_category)) AS product_category,
+SELECT date_trunc('month', revenue_date)::DATE AS month_start, upper(trim(product_category, ' \t\n\r\x0b\x0c')) AS product_category,
   count(*) AS lines, CAST(coalesce(sum(revenue_amount), 0) AS DECIMAL(28,2)) AS revenue,
   count(DISTINCT erp_account_number) AS accounts
 FROM r GROUP BY ALL"""
@@ -761,7 +761,7 @@ lookup AS (SELECT DISTINCT ON (key) key, state_code FROM (
   SELECT upper(trim(state_code)) AS key, state_code FROM state_codes UNION ALL
   SELECT upper(trim(state_name)) AS key, state_code FROM state_codes)),
 mapped AS (SELECT b.billing_state, b.login_status, l.state_code FROM business_state b
-  LEFT JOIN lookup l ON upper(trim(b.billing_state, E' \\t\\n\\v\\f\\r')) = l.key),
+  LEFT JOIN lookup l ON upper(trim(b.billing_state, ' \t\n\r\x0b\x0c')) = l.key),
 per AS (SELECT state_code, count(*) AS dealers, count(*) FILTER (WHERE login_status = 'ACTIVE') AS active_login_dealers,
   count(DISTINCT billing_state) AS raw_variants FROM mapped GROUP BY state_code),
 out AS (SELECT s.state_code, s.state_name, coalesce(p.dealers, 0) AS dealers,
