@@ -15,12 +15,12 @@ from partnerlake.plans.staging import (
 _DELIVERY = ["kafka_partition", "loaded_at"]
 
 
-def fct_dealer_events(events: DataFrame) -> DataFrame:
-    """One row per business-master event id with array sizes, event flags and campaign
+def dealer_event_rows(events: DataFrame) -> DataFrame:
+    """Every delivery of a business-master event with array sizes, event flags and campaign
     fields; events without a business id are kept."""
     et = F.col("meta.eventType")
     dt = F.col("detail_type")
-    rows = of_entity(events, BUSINESS).select(
+    return of_entity(events, BUSINESS).select(
         "event_id", "detail_type", "event_ts", "event_date", "kafka_offset", *_DELIVERY,
         d("proBusinessId").alias("pro_business_id"),
         d("status").alias("business_status"),
@@ -41,7 +41,11 @@ def fct_dealer_events(events: DataFrame) -> DataFrame:
         # read by the registration trend report
         d("source").alias("registration_source"),
     )
-    return dedup_events(rows).drop(*_DELIVERY)
+
+
+def fct_dealer_events(events: DataFrame) -> DataFrame:
+    """One row per business-master event id."""
+    return dedup_events(dealer_event_rows(events)).drop(*_DELIVERY)
 
 
 FCT_DEALER_EVENTS_COLUMNS = [
@@ -53,11 +57,11 @@ FCT_DEALER_EVENTS_COLUMNS = [
 ]
 
 
-def fct_contact_events(events: DataFrame) -> DataFrame:
-    """One row per keyed contact event id with created, updated, login-created and deleted
+def contact_event_rows(events: DataFrame) -> DataFrame:
+    """Every delivery of a keyed contact event with created, updated, login-created and deleted
     flags. The created flag also matches login-created events."""
     dt = F.col("detail_type")
-    rows = of_entity(events, CONTACT).filter(d("proContactId").isNotNull()).select(
+    return of_entity(events, CONTACT).filter(d("proContactId").isNotNull()).select(
         "event_id", "detail_type", "event_ts", "event_date", "kafka_offset", *_DELIVERY,
         d("proContactId").alias("pro_contact_id"),
         d("proBusinessId").alias("pro_business_id"),
@@ -68,7 +72,11 @@ def fct_contact_events(events: DataFrame) -> DataFrame:
         flag01(dt.contains("login-created")).alias("is_login_created_event"),
         flag01(dt.contains("deleted")).alias("is_deleted_event"),
     )
-    return dedup_events(rows).drop("kafka_offset", *_DELIVERY)
+
+
+def fct_contact_events(events: DataFrame) -> DataFrame:
+    """One row per keyed contact event id."""
+    return dedup_events(contact_event_rows(events)).drop("kafka_offset", *_DELIVERY)
 
 
 def funnel_event_types(domain: str = DEFAULT_DOMAIN) -> list[str]:

@@ -1553,3 +1553,9 @@ SELECT DATE '2026-06-30' AS snapshot_date,
   count(*) FILTER (WHERE login_status = 'ACTIVE' AND (days_since_last_login > 30 OR days_since_last_login IS NULL)) AS inactive_dealers,
   avg(active_contact_count) FILTER (WHERE active_contact_count > 0)::DOUBLE AS avg_active_contacts
 FROM snap"""
+
+# The dealer, contact and funnel facts in one list.
+EVENT_LIST_SQL = " UNION ALL ".join(
+    f"SELECT '{fact}' AS fact, event_id, detail_type, event_ts, event_date, pro_business_id FROM ({facts})"
+    for fact, facts in (("DEALER", FCT_DEALER_EVENTS_SQL), ("CONTACT", FCT_CONTACT_EVENTS_SQL),
+                        ("LEAD", FCT_LEAD_FUNNEL_SQL)))
