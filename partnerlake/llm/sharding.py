@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNITS = 8192   # runs of neighbouring groups, placed as a whole
-CELLS = 32     # parts of a unit that are numbered apart, so that no group is numbered in one task
+CELL_ROWS = 1_000_000  # rows that are numbered together; units with more are parted into cells
 
 
 def shards_needed(sizes: list[int], capacity: int) -> int:
@@ -70,24 +70,28 @@ def shard_by_size(docs: DataFrame, n_shards: int, id_col: str = "doc_id",
 
     size is the text's UTF-8 bytes plus 1, slot numbers a shard's rows from 0 without gaps.
     Null texts count as empty; repeated rows and null ids each get a slot of their own. Only
-    the unit sizes, at most `UNITS` numbers, come to the caller's process."""
+    the sizes and row counts of at most `UNITS` units come to the caller's process."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     h = F.xxhash64(text)
     rows = docs.select(
         F.col(id_col).alias("id"), (F.octet_length(text) + F.lit(1)).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.pmod(h, F.lit(UNITS)).cast("int").alias("unit"),
-        F.pmod(F.xxhash64(F.col(id_col)), F.lit(CELLS)).cast("int").alias("cell"))
-    units = rows.groupBy("unit").agg(F.sum("size").alias("size")).orderBy("unit").collect()
+        F.pmod(h, F.lit(UNITS)).cast("int").alias("unit"))
+    units = rows.groupBy("unit").agg(F.sum("size").alias("size"), F.count("*").alias("n")).orderBy("unit").collect()
     cuts = [units[at]["unit"] for at in cut_points([u["size"] for u in units], n_shards)]
     shard = sum(((F.col("unit") >= cut).cast("int") for cut in cuts), F.lit(0))
 
+    # the number of cells of each unit, as one constant array
+    parts = {u["unit"]: u["n"] // CELL_ROWS + 1 for u in units}
+    n_cells = F.split(F.lit(",".join(str(parts.get(unit, 1)) for unit in range(UNITS))), ",").cast("array<int>")
+    rows = rows.withColumn("cell", F.pmod(F.xxhash64("id"), F.get(n_cells, F.col("unit"))).cast("int"))
+
     cells = rows.groupBy("unit", "cell").agg(F.count("*").alias("n")).withColumn("shard", shard)
     before = Window.partitionBy("shard").orderBy("unit", "cell").rowsBetween(
         Window.unboundedPreceding, -1)
     cells = cells.select("unit", "cell", "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
     within = F.row_number().over(Window.partitionBy("unit", "cell").orderBy("id", "size", "text_crc32"))
     return (rows.withColumn("place", within)
-            .join(F.broadcast(cells), ["unit", "cell"])  # at most UNITS * CELLS short rows
+            .join(F.broadcast(cells), ["unit", "cell"])  # short rows: one a unit and one a million documents
             .select(F.col("id").alias(id_col), "size", "text_crc32", "shard",
                     (F.col("first") + F.col("place") - 1).alias("slot")))

@@ -158,7 +158,9 @@ def test_cuts_reach_the_least_capacity():
     assert sharding.cut_points([], 4) == []
 
 
-def test_shards(spark):
+@pytest.mark.parametrize("cell_rows", [7, 1_000_000])
+def test_shards(spark, monkeypatch, cell_rows):
+    monkeypatch.setattr(sharding, "CELL_ROWS", cell_rows)
     texts = made_up_texts(4) + ["copy"] * 300
     docs = spark.createDataFrame([(i if i % 50 else None, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, shard string")
     rows = sharding.shard_by_size(docs, 5).collect()
