@@ -2,36 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-FAILURE_COLUMNS = ["model", "column_name", "test", "value", "failures"]
-
-
-def check_unique(df: DataFrame, column: str, model: str) -> DataFrame:
-    """Non-NULL values seen more than once."""
-    return (df.filter(F.col(column).isNotNull()).groupBy(F.col(column).cast("string").alias("value"))
-            .agg(F.count(F.lit(1)).alias("failures")).filter(F.col("failures") > 1)
-            .select(F.lit(model).alias("model"), F.lit(column).alias("column_name"),
-                    F.lit("unique").alias("test"), "value", "failures"))
-
-
-def check_not_null(df: DataFrame, column: str, model: str) -> DataFrame:
-    """One row with the number of NULLs, when there are any."""
-    return (df.agg(F.count_if(F.col(column).isNull()).alias("failures")).filter(F.col("failures") > 0)
-            .select(F.lit(model).alias("model"), F.lit(column).alias("column_name"),
-                    F.lit("not_null").alias("test"), F.lit(None).cast("string").alias("value"), "failures"))
-
-
-def check_accepted_values(df: DataFrame, column: str, values: Sequence[str], model: str) -> DataFrame:
-    """Non-NULL values outside the accepted list (exact text), with their counts."""
-    return (df.filter(F.col(column).isNotNull() & ~F.col(column).isin(list(values)))
-            .groupBy(F.col(column).cast("string").alias("value")).agg(F.count(F.lit(1)).alias("failures"))
-            .select(F.lit(model).alias("model"), F.lit(column).alias("column_name"),
-                    F.lit("accepted_values").alias("test"), "value", "failures"))
+def check_columns(df: DataFrame, model: str, unique: Sequence[str] = (), not_null: Sequence[str] = (),
+                  accepted: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """Failures of column tests on one table, from one scan and one aggregation.
+
+    unique: each non-NULL value seen more than once, with its rows. not_null: the number of
+    NULLs, when there are any. accepted: each non-NULL value outside the list of its column
+    (exact text), with its rows."""
+    accepted = accepted or {}
+    columns = dict.fromkeys([*unique, *not_null, *accepted])
+    counts = (df.select(F.explode(F.array(*(
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns))).alias("cell"))
+        .groupBy("cell.column_name", "cell.value").agg(F.count(F.lit(1)).alias("failures")))
+
+    name, value = F.col("column_name"), F.col("value")
+    outside = [(name == c) & ~value.isin(list(allowed)) for c, allowed in accepted.items()]
+    failed = F.array(
+        F.when(name.isin(list(unique)) & value.isNotNull() & (F.col("failures") > 1), "unique"),
+        F.when(name.isin(list(not_null)) & value.isNull(), "not_null"),
+        F.when(value.isNotNull() & reduce(Column.__or__, outside, F.lit(False)), "accepted_values"))
+    return (counts.select(F.lit(model).alias("model"), "column_name", F.explode(F.array_compact(failed)).alias("test"),
+                          "value", "failures"))
 
 
 def check_freshness(df: DataFrame, ts: str, as_of: Column, limit_hours: int = 6) -> DataFrame:

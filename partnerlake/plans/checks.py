@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partnerlake.operators.quality import (
-    check_accepted_values, check_not_null, check_unique, unify_failures,
-)
+from partnerlake.operators.quality import check_columns, unify_failures
 
 CONTACT_TYPES = ["OWNER", "CO-OWNER", "TECHNICIAN", "CSC", "OFFICE ADMIN", "OTHER"]
 LOGIN_STATUSES = ["ACTIVE", "PENDING"]
@@ -21,30 +19,18 @@ def column_tests(contacts_basic: DataFrame, businesses_basic: DataFrame, dim_dat
                  dim_dealer: DataFrame, dim_user: DataFrame, dealer_mart: DataFrame,
                  user_mart: DataFrame) -> DataFrame:
     """Failures of the declared unique, not-null and accepted-values tests."""
-    parts = [
-        check_unique(contacts_basic, "pro_contact_id", "stg_contacts_basic"),
-        check_not_null(contacts_basic, "pro_contact_id", "stg_contacts_basic"),
-        check_accepted_values(contacts_basic, "contact_type", CONTACT_TYPES, "stg_contacts_basic"),
-        check_accepted_values(contacts_basic, "login_status", LOGIN_STATUSES, "stg_contacts_basic"),
-        check_unique(businesses_basic, "pro_business_id", "stg_businesses_basic"),
-        check_not_null(businesses_basic, "pro_business_id", "stg_businesses_basic"),
-        check_accepted_values(businesses_basic, "business_status", BUSINESS_STATUSES, "stg_businesses_basic"),
-        check_unique(dim_date, "date_key", "dim_date"),
-        check_not_null(dim_date, "date_key", "dim_date"),
-        check_unique(dim_dealer, "dealer_key", "dim_dealer"),
-        check_not_null(dim_dealer, "dealer_key", "dim_dealer"),
-        check_unique(dim_dealer, "dealer_id", "dim_dealer"),
-        check_not_null(dim_dealer, "dealer_id", "dim_dealer"),
-        check_accepted_values(dim_dealer, "dealer_status", BUSINESS_STATUSES, "dim_dealer"),
-        check_unique(dim_user, "user_key", "dim_user"),
-        check_not_null(dim_user, "user_key", "dim_user"),
-        check_unique(dim_user, "user_id", "dim_user"),
-        check_not_null(dim_user, "user_id", "dim_user"),
-        check_not_null(dim_user, "role", "dim_user"),
-        check_not_null(dealer_mart, "total_dealers", "mart_dealer_adoption"),
-        check_not_null(user_mart, "total_users", "mart_user_adoption"),
-    ]
-    return unify_failures(parts)
+    return unify_failures([
+        check_columns(contacts_basic, "stg_contacts_basic", unique=["pro_contact_id"], not_null=["pro_contact_id"],
+                      accepted={"contact_type": CONTACT_TYPES, "login_status": LOGIN_STATUSES}),
+        check_columns(businesses_basic, "stg_businesses_basic", unique=["pro_business_id"],
+                      not_null=["pro_business_id"], accepted={"business_status": BUSINESS_STATUSES}),
+        check_columns(dim_date, "dim_date", unique=["date_key"], not_null=["date_key"]),
+        check_columns(dim_dealer, "dim_dealer", unique=["dealer_key", "dealer_id"],
+                      not_null=["dealer_key", "dealer_id"], accepted={"dealer_status": BUSINESS_STATUSES}),
+        check_columns(dim_user, "dim_user", unique=["user_key", "user_id"], not_null=["user_key", "user_id", "role"]),
+        check_columns(dealer_mart, "mart_dealer_adoption", not_null=["total_dealers"]),
+        check_columns(user_mart, "mart_user_adoption", not_null=["total_users"]),
+    ])
 
 
 KEYS = {"stg_contacts_basic": ["pro_contact_id"], "stg_businesses_basic": ["pro_business_id"], "dim_date": ["date_key"],
@@ -76,20 +62,18 @@ def kpi_invariant_checks(dealer_mart: DataFrame, user_mart: DataFrame) -> DataFr
 
 def check_master_rules(business_state: DataFrame) -> DataFrame:
     """Business master records breaking a documented rule, one row per rule broken."""
-    b = business_state
-    primaries = (b.filter(F.col("key_account_type_role") == "PRIMARY")
-                 .select(F.col("key_account_type_name").alias("_group")).distinct())
-    affiliates = b.filter(F.col("key_account_type_role") == "AFFILIATE")
-    orphans = affiliates.join(primaries, affiliates["key_account_type_name"] == primaries["_group"], "left_anti")
-
-    def rule(df: DataFrame, name: str, value) -> DataFrame:
-        return df.select("pro_business_id", F.lit(name).alias("rule"), value.cast("string").alias("value"))
-    phone = F.col("primary_business_phone")
-    return unify_failures([
-        rule(b.filter(~F.coalesce(F.col("pro_business_id").rlike(UUID_PATTERN), F.lit(False))), "BAD_ID",
-             F.col("pro_business_id")),
-        rule(b.filter(phone.isNotNull() & ~phone.rlike(E164_PATTERN)), "BAD_PHONE", phone),
-        rule(b.filter(F.col("billing_location_id").isNull()), "NO_BILLING", F.lit(None)),
-        rule(b.filter(F.col("primary_contact_id").isNull()), "NO_PRIMARY_CONTACT", F.lit(None)),
-        rule(orphans, "ORPHAN_AFFILIATE", F.col("key_account_type_name")),
-    ])
+    group, phone = F.col("key_account_type_name"), F.col("primary_business_phone")
+    primaries = (business_state.filter(F.col("key_account_type_role") == "PRIMARY")
+                 .select(group.alias("_group")).distinct())
+
+    def rule(broken: Column, name: str, value: Column) -> Column:
+        return F.when(broken, F.struct(F.lit(name).alias("rule"), value.cast("string").alias("value")))
+    rules = F.array(
+        rule(~F.coalesce(F.col("pro_business_id").rlike(UUID_PATTERN), F.lit(False)), "BAD_ID", F.col("pro_business_id")),
+        rule(~phone.rlike(E164_PATTERN), "BAD_PHONE", phone),
+        rule(F.col("billing_location_id").isNull(), "NO_BILLING", F.lit(None)),
+        rule(F.col("primary_contact_id").isNull(), "NO_PRIMARY_CONTACT", F.lit(None)),
+        rule((F.col("key_account_type_role") == "AFFILIATE") & F.col("_group").isNull(), "ORPHAN_AFFILIATE", group))
+    return (business_state.join(primaries, group == F.col("_group"), "left")
+            .select("pro_business_id", F.explode(F.array_compact(rules)).alias("broken"))
+            .select("pro_business_id", "broken.*"))

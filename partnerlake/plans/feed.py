@@ -67,8 +67,8 @@ def landed_table(spark: SparkSession, source: str) -> DataFrame:
 def store_landed(spark: SparkSession, raw: DataFrame, path: str) -> None:
     """Parse a raw log once and store the parse where every later session can open it
     (``Feed.open(..., landed_path=path)``). The raw strings of parsed events are left in
-    the raw log; those of quarantined and header rows are kept."""
-    _parse(spark, raw).write.mode("overwrite").parquet(path)
+    the raw log; those of quarantined and header rows are kept. ``path`` must be new."""
+    _parse(spark, raw).write.parquet(path)
 
 
 class Feed:

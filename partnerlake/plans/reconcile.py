@@ -154,9 +154,10 @@ def apply_account_responses(responses: DataFrame) -> DataFrame:
 
 
 def write_account_responses(applied: DataFrame, retry_path: str, terminal_path: str) -> None:
-    """Stage the retry set for the next export run and write terminal errors for review."""
-    applied.filter(F.col("state") == "RETRY").write.mode("overwrite").parquet(retry_path)
-    applied.filter(F.col("state") == "TERMINAL").write.mode("overwrite").parquet(terminal_path)
+    """Stage the retry set for the next export run and write terminal errors for review, each
+    to a new location."""
+    applied.filter(F.col("state") == "RETRY").write.parquet(retry_path)
+    applied.filter(F.col("state") == "TERMINAL").write.parquet(terminal_path)
 
 
 def read_bookmark(spark, bookmark_path: str, default: datetime) -> datetime:

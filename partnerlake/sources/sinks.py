@@ -28,8 +28,8 @@ def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Full-refresh table."""
-    writer = df.write.mode("overwrite")
+    """Write a whole table to a new location; an existing one is never replaced."""
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
