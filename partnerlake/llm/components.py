@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partnerlake.llm.storage import ensure_checkpoint_dir
+from partnerlake.session import ensure_work_dir
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round links a node's larger neighbours, then its smaller ones, to the smallest
     neighbour, until every node hangs on its component's smallest. Tables stay as large as
     the links, and no round gathers a node's neighbours. Loops and nulls are ignored."""
-    ensure_checkpoint_dir(links.sparkSession)
+    ensure_work_dir(links.sparkSession)
     edges = _tidy(links.select("a", "b").where("a <> b")).checkpoint()
     seen = _signature(edges)
     while seen[0]:

@@ -46,10 +46,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     A passage is 13 words in a row (a shorter item: all of it) of which at least `min_share`
     are equal at their places. matched_words is the best count and first_word the earliest
-    place in the document. Items under 7 words are not searched: phrases that short occur by
-    chance. Documents are read once for each million benchmark positions, so no broadcast
-    grows with the benchmark. Null texts match nothing; null ids and repeated rows are
-    grouped by their id."""
+    place in the document. Every such passage of 13 words is found. Items of 7 to 12 words are
+    always found when copied exactly, but can be missed if a replaced word lies where both masks
+    read. Items under 7 words are not searched: phrases that short occur by chance. Documents
+    are read once for each million benchmark positions, so no broadcast grows with the
+    benchmark. Null texts match nothing; null ids and repeated rows are grouped by their id."""
     items = benchmark.select(F.col(item_col).alias("item"), words(F.col(item_text_col)).alias("have"))
     seeds = (items.select("item", "have", _positions(F.col("have")).alias("j"))
              .select("item", "j", F.explode(_seeds(F.col("have"), F.col("j"))).alias("s"))

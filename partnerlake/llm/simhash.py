@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from partnerlake.llm.components import connected_components
-from partnerlake.llm.storage import ensure_checkpoint_dir
+from partnerlake.session import ensure_work_dir
 
 HASH_SEED = 42
 CHUNK = 1 << 16  # shingles whose bits are counted at a time
@@ -83,7 +83,7 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = 2, max_list: int = 2
     fingerprints."""
     if max_bits not in (1, 2):
         raise ValueError("max_bits must be 1 or 2")
-    ensure_checkpoint_dir(prints.sparkSession)
+    ensure_work_dir(prints.sparkSession)
     index = prints.select("fp", F.explode(F.array(*(
         F.struct(F.lit(i).alias("kind"), F.col("fp").bitwiseAND(F.lit(m)).alias("bytes"))
         for i, m in enumerate(_lists(max_bits))))).alias("at")).select("fp", "at.*")
@@ -120,7 +120,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     and empty texts have fingerprint 0 and are linked like others. A null id gets the
     smallest id of its group, null if there is none; repeated rows each return a row. An
     empty table gives an empty result."""
-    ensure_checkpoint_dir(docs.sparkSession)
+    ensure_work_dir(docs.sparkSession)
     prints = docs.select(F.col(id_col).alias("id"), fingerprints(F.col(text_col), shingle_words)
                          .alias("fp")).checkpoint()
     first = prints.groupBy("fp").agg(F.min("id").alias("first_id"))

@@ -20,7 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partnerlake.llm.storage import ensure_checkpoint_dir, stored
+from partnerlake.llm.storage import stored
+from partnerlake.session import ensure_work_dir
 
 #: Titles before a name, by gender.
 TITLES = {"f": ("Mrs", "Ms", "Miss", "Frau", "Mme", "Madame", "Sra", "Señora", "Г-жа"),
@@ -207,7 +208,7 @@ def replace_private(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_co
 
     Texts without private data stay as they are; a null text stays null with none replaced.
     An existing column n_replaced is replaced."""
-    ensure_checkpoint_dir(docs.sparkSession)
+    ensure_work_dir(docs.sparkSession)
     values = _all_values(docs, id_col, text_col)
     retried = stored(_retried(values, key), "surrogate-retries")
     tries = (values.join(retried, ["kind", "value"]).groupBy(F.col("of").alias("__of"))
