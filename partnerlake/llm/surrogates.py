@@ -36,15 +36,16 @@ ROUNDS = 8            # of the permutation
 WIDEN_AFTER = 8       # attempts after which a format is too crowded and surrogates grow longer
 
 _TITLE = "|".join(sorted((t for ts in TITLES.values() for t in ts), key=len, reverse=True))
+_LABEL = r"(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)[\"']?\s*[:=]"
 FOUND = re.compile(
     r"(?<![\w.+-])(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
-    r"|(?P<label>(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)[\"']?\s*[:=]\s*[\"']?)"
+    rf"|(?P<label>{_LABEL}\s*[\"']?)"
     r"(?P<secret>[^\s\"']{6,})"
     r"|(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d))(?!\.?\d)"
     r"|(?<![\w+])(?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,7})(?!\d)"
     r"|(?<!\w)(?P<phone>\+\d{1,3}(?:[ .-]?\(?\d{2,}\)?){2,}|\(\d{3}\) ?\d{3}-\d{4})(?!\d)"
     rf"|\b(?P<title>{_TITLE})\.? (?P<name>[^\W\d_][\w'’-]+(?: [^\W\d_][\w'’-]+)?)")
-LIKELY = re.compile(rf"[@\d]|(?:{_TITLE})\.? ")  # cheap test before the exact one
+LIKELY = re.compile(rf"[@\d]|(?:{_TITLE})\.? |{_LABEL}")  # cheap test before the exact one
 
 
 def find(text: str | None) -> Iterator[tuple[int, int, str, str]]:
