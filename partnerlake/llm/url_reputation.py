@@ -3,7 +3,8 @@
 The reputation is estimated from labelled pages. Few hosts have many of them, so the share of
 bad pages is shrunk in steps: a suffix towards all pages, a registered domain towards its
 suffix, a host towards its domain, each through the beta-binomial posterior of the level
-above. A host is blocked if even the lower bound of its posterior exceeds the limit."""
+above. A host without labelled pages thus has the share of its domain, or else of the next level
+that has some. A host is blocked if even the lower bound of its posterior exceeds the limit."""
 
 from __future__ import annotations
 
@@ -53,9 +54,10 @@ def _domain(host: Column) -> Column:
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:
     """(host, bad_share, least_bad_share) from `outcomes(host, bad)`, a boolean for each
-    labelled page. Null outcomes and hosts are left out."""
-    hosts = (outcomes.where("host is not null and bad is not null").groupBy("host")
-             .agg(F.count("*").alias("n"), F.count_if("bad").alias("bad"))
+    labelled page and null for others. Hosts with null outcomes alone are judged by the levels
+    above; without any labelled page bad_share is null. Null hosts are left out."""
+    hosts = (outcomes.where("host is not null").groupBy("host")
+             .agg(F.count("bad").alias("n"), F.count_if("bad").alias("bad"))
              .withColumns({"domain": _domain(F.col("host")), "suffix": _suffix(F.col("host"))}))
 
     def totals(level: str, *above: str) -> DataFrame:
@@ -65,7 +67,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
         share = (F.col("bad") + PRIOR_PAGES * F.col(prior)) / (F.col("n") + PRIOR_PAGES)
         return level.withColumn(to, share)
 
-    everything = hosts.agg((F.sum("bad") / F.sum("n")).alias("all_share"))  # one row
+    everything = hosts.agg(F.try_divide(F.sum("bad"), F.sum("n")).alias("all_share"))  # one row
     suffixes = shrink(totals("suffix").crossJoin(F.broadcast(everything)), "all_share", "suffix_share")
     domains = shrink(totals("domain", "suffix").join(suffixes.select("suffix", "suffix_share"), "suffix"),
                      "suffix_share", "domain_share")
@@ -81,11 +83,13 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str,
                url_col: str = "url", max_bad: float = MAX_BAD) -> DataFrame:
     """`pages` with host, path, rule and verdict (`allow` or `block`).
 
-    The longest fitting rule decides; without one the host's reputation does, and a host
-    without labelled pages is allowed. `outcomes` is (url, bad). Columns of `pages` with the
-    names of the added ones are replaced. Repeated rows are judged alike."""
+    The longest fitting rule decides; without one the host's reputation does, which every host
+    of `pages` has, labelled or not. If no page at all is labelled, such pages are allowed.
+    `outcomes` is (url, bad). Columns of `pages` with the names of the added ones are replaced.
+    Repeated rows are judged alike."""
     labelled = outcomes.select(split_url(F.col("url"))[0].alias("host"), "bad")
-    blocked = stored(host_reputation(labelled).where(F.col("least_bad_share") > max_bad)
+    seen = pages.select(split_url(F.col(url_col))[0].alias("host"), F.lit(None).cast("boolean").alias("bad"))
+    blocked = stored(host_reputation(labelled.union(seen)).where(F.col("least_bad_share") > max_bad)
                      .select(F.col("host").alias("__blocked")), "blocked-hosts")
     host, path = split_url(F.col(url_col))
     return (pages.withColumns({"host": host, "path": path})
