@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from partnerlake.plans.feed import Feed
 from partnerlake.sources import parse, side_feeds
-from partnerlake.sources.raw import load_raw, read_json_landing
+from partnerlake.sources.raw import load_new_files, load_raw, read_json_landing
 
 
 def test_json_landing_lines(spark):
@@ -53,6 +53,17 @@ def test_csv_null_tokens_and_times(spark):
     assert not converted.is_latest
 
 
+def test_landing_subfolders_may_reuse_names(spark, tmp_path):
+    landing, table = tmp_path / "landing", str(tmp_path / "log")
+    names = ["part.json", "date=1/part.json", "date=2/part.json", "date=2/a +b.json"]
+    for n, name in enumerate(names, 1):
+        (landing / name).parent.mkdir(parents=True, exist_ok=True)
+        (landing / name).write_text('{"metadata": {}, "content": {"n": %d}}\n' % n)
+        for _ in range(2):  # the second load finds nothing new
+            load_new_files(spark, str(landing), table)
+        assert sorted(r._file_name for r in spark.read.parquet(table).collect()) == sorted(names[:n])
+
+
 def test_variant_landing_round_trip(spark):
     df = spark.createDataFrame([("x", None, "NULL")], "a string, b string, c string")
     out = side_feeds.land_variant(df, "t")
