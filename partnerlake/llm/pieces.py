@@ -9,8 +9,10 @@ over the whole corpus would send every word through two shuffles; a task's needs
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, Stru
 MARKER = "▁"
 CHUNK = re.compile(" +[^ ]*")
 SLICE = 256  # rows that are converted at a time
-TABLE_CHUNKS = 100_000  # after which a task begins a new table; a text's own chunks always fit
+TABLE_CHUNKS = 250_000  # after which a task begins a new table; the chunks of one slice always fit
 
 
 def read_model(spark: SparkSession, path: str) -> bytes:
@@ -43,18 +45,19 @@ def load(model: bytes) -> sentencepiece.SentencePieceProcessor:
 
 def encode_texts(sp: sentencepiece.SentencePieceProcessor, texts: Iterable[str | None],
                  table: dict[str, bytes]) -> Iterator[np.ndarray]:
-    """The ids of each text, by way of `table`, which gets the packed ids of each new chunk."""
-    for text in texts:
-        row = CHUNK.findall(" " + text.replace(MARKER, " ")) if text else []
-        if new := [chunk for chunk in dict.fromkeys(row) if chunk not in table]:
-            # the processor puts a marker before what it encodes, which stands for the chunk's first
-            for chunk, ids in zip(new, sp.encode([c[1:] for c in new], num_threads=1)):
-                table[chunk] = np.array(ids, np.int32).tobytes()
-            if " " in new:  # a lone marker at the end of a text
-                table[" "] = np.int32(sp.piece_to_id(MARKER)).tobytes()
+    """The ids of each text, by way of `table`, which gets the packed ids of each new chunk. The
+    table is emptied after the last text if it has grown large."""
+    rows = [CHUNK.findall(" " + text.replace(MARKER, " ")) if text else [] for text in texts]
+    if new := list(set(chain.from_iterable(rows)).difference(table)):
+        # the processor puts a marker before what it encodes, which stands for the chunk's first
+        for word, ids in zip(new, sp.encode([c[1:] for c in new], num_threads=1)):
+            table[word] = array("i", ids).tobytes()
+        if " " in new:  # a lone marker at the end of a text
+            table[" "] = array("i", [sp.piece_to_id(MARKER)]).tobytes()
+    for row in rows:
         yield np.frombuffer(b"".join(map(table.__getitem__, row)), np.int32)
-        if len(table) > TABLE_CHUNKS:
-            table.clear()
+    if len(table) > TABLE_CHUNKS:
+        table.clear()
 
 
 def _with_column(docs: DataFrame, name: str, kind: DataType, convert: Callable) -> DataFrame:
@@ -88,5 +91,8 @@ def decode(docs: DataFrame, model: bytes, ids_col: str = "ids", text_col: str =
     def convert(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
         sp = load(model)
         for part in parts:
-            yield part, pa.array([sp.decode(ids or []) for ids in part.column(ids_col).to_pylist()], pa.string())
+            ids = part.column(ids_col)
+            flat, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
+            rows = [[] if null else flat[a:b].tolist() for null, a, b in zip(ids.is_null().to_pylist(), ends, ends[1:])]
+            yield part, pa.array(sp.decode(rows), pa.string())
     return _with_column(docs, text_col, StringType(), convert)
