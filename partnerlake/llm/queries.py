@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import secrets
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partnerlake.llm import (decontaminate, host_rules, line_dedup, pieces, sharding, simhash,
-                             surrogates, url_reputation, warc)
+from partnerlake.llm import (decontaminate, host_rules, line_dedup, manifest, pieces, repeated_passages, search,
+                             sharding, simhash, surrogates, url_reputation, warc)
 from partnerlake.llm.storage import new_folder, stored
 
 MIN_LINE_DOCS = 10   # documents with a line from which on it is boilerplate
@@ -98,3 +99,32 @@ def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
         F.col("doc_id").alias("of"), ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad"))
     outcomes = pages.select("url", document.try_cast("bigint").alias("of")).join(labels, "of").select("url", "bad")
     return url_reputation.judge_urls(pages, outcomes, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """A Merkle tree over all documents, with a proof of each, checked against a copy in which a third
+    of the texts lost their capital letters: only documents that really changed must fail."""
+    docs = _table(spark, root, "documents")
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    damaged = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    received = manifest.row_digest("doc_id", "source", "lang", "n_chars", F.when(damaged, lowered).otherwise(F.col("text")))
+    tree = manifest.Manifest.build(docs, ["doc_id", "source", "lang", "n_chars", "text"], group="lang", order="doc_id",
+                                   carried={"doc_id": F.col("doc_id"), "received": received})
+    proof = F.array_join(F.flatten(F.transform(F.arrays_zip("before", "after"), lambda p: F.array(p["before"], p["after"]))), "")
+    return (tree.prove().withColumn("folded_root", manifest.fold(F.col("received"), F.col("before"), F.col("after")))
+            .select("doc_id", F.col("digest").alias("leaf"), F.col("group_root").alias("subroot"), F.lit(tree.root).alias("root"),
+                    F.sha2(proof, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == tree.root).alias("verified")))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    found = search.search(_table(spark, root, "documents"), _table(spark, root, "benchmark"), k=10)
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("doc").alias("doc_id"), "score")
+
+
+def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts and the digest of what stays of each document without passages of 13 words or more
+    that a document of smaller id has too."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return repeated_passages.remove_repeats(docs, window=13).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
