@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partnerlake.functions.time import as_timestamp
-from partnerlake.session import new_work_path
+from partnerlake.session import ensure_work_dir, new_work_path
 from partnerlake.operators import quality
 from partnerlake.sources import parse, side_feeds
 from partnerlake.plans import (
@@ -513,7 +513,8 @@ class Feed:
         return history.scd2_dealer_history(self.content_rows(), first_day, last_day)
 
     def merge_upsert_business_state(self) -> DataFrame:
-        return incremental.merge_daily_increments(self.events())
+        ensure_work_dir(self.spark)
+        return incremental.merge_by_load_time(self.events(), new_work_path(self.spark, "business-state"))
 
     # --- checks -----------------------------------------------------------------------------
 

@@ -1,36 +1,30 @@
-"""Incremental maintenance of the business state and the event tables."""
+"""Incremental maintenance of the business state."""
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partnerlake.functions.time import as_timestamp
-from partnerlake.operators.ranking import state_order, latest_by_key
+from partnerlake.operators.ranking import state_order
 from partnerlake.plans.staging import business_columns, business_events
-from partnerlake.sources.sinks import merge_latest
+from partnerlake.sources.store import TableStore, bucket_of
 
 MERGED_STATE_COLUMNS = ["pro_business_id", "event_id", "event_ts", "kafka_offset", "business_status", "login_status"]
 
 
-def business_increment(events: DataFrame) -> DataFrame:
-    """Candidate business-state rows of an increment of events, with their load time."""
-    return business_events(events).select(*business_columns(), "loaded_at")
-
-
-def merge_business_state(state: DataFrame, increment_events: DataFrame) -> DataFrame:
-    """Prior business state merged with one increment: per business the newer row wins."""
-    inc = business_increment(increment_events).select(*MERGED_STATE_COLUMNS, "kafka_partition")
-    return merge_latest(state, inc, ["pro_business_id"], state_order())
+def merge_business_state(store: TableStore, events: DataFrame) -> None:
+    """Merge an increment of events into the stored business state: per business the newer row
+    stays. Only the parts with businesses of the increment are written again, to new files."""
+    change = store.change()
+    rows = business_events(events).select(*business_columns()).select(*MERGED_STATE_COLUMNS, "kafka_partition")
+    change.merge("business_state", rows, ["pro_business_id"], state_order(), bucket_of("pro_business_id"))
+    change.commit()
 
 
-def merge_daily_increments(events: DataFrame) -> DataFrame:
-    """Business state after merging every daily increment (by load day) into an empty
-    state. Merging is associative, so the increments are merged in one pass: each day's
-    newest row per business, then the newest of those."""
-    inc = business_increment(events).select(*MERGED_STATE_COLUMNS, "kafka_partition",
-                                            F.to_date("loaded_at").alias("_load_day"))
-    per_day = latest_by_key(inc, ["pro_business_id", "_load_day"], state_order())
-    return latest_by_key(per_day, ["pro_business_id"], state_order()).select(*MERGED_STATE_COLUMNS)
+def merge_by_load_time(events: DataFrame, folder: str, period: str = "yyyy-MM") -> DataFrame:
+    """The business state after merging the events of each load period in turn. `period` is a date
+    pattern: days, months or years. The result doesn't depend on it, only the number of runs does."""
+    spark, loaded = events.sparkSession, F.date_format("loaded_at", period)
+    for row in events.select(loaded.alias("period")).distinct().sort("period").collect():
+        merge_business_state(TableStore(spark, folder), events.filter(loaded == row.period))
+    return TableStore(spark, folder).read("business_state").select(*MERGED_STATE_COLUMNS)

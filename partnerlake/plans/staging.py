@@ -167,59 +167,73 @@ def _flattened(events: DataFrame, array_path: str) -> DataFrame:
                                           "kafka_offset", "kafka_partition"], element="e")
 
 
-def _latest_element(flat: DataFrame, keys: list[str]) -> DataFrame:
-    order = [*state_order(), F.col("position").desc()]
-    return latest_by_key(flat, keys, order)
+def element_order() -> list[Column]:
+    """Newest element first: by its event, then the later place in the event's array."""
+    return [*state_order(), F.col("position").desc()]
 
 
-def stg_distributors(events: DataFrame) -> DataFrame:
-    """Current distributor link per business, name and account number, from every
-    business event ever received: a link removed later keeps its last row."""
-    flat = _flattened(events, "distributors").select(
-        "pro_business_id", "event_id", "event_ts", "kafka_offset", "kafka_partition", "position",
+#: What identifies a child of a business, beside which `element_order` picks the current row.
+DISTRIBUTOR_KEY = ["pro_business_id", "distributor_name", "distributor_account_number"]
+PROGRAM_KEY = ["pro_business_id", "program_name"]
+SUBSCRIPTION_KEY = ["pro_business_id", "subscription_id"]
+
+ELEMENT_ORDER_COLUMNS = ["kafka_offset", "kafka_partition", "position"]
+
+
+def distributor_elements(events: DataFrame) -> DataFrame:
+    """Every distributor link of every business event, with what `element_order` needs."""
+    return _flattened(events, "distributors").select(
+        "pro_business_id",
         F.col("e.distributorName").alias("distributor_name"),
         F.col("e.distributorAccountNumber").alias("distributor_account_number"),
         F.col("e.distributorAccountStatus").alias("distributor_account_status"),
         F.col("e.source").alias("distributor_source"),
         text_to_timestamp("e.activeDate").alias("active_date"),
+        "event_id", "event_ts", *ELEMENT_ORDER_COLUMNS,
     )
-    latest = _latest_element(flat, ["pro_business_id", "distributor_name", "distributor_account_number"])
-    return latest.select("pro_business_id", "distributor_name", "distributor_account_number",
-                         "distributor_account_status", "distributor_source", "active_date",
-                         "event_id", "event_ts")
 
 
-def stg_program_optins(events: DataFrame) -> DataFrame:
-    """Current program enrolment per business and program; the newest element wins."""
-    flat = _flattened(events, "programOptIns").select(
-        "pro_business_id", "event_id", "event_ts", "kafka_offset", "kafka_partition", "position",
+def program_elements(events: DataFrame) -> DataFrame:
+    """Every program enrolment of every business event."""
+    return _flattened(events, "programOptIns").select(
+        "pro_business_id",
         F.col("e.programName").alias("program_name"),
         F.col("e.programStatus").alias("program_status"),
         text_to_timestamp("e.programOptInDate").alias("program_opt_in_date"),
         text_to_timestamp("e.programStartDate").alias("program_start_date"),
         F.col("e.source").alias("optin_source"),
         F.col("e.erpAccountNumber").alias("erp_account_number"),
+        "event_id", "event_ts", *ELEMENT_ORDER_COLUMNS,
     )
-    latest = _latest_element(flat, ["pro_business_id", "program_name"])
-    return latest.select("pro_business_id", "program_name", "program_status",
-                         "program_opt_in_date", "program_start_date", "optin_source",
-                         "erp_account_number", "event_id", "event_ts")
 
 
-def stg_subscriptions(events: DataFrame) -> DataFrame:
-    """Current subscription per business and subscription id; the newest element wins."""
-    flat = _flattened(events, "subscriptions").select(
-        "pro_business_id", "event_id", "event_ts", "kafka_offset", "kafka_partition", "position",
+def subscription_elements(events: DataFrame) -> DataFrame:
+    """Every subscription of every business event."""
+    return _flattened(events, "subscriptions").select(
+        "pro_business_id",
         F.col("e.subscriptionId").alias("subscription_id"),
         F.col("e.subscriptionName").alias("subscription_name"),
         F.col("e.subscriptionStatus").alias("subscription_status"),
         text_to_timestamp("e.programStartDate").alias("program_start_date"),
         F.col("e.source").alias("subscription_source"),
+        "event_id", "event_ts", *ELEMENT_ORDER_COLUMNS,
     )
-    latest = _latest_element(flat, ["pro_business_id", "subscription_id"])
-    return latest.select("pro_business_id", "subscription_id", "subscription_name",
-                         "subscription_status", "program_start_date", "subscription_source",
-                         "event_id", "event_ts")
+
+
+def stg_distributors(events: DataFrame) -> DataFrame:
+    """Current distributor link per business, name and account number, from every
+    business event ever received: a link removed later keeps its last row."""
+    return latest_by_key(distributor_elements(events), DISTRIBUTOR_KEY, element_order()).drop(*ELEMENT_ORDER_COLUMNS)
+
+
+def stg_program_optins(events: DataFrame) -> DataFrame:
+    """Current program enrolment per business and program; the newest element wins."""
+    return latest_by_key(program_elements(events), PROGRAM_KEY, element_order()).drop(*ELEMENT_ORDER_COLUMNS)
+
+
+def stg_subscriptions(events: DataFrame) -> DataFrame:
+    """Current subscription per business and subscription id; the newest element wins."""
+    return latest_by_key(subscription_elements(events), SUBSCRIPTION_KEY, element_order()).drop(*ELEMENT_ORDER_COLUMNS)
 
 
 # --- leads ---------------------------------------------------------------------------------

@@ -3,13 +3,18 @@ up for the test."""
 
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from compare import normalise
 from feed_builder import event, header_row, raw_frame
 
+from partnerlake.functions.time import as_timestamp
 from partnerlake.operators.ranking import dedup_events
 from partnerlake.plans.feed import Feed
-from partnerlake.plans.refresh import EventTables, event_list
+from partnerlake.plans.refresh import CHILDREN, EventTables, ProfileTables, child_list, event_list
 from partnerlake.sources.schemas import EVENT_COLUMNS
+from partnerlake.sources.store import Change, TableStore
 
 KINDS = [("pro-business-master", "created"), ("pro-business-master", "updated"), ("pro-business-lead", "approved"),
          ("pro-contact-master", "login-created"), ("pro-reconcile", "completed")]
@@ -57,3 +62,79 @@ def test_empty_batch_comes_first(spark, tmp_path):
     tables.refresh(log.limit(0), "a")
     tables.refresh(log, "b")
     assert not event_list(tables).isEmpty()
+
+
+def made_up_businesses(seed):
+    """Business events with children that come, go and repeat, some out of order."""
+    pick = random.Random(seed)
+    rows = [header_row()]
+    for offset in range(80):
+        links = [{"distributorName": pick.choice("AB"), "distributorAccountNumber": pick.choice(["1", None]),
+                  "distributorAccountStatus": pick.choice(["ACTIVE", "INACTIVE"])} for _ in range(pick.randrange(3))]
+        rows.append(event(offset, f"e{pick.randrange(50)}", "pro-business-master", "updated",
+                          f"2026-06-{pick.randint(10, 29)}T10:00:00Z", {
+            "proBusinessId": pick.choice([f"b{i}" for i in range(9)] + [None]), "status": pick.choice(["ACTIVE", "LEAD"]),
+            "distributors": links, "programOptIns": [{"programName": "STORE CHOICE", "programStatus": f"S{offset}"}],
+            "subscriptions": [{"subscriptionId": pick.choice("xy"), "subscriptionName": "POOL MONITOR"}]}))
+    pick.shuffle(rows)
+    return rows
+
+
+def test_profile_tables_equal_one_build(spark, tmp_path):
+    rows = made_up_businesses(4)
+    tables = ProfileTables(spark, f"{tmp_path}/tables", as_timestamp("2026-07-01"), buckets=4)
+    for batch in (rows[:5], rows[40:], rows[5:40], rows[40:], []):
+        tables.refresh(raw_frame(spark, batch) if batch else raw_frame(spark, rows).limit(0))
+    feed = Feed(spark, "unused", raw=raw_frame(spark, rows), as_of="2026-07-01")
+    for name in ("stg_businesses", *CHILDREN, "dim_business_profile"):
+        expected = getattr(feed, name)()
+        found = tables.read(name)
+        assert found.columns == expected.columns
+        assert normalise(found.collect()) == normalise(expected.collect()), name
+    assert child_list(tables).count() == sum(tables.read(name).count() for name in CHILDREN)
+
+
+@pytest.mark.parametrize("make", [lambda spark, at: EventTables(spark, at),
+                                  lambda spark, at: ProfileTables(spark, at, as_timestamp("2026-07-01"), 3)])
+def test_a_stop_at_any_moment_changes_nothing(spark, tmp_path, monkeypatch, make):
+    """The run is stopped before each of its writes in turn, then repeated."""
+    rows = made_up_businesses(5)
+    first, second = (raw_frame(spark, part).coalesce(1) for part in (rows[:40], rows[40:]))
+    name = ("a",), ("b",)
+    if make(spark, str(tmp_path)).__class__ is ProfileTables:
+        name = (), ()
+    whole, stopped = make(spark, f"{tmp_path}/whole"), make(spark, f"{tmp_path}/stopped")
+    for tables in (whole, stopped):
+        tables.refresh(first, *name[0])
+
+    def state(tables):
+        store = TableStore(spark, tables.folder)
+        return {t: normalise(store.read(t).collect()) for t in store.tables}
+    before, replace, left = state(stopped), Change.replace, [0]
+
+    def failing(self, *args, **kwargs):
+        left[0] -= 1
+        if left[0] < 0:
+            raise KeyboardInterrupt
+        replace(self, *args, **kwargs)
+    for writes in (0, 1, 3):
+        left[0] = writes
+        monkeypatch.setattr(Change, "replace", failing)
+        with pytest.raises(KeyboardInterrupt):
+            stopped.refresh(second, *name[1])
+        monkeypatch.undo()
+        assert state(stopped) == before
+    for tables in (whole, stopped):
+        tables.refresh(second, *name[1])
+    assert state(stopped) == state(whole) != before
+
+
+def test_two_runs_at_once_are_refused(spark, tmp_path):
+    one, other = (TableStore(spark, str(tmp_path)).change() for _ in range(2))
+    for change in (one, other):
+        change.replace("t", spark.range(3), F.lit("all"))
+    one.commit()
+    with pytest.raises(RuntimeError):
+        other.commit()
+    store = TableStore(spark, str(tmp_path))
+    assert store.read("t").count() == 3 and len(store.files()) == 1
