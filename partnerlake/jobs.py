@@ -35,8 +35,7 @@ def parse_cdc_log(spark: SparkSession, root: str) -> DataFrame:
 
 def dedup_events(spark: SparkSession, root: str) -> DataFrame:
     """One row per event id; the delivery with the highest offset wins."""
-    from partnerlake.operators.ranking import dedup_events as rank
-    return rank(_feed(spark, root).events().select(*EVENT_COLUMNS))
+    return _feed(spark, root).unique_events().select(*EVENT_COLUMNS)
 
 
 # --- staging ----------------------------------------------------------------------------------

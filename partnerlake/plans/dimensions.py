@@ -12,7 +12,7 @@ from partnerlake.functions.time import boundary_diff, is_recent, text_to_timesta
 from partnerlake.operators.aggregates import any_match, sorted_name_list
 from partnerlake.operators.joins import backfill_key, enrich_with_rollups, union_preferring
 from partnerlake.operators.ranking import state_order, latest_by_key
-from partnerlake.plans.staging import BUSINESS, LEAD, d, deduplicated, of_entity, ts
+from partnerlake.plans.staging import BUSINESS, LEAD, d, of_entity, ts, unique_rows
 
 # Product names behind the four product flags of the business profile.
 TRADE_EDGE = "TRADE EDGE"
@@ -192,10 +192,10 @@ def dim_user(basic_contacts: DataFrame) -> DataFrame:
     )
 
 
-def dim_contact_merged(events: DataFrame, contacts: DataFrame) -> DataFrame:
+def dim_contact_merged(unique_events: DataFrame, contacts: DataFrame) -> DataFrame:
     """One row per contact: the primary contact embedded in the newest business event
     wins over the standalone contact record, whatever their ages."""
-    embedded_rows = deduplicated(events, [
+    embedded_rows = unique_rows(unique_events, [
         d("proBusinessId").alias("pro_business_id"),
         d("primaryContact.proContactId").alias("pro_contact_id"),
         d("primaryContact.contactType").alias("contact_type"),
@@ -213,11 +213,11 @@ def dim_contact_merged(events: DataFrame, contacts: DataFrame) -> DataFrame:
     return union_preferring(embedded, standalone, "pro_contact_id")
 
 
-def dim_location_embedded(events: DataFrame) -> DataFrame:
+def dim_location_embedded(unique_events: DataFrame) -> DataFrame:
     """Latest billing and shipping locations embedded in business events, with the
     business id of their event. One location id can appear under both roles."""
     def role_rows(role: str, path: str) -> DataFrame:
-        return deduplicated(events, [
+        return unique_rows(unique_events, [
             F.lit(role).alias("location_role"),
             d(f"{path}.proLocationId").alias("pro_location_id"),
             d("proBusinessId").alias("pro_business_id"),

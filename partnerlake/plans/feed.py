@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from partnerlake.functions.time import as_timestamp
 from partnerlake.session import ensure_work_dir, new_work_path
 from partnerlake.operators import quality
+from partnerlake.operators.ranking import dedup_events
 from partnerlake.sources import parse, side_feeds
 from partnerlake.plans import (
     analytics, checks, dimensions, facts, history, incremental, kpis, marts, profiling, reconcile, staging,
@@ -32,8 +33,9 @@ REPORT_AS_OF = datetime(2026, 7, 1)
 
 PARSE_PARTITIONS = "partnerlake.parse.partitions"
 
-_LANDED: dict[tuple[str, str], tuple[str, frozenset[str]]] = {}  # path of the parse, raw files in it
-_FEEDS: dict[tuple, tuple[frozenset[str], "Feed"]] = {}
+_LANDED: dict[tuple[str, str], tuple[str, tuple, frozenset]] = {}  # parse, state of the source, its files
+_UNIQUE: dict[tuple[str, str], tuple[str, tuple]] = {}  # deduplicated events, state of the source
+_FEEDS: dict[tuple, tuple[tuple, "Feed"]] = {}
 _LOCK = threading.RLock()
 
 
@@ -45,22 +47,52 @@ def _parse(spark: SparkSession, raw: DataFrame) -> DataFrame:
     return parse.without_event_text(parse.land(raw.repartition(int(n)) if n else raw))
 
 
+def source_state(spark: SparkSession, source: str) -> tuple:
+    """What changes when files of a table come, go or are replaced: the number and size of its
+    files and the time of its folder's last change. One call, however many files there are."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    summary = files.getContentSummary(path)
+    return summary.getFileCount(), summary.getLength(), files.getFileStatus(path).getModificationTime()
+
+
+def _source_files(spark: SparkSession, source: str) -> frozenset:
+    """(path, size, time of change) of every file, read from the listing alone."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
+    return frozenset(tuple(r) for r in listed.select("path", "length", "modificationTime").collect())
+
+
 def landed_table(spark: SparkSession, source: str) -> DataFrame:
     """The stored parse of a raw log, brought up to date: raw files that arrived since the last
-    call are parsed and appended, all others are left alone. Raw logs are append-only; if files
-    went away, the log was rewritten and is parsed anew. Lazy if there is no work folder."""
+    call are parsed and appended, all others are left alone. If files went away or were replaced,
+    the log is parsed anew. Lazy if there is no work folder."""
     raw = spark.read.parquet(source)
     if new_work_path(spark, "landed") is None:
         return parse.land(raw)
-    files, key = frozenset(raw.inputFiles()), (spark.sparkContext.applicationId, source)
+    key, state = (spark.sparkContext.applicationId, source), source_state(spark, source)
     with _LOCK:
-        path, known = _LANDED.get(key, ("", None))
-        if known is None or known - files:
-            path, known = new_work_path(spark, "landed"), frozenset()
-            _parse(spark, raw).write.parquet(path)
-        elif new := files - known:
-            _parse(spark, spark.read.schema(raw.schema).parquet(*new)).write.mode("append").parquet(path)
-        _LANDED[key] = path, files
+        path, last, known = _LANDED.get(key, ("", None, frozenset()))
+        if last != state:
+            files = _source_files(spark, source)
+            if last is None or known - files:
+                path = new_work_path(spark, "landed")
+                _parse(spark, raw).write.parquet(path)
+            elif new := [f[0] for f in files - known]:
+                _parse(spark, spark.read.schema(raw.schema).parquet(*new)).write.mode("append").parquet(path)
+            _LANDED[key] = path, state, files
+        return spark.read.parquet(path)
+
+
+def unique_table(spark: SparkSession, source: str, events: DataFrame) -> DataFrame:
+    """One row per event id, ranked once and stored until the source changes, so that reports on
+    event histories need no ranking of the whole feed."""
+    key, state = (spark.sparkContext.applicationId, source), source_state(spark, source)
+    with _LOCK:
+        path, last = _UNIQUE.get(key, ("", None))
+        if last != state:
+            path = new_work_path(spark, "unique-events")
+            dedup_events(events.drop("record_metadata", "record_content")).write.parquet(path)
+            _UNIQUE[key] = path, state
         return spark.read.parquet(path)
 
 
@@ -84,12 +116,12 @@ class Feed:
         ``store_landed`` or by the ingestion stream; without it the raw log under ``root``
         is parsed once for the session."""
         key = (spark.sparkContext.applicationId, root.rstrip("/"), str(as_of), landed_path)
-        files = frozenset(spark.read.parquet(landed_path or f"{key[1]}/cdc_log.parquet").inputFiles())
+        state = source_state(spark, landed_path or f"{key[1]}/cdc_log.parquet")
         with _LOCK:
             known, feed = _FEEDS.get(key, (None, None))
-            if known != files:  # the log has grown since
+            if known != state:  # the log has changed since
                 feed = cls(spark, root, as_of, landed_path=landed_path)
-                _FEEDS[key] = files, feed
+                _FEEDS[key] = state, feed
         return feed
 
     def __init__(self, spark: SparkSession, root: str, as_of: datetime | str = REPORT_AS_OF,
@@ -128,6 +160,12 @@ class Feed:
     def events(self) -> DataFrame:
         return self._m("events", lambda: parse.events_of(self.landed()))
 
+    def unique_events(self) -> DataFrame:
+        """One row per event id: its delivery with the highest offset."""
+        lazy = self._raw is not None or not self.materialize or new_work_path(self.spark, "unique-events") is None
+        return self._m("unique_events", lambda: dedup_events(self.events()) if lazy else unique_table(
+            self.spark, self.landed_path or f"{self.root}/cdc_log.parquet", self.events()))
+
     def quarantine(self) -> DataFrame:
         return parse.quarantine_of(self.landed())
 
@@ -176,10 +214,10 @@ class Feed:
         return self._m("stg_reconciliation", lambda: staging.stg_reconciliation(self.events()))
 
     def stg_business_events(self) -> DataFrame:
-        return self._m("stg_business_events", lambda: staging.stg_business_events(self.events()))
+        return self._m("stg_business_events", lambda: staging.stg_business_events(self.unique_events()))
 
     def stg_contact_events(self) -> DataFrame:
-        return self._m("stg_contact_events", lambda: staging.stg_contact_events(self.events()))
+        return self._m("stg_contact_events", lambda: staging.stg_contact_events(self.unique_events()))
 
     def int_dealer_activity(self) -> DataFrame:
         return staging.int_dealer_activity(self.stg_businesses_basic())
@@ -212,10 +250,10 @@ class Feed:
 
     def dim_contact_merged(self) -> DataFrame:
         return self._m("dim_contact_merged", lambda: dimensions.dim_contact_merged(
-            self.events(), self.stg_contacts()))
+            self.unique_events(), self.stg_contacts()))
 
     def dim_location_embedded(self) -> DataFrame:
-        return dimensions.dim_location_embedded(self.events())
+        return dimensions.dim_location_embedded(self.unique_events())
 
     def dim_rewards_program(self) -> DataFrame:
         return self._m("dim_rewards_program", lambda: dimensions.dim_rewards_program(self.events()))
@@ -441,10 +479,10 @@ class Feed:
         return analytics.distributor_network(self.stg_distributors(), self.business_profile())
 
     def child_status_changes(self) -> DataFrame:
-        return analytics.child_status_changes(self.events())
+        return analytics.child_status_changes(self.unique_events())
 
     def optin_time_to_active(self) -> DataFrame:
-        return analytics.optin_time_to_active(self.events())
+        return analytics.optin_time_to_active(self.unique_events())
 
     def product_penetration(self) -> DataFrame:
         return analytics.product_penetration(self.business_profile(), self.stg_program_optins())
@@ -472,7 +510,7 @@ class Feed:
                                         self.dim_rewards_program(), self.login_events())
 
     def attribute_history(self) -> DataFrame:
-        return analytics.attribute_history(self.events())
+        return analytics.attribute_history(self.unique_events())
 
     def key_account_hierarchy(self) -> DataFrame:
         return analytics.key_account_hierarchy(self.stg_businesses())
@@ -551,7 +589,7 @@ class Feed:
         return dimensions.dim_contact_thin(self.stg_contacts(), self.bridge_contact_business())
 
     def revenue_by_program_status(self) -> DataFrame:
-        return trends.revenue_by_program_status(self.revenue_lines(), self.stg_businesses(), self.events())
+        return trends.revenue_by_program_status(self.revenue_lines(), self.stg_businesses(), self.unique_events())
 
     def revenue_vs_baseline_month(self, baseline_month: date = date(2025, 8, 1)) -> DataFrame:
         return trends.revenue_vs_baseline_month(self.revenue_lines(), self.dim_rewards_program(),
@@ -572,6 +610,7 @@ class Feed:
         logins that had happened by then."""
         then = Feed(self.spark, self.root, as_of)
         then._memo["landed"] = self.landed().filter(F.col("loaded_at") < then.as_of)
+        then._memo["unique_events"] = dedup_events(then.events())
         then._memo["login_events"] = self.login_events().filter(F.col("login_time") < then.as_of)
         return then
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from partnerlake.functions.columns import array_count, classify, never_null, text_boolean
 from partnerlake.functions.time import boundary_diff, text_to_timestamp
 from partnerlake.operators.arrays import flatten_array
-from partnerlake.operators.ranking import state_order, dedup_events, latest_by_key
+from partnerlake.operators.ranking import state_order, latest_by_key
 
 BUSINESS = "pro-business-master"
 LEAD = "pro-business-lead"
@@ -51,15 +51,11 @@ def of_entity(events: DataFrame, entity: str) -> DataFrame:
     return events.filter(F.col("detail_type").contains(entity))
 
 
-def deduplicated(events: DataFrame, columns: list) -> DataFrame:
-    """One row per event id over the whole feed, with the envelope and ``columns``.
-
-    The projection comes before the ranking so that only the needed payload fields are
-    read and shuffled; callers filter an entity afterwards.
-    """
+def unique_rows(unique_events: DataFrame, columns: list) -> DataFrame:
+    """The envelope and ``columns`` of events of which each id has one row."""
     envelope = ["event_id", "detail_type", "event_ts", "event_date", "kafka_offset",
                 "kafka_partition", "loaded_at"]
-    return dedup_events(events.select(*envelope, *columns))
+    return unique_events.select(*envelope, *columns)
 
 
 # --- businesses -------------------------------------------------------------------------
@@ -310,9 +306,9 @@ def stg_contacts_basic(content_rows: DataFrame) -> DataFrame:
     return latest_by_key(rows, ["pro_contact_id"], landing_order()).drop("kafka_offset", "kafka_partition")
 
 
-def stg_contact_events(events: DataFrame) -> DataFrame:
+def stg_contact_events(unique_events: DataFrame) -> DataFrame:
     """Every deduplicated contact event that carries a contact id."""
-    rows = deduplicated(events, [
+    rows = unique_rows(unique_events, [
         "action",
         d("proContactId").alias("pro_contact_id"),
         d("proBusinessId").alias("pro_business_id"),
@@ -430,9 +426,9 @@ def funnel_stage(action: Column, entity: Column, status: Column, extended: bool)
     return classify(rules)
 
 
-def stg_business_events(events: DataFrame) -> DataFrame:
+def stg_business_events(unique_events: DataFrame) -> DataFrame:
     """Deduplicated business and lead events with flags and a funnel stage."""
-    rows = deduplicated(events, [
+    rows = unique_rows(unique_events, [
         "entity", "action",
         d("proBusinessId").alias("pro_business_id"),
         d("status").alias("business_status"),

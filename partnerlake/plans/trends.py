@@ -17,7 +17,7 @@ from partnerlake.plans.staging import d
 MONEY = "decimal(28,2)"
 
 
-def revenue_by_program_status(revenue: DataFrame, businesses: DataFrame, events: DataFrame) -> DataFrame:
+def revenue_by_program_status(revenue: DataFrame, businesses: DataFrame, unique_events: DataFrame) -> DataFrame:
     """Revenue per month and the rewards program status that the billed dealer had on the invoice
     date; NULL for accounts without a dealer or a status.
 
@@ -27,7 +27,7 @@ def revenue_by_program_status(revenue: DataFrame, businesses: DataFrame, events:
              .agg(F.sum("revenue_amount").alias("amount"), F.count(F.lit(1)).alias("lines")))
     owners = (businesses.filter(F.col("erp_account_number").isNotNull()).groupBy("erp_account_number")
               .agg(F.min("pro_business_id").alias("pro_business_id")))
-    states = latest_by_key(business_history_rows(events, [d("rewardsAccount.programStatus").alias("program_status")]),
+    states = latest_by_key(business_history_rows(unique_events, [d("rewardsAccount.programStatus").alias("program_status")]),
                            ["pro_business_id", "event_date"], state_order())
     following = Window.partitionBy("pro_business_id").orderBy("event_date")
     states = states.select(F.col("pro_business_id").alias("_of"), "program_status", F.col("event_date").alias("_from"),

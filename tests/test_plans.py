@@ -31,3 +31,13 @@ def test_scan_reads_only_needed_payload_fields(spark, data_dir):
     df = jobs.metric_funnel_daily(spark, os.path.join(data_dir, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "record_content" not in plan.split("ReadSchema")[-1]
+
+
+@pytest.mark.parametrize("name", [
+    "stg_business_events", "stg_contact_events", "dim_contact_merged", "dim_location_embedded", "attribute_history",
+    "child_status_changes", "optin_time_to_active", "revenue_by_program_status",
+])
+def test_event_histories_do_not_rank_the_feed(spark, data_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
+    windows = [line for line in plan.splitlines() if "row_number()" in line]
+    assert not any("windowspecdefinition(event_id#" in line for line in windows)

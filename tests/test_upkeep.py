@@ -130,3 +130,17 @@ def test_sources_that_disagree(spark):
                                 "business_id string, account_name string, account_number string, business_type string, key_account string")
     found = {tuple(r[:2]): (r.platform_value, r.crm_values, r.erp_values) for r in reconcile.source_discrepancies(businesses, crm, erp).collect()}
     assert found == {("b1", "business_type"): ("BUILDER", ["Retail"], []), ("b2", "erp_account_number"): ("2", [], ["2", "3"])}
+
+
+def test_a_replaced_log_file_is_parsed_again(spark, tmp_path):
+    root, parts = str(tmp_path), []
+    for i in (1, 2):
+        rows = [event(k, f"e{k}", B, "created", T.format(1), {"proBusinessId": f"b{k}"}) for k in range(i)]
+        raw_frame(spark, rows).coalesce(1).write.parquet(f"{root}/{i}")
+        parts += (tmp_path / str(i)).glob("*.parquet")
+    log = tmp_path / "cdc_log.parquet"
+    log.mkdir()
+    (log / "part.parquet").write_bytes(parts[0].read_bytes())
+    assert jobs.stg_businesses(spark, root).count() == jobs.dedup_events(spark, root).count() == 1
+    (log / "part.parquet").write_bytes(parts[1].read_bytes())
+    assert jobs.stg_businesses(spark, root).count() == jobs.dedup_events(spark, root).count() == 2
