@@ -14,7 +14,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partnerlake.plans.consent import write_cleaned_log
 from partnerlake.plans.feed import REPORT_AS_OF, Feed
+from partnerlake.plans.reconcile import announce_accounts
 from partnerlake.session import ensure_work_dir, new_work_path
 from partnerlake.sources.schemas import EVENT_COLUMNS
 
@@ -675,3 +677,51 @@ def kpi_scorecard_history(spark: SparkSession, root: str, months: Sequence[datet
     return spark.read.parquet(path).select(
         F.to_timestamp_ntz(F.col("as_of").cast("string"), F.lit("yyyy-MM-dd HH.mm.ss")).alias("as_of"),
         "kpi_name", "actual", "target_value", "variance", "rag_status")
+
+
+# --- contacts, accounts and places -------------------------------------------------------------
+
+def top_dealer_cities(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The cities with the most dealers in each state."""
+    return _feed(spark, root).top_dealer_cities(k)
+
+
+def login_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many users still log in months after their first login."""
+    return _feed(spark, root).login_retention()
+
+
+def missing_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """Broker records that never reached the raw log."""
+    return _feed(spark, root).missing_offsets()
+
+
+def payload_schema_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every field that events carry, with its types and when it appeared."""
+    return _feed(spark, root).payload_schema_catalog()
+
+
+def dealer_mailing_list(spark: SparkSession, root: str) -> DataFrame:
+    """Dealers that agreed to marketing mail, once per email address."""
+    return _feed(spark, root).dealer_mailing_list()
+
+
+def erase_deleted_contacts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The raw log without the personal data of deleted contacts, stored below `folder` or, if none is
+    given, in the work folder."""
+    ensure_work_dir(spark)
+    return write_cleaned_log(_feed(spark, root).erase_deleted_contacts(), folder or new_work_path(spark, "cleaned-log"))
+
+
+def account_onboarding_status(spark: SparkSession, root: str, as_of=REPORT_AS_OF, folder: str | None = None) -> DataFrame:
+    """Every approved dealer's way to its ERP account and active rewards. New accounts are announced
+    by events below `folder` or, if none is given, in the work folder."""
+    ensure_work_dir(spark)
+    status = _feed(spark, root, as_of).account_onboarding_status()
+    announce_accounts(status, folder or new_work_path(spark, "account-events"))
+    return status
+
+
+def link_account_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Business ids, CRM leads and ERP accounts that belong together."""
+    return _feed(spark, root).link_account_ids()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -40,3 +40,20 @@ def combine_summaries(*one_row_frames: DataFrame) -> DataFrame:
 def union_preferring(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
     """All rows of ``a`` plus the rows of ``b`` whose key does not occur in ``a``."""
     return a.unionByName(b.join(a.select(key), on=key, how="left_anti"))
+
+
+def first_at_or_after(starts: DataFrame, events: DataFrame, key: str, start: str, time: str) -> DataFrame:
+    """Rows of ``starts`` with the first event of the same key at or after ``start``, in up to two rows
+    each: one from the day of the start, one from the next day with events. Take the earlier.
+
+    Only events of the very same day are paired with a start. For later days one row per key and day
+    is enough, which names the first event of the next day, so a busy key adds few rows."""
+    same_day = starts.join(events.withColumn("_day", F.to_date(time)).withColumnRenamed(key, "_key"),
+                           (F.col(key) == F.col("_key")) & (F.to_date(start) == F.col("_day")) & (F.col(time) >= F.col(start)))
+    daily = events.groupBy(F.col(key).alias("_key"), F.to_date(time).alias("_day")).agg(F.min(time).alias(time))
+    before = Window.partitionBy("_key").orderBy("_day")
+    daily = daily.withColumn("_since", F.lag("_day").over(before))  # a start from then on, but before _day, leads here
+    day = F.to_date(start)
+    later = starts.join(daily, (F.col(key) == F.col("_key")) & (day < F.col("_day"))
+                        & (F.col("_since").isNull() | (day >= F.col("_since"))))
+    return same_day.select(*starts.columns, time).union(later.select(*starts.columns, time))

@@ -3,14 +3,14 @@ geography, feed health and entity histories."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partnerlake.functions.columns import classify, never_null, strip
 from partnerlake.functions.rates import exact_ratio, rag_status, target_variance
 from partnerlake.functions.time import boundary_diff, shift_days, text_to_timestamp
 from partnerlake.operators.aggregates import distinct_by_condition
-from partnerlake.operators.joins import combine_summaries
+from partnerlake.operators.joins import combine_summaries, first_at_or_after
 from partnerlake.operators.ranking import latest_by_key
 from partnerlake.operators.sequences import shift_within_buckets
 from partnerlake.plans.marts import (
@@ -361,17 +361,31 @@ def campaign_attribution(dealer_events: DataFrame, funnel: DataFrame, profile: D
                       exact_ratio(F.col("enrolled"), F.col("registrations"), 100, 1).alias("enrolment_pct"))
 
 
-def geographic_coverage(businesses: DataFrame, state_codes: DataFrame) -> DataFrame:
-    """Dealers per US state after mapping codes and names (any case, padded) to codes.
+def with_state_code(businesses: DataFrame, state_codes: DataFrame) -> DataFrame:
+    """Businesses with the code of the state that their billing address names by code or name.
 
     The lookup is the fixed list of state codes and names, two rows per state, so it is
     broadcast; its size does not grow with the feed."""
-    lookup = (state_codes.select(F.upper(F.trim("state_code")).alias("key"), "state_code")
-              .unionByName(state_codes.select(F.upper(F.trim("state_name")).alias("key"), "state_code"))
-              .dropDuplicates(["key"]))
-    b = businesses.select("pro_business_id", "billing_state", "login_status",
-                          F.upper(strip(F.col("billing_state"))).alias("key"))
-    mapped = b.join(F.broadcast(lookup), "key", "left")
+    lookup = (state_codes.select(F.upper(F.trim("state_code")).alias("_key"), "state_code")
+              .unionByName(state_codes.select(F.upper(F.trim("state_name")).alias("_key"), "state_code"))
+              .dropDuplicates(["_key"]))
+    keyed = businesses.withColumn("_key", F.upper(strip(F.col("billing_state"))))
+    return keyed.join(F.broadcast(lookup), "_key", "left").drop("_key")
+
+
+def top_dealer_cities(businesses: DataFrame, state_codes: DataFrame, k: int = 10) -> DataFrame:
+    """The k cities with the most dealers in each state; of equal ones the first by name. Dealers
+    whose state is unknown are ranked together."""
+    cities = with_state_code(businesses.select("billing_state", F.upper(strip(F.col("billing_city"))).alias("city")), state_codes)
+    counted = cities.filter(F.col("city") != "").groupBy("state_code", "city").agg(F.count(F.lit(1)).alias("dealers"))
+    best = Window.partitionBy("state_code").orderBy(F.desc("dealers"), "city")
+    return (counted.withColumn("city_rank", F.row_number().over(best)).filter(F.col("city_rank") <= k)
+            .select("state_code", "city", "city_rank", "dealers"))
+
+
+def geographic_coverage(businesses: DataFrame, state_codes: DataFrame) -> DataFrame:
+    """Dealers per US state after mapping codes and names (any case, padded) to codes."""
+    mapped = with_state_code(businesses.select("pro_business_id", "billing_state", "login_status"), state_codes)
     per_state = mapped.groupBy("state_code").agg(
         F.count(F.lit(1)).alias("dealers"),
         F.count_if(F.col("login_status") == "ACTIVE").alias("active_login_dealers"),
@@ -427,35 +441,48 @@ def feed_health(events: DataFrame) -> DataFrame:
         exact_ratio(F.col("_c_with"), F.col("_c"), 100, 2).alias("contact_business_id_pct"))
 
 
+def _email(text: str) -> Column:
+    """An address as it is compared; NULL if blank."""
+    return F.nullif(F.lower(strip(F.col(text))), F.lit(""))
+
+
 def lead_lifecycle(leads: DataFrame, businesses: DataFrame, crm: DataFrame, rewards: DataFrame,
                    logins: DataFrame) -> DataFrame:
-    """One row per lead: submission, decision, rewards activation and first login times,
-    with the business found by lead event, CRM id on the business, or the CRM export."""
-    keyed = leads.filter(F.col("crm_lead_id").isNotNull())
-    order = F.struct(F.col("event_ts"), F.col("kafka_offset"), F.col("event_id"))
-    per_lead = keyed.groupBy("crm_lead_id").agg(
-        F.max_by(F.col("pro_business_id"), F.when(F.col("pro_business_id").isNotNull(), order)).alias("_from_event"),
-        F.min("submission_time").alias("submitted_at"),
-        F.min("event_ts").alias("decided_at"),
+    """One row per lead: submission, decision, rewards activation and first login times.
+
+    A lead without a CRM id is known by its email. Its business is the one on its latest event,
+    else the business with its CRM id, else the one that the CRM names, else the one with its email."""
+    events = leads.select("*", _email("primary_email").alias("email")).withColumn(
+        "lead_email", F.when(F.col("crm_lead_id").isNull(), F.col("email")))
+    events = events.withColumn("_lead", F.coalesce(F.concat(F.lit("id "), "crm_lead_id"), F.concat(F.lit("email "), "lead_email")))
+    events = events.filter(F.col("_lead").isNotNull())
+    latest = latest_by_key(events.filter(F.col("pro_business_id").isNotNull()), ["_lead"],
+                           [F.col("event_ts").desc_nulls_last(), F.col("pro_business_id")]).select(
+        "_lead", F.col("pro_business_id").alias("_from_event"))
+    per_lead = events.groupBy("_lead").agg(
+        F.first("crm_lead_id").alias("crm_lead_id"), F.first("lead_email").alias("lead_email"),
+        F.min("submission_time").alias("submitted_at"), F.min("event_ts").alias("decided_at"),
         F.max(F.col("is_approved").cast("int")).alias("_approved"))
     by_crm = (businesses.filter(F.col("crm_lead_id").isNotNull()).groupBy("crm_lead_id")
               .agg(F.min("pro_business_id").alias("_from_business")))
     from_crm = (crm.filter(F.col("is_latest") & F.col("business_id").isNotNull())
                 .groupBy(F.col("lead_id").alias("crm_lead_id")).agg(F.min("business_id").alias("_from_crm")))
-    resolved = (per_lead.join(by_crm, "crm_lead_id", "left").join(from_crm, "crm_lead_id", "left")
-                .withColumn("pro_business_id", F.coalesce("_from_event", "_from_business", "_from_crm")))
+    by_email = businesses.select(_email("primary_business_email").alias("email"), "pro_business_id").groupBy("email").agg(
+        F.min("pro_business_id").alias("_id"))
+    from_email = (events.select("_lead", "email").distinct().join(by_email, "email")
+                  .groupBy("_lead").agg(F.min("_id").alias("_from_email")))
+    resolved = (per_lead.join(latest, "_lead", "left").join(by_crm, "crm_lead_id", "left").join(from_crm, "crm_lead_id", "left")
+                .join(from_email, "_lead", "left")
+                .withColumn("pro_business_id", F.coalesce("_from_event", "_from_business", "_from_crm", "_from_email")))
     with_biz = (resolved
                 .join(rewards.select("pro_business_id", F.col("program_signup_date").alias("activated_at")),
                       "pro_business_id", "left")
-                .join(businesses.select("pro_business_id", "primary_contact_id"), "pro_business_id", "left"))
-    candidate = with_biz.select("crm_lead_id", "primary_contact_id", "submitted_at").join(
-        logins.select(F.col("user_id").alias("primary_contact_id"), "login_time"), "primary_contact_id").filter(
-        F.col("login_time") >= F.col("submitted_at")).groupBy("crm_lead_id").agg(
-        F.min("login_time").alias("first_login_at"))
-    out = with_biz.join(candidate, "crm_lead_id", "left")
-    return out.select("crm_lead_id", "pro_business_id", "submitted_at", "decided_at",
-                      F.when(F.col("_approved") == 1, "APPROVED").otherwise("REJECTED").alias("decision"),
-                      "activated_at", "first_login_at")
+                .join(businesses.select("pro_business_id", F.col("primary_contact_id").alias("user_id")), "pro_business_id", "left"))
+    first_login = first_at_or_after(with_biz.select("_lead", "user_id", "submitted_at"), logins.select("user_id", "login_time"),
+                                    "user_id", "submitted_at", "login_time").groupBy("_lead").agg(F.min("login_time").alias("first_login_at"))
+    return with_biz.join(first_login, "_lead", "left").select(
+        "crm_lead_id", "lead_email", "pro_business_id", "submitted_at", "decided_at",
+        F.when(F.col("_approved") == 1, "APPROVED").otherwise("REJECTED").alias("decision"), "activated_at", "first_login_at")
 
 
 def attribute_history(unique_events: DataFrame, attributes: dict[str, str] | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from partnerlake.operators import quality
 from partnerlake.operators.ranking import dedup_events
 from partnerlake.sources import parse, side_feeds
 from partnerlake.plans import (
-    analytics, checks, dimensions, facts, history, incremental, kpis, marts, profiling, reconcile, staging,
+    analytics, checks, consent, dimensions, facts, history, incremental, kpis, marts, profiling, reconcile, staging,
     trends,
 )
 
@@ -605,6 +605,30 @@ class Feed:
     def source_discrepancies(self) -> DataFrame:
         return reconcile.source_discrepancies(self.stg_businesses(), self.crm_leads(), self.erp_accounts())
 
+    def top_dealer_cities(self, k: int = 10) -> DataFrame:
+        return analytics.top_dealer_cities(self.business_state(), self.table("state_codes"), k)
+
+    def login_retention(self) -> DataFrame:
+        return trends.login_retention(self.login_events(), self.dim_contact_merged())
+
+    def missing_offsets(self) -> DataFrame:
+        return profiling.missing_offsets(self.landed())
+
+    def payload_schema_catalog(self) -> DataFrame:
+        return profiling.payload_schema_catalog(self.raw())
+
+    def dealer_mailing_list(self) -> DataFrame:
+        return consent.dealer_mailing_list(self.business_state())
+
+    def erase_deleted_contacts(self) -> DataFrame:
+        return consent.erase_deleted_contacts(self.raw(), self.events())
+
+    def account_onboarding_status(self) -> DataFrame:
+        return reconcile.account_onboarding_status(self.events(), self.stg_businesses(), self.table("account_responses"), self.as_of)
+
+    def link_account_ids(self) -> DataFrame:
+        return reconcile.link_account_ids(self.events(), self.crm_leads(), self.erp_accounts(), self.table("account_responses"))
+
     def as_known_at(self, as_of: datetime) -> "Feed":
         """The model graph as it stood at an earlier time: only rows that had been loaded and
         logins that had happened by then."""

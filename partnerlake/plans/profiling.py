@@ -3,13 +3,20 @@ deliveries and "ever had this value" rather than current state."""
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partnerlake.functions.columns import never_null
 from partnerlake.functions.time import is_recent, text_to_timestamp
 from partnerlake.operators.joins import combine_summaries
+from partnerlake.operators.sequences import shift_within_buckets
 from partnerlake.plans.staging import BUSINESS, d, of_entity
+from partnerlake.sources import parse
 
 
 def _distinct_count(df: DataFrame, col: Column, alias: str) -> DataFrame:
@@ -175,3 +182,67 @@ def profile_payload_fields(events: DataFrame, profiles=FIELD_PROFILES) -> DataFr
     entries = F.filter(F.array(*(entry(*p) for p in profiles)), lambda e: e.isNotNull())
     return (events.select(F.explode(entries).alias("e")).groupBy("e.profile", "e.field_values")
             .agg(F.count(F.lit(1)).alias("deliveries")))
+
+
+OFFSET_BLOCK = 1_000_000  # offsets whose order one task looks at
+
+
+def missing_offsets(landed: DataFrame) -> DataFrame:
+    """Runs of broker offsets that no landed row carries, between the lowest and highest of each
+    partition, with the load times beside them. Rows without an offset may explain a gap."""
+    partition = ["kafka_topic", "kafka_partition"]
+    rows = landed.filter(F.col("metadata_ok") & F.col("kafka_topic").isNotNull() & F.col("kafka_partition").isNotNull())
+    unknown = rows.groupBy(*partition).agg(F.count_if(F.col("kafka_offset").isNull()).alias("rows_without_offset"))
+    offsets = (rows.filter(F.col("kafka_offset").isNotNull()).groupBy(*partition, "kafka_offset").agg(F.min("loaded_at").alias("loaded_before"))
+               .select("*", F.struct("kafka_offset", "loaded_before").alias("_own"),
+                       F.floor(F.col("kafka_offset") / OFFSET_BLOCK).alias("_block")))
+    following = shift_within_buckets(offsets, partition, ["kafka_offset"], "_own", "_block", "_next", direction=1)
+    first, last = F.col("kafka_offset") + 1, F.col("_next.kafka_offset") - 1
+    gaps = following.filter(first <= last).select(
+        *partition, first.alias("first_missing"), last.alias("last_missing"), (last - first + 1).alias("missing"),
+        "loaded_before", F.col("_next.loaded_before").alias("loaded_after"))
+    return gaps.join(unknown, partition)
+
+
+CATALOG = "detail_type string, field_path string, json_type string, deliveries long, value_count long, first_loaded_at timestamp_ntz, last_loaded_at timestamp_ntz"
+
+
+def json_fields(text: str) -> Counter:
+    """How often each (path, type) occurs in a JSON object. Array elements add [] to the array's path.
+    Text that strict JSON doesn't allow, such as names in single quotes, has no fields."""
+    try:
+        found, todo = Counter(), list(json.loads(text, strict=False).items())
+    except (ValueError, RecursionError):
+        return Counter()
+    while todo:
+        path, value = todo.pop()
+        if isinstance(value, dict):
+            found[path, "object"] += 1
+            todo += [(f"{path}.{name}", v) for name, v in value.items()]
+        elif isinstance(value, list):
+            found[path, "array"] += 1
+            todo += [(f"{path}[]", v) for v in value]
+        else:
+            found[path, {str: "string", bool: "boolean", type(None): "null"}.get(type(value), "number")] += 1
+    return found
+
+
+def payload_schema_catalog(raw: DataFrame) -> DataFrame:
+    """Every field of the feed's events with its types, counts and first and last load time.
+
+    Events nest to any depth, which no fixed number of column expressions covers, so each batch
+    of rows is walked in Python and reduced to its distinct fields before anything is shuffled."""
+    landed = parse.land(raw)
+    rows = parse.events_of(landed).select("detail_type", "loaded_at", "record_content")
+
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found: dict[tuple, list] = {}
+            for kind, loaded, text in batch.itertuples(index=False):
+                for (path, json_type), n in json_fields(text).items():
+                    entry = found.setdefault((kind, path, json_type), [0, 0, loaded, loaded])
+                    entry[:] = entry[0] + 1, entry[1] + n, min(entry[2], loaded), max(entry[3], loaded)
+            yield pd.DataFrame([(*k, *v) for k, v in found.items()], columns=[c.split()[0] for c in CATALOG.split(", ")])
+    return rows.mapInPandas(walk, CATALOG).groupBy("detail_type", "field_path", "json_type").agg(
+        F.sum("deliveries").alias("deliveries"), F.sum("value_count").alias("value_count"),
+        F.min("first_loaded_at").alias("first_loaded_at"), F.max("last_loaded_at").alias("last_loaded_at"))

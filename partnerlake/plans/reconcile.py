@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partnerlake.functions.columns import strip
+from partnerlake.functions.time import boundary_diff
+from partnerlake.operators.components import connected_components
 from partnerlake.operators.ranking import state_order, latest_by_key
-from partnerlake.plans.staging import BUSINESS, DEFAULT_DOMAIN, d
+from partnerlake.plans.staging import BUSINESS, DEFAULT_DOMAIN, LEAD, d
 from partnerlake.sources.sinks import read_existing
+from partnerlake.sources.store import TableStore
 
 
 def reconcile_dual_key(businesses: DataFrame, erp: DataFrame) -> DataFrame:
@@ -181,3 +184,67 @@ def run_account_export(spark, events: DataFrame, bookmark_path: str, export_path
         loaded.write.mode("append").parquet(bookmark_path)
         return new_mark
     return mark
+
+
+# --- following accounts through the exchange ------------------------------------------------------
+
+def account_onboarding_status(events: DataFrame, businesses: DataFrame, responses: DataFrame, as_of: Column) -> DataFrame:
+    """Where each approved dealer stands on its way to an ERP account and active rewards. The hours to
+    the account run on while there is none."""
+    approved = (events.filter(F.col("detail_type").endswith(f".{BUSINESS}.approved.v1") & d("proBusinessId").isNotNull())
+                .groupBy(d("proBusinessId").alias("pro_business_id")).agg(F.min("event_ts").alias("approved_at"), F.lit(True).alias("_approved")))
+    answered = apply_account_responses(responses).select("pro_business_id", "state", "attempts", "erp_account_number", "error_code")
+    created = (responses.filter(F.col("outcome") == "SUCCESS").groupBy("pro_business_id")
+               .agg(F.min("received_at").alias("account_created_at")))
+    known = businesses.select("pro_business_id", F.col("erp_account_number").alias("_account"), "rewards_program_status")
+    rows = (approved.join(answered, "pro_business_id", "full").join(created, "pro_business_id", "left")
+            .join(known, "pro_business_id", "left"))
+    stage = (F.when(F.col("_approved").isNull(), "NOT_APPROVED").when(F.col("state").isNull(), "WAITING")
+             .when(F.col("state") != "CREATED", F.col("state"))
+             .when(~F.coalesce(F.col("erp_account_number") == F.col("_account"), F.lit(False)), "NOT_RECORDED")
+             .when(~F.coalesce(F.col("rewards_program_status") == "ACTIVE", F.lit(False)), "NOT_ACTIVATED").otherwise("DONE"))
+    return rows.select("pro_business_id", "approved_at", stage.alias("stage"), F.coalesce("attempts", F.lit(0)).alias("attempts"),
+                       "erp_account_number", "error_code", "account_created_at",
+                       boundary_diff("HOUR", F.col("approved_at"), F.coalesce("account_created_at", as_of)).alias("hours_to_account"))
+
+
+def announce_accounts(status: DataFrame, folder: str) -> DataFrame:
+    """Write one account-created event for each business that got its account since the last run, and
+    return all events so far. Each run adds one part, complete or not at all, so a run that is repeated
+    or was stopped never writes an event twice."""
+    store = TableStore(status.sparkSession, folder)
+    new = status.filter(F.col("account_created_at").isNotNull()).select("pro_business_id", "erp_account_number", "account_created_at")
+    if store.parts("account_created"):
+        new = new.join(store.read("account_created"), "pro_business_id", "left_anti")
+    change = store.change()
+    change.replace("account_created", new, F.lit(f"{store.version + 1:012d}"))
+    if len(change.parts("account_created")) > len(store.parts("account_created")):
+        change.commit()
+    return change.read("account_created")
+
+
+#: Types of linked ids in the order in which they name a group, and the columns that count them.
+ID_TYPES = {"BUSINESS": "businesses", "LEAD": "leads", "ACCOUNT": "accounts"}
+
+
+def link_account_ids(events: DataFrame, crm: DataFrame, erp: DataFrame, responses: DataFrame) -> DataFrame:
+    """Which business ids, CRM leads and ERP accounts belong together, directly or through others.
+
+    Ids on one row are linked. A group is named by its smallest business id, else lead, else account,
+    so ids are compared with the number of their type in front."""
+    def ids(rows: DataFrame, *of: tuple[int, Column]) -> DataFrame:
+        nodes = [F.when(strip(c) != "", F.concat(F.lit(str(kind)), c)) for kind, c in of]
+        return rows.select(F.array_compact(F.array(*nodes)).alias("ids"))
+    masters = events.filter(F.col("detail_type").contains(BUSINESS) | F.col("detail_type").contains(LEAD))
+    rows = (ids(masters, (0, d("proBusinessId")), (1, d("crmLeadId")), (2, d("erpAccountNumber")), (2, d("rewardsAccount.erpAccountNumber")))
+            .union(ids(crm, (0, F.col("business_id")), (1, F.col("lead_id")), (2, F.col("erp_account_number"))))
+            .union(ids(erp, (0, F.col("business_id")), (2, F.col("account_number"))))
+            .union(ids(responses, (0, F.col("pro_business_id")), (2, F.col("erp_account_number"))))).distinct()
+    links = rows.select(F.col("ids")[0].alias("a"), F.explode(F.slice("ids", 2, 3)).alias("b")).filter("size(ids) > 1")
+    nodes = rows.select(F.explode("ids").alias("node")).distinct()
+    grouped = nodes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    kind = F.substring("node", 1, 1)
+    sizes = grouped.groupBy("component").agg(*(F.count_if(kind == str(i)).alias(c) for i, c in enumerate(ID_TYPES.values())))
+    return grouped.join(sizes, "component").select(
+        F.element_at(F.array(*map(F.lit, ID_TYPES)), kind.cast("int") + 1).alias("id_type"), F.expr("substring(node, 2)").alias("id_value"),
+        F.expr("substring(component, 2)").alias("group_id"), *ID_TYPES.values())

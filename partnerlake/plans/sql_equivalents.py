@@ -1506,25 +1506,85 @@ SELECT t.kpi_name, a.actual::DOUBLE AS actual, t.target_value, round(a.actual -
        ELSE 'RED' END AS rag_status
 FROM t LEFT JOIN a ON a.kpi_name = t.kpi_name"""
 
-LEAD_LIFECYCLE_SQL = f"""WITH {BUSINESS_STATE_CTE}, {REWARDS_CTE}, leads AS ({STG_LEADS_SQL}), crm AS ({LOAD_CRM_LEADS_SQL}),
-logins AS (SELECT DISTINCT user_id, login_time, client FROM login_events),
-per AS (SELECT crm_lead_id,
-  arg_max(pro_business_id, (event_ts IS NOT NULL, event_ts, kafka_offset IS NOT NULL, kafka_offset, event_id IS NOT NULL, event_id))
-    FILTER (WHERE pro_business_id IS NOT NULL) AS from_event,
-  min(submission_time) AS submitted_at, min(event_ts) AS decided_at, bool_or(is_approved) AS approved
-  FROM leads WHERE crm_lead_id IS NOT NULL GROUP BY 1),
-fb AS (SELECT crm_lead_id, min(pro_business_id) AS from_business FROM business_state WHERE crm_lead_id IS NOT NULL GROUP BY 1),
-fc AS (SELECT lead_id, min(business_id) AS from_crm FROM crm WHERE is_latest AND business_id IS NOT NULL GROUP BY 1),
-res AS (SELECT per.*, coalesce(from_event, from_business, from_crm) AS pro_business_id FROM per
-  LEFT JOIN fb ON fb.crm_lead_id = per.crm_lead_id LEFT JOIN fc ON fc.lead_id = per.crm_lead_id),
-wb AS (SELECT res.*, r.program_signup_date AS activated_at, b.primary_contact_id FROM res
-  LEFT JOIN rewards r ON r.pro_business_id = res.pro_business_id
-  LEFT JOIN business_state b ON b.pro_business_id = res.pro_business_id),
-fl AS (SELECT wb.crm_lead_id, min(lg.login_time) AS first_login_at FROM wb
-  JOIN logins lg ON lg.user_id = wb.primary_contact_id AND lg.login_time >= wb.submitted_at GROUP BY 1)
-SELECT wb.crm_lead_id, pro_business_id, submitted_at, decided_at,
-  CASE WHEN approved THEN 'APPROVED' ELSE 'REJECTED' END AS decision, activated_at, fl.first_login_at
-FROM wb LEFT JOIN fl ON fl.crm_lead_id = wb.crm_lead_id"""
+_WHITE = "' \t\n\r\x0b\x0c'"
+
+# The newest event of each business with its whole content.
+_BUSINESS_DOCS_CTE = f"""docs AS (
+  SELECT {jd('proBusinessId')} AS pro_business_id, event_ts, kafka_offset, kafka_partition, event_id, c,
+    nullif(lower(trim({jd('primaryBusinessEmail')}, {_WHITE})), '') AS email
+  FROM events WHERE contains(detail_type, 'pro-business-master') AND {jd('proBusinessId')} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY pro_business_id ORDER BY {STATE_ORDER}) = 1)"""
+
+LEAD_LIFECYCLE_SQL = f"""WITH {BUSINESS_STATE_CTE}, {REWARDS_CTE}, {_BUSINESS_DOCS_CTE}, crm AS ({LOAD_CRM_LEADS_SQL}),
+leads AS (SELECT *, nullif(lower(trim(primary_email, {_WHITE})), '') AS email FROM ({STG_LEADS_SQL})),
+keyed AS (SELECT *, CASE WHEN crm_lead_id IS NULL THEN email END AS lead_email FROM leads WHERE coalesce(crm_lead_id, email) IS NOT NULL),
+per AS (SELECT crm_lead_id, lead_email, min(submission_time) AS submitted_at, min(event_ts) AS decided_at,
+  bool_or(is_approved) AS approved FROM keyed GROUP BY ALL),
+found AS (
+  SELECT crm_lead_id, lead_email, 1 AS step, pro_business_id AS id FROM keyed WHERE pro_business_id IS NOT NULL
+    QUALIFY rank() OVER (PARTITION BY crm_lead_id, lead_email ORDER BY event_ts DESC NULLS LAST) = 1
+  UNION ALL SELECT k.crm_lead_id, lead_email, 2, b.pro_business_id FROM keyed k JOIN business_state b ON b.crm_lead_id = k.crm_lead_id
+  UNION ALL SELECT crm_lead_id, lead_email, 3, business_id FROM keyed JOIN crm ON lead_id = crm_lead_id WHERE is_latest AND business_id IS NOT NULL
+  UNION ALL SELECT crm_lead_id, lead_email, 4, d.pro_business_id FROM keyed k JOIN docs d ON d.email = k.email),
+ids AS (SELECT crm_lead_id, lead_email, arg_min(id, (step, id)) AS pro_business_id FROM found GROUP BY ALL)
+SELECT per.crm_lead_id, per.lead_email, ids.pro_business_id, submitted_at, decided_at,
+  CASE WHEN approved THEN 'APPROVED' ELSE 'REJECTED' END AS decision, r.program_signup_date AS activated_at,
+  (SELECT min(login_time) FROM login_events WHERE user_id = b.primary_contact_id AND login_time >= submitted_at) AS first_login_at
+FROM per LEFT JOIN ids ON ids.crm_lead_id IS NOT DISTINCT FROM per.crm_lead_id AND ids.lead_email IS NOT DISTINCT FROM per.lead_email
+LEFT JOIN rewards r ON r.pro_business_id = ids.pro_business_id LEFT JOIN business_state b ON b.pro_business_id = ids.pro_business_id"""
+
+TOP_DEALER_CITIES_SQL = f"""WITH {EVENTS_CTE}, {_BUSINESS_DOCS_CTE},
+places AS (SELECT upper(trim({jd('primaryBillingLocation.address.state')}, {_WHITE})) AS state,
+  upper(trim({jd('primaryBillingLocation.address.city')}, {_WHITE})) AS city FROM docs),
+counted AS (SELECT min(s.state_code) AS state_code, city, count(DISTINCT p.rowid) AS dealers
+  FROM (SELECT row_number() OVER () AS rowid, * FROM places) p
+  LEFT JOIN state_codes s ON state IN (upper(trim(s.state_code)), upper(trim(s.state_name))) WHERE city <> '' GROUP BY s.state_code, city)
+SELECT state_code, city, CAST(row_number() OVER (PARTITION BY state_code ORDER BY dealers DESC, city) AS INTEGER) AS city_rank, dealers
+FROM counted QUALIFY city_rank <= 10"""
+
+LOGIN_RETENTION_SQL = f"""WITH contacts AS ({DIM_CONTACT_MERGED_SQL}),
+months AS (SELECT DISTINCT user_id, CAST(date_trunc('month', login_time) AS DATE) AS month FROM login_events),
+users AS (SELECT user_id, min(month) AS cohort_month FROM months GROUP BY 1),
+typed AS (SELECT u.*, c.contact_type FROM users u LEFT JOIN contacts c ON c.pro_contact_id = u.user_id),
+grid AS (SELECT cohort_month, contact_type, CAST(unnest(range(0, datediff('month', cohort_month, (SELECT max(month) FROM months)) + 1)) AS INTEGER)
+  AS months_later, users FROM (SELECT cohort_month, contact_type, count(*) AS users FROM typed GROUP BY ALL)),
+active AS (SELECT g.*, (SELECT count(*) FROM typed t JOIN months m ON m.user_id = t.user_id WHERE t.cohort_month = g.cohort_month
+  AND t.contact_type IS NOT DISTINCT FROM g.contact_type AND datediff('month', t.cohort_month, m.month) = g.months_later) AS active_users FROM grid g)
+SELECT *, {ratio('active_users', 'users', 100, 1)} AS retention_pct FROM active"""
+
+MISSING_OFFSETS_SQL = f"""WITH rows AS (
+  SELECT {j('topic', 'record_metadata')} AS kafka_topic, TRY_CAST({j('partition', 'record_metadata')} AS BIGINT) AS kafka_partition,
+    TRY_CAST({j('offset', 'record_metadata')} AS BIGINT) AS o, _loaded_at
+  FROM (SELECT * FROM cdc_log WHERE CASE WHEN json_valid(record_metadata) THEN json_type(record_metadata) = 'OBJECT' ELSE false END)),
+offsets AS (SELECT kafka_topic, kafka_partition, o, min(_loaded_at) AS since FROM rows WHERE o IS NOT NULL GROUP BY ALL),
+following AS (SELECT *, lead(o) OVER w AS next_o, lead(since) OVER w AS next_since FROM offsets WINDOW w AS (PARTITION BY kafka_topic, kafka_partition ORDER BY o))
+SELECT kafka_topic, kafka_partition, o + 1 AS first_missing, next_o - 1 AS last_missing, next_o - o - 1 AS missing, since AS loaded_before,
+  next_since AS loaded_after, (SELECT count(*) FROM rows r WHERE r.o IS NULL AND r.kafka_topic = f.kafka_topic AND r.kafka_partition = f.kafka_partition)
+  AS rows_without_offset
+FROM following f WHERE next_o > o + 1 AND kafka_topic IS NOT NULL AND kafka_partition IS NOT NULL"""
+
+DEALER_MAILING_LIST_SQL = f"""WITH {EVENTS_CTE}, {_BUSINESS_DOCS_CTE},
+asked AS (SELECT *, {jbool('isMarComConsent')} AS agreed FROM docs WHERE email IS NOT NULL),
+listed AS (SELECT email, count(*) AS businesses FROM asked GROUP BY 1 HAVING bool_or(agreed) AND coalesce(bool_and(agreed), false))
+SELECT email, businesses, pro_business_id, {jd('businessName')} AS business_name, {jd('status')} AS business_status,
+  {jd('primaryBusinessType')} AS primary_business_type, {jd('businessSegment')} AS business_segment,
+  {jd('primaryContact.firstName')} AS contact_first_name, {jd('primaryContact.lastName')} AS contact_last_name,
+  {jd('primaryShippingLocation.address.streetLine1')} AS shipping_street_1, {jd('primaryShippingLocation.address.streetLine2')} AS shipping_street_2,
+  {jd('primaryShippingLocation.address.city')} AS shipping_city, {jd('primaryShippingLocation.address.state')} AS shipping_state,
+  {jd('primaryShippingLocation.address.zip')} AS shipping_zip, {jd('primaryShippingLocation.address.country')} AS shipping_country
+FROM asked JOIN listed USING (email) WHERE agreed QUALIFY row_number() OVER (PARTITION BY email ORDER BY {STATE_ORDER}) = 1"""
+
+ACCOUNT_ONBOARDING_STATUS_SQL = f"""WITH {BUSINESS_STATE_CTE}, answers AS ({APPLY_ACCOUNT_RESPONSES_SQL}),
+approved AS (SELECT {jd('proBusinessId')} AS id, min(event_ts) AS approved_at, true AS yes FROM events
+  WHERE suffix(detail_type, '.pro-business-master.approved.v1') AND {jd('proBusinessId')} IS NOT NULL GROUP BY 1),
+both_sides AS (SELECT coalesce(id, pro_business_id) AS of, * FROM approved FULL JOIN answers ON id = pro_business_id),
+created AS (SELECT *, (SELECT min(received_at) FROM account_responses r WHERE r.pro_business_id = of AND outcome = 'SUCCESS') AS account_created_at FROM both_sides)
+SELECT of AS pro_business_id, approved_at, CASE WHEN yes IS NULL THEN 'NOT_APPROVED' WHEN state IS NULL THEN 'WAITING' WHEN state <> 'CREATED' THEN state
+    WHEN a.erp_account_number = b.erp_account_number IS NOT TRUE THEN 'NOT_RECORDED'
+    WHEN b.rewards_program_status = 'ACTIVE' IS NOT TRUE THEN 'NOT_ACTIVATED' ELSE 'DONE' END AS stage,
+  coalesce(attempts, 0) AS attempts, a.erp_account_number, error_code, account_created_at,
+  {boundary('hour', 'approved_at', "coalesce(account_created_at, TIMESTAMP '2026-07-01')")} AS hours_to_account
+FROM created a LEFT JOIN business_state b ON b.pro_business_id = a.of"""
 
 
 def _cut(sql: str, cut: str) -> str:

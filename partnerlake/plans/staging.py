@@ -98,6 +98,16 @@ def business_columns() -> list[Column]:
         d("keyAccountTypeRole").alias("key_account_type_role"),
         d("primaryBusinessPhoneNumber").alias("primary_business_phone"),
         d("primaryBillingLocation.proLocationId").alias("billing_location_id"),
+        # read by the mailing list and the reports by city and lead
+        d("primaryBillingLocation.address.city").alias("billing_city"),
+        d("primaryBusinessEmail").alias("primary_business_email"),
+        text_boolean(d("isMarComConsent")).alias("marketing_consent"),
+        d("businessSegment").alias("business_segment"),
+        d("primaryContact.firstName").alias("contact_first_name"),
+        d("primaryContact.lastName").alias("contact_last_name"),
+        d("primaryShippingLocation.address.streetLine1").alias("shipping_street_1"),
+        d("primaryShippingLocation.address.streetLine2").alias("shipping_street_2"),
+        *[d(f"primaryShippingLocation.address.{part}").alias(f"shipping_{part}") for part in ("city", "state", "zip", "country")],
     ]
 
 

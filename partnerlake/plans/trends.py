@@ -83,3 +83,23 @@ def stickiness_by_dealer(logins: DataFrame, contacts: DataFrame, bridge: DataFra
         F.max("last_login").alias("last_login_at"))
     return out.select("pro_business_id", "users", "wau", "mau",
                       exact_ratio(F.col("wau"), F.col("mau"), 1, 4).alias("stickiness"), "last_login_at")
+
+
+def login_retention(logins: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Per month of first login and contact type, how many users logged in again in each later month.
+    Months in which none of them came back are listed too."""
+    months = logins.select("user_id", F.trunc("login_time", "month").alias("month")).distinct()
+    types = contacts.select(F.col("pro_contact_id").alias("user_id"), "contact_type")
+    users = (months.groupBy("user_id").agg(F.min("month").alias("cohort_month"), F.collect_set("month").alias("_months"))
+             .join(types, "user_id", "left"))  # a user has at most as many months as the calendar
+    later = F.months_between(F.col("_month"), F.col("cohort_month")).cast("int")
+    active = (users.select("cohort_month", "contact_type", F.explode("_months").alias("_month"))
+              .groupBy("cohort_month", "contact_type", later.alias("months_later")).agg(F.count(F.lit(1)).alias("_active")))
+    last = months.agg(F.max("month").alias("_month"))  # one row
+    cohorts = (users.groupBy("cohort_month", "contact_type").agg(F.count(F.lit(1)).alias("users"))
+               .crossJoin(F.broadcast(last)).withColumn("months_later", F.explode(F.sequence(F.lit(0), later))).drop("_month"))
+    same = [cohorts[c].eqNullSafe(active[c]) for c in ("cohort_month", "contact_type", "months_later")]
+    return cohorts.join(active, same, "left").select(
+        cohorts["cohort_month"], cohorts["contact_type"], cohorts["months_later"], "users",
+        F.coalesce("_active", F.lit(0)).alias("active_users")).withColumn(
+        "retention_pct", exact_ratio(F.col("active_users"), F.col("users"), 100, 1))

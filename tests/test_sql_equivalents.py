@@ -11,6 +11,11 @@ from partnerlake.plans import sql_equivalents as sql
 
 CASES = {
     "parse_cdc_log": sql.PARSE_CDC_LOG_SQL,
+    "top_dealer_cities": sql.TOP_DEALER_CITIES_SQL,
+    "login_retention": sql.LOGIN_RETENTION_SQL,
+    "missing_offsets": sql.MISSING_OFFSETS_SQL,
+    "dealer_mailing_list": sql.DEALER_MAILING_LIST_SQL,
+    "account_onboarding_status": sql.ACCOUNT_ONBOARDING_STATUS_SQL,
     "dedup_events": sql.DEDUP_EVENTS_SQL,
     "stg_businesses": sql.STG_BUSINESSES_SQL,
     "stg_distributors": sql.STG_DISTRIBUTORS_SQL,
