@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from partnerlake.plans.consent import write_cleaned_log
 from partnerlake.plans.feed import REPORT_AS_OF, Feed
-from partnerlake.plans.reconcile import announce_accounts
+from partnerlake.plans.history import write_daily_snapshot
+from partnerlake.plans.reconcile import announce_accounts, run_account_export, stage_responses
 from partnerlake.session import ensure_work_dir, new_work_path
 from partnerlake.sources.schemas import EVENT_COLUMNS
 
@@ -541,19 +542,32 @@ def resolve_source_of_truth(spark: SparkSession, root: str) -> DataFrame:
     return _feed(spark, root).resolve_source_of_truth()
 
 
-def export_approved_accounts(spark: SparkSession, root: str) -> DataFrame:
-    """Newly approved businesses for the ERP account-creation feed."""
-    return _feed(spark, root).export_approved_accounts()
+def _folder(spark: SparkSession, folder: str | None, purpose: str) -> str:
+    """Where a job keeps its tables: the given folder, or a new one in the work folder."""
+    ensure_work_dir(spark)
+    return folder or new_work_path(spark, purpose)
+
+
+def export_approved_accounts(spark: SparkSession, root: str, mark: datetime = datetime(2026, 6, 1),
+                             folder: str | None = None) -> DataFrame:
+    """Newly approved businesses for the ERP account-creation feed. They are written as CSV files, and
+    the next run over the same folder exports only later approvals; `mark` is for the first."""
+    store = run_account_export(_feed(spark, root).events(), _folder(spark, folder, "account-exports"), mark)
+    return store.read("exports")
 
 
-def apply_account_responses(spark: SparkSession, root: str) -> DataFrame:
-    """ERP responses applied per business."""
-    return _feed(spark, root).apply_account_responses()
+def apply_account_responses(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """ERP responses applied per business. Those to retry and terminal errors are stored for the next
+    export and for people to look at."""
+    applied = _feed(spark, root).apply_account_responses()
+    stage_responses(applied, _folder(spark, folder, "account-responses"))
+    return applied
 
 
-def daily_business_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Per business and day: counts, login age and health as each day's build saw them."""
-    return _feed(spark, root).daily_business_snapshot()
+def daily_business_snapshot(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Per business and day: counts, login age and health as each day's build saw them. The days are
+    stored one by one; others in the same folder stay as they are."""
+    return write_daily_snapshot(_feed(spark, root).daily_business_snapshot(), _folder(spark, folder, "daily-snapshot"))
 
 
 def obt_business_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -709,16 +723,14 @@ def dealer_mailing_list(spark: SparkSession, root: str) -> DataFrame:
 def erase_deleted_contacts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The raw log without the personal data of deleted contacts, stored below `folder` or, if none is
     given, in the work folder."""
-    ensure_work_dir(spark)
-    return write_cleaned_log(_feed(spark, root).erase_deleted_contacts(), folder or new_work_path(spark, "cleaned-log"))
+    return write_cleaned_log(_feed(spark, root).erase_deleted_contacts(), _folder(spark, folder, "cleaned-log"))
 
 
 def account_onboarding_status(spark: SparkSession, root: str, as_of=REPORT_AS_OF, folder: str | None = None) -> DataFrame:
     """Every approved dealer's way to its ERP account and active rewards. New accounts are announced
     by events below `folder` or, if none is given, in the work folder."""
-    ensure_work_dir(spark)
     status = _feed(spark, root, as_of).account_onboarding_status()
-    announce_accounts(status, folder or new_work_path(spark, "account-events"))
+    announce_accounts(status, _folder(spark, folder, "account-events"))
     return status
 
 

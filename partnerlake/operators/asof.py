@@ -43,27 +43,3 @@ def winners_by_load_day(rows: DataFrame, keys: Sequence[str], rank: Column, valu
     w = Window.partitionBy(*keys).orderBy("load_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = per_day.select(*keys, "load_day", F.max("_best").over(w).alias("_run"))
     return running.select(*keys, "load_day", *[F.col(f"_run.v.{v}").alias(v) for v in values])
-
-
-def latest_as_of(rows: DataFrame, keys: Sequence[str], rank: Column, values: Sequence[str],
-                 load_day: Column, first_day: date, last_day: date) -> DataFrame:
-    """For every day D of [first_day, last_day] and every key with a row loaded by D, the
-    winning row among those loaded on or before D (as ``snapshot_date``).
-
-    The output has one row per key and day, so its size is keys times days; the work per
-    key is bounded by its number of distinct load days, not by its number of rows."""
-    r = rows.select(*keys, clamp_day(load_day, first_day).alias("_day"),
-                    F.struct(rank.alias("k"), F.struct(*values).alias("v")).alias("_cand"))
-    per_day = (r.filter(F.col("_day") <= F.lit(last_day)).groupBy(*keys, "_day")
-               .agg(F.max("_cand").alias("_best")))
-    span = per_day.groupBy(*keys).agg(F.min("_day").alias("_from"))
-    grid = span.select(*keys, F.explode(F.sequence(F.greatest(F.col("_from"), F.lit(first_day)),
-                                                   F.lit(last_day))).alias("_day"))
-    best_type = per_day.schema["_best"].dataType
-    both = per_day.select(*keys, "_day", F.lit(0).alias("_g"), "_best").unionByName(
-        grid.select(*keys, "_day", F.lit(1).alias("_g"), F.lit(None).cast(best_type).alias("_best")))
-    # one window: the best candidate loaded on or before each grid day
-    order = Window.partitionBy(*keys).orderBy("_day", "_g").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = both.select(*keys, "_day", "_g", F.max("_best").over(order).alias("_run"))
-    return filled.filter(F.col("_g") == 1).select(
-        *keys, F.col("_day").alias("snapshot_date"), *[F.col(f"_run.v.{v}").alias(v) for v in values])

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from partnerlake.functions.columns import never_null
 from partnerlake.functions.time import boundary_diff
-from partnerlake.operators.asof import latest_as_of, newest_first_key, winners_by_load_day
-from partnerlake.plans.dimensions import business_health, contact_health
+from partnerlake.operators.asof import newest_first_key, winners_by_load_day
+from partnerlake.plans.dimensions import ACTIVE_WINDOW_DAYS, business_health
+from partnerlake.sources.store import TableStore, day_of
 from partnerlake.plans.staging import BUSINESS, business_events, contact_events, d, of_entity, ts
 
 STATE_RANK = ["event_ts", "kafka_offset", "kafka_partition", "event_id"]
@@ -52,98 +53,117 @@ def snapshot_frame(events: DataFrame, first_day: date, last_day: date) -> DataFr
     """Per day of the range and business: the snapshot measures plus the business state
     the day's build saw (login and business status).
 
-    Business state, the three child lists, contact state and business-contact pairs are
-    resolved in one as-of pass over a keyed union of their rows, so the whole range costs
-    one aggregate and one window."""
+    A child or contact adds to the counts of its business from the day on which its state was
+    loaded until the day of its next state. Only these two days get a row, one that adds and one
+    that takes off, and running sums over the days of a business give its counts. So no step has a
+    row for each child and day."""
     none = F.lit(None)
     biz = business_events(events)
+    elements = [d("proBusinessId").alias("_b"), *[F.col(c) for c in STATE_RANK], "loaded_at"]
+
+    def children(kind: str, array: str, key: str, second: Column, status: str) -> DataFrame:
+        rows = biz.select(*elements, F.posexplode(d(array)).alias("_pos", "e"))
+        return rows.select(*_as_of_rows(kind, F.col("_b"), F.col(f"e.{key}"), second, F.col("_pos"), status=F.col(f"e.{status}")))
     parts = [
         biz.select(*_as_of_rows("B", d("proBusinessId"), none, none, F.lit(0),
                                 business_status=d("status"), login_status=d("loginStatus"),
                                 last_login=ts("primaryContact.lastLoginDate"))),
-        biz.select(*[c for c in [d("proBusinessId").alias("_b"), *[F.col(c) for c in STATE_RANK], "loaded_at"]],
-                   F.posexplode(d("distributors")).alias("_pos", "e")).select(
-            *_as_of_rows("D", F.col("_b"), F.col("e.distributorName"), F.col("e.distributorAccountNumber"),
-                         F.col("_pos"), status=F.col("e.distributorAccountStatus"))),
-        biz.select(*[c for c in [d("proBusinessId").alias("_b"), *[F.col(c) for c in STATE_RANK], "loaded_at"]],
-                   F.posexplode(d("programOptIns")).alias("_pos", "e")).select(
-            *_as_of_rows("P", F.col("_b"), F.col("e.programName"), none, F.col("_pos"),
-                         status=F.col("e.programStatus"))),
-        biz.select(*[c for c in [d("proBusinessId").alias("_b"), *[F.col(c) for c in STATE_RANK], "loaded_at"]],
-                   F.posexplode(d("subscriptions")).alias("_pos", "e")).select(
-            *_as_of_rows("S", F.col("_b"), F.col("e.subscriptionId"), none, F.col("_pos"),
-                         status=F.col("e.subscriptionStatus"))),
+        children("D", "distributors", "distributorName", F.col("e.distributorAccountNumber"), "distributorAccountStatus"),
+        children("P", "programOptIns", "programName", none, "programStatus"),
+        children("S", "subscriptions", "subscriptionId", none, "subscriptionStatus"),
         contact_events(events).select(*_as_of_rows(
             "C", d("proContactId"), none, none, F.lit(0), own_business_id=d("proBusinessId"),
             login_status=d("loginStatus"), last_login=ts("lastLoginDate"),
             is_deleted=never_null(F.col("detail_type").contains("deleted")))),
-        of_entity(events, BUSINESS).filter(d("proBusinessId").isNotNull() & d("primaryContact.proContactId").isNotNull())
+        biz.filter(d("primaryContact.proContactId").isNotNull())
         .select(*_as_of_rows("R", d("proBusinessId"), d("primaryContact.proContactId"), none, F.lit(0))),
     ]
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
     rank = F.struct(newest_first_key(STATE_RANK), F.col("position"))
-    state = latest_as_of(rows, ["kind", "k1", "k2", "k3"], rank, list(_VALUE_FIELDS), _load_day(),
-                         first_day, last_day)
-    keys = ["pro_business_id", "snapshot_date"]
-    s_ = F.col("status")
-    kind = F.col("kind")
-
-    def count(k: str, predicate: Column | None = None) -> Column:
-        cond = kind == k if predicate is None else (kind == k) & never_null(predicate)
-        return F.count_if(cond)
-
-    def business_value(name: str) -> Column:
-        return F.max(F.when(kind == "B", F.col(name)))
-    # business state and child counts in one aggregate over the business-keyed kinds
-    per_business = state.filter(kind.isin("B", "D", "P", "S")).groupBy(
-        F.col("k1").alias("pro_business_id"), "snapshot_date").agg(
-        F.max((kind == "B").cast("int")).alias("_has_state"),
-        business_value("business_status").alias("business_status"),
-        business_value("login_status").alias("login_status"),
-        business_value("last_login").alias("primary_contact_last_login"),
-        count("D").alias("total_distributor_count"),
-        count("D", s_ == "ACTIVE").alias("active_distributor_count"),
-        count("D", s_ == "PENDING ACTIVE").alias("pending_distributor_count"),
-        count("D", s_.isin("INACTIVE", "PENDING INACTIVE")).alias("inactive_distributor_count"),
-        count("P").alias("total_program_count"),
-        count("P", s_ == "ACTIVE").alias("active_program_count"),
-        count("S").alias("total_subscription_count"),
-        count("S", s_ == "ACTIVE").alias("active_subscription_count"),
-    ).filter(F.col("_has_state") == 1)
+    keys = ["kind", "k1", "k2", "k3"]
+    following = F.lead("load_day").over(Window.partitionBy(*keys).orderBy("load_day"))
+    end = F.date_add(F.lit(last_day), 1)
+    states = winners_by_load_day(rows, keys, rank, list(_VALUE_FIELDS), _load_day(), first_day, last_day).select(
+        "*", F.col("load_day").alias("from_day"), F.coalesce(following, end).alias("to_day"))
+
+    kind, status, business = F.col("kind"), F.col("status"), F.col("k1").alias("pro_business_id")
+    counted = {
+        "total_distributor_count": kind == "D",
+        "active_distributor_count": (kind == "D") & (status == "ACTIVE"),
+        "pending_distributor_count": (kind == "D") & (status == "PENDING ACTIVE"),
+        "inactive_distributor_count": (kind == "D") & status.isin("INACTIVE", "PENDING INACTIVE"),
+        "total_program_count": kind == "P", "active_program_count": (kind == "P") & (status == "ACTIVE"),
+        "total_subscription_count": kind == "S", "active_subscription_count": (kind == "S") & (status == "ACTIVE"),
+    }
+    child_changes = _changes(states.filter(kind.isin("D", "P", "S")).select(
+        business, "from_day", "to_day", *(never_null(c).cast("int").alias(name) for name, c in counted.items())))
+    contact_changes = _changes(_contact_intervals(states), "active_until")
+    # one row for each day and business with a state, which carries the state of that day
+    state = ["business_status", "login_status", "last_login"]
+    days = states.filter(kind == "B").select(
+        business, F.explode(F.sequence("from_day", F.date_sub("to_day", 1))).alias("snapshot_date"), F.struct(*state).alias("_state"))
+    every = days.unionByName(child_changes, True).unionByName(contact_changes, True)
+    measures = SNAPSHOT_COLUMNS[2:12]
+    daily = every.groupBy("pro_business_id", "snapshot_date").agg(
+        F.max("_state").alias("_state"), *(F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in measures))
+    so_far = Window.partitionBy("pro_business_id").orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = daily.select("pro_business_id", "snapshot_date", "_state", *(F.sum(m).over(so_far).alias(m) for m in measures))
     as_of = F.timestamp_add("DAY", F.lit(1), F.col("snapshot_date").cast("timestamp_ntz"))
-    contacts = state.filter(kind == "C").select(F.col("k1").alias("pro_contact_id"), "snapshot_date",
-                                                "own_business_id", "login_status", "last_login", "is_deleted")
-    bridge = state.filter(kind == "R").select(F.col("k1").alias("bridge_business_id"),
-                                              F.col("k2").alias("pro_contact_id"), "snapshot_date")
-    dim_contact = contacts.join(bridge, ["pro_contact_id", "snapshot_date"], "left").select(
-        F.coalesce("own_business_id", "bridge_business_id").alias("pro_business_id"), "snapshot_date",
-        contact_health(F.col("is_deleted"), F.col("login_status"), F.col("last_login"), as_of)
-        .alias("contact_health_status"))
-    contact_counts = dim_contact.filter(F.col("pro_business_id").isNotNull()).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("contact_count"),
-        F.count_if(F.col("contact_health_status") == "ACTIVE").alias("active_contact_count"))
-    joined = per_business.join(contact_counts, keys, "left").fillna({"contact_count": 0, "active_contact_count": 0})
-    return joined.select(
+    return summed.filter(F.col("_state").isNotNull()).select("*", "_state.*").select(
         *SNAPSHOT_COLUMNS[:12],
-        boundary_diff("DAY", F.col("primary_contact_last_login"), as_of).cast("int").alias("days_since_last_login"),
-        business_health(F.col("login_status"), F.col("primary_contact_last_login"), F.col("business_status"),
-                        as_of).alias("health_status"),
+        boundary_diff("DAY", F.col("last_login"), as_of).cast("int").alias("days_since_last_login"),
+        business_health(F.col("login_status"), F.col("last_login"), F.col("business_status"), as_of).alias("health_status"),
         "login_status", "business_status")
 
 
+def _changes(intervals: DataFrame, active_until: str | None = None) -> DataFrame:
+    """What intervals add to each business on their first day and take off after their last. Amounts
+    whose name starts with active can end on an earlier day."""
+    amounts = [c for c in intervals.columns if c.endswith("_count")]
+    early = {a for a in amounts if active_until and a.startswith("active")}
+
+    def change(day: str, sign: int, of) -> Column:
+        return F.struct(F.col(day).alias("day"), *((F.col(a) * sign if a in of else F.lit(0)).alias(a) for a in amounts))
+    changes = [change("from_day", 1, amounts), change("to_day", -1, set(amounts) - early)]
+    if early:
+        changes.append(change(active_until, -1, early))
+    return intervals.select("pro_business_id", F.explode(F.array(*changes)).alias("_at")).groupBy(
+        "pro_business_id", F.col("_at.day").alias("snapshot_date")).agg(*(F.sum(f"_at.{a}").alias(a) for a in amounts))
+
+
+def _contact_intervals(states: DataFrame) -> DataFrame:
+    """From when to when each contact counts for a business, whether it is active at first, and until when.
+
+    As in the contact dimension, a contact counts once for each business that named it as primary
+    contact, always for its own business if it has one, and once for that if no business named it."""
+    named = states.filter("kind = 'R'").groupBy(F.col("k2").alias("_contact"), F.col("k1").alias("_by")).agg(F.min("from_day").alias("_since"))
+    unnamed = named.groupBy("_contact").agg(F.min("_since").alias("_till"))  # before that day no business had named it
+    named = named.withColumn("_till", F.lit(None).cast("date")).unionByName(unnamed, True)
+    rows = states.filter("kind = 'C'").join(named, F.col("k1") == F.col("_contact"), "left").select(
+        F.coalesce("own_business_id", "_by").alias("pro_business_id"), F.greatest("from_day", "_since").alias("from_day"),
+        F.least("to_day", "_till").alias("to_day"), F.when(~F.col("is_deleted") & (F.col("login_status") == "ACTIVE"),
+                                                           F.date_add(F.to_date("last_login"), ACTIVE_WINDOW_DAYS)).alias("_active"))
+    rows = rows.filter(F.col("pro_business_id").isNotNull() & (F.col("from_day") < F.col("to_day")))
+    active = never_null(F.col("_active") > F.col("from_day"))
+    return rows.select("pro_business_id", "from_day", "to_day", F.lit(1).alias("contact_count"), active.cast("int").alias("active_contact_count"),
+                       F.when(active, F.least("to_day", "_active")).otherwise(F.col("to_day")).alias("active_until"))
+
+
 def daily_business_snapshot(events: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """One row per business per day: child and contact counts, login age and health, as
     the build of that day saw them (rows loaded before the next midnight)."""
     return snapshot_frame(events, first_day, last_day).select(*SNAPSHOT_COLUMNS)
 
 
-def write_daily_snapshot(snapshot: DataFrame, path: str) -> None:
-    """Write snapshot days, replacing only the days present in ``snapshot``; earlier
-    partitions stay untouched."""
-    (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_date").parquet(path))
+def write_daily_snapshot(snapshot: DataFrame, folder: str) -> DataFrame:
+    """Store snapshot days, replacing only the days present in ``snapshot``, and return all days."""
+    change = TableStore(snapshot.sparkSession, folder).change()
+    days = [r[0] for r in snapshot.select(day_of("snapshot_date")).distinct().collect()]
+    change.replace("snapshot", snapshot, day_of("snapshot_date"), days)
+    change.commit()
+    return change.read("snapshot")
 
 
 def snapshot_kpis(snapshot: DataFrame, day: date) -> DataFrame:

@@ -9,12 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partnerlake.functions.columns import strip
-from partnerlake.functions.time import boundary_diff
+from partnerlake.functions.time import as_timestamp, boundary_diff
 from partnerlake.operators.components import connected_components
 from partnerlake.operators.ranking import state_order, latest_by_key
 from partnerlake.plans.staging import BUSINESS, DEFAULT_DOMAIN, LEAD, d
-from partnerlake.sources.sinks import read_existing
-from partnerlake.sources.store import TableStore
+from partnerlake.sources.store import TableStore, day_of
 
 
 def reconcile_dual_key(businesses: DataFrame, erp: DataFrame) -> DataFrame:
@@ -93,11 +92,16 @@ def source_discrepancies(businesses: DataFrame, crm: DataFrame, erp: DataFrame)
             .filter("_differ").drop("_differ"))
 
 
+def approvals_since(events: DataFrame, mark: Column) -> DataFrame:
+    """Approvals of businesses with an id that were loaded after the bookmark."""
+    return events.filter(F.col("detail_type").endswith(f".{BUSINESS}.approved.v1")
+                         & d("proBusinessId").isNotNull() & (F.col("loaded_at") > mark))
+
+
 def approved_account_candidates(events: DataFrame, mark: Column, domain: str = DEFAULT_DOMAIN) -> DataFrame:
     """Newest approval per business loaded after the bookmark, with its export fields
     and a validity flag."""
-    rows = events.filter(F.col("detail_type").endswith(f".{BUSINESS}.approved.v1")
-                         & d("proBusinessId").isNotNull() & (F.col("loaded_at") > mark))
+    rows = approvals_since(events, mark)
     addr = "primaryBillingLocation.address"
     projected = rows.select(
         d("proBusinessId").alias("pro_business_id"), "event_id", "event_ts", "kafka_offset", "kafka_partition",
@@ -122,14 +126,23 @@ def export_approved_accounts(events: DataFrame, mark: Column) -> DataFrame:
     return approved_account_candidates(events, mark).filter(F.col("is_valid")).select(*EXPORT_COLUMNS)
 
 
-def write_account_export(events: DataFrame, mark: Column, export_path: str, error_path: str) -> None:
-    """Write the export as CSV files partitioned by export date and the invalid
-    businesses to an error set. The caller advances its bookmark only after this returns."""
-    candidates = approved_account_candidates(events, mark)
-    (candidates.filter(F.col("is_valid")).select(*EXPORT_COLUMNS)
-     .write.mode("append").partitionBy("export_date").option("header", True).csv(export_path))
-    (candidates.filter(~F.col("is_valid")).select(*EXPORT_COLUMNS)
-     .write.mode("append").parquet(error_path))
+def run_account_export(events: DataFrame, folder: str, default_mark: datetime) -> TableStore:
+    """Export the approvals loaded since the last run: valid ones as CSV files for each export date, the
+    others to a set of rejected businesses.
+
+    Both sets and the new bookmark take effect together. A run that fails before leaves all as it was,
+    so its approvals are exported by the next run, once. The ERP takes the files that the returned
+    store lists for `exports`."""
+    change = TableStore(events.sparkSession, folder).change()
+    mark = change.read("bookmark").first()[0] if change.parts("bookmark") else default_mark
+    candidates = approved_account_candidates(events, as_timestamp(mark))
+    run = F.lit(f"{change.version + 1:012d} ")
+    change.replace("exports", candidates.filter("is_valid").select(*EXPORT_COLUMNS), F.concat(run, day_of("export_date")), form="csv")
+    change.replace("rejected", candidates.filter("NOT is_valid").select(*EXPORT_COLUMNS), F.concat(run, day_of("export_date")))
+    newest = approvals_since(events, as_timestamp(mark)).agg(F.coalesce(F.max("loaded_at"), as_timestamp(mark)).alias("mark"))
+    change.replace("bookmark", newest, F.lit("all"), ["all"])
+    change.commit()
+    return change
 
 
 def apply_account_responses(responses: DataFrame) -> DataFrame:
@@ -156,34 +169,14 @@ def apply_account_responses(responses: DataFrame) -> DataFrame:
         "attempts", "last_received_at")
 
 
-def write_account_responses(applied: DataFrame, retry_path: str, terminal_path: str) -> None:
-    """Stage the retry set for the next export run and write terminal errors for review, each
-    to a new location."""
-    applied.filter(F.col("state") == "RETRY").write.parquet(retry_path)
-    applied.filter(F.col("state") == "TERMINAL").write.parquet(terminal_path)
-
-
-def read_bookmark(spark, bookmark_path: str, default: datetime) -> datetime:
-    """The load time up to which approvals were exported; ``default`` before the first run."""
-    marks = read_existing(spark, bookmark_path)
-    return (marks.agg(F.max("mark")).first()[0] if marks is not None else None) or default
-
-
-def run_account_export(spark, events: DataFrame, bookmark_path: str, export_path: str, error_path: str,
-                       default_mark: datetime) -> datetime:
-    """Export approvals loaded after the bookmark, then advance the bookmark to the newest
-    exported load time. The bookmark moves only after both outputs are written, so a
-    failed run is retried from the same mark."""
-    mark = read_bookmark(spark, bookmark_path, default_mark)
-    mark_col = F.lit(mark.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
-    write_account_export(events, mark_col, export_path, error_path)
-    loaded = events.filter(F.col("detail_type").endswith(f".{BUSINESS}.approved.v1") & (F.col("loaded_at") > mark_col)) \
-        .agg(F.max("loaded_at").alias("mark"))
-    new_mark = loaded.collect()[0][0]
-    if new_mark is not None:
-        loaded.write.mode("append").parquet(bookmark_path)
-        return new_mark
-    return mark
+def stage_responses(applied: DataFrame, folder: str) -> TableStore:
+    """Store the businesses to be exported again (`retry`) and those whose errors people must look at
+    (`terminal`). Both sets are replaced together."""
+    change = TableStore(applied.sparkSession, folder).change()
+    for name in ("retry", "terminal"):
+        change.replace(name, applied.filter(F.col("state") == name.upper()), F.lit("all"), ["all"])
+    change.commit()
+    return change
 
 
 # --- following accounts through the exchange ------------------------------------------------------

@@ -127,12 +127,3 @@ def parse_cdc_log(raw: DataFrame) -> ParsedFeed:
     landed = land(raw)
     return ParsedFeed(events=events_of(landed).select(*EVENT_COLUMNS),
                       quarantine=quarantine_of(landed))
-
-
-def write_parsed(landed: DataFrame, events_path: str, quarantine_path: str,
-                 mode: str = "overwrite") -> None:
-    """Store the parse: events partitioned by event date with the raw strings kept for
-    replay, and quarantined rows with their reason."""
-    (events_of(landed).drop("is_header", "metadata_ok", "content_ok")
-     .write.mode(mode).partitionBy("event_date").parquet(events_path))
-    quarantine_of(landed).write.mode(mode).parquet(quarantine_path)

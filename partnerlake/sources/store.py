@@ -23,6 +23,8 @@ from pyspark.sql.types import StructType
 from partnerlake.operators.ranking import latest_by_key
 
 PART = "store_part"
+#: How text files keep line breaks, quotes and outer white space of values.
+CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def bucket_of(*keys: str, buckets: int = 16) -> Column:
@@ -70,7 +72,9 @@ class TableStore:
         table = self.tables[name]
         schema = StructType.fromJson(table["schema"])
         paths = [f"{self.folder}/{path}" for part, path in table["parts"].items() if parts is None or part in parts]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.format(table["form"]).options(**(CSV_OPTIONS if table["form"] == "csv" else {})).schema(schema).load(paths)
 
     def change(self) -> Change:
         """Begin a run that changes tables; readers see nothing of it before its `commit`."""
@@ -80,17 +84,18 @@ class TableStore:
 class Change(TableStore):
     """A run that changes tables. It reads what it has written itself."""
 
-    def replace(self, name: str, rows: DataFrame, part: Column, replaced: Collection[str] = ()) -> None:
+    def replace(self, name: str, rows: DataFrame, part: Column, replaced: Collection[str] = (), form: str = "parquet") -> None:
         """Put rows in place of some parts of a table. Parts that get no rows are gone; others
-        than the replaced ones must not get any."""
+        than the replaced ones must not get any. `form` is parquet or, for other systems, csv."""
         path = f"{name}/{uuid.uuid4().hex}"
-        rows.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(f"{self.folder}/{path}")
+        writer = rows.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).format(form)
+        (writer.options(**CSV_OPTIONS) if form == "csv" else writer).save(f"{self.folder}/{path}")
         folders = [s.getPath().getName() for s in self._files.listStatus(self._path(f"{self.folder}/{path}"))]
         written = {unquote(f.removeprefix(f"{PART}=")): f"{path}/{f}" for f in folders if f.startswith(f"{PART}=")}
         kept = {p: at for p, at in self.tables.get(name, {"parts": {}})["parts"].items() if p not in replaced}
         if both := kept.keys() & written.keys():
             raise ValueError(f"{name} already has the parts {sorted(both)}")
-        self.tables[name] = {"schema": json.loads(rows.schema.json()), "parts": kept | written}
+        self.tables[name] = {"schema": json.loads(rows.schema.json()), "form": form, "parts": kept | written}
 
     def merge(self, name: str, rows: DataFrame, keys: Sequence[str], order: Sequence[Column], part: Column,
               moves: bool = False) -> None:
@@ -100,7 +105,7 @@ class Change(TableStore):
         key can belong to different parts, as days are; then the parts that hold a key so far are
         looked up by the key columns alone. Merging the same rows again changes nothing."""
         if name not in self.tables:
-            self.tables[name] = {"schema": json.loads(rows.schema.json()), "parts": {}}
+            self.tables[name] = {"schema": json.loads(rows.schema.json()), "form": "parquet", "parts": {}}
         touched = rows.select(part.alias(PART))
         if moves and self.parts(name):
             ids = rows.select(*(F.col(k).alias(f"_{k}") for k in keys)).distinct()

@@ -3,6 +3,8 @@
 import json
 from datetime import datetime
 
+import pytest
+
 from feed_builder import event, raw_frame
 from partnerlake.plans.feed import Feed
 
@@ -101,22 +103,29 @@ def test_kafka_metadata_round_trip(spark):
     assert row.event_time == datetime(2026, 6, 1, 10, 0) and row._file_name is None
 
 
-def test_account_export_advances_its_bookmark_once(spark):
+def test_approvals_are_exported_once(spark, monkeypatch):
     import tempfile
+    from partnerlake.sources.store import Change
     from partnerlake.plans.reconcile import run_account_export
     # made-up approvals for the test
     rows = [event(1, "e1", B, "approved", "2026-06-02T10:00:00Z", {
-        "proBusinessId": "b1", "primaryBillingLocation": {"address": {"city": "Port Ravel"}},
+        "proBusinessId": "b1", "businessName": ' "Pools"\nand, Co ', "primaryBillingLocation": {"address": {"city": "Port Ravel"}},
         "primaryContact": {"email": "a@example.test"}, "distributors": [{"distributorName": "North"}]},
         loaded_at="2026-06-02T11:00:00"),
         event(2, "e2", B, "approved", "2026-06-03T10:00:00Z", {"proBusinessId": "b2"}, loaded_at="2026-06-03T11:00:00")]
     feed = _feed(spark, rows)
-    base = tempfile.mkdtemp(prefix="export-")
-    first = run_account_export(spark, feed.events(), f"{base}/mark", f"{base}/out", f"{base}/errors", datetime(2026, 6, 1))
-    assert first == datetime(2026, 6, 3, 11, 0)
-    exported = spark.read.option("header", True).csv(f"{base}/out").collect()
-    assert [(r.pro_business_id, r.distributor_names) for r in exported] == [("b1", "North")]
-    assert [r.pro_business_id for r in spark.read.parquet(f"{base}/errors").collect()] == ["b2"]
-    again = run_account_export(spark, feed.events(), f"{base}/mark", f"{base}/out", f"{base}/errors", datetime(2026, 6, 1))
-    assert again == first
-    assert spark.read.option("header", True).csv(f"{base}/out").count() == 1
+    folder = tempfile.mkdtemp(prefix="export-")
+
+    def listed(store, name):
+        return [(r.pro_business_id, r.distributor_names) for r in store.read(name).collect()]
+    replace = Change.replace  # the first run stops after it has written its files
+    monkeypatch.setattr(Change, "replace", lambda self, name, *a, **k: 1 / 0 if name == "bookmark" else replace(self, name, *a, **k))
+    with pytest.raises(ZeroDivisionError):
+        run_account_export(feed.events(), folder, datetime(2026, 6, 1))
+    monkeypatch.undo()
+    for _ in range(2):
+        store = run_account_export(feed.events(), folder, datetime(2026, 6, 1))
+        assert (listed(store, "exports"), listed(store, "rejected")) == ([("b1", "North")], [("b2", "")])
+        assert store.read("exports").first().business_name == ' "Pools"\nand, Co '
+        assert store.read("bookmark").first().mark == datetime(2026, 6, 3, 11, 0)
+        assert len([f for f in store.files() if "exports" in f]) == 1

@@ -3,13 +3,11 @@
 import tempfile
 from datetime import date
 
-import pytest
-from pyspark.errors import AnalysisException
 
 from partnerlake.operators.quality import check_columns
 from partnerlake.plans.checks import check_master_rules
 from partnerlake.plans.history import write_daily_snapshot
-from partnerlake.plans.reconcile import write_account_responses
+from partnerlake.plans.reconcile import stage_responses
 
 
 def test_column_failures(spark):
@@ -40,17 +38,16 @@ def test_snapshot_rerun_replaces_its_day_alone(spark):
     days = "snapshot_date date, pro_business_id string, contact_count long"
     one, two = date(2026, 6, 1), date(2026, 6, 2)
     write_daily_snapshot(spark.createDataFrame([(one, "b1", 1), (two, "b1", 1)], days), path)
-    write_daily_snapshot(spark.createDataFrame([(two, "b1", 3)], days), path)
-    found = spark.read.parquet(path).select("snapshot_date", "contact_count").collect()
+    found = write_daily_snapshot(spark.createDataFrame([(two, "b1", 3)], days), path)
+    found = found.select("snapshot_date", "contact_count").collect()
     assert {tuple(r) for r in found} == {(one, 1), (two, 3)}
 
 
-def test_account_responses_are_staged_by_state_and_never_replaced(spark):
-    base = tempfile.mkdtemp(prefix="responses-")
+def test_account_responses_are_staged_by_state(spark):
+    folder = tempfile.mkdtemp(prefix="responses-")
     applied = spark.createDataFrame([("b1", "RETRY"), ("b2", "TERMINAL"), ("b3", "CREATED"), ("b4", "UNKNOWN")],
                                     "pro_business_id string, state string")
-    write_account_responses(applied, f"{base}/retry", f"{base}/terminal")
-    assert [r[0] for r in spark.read.parquet(f"{base}/retry").collect()] == ["b1"]
-    assert [r[0] for r in spark.read.parquet(f"{base}/terminal").collect()] == ["b2"]
-    with pytest.raises(AnalysisException):
-        write_account_responses(applied, f"{base}/retry", f"{base}/terminal")
+    for rows, retry in ((applied, ["b1"]), (applied, ["b1"]), (applied.filter("state <> 'RETRY'"), [])):
+        store = stage_responses(rows, folder)
+        assert [r[0] for r in store.read("retry").collect()] == retry
+        assert [r[0] for r in store.read("terminal").collect()] == ["b2"]

@@ -48,9 +48,6 @@ def test_only_a_missing_table_counts_as_a_first_run(spark, tmp_path):
     (tmp_path / "broken" / "part-0.parquet").write_text("no table")
     with pytest.raises(Exception):
         read_existing(spark, f"{tmp_path}/broken").count()
-    with pytest.raises(Exception):
-        reconcile.read_bookmark(spark, f"{tmp_path}/broken", datetime(2026, 1, 1))
-    assert reconcile.read_bookmark(spark, f"{tmp_path}/none", datetime(2026, 1, 1)) == datetime(2026, 1, 1)
 
 
 def test_login_without_a_readable_time_completes_onboarding(spark):
