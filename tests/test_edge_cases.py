@@ -125,7 +125,7 @@ def test_approvals_are_exported_once(spark, monkeypatch):
     monkeypatch.undo()
     for _ in range(2):
         store = run_account_export(feed.events(), folder, datetime(2026, 6, 1))
-        assert (listed(store, "exports"), listed(store, "rejected")) == ([("b1", "North")], [("b2", "")])
+        assert (listed(store, "exports"), listed(store, "rejected")) == ([("b1", "North")], [("b2", None)])
         assert store.read("exports").first().business_name == ' "Pools"\nand, Co '
         assert store.read("bookmark").first().mark == datetime(2026, 6, 3, 11, 0)
         assert len([f for f in store.files() if "exports" in f]) == 1
