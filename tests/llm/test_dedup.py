@@ -9,7 +9,8 @@ from collections import Counter, defaultdict
 import pytest
 import xxhash
 
-from partnerlake.llm import components, line_dedup, sharding, simhash
+from partnerlake.llm import line_dedup, sharding, simhash
+from partnerlake.operators import components
 
 WORDS = [f"w{i}" for i in range(60)] + ["Été", "ZÜRICH", "日本"]
 
