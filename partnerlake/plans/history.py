@@ -160,8 +160,7 @@ def daily_business_snapshot(events: DataFrame, first_day: date, last_day: date)
 def write_daily_snapshot(snapshot: DataFrame, folder: str) -> DataFrame:
     """Store snapshot days, replacing only the days present in ``snapshot``, and return all days."""
     change = TableStore(snapshot.sparkSession, folder).change()
-    days = [r[0] for r in snapshot.select(day_of("snapshot_date")).distinct().collect()]
-    change.replace("snapshot", snapshot, day_of("snapshot_date"), days)
+    change.replace("snapshot", snapshot, day_of("snapshot_date"), None)
     change.commit()
     return change.read("snapshot")
 

@@ -84,15 +84,18 @@ class TableStore:
 class Change(TableStore):
     """A run that changes tables. It reads what it has written itself."""
 
-    def replace(self, name: str, rows: DataFrame, part: Column, replaced: Collection[str] = (), form: str = "parquet") -> None:
+    def replace(self, name: str, rows: DataFrame, part: Column, replaced: Collection[str] | None = (),
+                form: str = "parquet") -> None:
         """Put rows in place of some parts of a table. Parts that get no rows are gone; others
-        than the replaced ones must not get any. `form` is parquet or, for other systems, csv."""
+        than the replaced ones must not get any. With None, just the parts that get rows are
+        replaced. `form` is parquet or, for other systems, csv."""
         path = f"{name}/{uuid.uuid4().hex}"
         writer = rows.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).format(form)
         (writer.options(**CSV_OPTIONS) if form == "csv" else writer).save(f"{self.folder}/{path}")
         folders = [s.getPath().getName() for s in self._files.listStatus(self._path(f"{self.folder}/{path}"))]
         written = {unquote(f.removeprefix(f"{PART}=")): f"{path}/{f}" for f in folders if f.startswith(f"{PART}=")}
-        kept = {p: at for p, at in self.tables.get(name, {"parts": {}})["parts"].items() if p not in replaced}
+        gone = written if replaced is None else replaced
+        kept = {p: at for p, at in self.tables.get(name, {"parts": {}})["parts"].items() if p not in gone}
         if both := kept.keys() & written.keys():
             raise ValueError(f"{name} already has the parts {sorted(both)}")
         self.tables[name] = {"schema": json.loads(rows.schema.json()), "form": form, "parts": kept | written}
