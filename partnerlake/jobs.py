@@ -586,7 +586,7 @@ def scd2_dealer_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_upsert_business_state(spark: SparkSession, root: str) -> DataFrame:
-    """Business state maintained by merging daily increments."""
+    """Business state maintained by merging the events of each month of load into the stored state."""
     return _feed(spark, root).merge_upsert_business_state()
 
 
