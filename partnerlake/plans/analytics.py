@@ -12,7 +12,7 @@ from partnerlake.functions.time import boundary_diff, shift_days, text_to_timest
 from partnerlake.operators.aggregates import distinct_by_condition
 from partnerlake.operators.joins import combine_summaries, first_at_or_after
 from partnerlake.operators.ranking import latest_by_key
-from partnerlake.operators.sequences import shift_within_buckets
+from partnerlake.operators.sequences import cut_into_ranges, shift_within_buckets
 from partnerlake.plans.marts import (
     APPROVED, DEALER_STICKINESS_TARGET, REJECTED, TECHNICIAN_STICKINESS_TARGET,
 )
@@ -263,9 +263,10 @@ def child_status_changes(unique_events: DataFrame) -> DataFrame:
         F.col("e.distributorAccountStatus").alias("status"))
     link = ["pro_business_id", "distributor_name", "distributor_account_number"]
     per_event = elems.groupBy(*link, "event_id", "event_ts", "kafka_offset").agg(
-        F.max_by("status", "pos").alias("new_status")).withColumn("_day", F.to_date("event_ts"))
-    with_prev = shift_within_buckets(per_event, link, ["event_ts", "kafka_offset", "event_id"], "new_status",
-                                     "_day", "previous_status", -1)
+        F.max_by("status", "pos").alias("new_status"))
+    order = ["event_ts", "kafka_offset", "event_id"]
+    with_prev = shift_within_buckets(cut_into_ranges(per_event, link, order), link, order, "new_status",
+                                     "_range", "previous_status", -1)
     changed = with_prev.filter(F.col("previous_status_exists")
                                & ~F.col("previous_status").eqNullSafe(F.col("new_status")))
     return changed.select(*link, "event_id", "event_ts", "previous_status", "new_status")
@@ -410,11 +411,10 @@ def reconciliation_health(reconciliation: DataFrame) -> DataFrame:
     runs = first.select("run_id", "entity", "event_ts", "dq_structural_version",
                         "gatekeeper_policy_version", "mastering_rules_version").join(deliveries, "run_id")
     versions = F.struct("dq_structural_version", "gatekeeper_policy_version", "mastering_rules_version")
-    ordered = runs.select("*", versions.alias("_versions"),
-                          F.coalesce(F.to_date("event_ts"), F.lit("9999-12-31").cast("date")).alias("_day"),
-                          F.col("event_ts").isNull().alias("_no_time"))
-    with_prev = shift_within_buckets(ordered, ["entity"], ["_no_time", "event_ts", "run_id"], "_versions", "_day",
-                                     "_prev", -1)
+    order = ["_no_time", "event_ts", "run_id"]
+    ordered = cut_into_ranges(runs.select("*", versions.alias("_versions"), F.col("event_ts").isNull().alias("_no_time")),
+                              ["entity"], order)
+    with_prev = shift_within_buckets(ordered, ["entity"], order, "_versions", "_range", "_prev", -1)
     flagged = with_prev.withColumn("_changed", F.col("_prev_exists") & ~F.col("_versions").eqNullSafe(F.col("_prev")))
     return flagged.groupBy(F.to_date("event_ts").alias("event_date"), "entity").agg(
         F.sum("deliveries").cast("bigint").alias("deliveries"), F.count(F.lit(1)).alias("runs"),
@@ -499,11 +499,10 @@ def attribute_history(unique_events: DataFrame, attributes: dict[str, str] | Non
         "pro_business_id", "event_ts", "kafka_offset", "event_id", "a.attribute", "a.value")
     keys = ["pro_business_id", "attribute"]
     order = ["event_ts", "kafka_offset", "event_id"]
-    rows = rows.withColumn("_day", F.to_date("event_ts"))
-    marked = shift_within_buckets(rows, keys, order, "value", "_day", "_prev", -1)
+    marked = shift_within_buckets(cut_into_ranges(rows, keys, order), keys, order, "value", "_range", "_prev", -1)
     starts = marked.filter(~F.col("_prev_exists") | ~F.col("value").eqNullSafe(F.col("_prev"))).drop(
         "_prev", "_prev_exists")
-    ended = shift_within_buckets(starts, keys, order, "event_ts", "_day", "valid_to", +1)
+    ended = shift_within_buckets(starts, keys, order, "event_ts", "_range", "valid_to", +1)
     return ended.select("pro_business_id", "attribute", F.col("event_ts").alias("valid_from"), "valid_to", "value")
 
 
