@@ -644,6 +644,11 @@ def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
     return _feed(spark, root).revenue_by_category()
 
 
+def dim_business_record(spark: SparkSession, root: str) -> DataFrame:
+    """Every attribute of every dealer, with its child figures and health."""
+    return _feed(spark, root).dim_business_record()
+
+
 def dim_business_thin(spark: SparkSession, root: str) -> DataFrame:
     """Business attributes without measures."""
     return _feed(spark, root).dim_business_thin()

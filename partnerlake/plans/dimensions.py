@@ -117,6 +117,31 @@ def dim_business_profile(businesses: DataFrame, distributors: DataFrame, optins:
         *DIM_BUSINESS_PROFILE_COLUMNS)
 
 
+DIM_BUSINESS_RECORD_COLUMNS = [
+    *DIM_BUSINESS_PROFILE_COLUMNS,
+    "business_name", "registration_source", "primary_business_type", "customer_class", "sales_channel",
+    "erp_account_number", "crm_lead_id", "is_primary_key_account", "key_account_type_name",
+    "rewards_signup_date", "primary_contact_id", "primary_contact_login_status", "billing_state",
+    "sales_rep_name", "sales_rep_email", "utm_source", "created_at", "updated_at", "feed_channel", "website",
+    "key_account_type_role", "primary_business_phone", "primary_business_email", "business_segment",
+    "doing_business_as", "customer_type", "web_account_id", "marketing_consent", "login_allowed",
+    "terms_accepted", "e_statement_enabled", "trade_terms_violated", "rewards_auto_premium",
+    "rewards_program_level", "rewards_achiever_level", "rewards_rebate_pay_type", "rewards_region",
+    "contact_type", "contact_email", "contact_auth_id", "contact_first_name", "contact_last_name",
+    "billing_location_id", "billing_city", "billing_zip", "billing_country", "shipping_location_id",
+    "shipping_street_1", "shipping_street_2", "shipping_city", "shipping_state", "shipping_zip",
+    "shipping_country", "utm_medium", "utm_campaign",
+]
+
+
+def dim_business_record(records: DataFrame, distributors: DataFrame, optins: DataFrame,
+                        subscriptions: DataFrame, as_of: Column) -> DataFrame:
+    """All that is known of a dealer in one row: names, segment, consents, contact, addresses,
+    loyalty account, sales rep and campaign, with the figures of `dim_business_profile`."""
+    return business_profile(records, distributors, optins, subscriptions, as_of).select(
+        *DIM_BUSINESS_RECORD_COLUMNS)
+
+
 def bridge_contact_business(events: DataFrame) -> DataFrame:
     """Every business and primary-contact pair ever seen on business events."""
     pairs = of_entity(events, BUSINESS).select(

@@ -235,6 +235,11 @@ class Feed:
     def dim_business_profile(self) -> DataFrame:
         return self.business_profile().select(*dimensions.DIM_BUSINESS_PROFILE_COLUMNS)
 
+    def dim_business_record(self) -> DataFrame:
+        return dimensions.dim_business_record(
+            staging.business_records(self.events()), self.stg_distributors(), self.stg_program_optins(),
+            self.stg_subscriptions(), self.as_of)
+
     def bridge_contact_business(self) -> DataFrame:
         return self._m("bridge", lambda: dimensions.bridge_contact_business(self.events()))
 

@@ -1446,6 +1446,33 @@ SELECT b.pro_business_id, business_name, business_status, login_status, registra
   {jd('channel')} AS feed_channel, {jd('website')} AS website, created_at, updated_at
 FROM business_state b JOIN latest_doc l ON l.pro_business_id = b.pro_business_id"""
 
+DIM_BUSINESS_RECORD_SQL = f"""WITH {BUSINESS_STATE_CTE}, {LATEST_BUSINESS_DOC_CTE}, profile AS ({DIM_BUSINESS_PROFILE_SQL})
+SELECT p.*, b.* EXCLUDE (pro_business_id, business_status, login_status, primary_contact_last_login, rewards_program_status,
+    event_id, detail_type, event_ts, kafka_offset, kafka_partition, failure_reason, distributor_count, program_opt_in_count,
+    subscription_count, secondary_type_count),
+  {jd('channel')} AS feed_channel, {jd('website')} AS website, {jd('keyAccountTypeRole')} AS key_account_type_role,
+  {jd('primaryBusinessPhoneNumber')} AS primary_business_phone, {jd('primaryBusinessEmail')} AS primary_business_email,
+  {jd('businessSegment')} AS business_segment, {jd('doingBusinessAs')} AS doing_business_as,
+  {jd('customerType')} AS customer_type, {jd('webAccountId')} AS web_account_id,
+  {jbool('isMarComConsent')} AS marketing_consent, {jbool('isProLoginAllowed')} AS login_allowed,
+  {jbool('termsAccepted')} AS terms_accepted, {jbool('eStatementEnabled')} AS e_statement_enabled,
+  {jbool('tseViolator')} AS trade_terms_violated, {jbool('rewardsAccount.enableAutoPremium')} AS rewards_auto_premium,
+  {jd('rewardsAccount.programLevel')} AS rewards_program_level, {jd('rewardsAccount.achieverLevel')} AS rewards_achiever_level,
+  {jd('rewardsAccount.rebatePayType')} AS rewards_rebate_pay_type, {jd('rewardsAccount.region')} AS rewards_region,
+  {jd('primaryContact.contactType')} AS contact_type, {jd('primaryContact.email')} AS contact_email,
+  {jd('primaryContact.authSubId')} AS contact_auth_id, {jd('primaryContact.firstName')} AS contact_first_name,
+  {jd('primaryContact.lastName')} AS contact_last_name, {jd('primaryBillingLocation.proLocationId')} AS billing_location_id,
+  {jd('primaryBillingLocation.address.city')} AS billing_city, {jd('primaryBillingLocation.address.zip')} AS billing_zip,
+  {jd('primaryBillingLocation.address.country')} AS billing_country,
+  {jd('primaryShippingLocation.proLocationId')} AS shipping_location_id,
+  {jd('primaryShippingLocation.address.streetLine1')} AS shipping_street_1,
+  {jd('primaryShippingLocation.address.streetLine2')} AS shipping_street_2,
+  {jd('primaryShippingLocation.address.city')} AS shipping_city, {jd('primaryShippingLocation.address.state')} AS shipping_state,
+  {jd('primaryShippingLocation.address.zip')} AS shipping_zip, {jd('primaryShippingLocation.address.country')} AS shipping_country,
+  {jd('utm.utm_medium')} AS utm_medium, {jd('utm.utm_campaign')} AS utm_campaign
+FROM profile p JOIN business_state b ON b.pro_business_id = p.pro_business_id
+JOIN latest_doc l ON l.pro_business_id = p.pro_business_id"""
+
 DIM_CONTACT_THIN_SQL = f"""WITH {CONTACT_STATE_CTE}, {BRIDGE_CTE}
 SELECT c.pro_contact_id, coalesce(c.pro_business_id, b.pro_business_id) AS pro_business_id, contact_type, first_name,
   last_name, email, phone_number, login_status, contact_status, created_at, updated_at

@@ -111,6 +111,26 @@ def business_columns() -> list[Column]:
     ]
 
 
+def business_record_columns() -> list[Column]:
+    """What a dealer's own record holds beyond `business_columns`."""
+    texts = {
+        "doing_business_as": "doingBusinessAs", "customer_type": "customerType", "web_account_id": "webAccountId",
+        "rewards_program_level": "rewardsAccount.programLevel", "rewards_achiever_level": "rewardsAccount.achieverLevel",
+        "rewards_rebate_pay_type": "rewardsAccount.rebatePayType", "rewards_region": "rewardsAccount.region",
+        "contact_type": "primaryContact.contactType", "contact_email": "primaryContact.email",
+        "contact_auth_id": "primaryContact.authSubId", "billing_zip": "primaryBillingLocation.address.zip",
+        "billing_country": "primaryBillingLocation.address.country",
+        "shipping_location_id": "primaryShippingLocation.proLocationId",
+        "utm_medium": "utm.utm_medium", "utm_campaign": "utm.utm_campaign",
+    }
+    flags = {
+        "login_allowed": "isProLoginAllowed", "terms_accepted": "termsAccepted", "e_statement_enabled": "eStatementEnabled",
+        "trade_terms_violated": "tseViolator", "rewards_auto_premium": "rewardsAccount.enableAutoPremium",
+    }
+    return [*(d(path).alias(name) for name, path in texts.items()),
+            *(text_boolean(d(path)).alias(name) for name, path in flags.items())]
+
+
 STG_BUSINESSES_COLUMNS = [
     "pro_business_id", "event_id", "detail_type", "event_ts", "kafka_offset", "business_name",
     "business_status", "login_status", "registration_source", "primary_business_type",
@@ -134,6 +154,12 @@ def business_state(events: DataFrame) -> DataFrame:
                          ["pro_business_id"], state_order())
 
 
+def business_records(events: DataFrame) -> DataFrame:
+    """Latest business state with all attributes of the dealer's record."""
+    return latest_by_key(business_events(events).select(*business_columns(), *business_record_columns()),
+                         ["pro_business_id"], state_order())
+
+
 def stg_businesses(events: DataFrame) -> DataFrame:
     """Latest state of every business from its newest business-master event."""
     return business_state(events).select(*STG_BUSINESSES_COLUMNS)

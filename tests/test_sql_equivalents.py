@@ -121,6 +121,7 @@ CASES = {
     "load_crm_leads": sql.LOAD_CRM_LEADS_SQL,
     "reconciliation_health": sql.RECONCILIATION_HEALTH_SQL,
     "dim_date": sql.DIM_DATE_SQL,
+    "dim_business_record": sql.DIM_BUSINESS_RECORD_SQL,
     "dim_business_thin": sql.DIM_BUSINESS_THIN_SQL,
     "dim_contact_thin": sql.DIM_CONTACT_THIN_SQL,
     "column_tests": sql.COLUMN_TESTS_SQL,
