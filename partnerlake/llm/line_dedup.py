@@ -141,14 +141,14 @@ class LineIndex:
         references = stored(count_references(docs, text_col), "line-references")
         common = references.where(F.col("n_docs") >= min_docs)
         n_shards = common.count() // SHARD_LINES + 1
-        none = docs.sparkSession.createDataFrame([], "shard int, slots array<smallint>, spare array<bigint>")
-        return cls(references, stored(_change(none, common, common.limit(0), n_shards),
-                                       "line-filters"), n_shards, min_docs)
+        return cls(references, _new_filters(common, n_shards), n_shards, min_docs)
 
     def update(self, added: DataFrame | None = None, removed: DataFrame | None = None,
                text_col: str = "text") -> LineIndex:
         """The index after documents came or went. Counts of removed documents are taken off,
-        lines without a document leave, and the filters follow those that crossed the limit."""
+        lines without a document leave, and the filters follow those that crossed the limit. Once
+        there are over twice as many common lines as the filters are meant for, or under half, all
+        are dealt to a fitting number of new filters."""
         changes = [count_references(docs, text_col).select("key", (F.col("n_docs") * sign).alias("change"))
                    for docs, sign in ((added, 1), (removed, -1)) if docs is not None]
         if not changes:
@@ -160,9 +160,12 @@ class LineIndex:
                                                 (F.sum("before") + F.sum("change")).alias("n_docs")),
                         "line-references")
         was, now = F.col("before") >= self.min_docs, F.col("n_docs") >= self.min_docs
+        index = replace(self, references=moved.where("n_docs > 0").select("key", "n_docs"))
+        n_shards = moved.where(now).count() // SHARD_LINES + 1
+        if not self.n_shards / 2 <= n_shards <= 2 * self.n_shards:
+            return replace(index, filters=_new_filters(moved.where(now), n_shards), n_shards=n_shards)
         filters = _change(self.filters, moved.where(~was & now), moved.where(was & ~now), self.n_shards)
-        return replace(self, references=moved.where("n_docs > 0").select("key", "n_docs"),
-                       filters=stored(filters, "line-filters"))
+        return replace(index, filters=stored(filters, "line-filters"))
 
     def clean(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """`docs` with `text_col` rid of all lines found in at least `min_docs` documents, and
@@ -184,6 +187,12 @@ class LineIndex:
                 .select(*rest, F.col("__new.text").alias(text_col), "__new.n_lines", "__new.n_dropped"))
 
 
+def _new_filters(common: DataFrame, n_shards: int) -> DataFrame:
+    """Stored filters that hold the keys of `common`."""
+    none = common.sparkSession.createDataFrame([], "shard int, slots array<smallint>, spare array<bigint>")
+    return stored(_change(none, common, common.limit(0), n_shards), "line-filters")
+
+
 def _change(filters: DataFrame, added: DataFrame, removed: DataFrame, n_shards: int) -> DataFrame:
     """The filters with the keys of `added` inserted and those of `removed` deleted."""
     moves = added.select(*_place(F.col("key"), n_shards), F.lit(True).alias("new")).union(

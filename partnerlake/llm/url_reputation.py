@@ -19,6 +19,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PRIOR_PAGES = 20     # labelled pages that the level above counts as
 MAX_BAD = 0.5        # share of bad pages that a host may have
 DEVIATIONS = 1.645   # below the mean, for a one-sided bound of 95 %
+#: Suffixes of two labels, such as co.uk, under which anyone may register a domain.
+SHARED_SUFFIX = r"(^|\.)(ac|co|com|edu|go|gob|gov|mil|ne|net|nom|or|org|sch)\.[a-z]{2}$"
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -44,12 +46,13 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 
 
 def _suffix(host: Column) -> Column:
-    return F.substring_index(host, ".", -1)
+    """What a host's registered domain stands under: the last label, or two as in co.uk."""
+    return F.when(host.rlike(SHARED_SUFFIX), F.substring_index(host, ".", -2)).otherwise(F.substring_index(host, ".", -1))
 
 
 def _domain(host: Column) -> Column:
-    """The last two labels, as the registered domain."""
-    return F.substring_index(host, ".", -2)
+    """The registered domain: the suffix and the label before it."""
+    return F.when(host.rlike(SHARED_SUFFIX), F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
 
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:

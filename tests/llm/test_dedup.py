@@ -127,6 +127,18 @@ def test_common_lines_go_and_come_back(spark):
     assert line_dedup.LineIndex.build(none, 2).clean(none).count() == 0
 
 
+def test_a_grown_index_has_as_many_filters_as_a_new_one(spark):
+    frame = lambda lines: spark.createDataFrame([("\n".join(lines),)] * 2, "text string").selectExpr("uuid() doc_id", "text")
+    lines = [f"line {i}" for i in range(3000)]
+    small, new = line_dedup.LineIndex.build(frame(lines[:5]), 2), line_dedup.LineIndex.build(frame(lines), 2)
+    grown = small.update(added=frame(lines[5:]))
+    assert small.n_shards == 1 and grown.n_shards == new.n_shards == 12
+    held = lambda index: sorted((r.shard, sorted(filter(None, r.slots)), r.spare) for r in index.filters.collect())
+    assert held(grown) == held(new)
+    assert [r.n_dropped for r in grown.clean(frame(lines + ["rare"]).limit(1)).collect()] == [3000]
+    assert held(grown.update(removed=frame(lines[5:]))) == held(small)
+
+
 def test_filter_keeps_everything_it_was_given():
     r = random.Random(5)
     hashes = [r.getrandbits(64) - (1 << 63) for _ in range(700)]  # more than there is room for
