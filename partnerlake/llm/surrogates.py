@@ -56,17 +56,26 @@ FOUND = re.compile(
     r"|(?<!\w)(?P<phone>\+\d{1,3}(?:[ .-]?\(?\d{2,}\)?){2,}|\(\d{3}\) ?\d{3}-\d{4}"
     r"|(?<![.-])(?:\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4}|0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,5})(?![.-]?\d))(?!\d)"
     rf"|\b(?P<title>{_TITLE})\.? (?:(?:{_TITLE})\.? )*(?:[^\W\d_]\. ?){{0,3}}(?P<name>{_WORD}(?: {_WORD})?))")
-LIKELY = re.compile(rf"[@\d]|(?:{_TITLE})\.? |{_LABEL}")  # cheap test before the exact one
+SIGN = re.compile(r"[@\d]")
+LABEL_PARTS = ("token", "secret", "passw", "key")  # one is in every label of a secret
 NAME_WORD = re.compile(_WORD)
 
 
+def _likely(text: str) -> bool:
+    """Whether private data may be in a text: a test many times cheaper than `FOUND`."""
+    if SIGN.search(text) or any(title in text for titles in TITLES.values() for title in titles):
+        return True
+    lower = text.casefold()
+    return any(part in lower for part in LABEL_PARTS)
+
+
 def find(text: str | None) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, value) of the private data in a text, in order.
 
     Names need capitals. Their kind is `person_` and the gender of the title for a given and a
     family name, `given_` and the gender, or `family`. A name after a title is also found where
     it stands without one, whole or in part."""
-    if not text or not LIKELY.search(text):
+    if not text or not _likely(text):
         return []
     found, titled = [], []
     for m in FOUND.finditer(text):
