@@ -46,7 +46,7 @@ FOUND = re.compile(
     rf"(?=[tspaTSPA])(?P<label>{_LABEL}\s*[\"']?)(?P<secret>[^\s\"']{{6,}})"
     r"|(?<!\w)(?:"  # all else starts with a word, which is quickly told
     r"(?<![.+-])(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
-    rf"|\b(?:{'|'.join(KEY_STARTS)})(?=[\w-]*\d)(?P<cloud_key>[\w-]{{16,}})"
+    rf"|\b(?:{'|'.join(KEY_STARTS)})(?:(?=[\w-]*\d)|(?<=AKIA|ASIA)(?=[A-Z]{{16}}\b))(?P<cloud_key>[\w-]{{16,}})"
     r"|(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d))(?!\.?\d)"
     rf"|(?<![\w:.])(?P<ip6>(?:{_HEX}:){{7}}{_HEX}"
     rf"|(?=[A-Fa-f:]*\d){_HEX}(?::{_HEX}){{0,5}}::{_HEX}(?::{_HEX}){{0,5}})(?![\w:])"
@@ -63,7 +63,8 @@ NAME_WORD = re.compile(_WORD)
 
 def _likely(text: str) -> bool:
     """Whether private data may be in a text: a test many times cheaper than `FOUND`."""
-    if SIGN.search(text) or any(title in text for titles in TITLES.values() for title in titles):
+    if SIGN.search(text) or any(title in text for titles in TITLES.values() for title in titles) \
+            or "AKIA" in text or "ASIA" in text:
         return True
     lower = text.casefold()
     return any(part in lower for part in LABEL_PARTS)
