@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from feed_builder import raw_frame
 from partnerlake.plans.feed import Feed
 from partnerlake.sources import parse, side_feeds
 from partnerlake.sources.raw import load_new_files, load_raw, read_json_landing
@@ -97,3 +98,13 @@ def test_second_raw_log_without_times(spark):
     basic = feed.stg_businesses_basic().collect()
     assert [(r.pro_business_id, r.event_time) for r in basic] == [("b1", None)]
     assert [r.event_ts for r in feed.stg_businesses().collect()] == [datetime(2026, 6, 1, 10, 0)]
+
+
+def test_contents_must_be_json_objects(spark):
+    """The contents are made up for the test, some damaged on purpose."""
+    good = ["{}", '{"id": 1}', "{'id': 'a'}", '{"id": {"q": 1}}', '{"detail": "text"}', '{"detail": {"data": [1]}}', '{"a": 1, "a": 2}']
+    bad = [None, "", " ", "null", "12", '"text"', "[]", '[{"id": "a"}]', '{"id": "a"', '{"id": NaN}', '{"x": [1, 2}', "{id: 1}"]
+    rows = [{"record_metadata": "{}", "record_content": c, "event_time": None, "_loaded_at": None, "_file_name": None}
+            for c in good + bad]
+    landed = parse.land(raw_frame(spark, rows)).select("record_content", "content_ok").collect()
+    assert {(r.record_content, r.content_ok) for r in landed} == {(c, True) for c in good} | {(c, False) for c in bad}
