@@ -77,25 +77,23 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
             .select("id", "tokens", _positions(tokens, masks).alias("i"))
             .select("id", "tokens", "i", F.explode(_seeds(tokens, i, masks)).alias("s")))
     back = WINDOW - min(MASKS[k][0][-1] + 1 for k in masks)  # a window may begin so many words before a seed
-    reach = WINDOW + back
+    # Each hit takes only the words around it along: with the whole text, memory would grow with its square.
+    near = F.slice(tokens, F.greatest(i - back, F.lit(0)) + 1, F.lit(WINDOW + back))
 
     def met(block: int) -> DataFrame:
         part = seeds.where(F.pmod(F.col("seed"), F.lit(blocks)) == block) if blocks > 1 else seeds
         return (read.join(F.broadcast(part), F.col("s.seed") == F.col("seed"))
-                .select("id", "item", "i", "j", F.transform(
-                    F.sequence(F.lit(-back), F.lit(WINDOW - 1)),
-                    lambda k: F.when(i + k >= 0, F.get(tokens, i + k))).alias("near")))
+                .select("id", "item", "i", "j", near.alias("near")))
 
     hits = reduce(DataFrame.union, map(met, range(blocks))).join(items, "item")
-    # one column for each place around the seed, then sums over the windows that hold the seed
-    equal = [F.coalesce(F.when(F.col("j") + (k - back) >= 0, F.get("have", F.col("j") + (k - back)))
-                        == F.get("near", F.lit(k)), F.lit(False)).cast("int").alias(f"e{k}")
-             for k in range(reach)]
-    best = F.greatest(*(sum(F.col(f"e{k}") for k in range(s, s + WINDOW)) for s in range(back + 1)))
+    # the windows that hold the seed begin at most `back` words before it
+    cut = F.least(i - back, F.lit(0))  # minus the words missing before the start of the text
+    same = lambda n: F.get("have", F.col("j") - back + n) == F.get("near", n + cut)
+    best = F.array_max(F.transform(F.sequence(F.lit(0), F.lit(back)), lambda s: F.size(
+        F.filter(F.sequence(s, s + WINDOW - 1), same))))
     size = F.size("have")
     needed = F.when(size <= EXACT, size).otherwise(F.ceil(F.least(size, F.lit(WINDOW)) * F.lit(min_share)))
-    return (hits.select("id", "item", "i", needed.alias("needed"), *equal)
-            .select("id", "item", "i", "needed", best.alias("matched")).where("matched >= needed")
+    return (hits.select("id", "item", "i", needed.alias("needed"), best.alias("matched")).where("matched >= needed")
             .groupBy("id", "item").agg(F.max("matched").alias("matched_words"), F.min("i").alias("first_word"))
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "matched_words", "first_word"))
 
