@@ -17,7 +17,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partnerlake.plans import checks, dimensions, history, marts
+from partnerlake.plans import checks, dimensions, history, marts, staging
 from partnerlake.plans.feed import REPORT_AS_OF, Feed
 from partnerlake.sources.sinks import publish_view, read_existing, write_table
 
@@ -86,7 +86,7 @@ def run_build(spark: SparkSession, root: str, out_dir: str, as_of: datetime | st
     dim_dealer = write("dim_dealer", dimensions.dim_dealer(stg_businesses_basic))
     dim_user = write("dim_user", dimensions.dim_user(stg_contacts_basic))
     dim_date = write("dim_date", feed.dim_date())
-    write("dim_contact_merged", feed.dim_contact_merged())
+    write("dim_contact_merged", dimensions.dim_contact_merged(feed.events(), stg_contacts))
     write("dim_location_embedded", feed.dim_location_embedded())
     write("dim_rewards_program", feed.dim_rewards_program())
     write("dim_sales_rep", feed.dim_sales_rep())
@@ -106,7 +106,7 @@ def run_build(spark: SparkSession, root: str, out_dir: str, as_of: datetime | st
     write("metric_distributor_coverage", marts.metric_distributor_coverage(stg_distributors))
     dealer_mart = write("mart_dealer_adoption", marts.mart_dealer_adoption(stg_businesses_basic, feed.as_of))
     user_mart = write("mart_user_adoption", marts.mart_user_adoption(stg_contacts_basic, feed.as_of))
-    user_activity = write("int_user_activity", feed.int_user_activity())
+    user_activity = write("int_user_activity", staging.int_user_activity(stg_contacts_basic))
     write("mart_engagement", marts.mart_engagement(user_activity, feed.as_of))
     write("mart_lead_performance", marts.mart_lead_performance(stg_businesses_basic, feed.as_of))
     summary = write("vw_dashboard_summary", marts.vw_dashboard_summary(dealer_mart, user_mart, feed.as_of))

@@ -28,11 +28,14 @@ def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a whole table to a new location; an existing one is never replaced."""
-    writer = df.write
+    """Write a whole table to a new location; an existing one is never replaced.
+
+    The rows of a folder are brought together first. Otherwise every task would write a small
+    file into every folder, and a year of days would make hundreds of files a task."""
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.parquet(path)
 
 
 def publish_view(df: DataFrame, name: str) -> None:

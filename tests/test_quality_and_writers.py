@@ -8,6 +8,7 @@ from partnerlake.operators.quality import check_columns
 from partnerlake.plans.checks import check_master_rules
 from partnerlake.plans.history import write_daily_snapshot
 from partnerlake.plans.reconcile import stage_responses
+from partnerlake.sources.sinks import write_table
 
 
 def test_column_failures(spark):
@@ -51,3 +52,10 @@ def test_account_responses_are_staged_by_state(spark):
         store = stage_responses(rows, folder)
         assert [r[0] for r in store.read("retry").collect()] == retry
         assert [r[0] for r in store.read("terminal").collect()] == ["b2"]
+
+
+def test_each_folder_is_written_by_few_tasks(spark, tmp_path):
+    days = spark.range(0, 400, 1, 8).selectExpr("id", "date_add(date'2026-06-01', cast(id % 10 as int)) AS day")
+    write_table(days, f"{tmp_path}/t", ["day"])
+    assert len(list(tmp_path.glob("t/day=*"))) == len(list(tmp_path.glob("t/day=*/*.parquet"))) == 10
+    assert {r.id for r in spark.read.parquet(f"{tmp_path}/t").collect()} == set(range(400))
