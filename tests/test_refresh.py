@@ -64,6 +64,19 @@ def test_empty_batch_comes_first(spark, tmp_path):
     assert not event_list(tables).isEmpty()
 
 
+def test_a_batch_is_read_and_parsed_once(spark, tmp_path):
+    log, read = raw_frame(spark, made_up_log(2)), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+    tables = EventTables(spark, str(tmp_path))
+    tables.refresh(log.mapInArrow(counted, log.schema), "a")
+    assert read.value == log.count()
+    assert tables.read("quarantine").count() == 1
+
+
 def made_up_businesses(seed):
     """Business events with children that come, go and repeat, some out of order."""
     pick = random.Random(seed)
